@@ -1,0 +1,28 @@
+-- The size of each report.
+SELECT * FROM (
+    VALUES
+    ('missing_values', 'quality', (SELECT count(*) FROM missing_values)),
+    ('duplicate_keys', 'quality', (SELECT count(*) FROM duplicate_keys)),
+    ('invalid_amounts', 'quality', (SELECT count(*) FROM invalid_amounts)),
+    ('lifecycle_anomalies', 'quality', (SELECT count(*) FROM lifecycle_anomalies)),
+    ('orphan_rows', 'quality', (SELECT count(*) FROM orphan_rows)),
+    ('untranslated_categories', 'quality', (SELECT count(*) FROM untranslated_categories)),
+    ('headline_kpis', 'kpi', (SELECT count(*) FROM headline_kpis)),
+    ('monthly_revenue_trend', 'sales', (SELECT count(*) FROM monthly_revenue_trend)),
+    ('category_revenue', 'sales', (SELECT count(*) FROM category_revenue)),
+    ('state_revenue', 'sales', (SELECT count(*) FROM state_revenue)),
+    ('top_sellers', 'sales', (SELECT count(*) FROM top_sellers)),
+    ('repeat_customer_summary', 'customers', (SELECT count(*) FROM repeat_customer_summary)),
+    ('top_customers', 'customers', (SELECT count(*) FROM top_customers)),
+    ('cohort_retention', 'customers', (SELECT count(*) FROM cohort_retention)),
+    ('monthly_basket_size', 'customers', (SELECT count(*) FROM monthly_basket_size)),
+    ('best_worst_products', 'products', (SELECT count(*) FROM best_worst_products)),
+    ('category_margin', 'products', (SELECT count(*) FROM category_margin)),
+    ('delivery_by_state', 'delivery_reviews', (SELECT count(*) FROM delivery_by_state)),
+    ('review_by_delivery_bucket', 'delivery_reviews',
+        (SELECT count(*) FROM review_by_delivery_bucket)),
+    ('review_by_category', 'delivery_reviews', (SELECT count(*) FROM review_by_category)),
+    ('negative_review_reasons', 'delivery_reviews', (SELECT count(*) FROM negative_review_reasons)),
+    ('payment_mix', 'payments', (SELECT count(*) FROM payment_mix)),
+    ('installment_profile', 'payments', (SELECT count(*) FROM installment_profile))
+) AS reports (report, section, row_count)
