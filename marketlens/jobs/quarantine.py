@@ -53,6 +53,13 @@ def quarantine_invalid_rows(spark: SparkSession, market: Marketplace, output_dir
     return union_all(_listing(table, rows) for table, rows in quarantined.items())
 
 
+def without_quarantined(spark: SparkSession, market: Marketplace, output_dir: str) -> Marketplace:
+    """The marketplace reduced to the rows that the last quarantine run let through."""
+    release = Releases(spark, output_dir).current()
+    tables = (table for generation in _GENERATIONS for table in generation)
+    return market.replacing({table: release.read(table.name, table.schema) for table in tables})
+
+
 def _screen(table: Table, rows: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
     """The rows with the first ``reason`` to set each aside, or null if it may stay.
 

@@ -13,7 +13,14 @@ from marketlens.plans.views import all_views
 from marketlens.session import apply_defaults, run_concurrently
 from marketlens.sources.csv_files import csv_path, read_csv
 from marketlens.sources.releases import Releases
-from marketlens.sources.schemas import CATEGORIES, GEOLOCATION, PRODUCTS, WAREHOUSE_TABLES, Table
+from marketlens.sources.schemas import (
+    BUSINESS_TABLES,
+    CATEGORIES,
+    GEOLOCATION,
+    PRODUCTS,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from marketlens.sources.scratch import checkpoint, staging
 from marketlens.sources.tables import Marketplace
 
@@ -50,7 +57,7 @@ def rebuild_tables(
         )
         delivered = Marketplace.of({**loaded, GEOLOCATION: stored[GEOLOCATION]})
         tables = {table.name: rows for table, rows in stored.items()}
-        views = all_views(Marketplace.of(stored, distinct=WAREHOUSE_TABLES))
+        views = all_views(Marketplace.of(stored, distinct=BUSINESS_TABLES))
 
         parts = [
             _row_counts("table", tables),
@@ -65,17 +72,12 @@ def rebuild_tables(
     return summary
 
 
-def open_warehouse(spark: SparkSession, warehouse_dir: str) -> Marketplace:
-    """The current warehouse. It holds no repeats, so plans over it need not remove any."""
-    return Marketplace.read(spark, Releases(spark, warehouse_dir).current().path, WAREHOUSE_TABLES)
-
-
 def attach_warehouse(spark: SparkSession, warehouse_dir: str) -> None:
     """Make the current warehouse's nine tables and four views available to a session's SQL."""
     release = Releases(spark, warehouse_dir).current()
     stored = {table: release.read(table.name) for table in WAREHOUSE_TABLES}
     _register({table.name: rows for table, rows in stored.items()})
-    _register(all_views(Marketplace.of(stored, distinct=WAREHOUSE_TABLES)))
+    _register(all_views(Marketplace.of(stored, distinct=BUSINESS_TABLES)))
 
 
 def _clean(table: Table, loaded: Mapping[Table, DataFrame]) -> DataFrame:

@@ -43,7 +43,7 @@ def _unknown(categories: DataFrame) -> DataFrame:
 
 
 def _add_missing(categories: DataFrame, names: DataFrame) -> DataFrame:
-    missing = names.join(categories, CATEGORY, "left_anti")
-    return categories.withColumn("added", F.lit(False)).unionByName(
-        missing.withColumns({ENGLISH: F.col(CATEGORY), "added": F.lit(True)})
-    )
+    merged = categories.withColumn("listed", F.lit(True)).join(names, CATEGORY, "full")
+    added = F.isnull("listed")
+    english = F.when(added, F.col(CATEGORY)).otherwise(F.col(ENGLISH))
+    return merged.select(CATEGORY, english.alias(ENGLISH), added.alias("added"))

@@ -1,12 +1,13 @@
 """Reading and writing sets of UTF-8 CSV files without altering a value.
 
 A set is one file or a folder of files, each with a header. Spark's CSV reader takes the usual set.
-There are three kinds that it cannot take, and those are first cut into records by
+There are four kinds that it cannot take, and those are first cut into records by
 :func:`read_records`:
 
 * a very large file, since quoted line breaks make the reader give a whole file to one task;
 * CRLF line ends, since the reader then also rewrites CRLF inside quoted text;
-* files that are bound by name but differ in their headers.
+* files that are bound by name but differ in their headers;
+* a quote that is never closed, since the reader would take the rest of the file for one value.
 """
 
 from __future__ import annotations
@@ -18,7 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.functions.csv_fields import Empty, FieldRules
-from marketlens.sources.csv_records import convert_texts, parse_by_header, parse_by_position
+from marketlens.sources.csv_records import (
+    audit_files,
+    convert_texts,
+    parse_by_header,
+    parse_by_position,
+)
 from marketlens.sources.schemas import TEXT, Table, schema_of
 from marketlens.sources.scratch import checkpoint
 
@@ -61,16 +67,22 @@ def read_csv(
     A bare empty field is null and a quoted one is empty text. A malformed record, number or time
     fails any action that reads the rows.
     """
-    rules = _HEADER_RULES if by_header else _POSITIONAL_RULES
     if _suits_spark_reader(spark, path, by_header, max_unsplit_bytes):
+        rules = _HEADER_RULES if by_header else _POSITIONAL_RULES
         fields = _read_fields(spark, path, schema, by_header)
         texts = {name: F.col("fields")[name] for name in schema.fieldNames()}
         return _fail_on_bad(convert_texts(fields, texts, schema, rules), F.to_json("fields"))
-    parse = parse_by_header if by_header else parse_by_position
-    parsed = parse(read_records(spark, path), schema, rules).where(F.col("record_no") != 0)
+    parsed = _parse_records(spark, path, schema, by_header).where(F.col("record_no") != 0)
     return _fail_on_bad(parsed, F.format_string("record %d or the header", "record_no"))
 
 
+def audit_csv(
+    spark: SparkSession, path: str, schema: StructType, by_header: bool = False
+) -> DataFrame:
+    """One row per file of a set, telling whether it is sound and where its first bad record is."""
+    return audit_files(_parse_records(spark, path, schema, by_header))
+
+
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new CSV set that :func:`read_csv` reads back unchanged."""
     texts = frame.select(*(F.col(name).cast("string") for name in frame.columns))
@@ -84,7 +96,6 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     file counts its own quotes, and its record starts for either parity. Running totals over the
     blocks then tell each one which parity holds and how many records came before it.
     """
-    line = F.col("line")
     in_block = (
         Window.partitionBy("file_name", "block")
         .orderBy("slot")
@@ -92,7 +103,6 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     )
     lines = checkpoint(
         _read_lines(spark, path)
-        .withColumn("quotes", F.length(line) - F.length(F.replace(line, F.lit('"'))))
         .withColumn("parity", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
         .withColumn("odd_lines", F.sum("parity").over(in_block))
         .withColumn("even_lines", F.sum(1 - F.col("parity")).over(in_block))
@@ -117,6 +127,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return _join_lines(numbered)
 
 
+def _parse_records(
+    spark: SparkSession, path: str, schema: StructType, by_header: bool
+) -> DataFrame:
+    records = read_records(spark, path)
+    if by_header:
+        return parse_by_header(records, schema, _HEADER_RULES)
+    return parse_by_position(records, schema, _POSITIONAL_RULES)
+
+
 def _join_lines(numbered: DataFrame) -> DataFrame:
     """Make records of numbered lines. Only records that span lines are shuffled."""
     is_whole = (F.col("parity") == F.col("carry")) & (F.col("quotes") % 2 == 0)
@@ -132,26 +151,29 @@ def _join_lines(numbered: DataFrame) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("slot"),
         F.col("value").alias("line"),
+        quotes.alias("quotes"),
     )
 
 
 def _suits_spark_reader(spark: SparkSession, path: str, by_header: bool, max_bytes: int) -> bool:
+    from_start = F.when(F.col("block") == 0, F.col("slot"))
     files = (
         _read_lines(spark, path)
-        .where(F.col("block") == 0)
         .groupBy("file_name", "file_size")
         .agg(
-            F.min_by(F.xxhash64("line"), "slot").alias("header"),
-            F.min_by(F.col("line").endswith("\r"), "slot").alias("is_crlf"),
+            F.min_by(F.xxhash64("line"), from_start).alias("header"),
+            F.min_by(F.col("line").endswith("\r"), from_start).alias("is_crlf"),
+            (F.sum("quotes") % 2 == 0).alias("is_closed"),
         )
     )
-    suits = F.bool_and(~F.col("is_crlf") & (F.col("file_size") <= max_bytes))
+    suits = F.bool_and(F.col("is_closed") & ~F.col("is_crlf") & (F.col("file_size") <= max_bytes))
     if by_header:
         suits &= F.min("header") == F.max("header")
     return bool(files.agg(suits).first()[0])

@@ -13,11 +13,10 @@ class Folder:
         self.path = self._new_path(location)
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if it does not exist."""
-        if not self.file_system.exists(self.path):
-            return []
-        return [entry.getPath().getName() for entry in self.file_system.listStatus(self.path)]
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob; none if the folder does not exist."""
+        entries = self.file_system.globStatus(self._new_path(self.path, pattern))
+        return [entry.getPath().getName() for entry in entries or ()]
 
     def has(self, name: str) -> bool:
         """Whether something exists at this path below the folder."""

@@ -101,6 +101,6 @@ class Releases:
         self._folder.touch(f"{release.name}/{MARKER}")
 
     def _started(self) -> list[Release]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names("[0-9]*")))
         releases = [Release(self._spark, self._root, int(each[1]), each[2]) for each in matches]
         return sorted(releases, key=lambda release: release.number, reverse=True)

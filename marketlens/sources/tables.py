@@ -8,12 +8,8 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.session import apply_defaults
-from marketlens.sources.schemas import Table
-
-
-def table_path(tables_dir: str, table: Table) -> str:
-    """Where a table lies in a tables folder, as one Parquet file or a folder of them."""
-    return f"{tables_dir}/{table.name}.parquet"
+from marketlens.sources.releases import Releases
+from marketlens.sources.schemas import BUSINESS_TABLES, Table
 
 
 class Marketplace:
@@ -29,13 +25,13 @@ class Marketplace:
         self._distinct = frozenset(distinct)
 
     @classmethod
-    def read(
-        cls, spark: SparkSession, tables_dir: str, distinct: Iterable[Table] = ()
-    ) -> Marketplace:
-        """Open a folder that holds ``<table>.parquet`` for the tables that will be used."""
+    def read(cls, spark: SparkSession, tables_dir: str) -> Marketplace:
+        """Open a folder of raw ``<table>.parquet``, or the current release of a warehouse."""
         apply_defaults(spark)
+        release = Releases(spark, tables_dir).latest()
+        folder, distinct = (release.path, BUSINESS_TABLES) if release else (tables_dir, ())
         return cls(
-            lambda table: spark.read.schema(table.schema).parquet(table_path(tables_dir, table)),
+            lambda table: spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet"),
             distinct,
         )
 
