@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.dashboard.extracts import MEASURE, UNLISTED_SELLER
+from marketlens.dashboard.extracts import UNLISTED_SELLER
 from marketlens.dashboard.slices import Slice, tag_slices
 from marketlens.functions.business import PERSON, delivery_bucket, is_negative
 from marketlens.functions.columns import or_default
@@ -20,6 +20,9 @@ from marketlens.functions.times import months_apart
 from marketlens.operators.joins import join_parent
 from marketlens.operators.ordering import top_per_group
 
+# Delivery days and scores have four places, so they are whole numbers of ten-thousandths.
+_TICKS = 10_000
+
 
 def kpis(orders: DataFrame, slices: Sequence[Slice]) -> DataFrame:
     """One row of headline figures per slice, all zero for a slice without orders."""
@@ -28,11 +31,11 @@ def kpis(orders: DataFrame, slices: Sequence[Slice]) -> DataFrame:
         total("slice_revenue").alias("spent"),
         total("slice_freight").alias("shipping"),
         F.sum("item_count").alias("units"),
-        _exact_sum("delivery_days").alias("days"),
+        _sum_ticks("delivery_days").alias("days"),
         F.count("delivery_days").alias("delivered"),
         F.sum("delayed").alias("late"),
         F.count("delayed").alias("timed"),
-        _exact_sum("review_score").alias("points"),
+        _sum_ticks("review_score").alias("points"),
         F.count("review_score").alias("scored"),
         F.count_if(is_negative("review_score")).alias("negative"),
     )
@@ -49,9 +52,9 @@ def kpis(orders: DataFrame, slices: Sequence[Slice]) -> DataFrame:
             _ratio_of_sums("spent", "placed").alias("aov"),
             F.count("placed").alias("customers"),
             ratio_or_zero(F.count_if(F.col("placed") > 1), F.count("placed")).alias("retention"),
-            _ratio_of_sums("days", "delivered").alias("avg_delivery"),
+            (_ratio_of_sums("days", "delivered") / _TICKS).alias("avg_delivery"),
             _ratio_of_sums("late", "timed").alias("delayed_rate"),
-            _ratio_of_sums("points", "scored").alias("avg_review"),
+            (_ratio_of_sums("points", "scored") / _TICKS).alias("avg_review"),
             _ratio_of_sums("negative", "scored").alias("negative_rate"),
             _ratio_of_sums("units", "placed").alias("basket_size"),
         )
@@ -98,7 +101,7 @@ def delivery_reviews(orders: DataFrame) -> DataFrame:
         orders.dropna(subset=["delivery_days", "review_score"])
         .groupBy("slice", delivery_bucket("delivery_days").alias("delivery_bucket"))
         .agg(
-            ratio_or_zero(_exact_sum("review_score"), F.count("*")).alias("avg_review"),
+            (_sum_ticks("review_score") / F.count("*") / _TICKS).alias("avg_review"),
             F.count("*").alias("orders"),
         )
     )
@@ -144,9 +147,9 @@ def _leaders(totals: DataFrame, limit: int, key: str) -> DataFrame:
     return top_per_group(totals, limit, "slice", [F.desc("revenue"), key])
 
 
-def _exact_sum(measure: str) -> Column:
-    """Sum a four-place measure in decimals, so the order of the additions cannot show."""
-    return F.sum(F.col(measure).cast(MEASURE))
+def _sum_ticks(measure: str) -> Column:
+    """Sum a four-place measure as integers, so the order of the additions cannot show."""
+    return F.sum(F.rint(F.col(measure) * _TICKS).cast("bigint"))
 
 
 def _ratio_of_sums(numerator: str, denominator: str) -> Column:

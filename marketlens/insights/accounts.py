@@ -20,7 +20,7 @@ def linked_customer_groups(market: Marketplace) -> DataFrame:
     That connects the same groups with a number of links that is only linear.
     """
     buyers = customer_orders(market).select("order_id", PERSON).dropna()
-    reviews = market.delivered(REVIEWS).select(*REVIEWS.key).dropna()
+    reviews = market.delivered(REVIEWS).select(*REVIEWS.key).dropna().distinct()
     authors = join_parent(reviews, buyers, "order_id").select("review_id", PERSON).distinct()
     shared = (
         authors.groupBy("review_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import first_match
 from marketlens.jobs.stored_orders import StoredOrders
-from marketlens.operators.joins import flag_known, join_parent
+from marketlens.operators.joins import flag_known, join_parent, narrow_to
 from marketlens.plans import constraints
 from marketlens.sources.schemas import ORDER_UPDATES
 from marketlens.sources.scratch import checkpoint
@@ -48,8 +48,7 @@ def decide_inserts(arrivals: DataFrame, existing: DataFrame, customers: DataFram
     rows = constraints.with_arrival_faults(arrivals.dropDuplicates(["update_id"]), customers)
     faultless = rows.where(~(F.col("bad_dates") | F.col("bad_status") | F.col("unknown_customer")))
     winners = faultless.groupBy("order_id").agg(F.min("update_id").alias("winner"))
-    # The table is narrowed to the batch's orders first, so a small batch does not shuffle it.
-    taken = existing.join(arrivals.select("order_id").distinct(), "order_id", "left_semi")
+    taken = narrow_to(existing, arrivals, "order_id")
     rows = flag_known(join_parent(rows, winners, "order_id", "left"), taken, "order_id", "taken")
     refusals = {
         constraints.ORDER_DATES.name: F.col("bad_dates"),

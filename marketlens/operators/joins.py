@@ -25,6 +25,15 @@ def join_parent(
     return children.join(reshuffled, keys, how)
 
 
+def narrow_to(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
+    """The rows of a table, one per key, whose key occurs in a batch.
+
+    A left join cannot broadcast its left side, so a small batch would have the whole table
+    shuffled. This semi-join can, and leaves only the table's few relevant rows for later joins.
+    """
+    return table.join(batch.select(on).distinct(), on, "left_semi")
+
+
 def flag_known(children: DataFrame, parents: DataFrame, on: str, flag: str) -> DataFrame:
     """Add a boolean ``flag`` that says whether ``parents``, repeated or not, hold the key."""
     known = parents.select(on).distinct().withColumn(flag, F.lit(True))

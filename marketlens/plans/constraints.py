@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.business import order_date_faults
 from marketlens.functions.columns import any_of, holds
 from marketlens.operators import counting
-from marketlens.operators.joins import flag_known
+from marketlens.operators.joins import flag_known, narrow_to
 from marketlens.plans.cleaning import backfill_categories, fill_blank_category
 from marketlens.sources.schemas import (
     CATEGORIES,
@@ -184,12 +184,13 @@ def validate_order_dates(orders: DataFrame) -> DataFrame:
 
 def with_arrival_faults(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the flags ``bad_dates``, ``bad_status`` and ``unknown_customer`` to new order rows."""
-    checked = flag_known(orders, customers, ORDER_CUSTOMER.column, "_known")
-    return checked.select(
+    key = ORDER_CUSTOMER.column
+    named = narrow_to(customers.select(key).distinct(), orders, key)
+    return flag_known(orders, named, key, "_known").select(
         *orders.columns,
         ORDER_DATES.is_violated().alias("bad_dates"),
         ORDER_STATUS.is_violated().alias("bad_status"),
-        (F.col(ORDER_CUSTOMER.column).isNotNull() & ~F.col("_known")).alias("unknown_customer"),
+        (F.col(key).isNotNull() & ~F.col("_known")).alias("unknown_customer"),
     )
 
 

@@ -85,11 +85,10 @@ def order_items_enriched(market: Marketplace) -> DataFrame:
     Orders are joined last: most reports go on to count distinct orders, and can do that without
     another shuffle of the items.
     """
-    products = join_parent(
-        fill_blank_category(market[PRODUCTS]), market[CATEGORIES], CATEGORY, "left"
-    ).select("product_id", F.coalesce(ENGLISH, CATEGORY).alias("category_name"))
-    items = join_parent(market[ITEMS], products, "product_id")
-    items = join_parent(items, market[SELLERS], "seller_id")
+    items = join_parent(market[ITEMS], market[SELLERS], "seller_id")
+    items = join_parent(items, fill_blank_category(market[PRODUCTS]), "product_id")
+    items = join_parent(items, market[CATEGORIES], CATEGORY, "left")
+    items = items.withColumn("category_name", F.coalesce(ENGLISH, CATEGORY))
     return join_parent(items, customer_orders(market), "order_id").select(
         *("order_id", "order_item_id", "order_status", PURCHASED, "order_month"),
         *(PERSON, "customer_state", "customer_city"),

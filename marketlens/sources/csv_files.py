@@ -85,7 +85,8 @@ def audit_csv(
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new CSV set that :func:`read_csv` reads back unchanged."""
-    texts = frame.select(*(F.col(name).cast("string") for name in frame.columns))
+    # Unlike a plain cast, this never writes a small decimal with an exponent.
+    texts = frame.select(*(F.col(name).try_cast("string").alias(name) for name in frame.columns))
     texts.write.options(**_WRITER_OPTIONS).csv(path)
 
 

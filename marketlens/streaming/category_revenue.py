@@ -31,4 +31,4 @@ def track_category_revenue(
         )
         output.add_to(CATEGORY_REVENUE, increments, _KEY)
 
-    return publish_batches(items, output_dir, write, every)
+    return publish_batches(items.drop("shipping_limit_date"), output_dir, write, every)

@@ -28,9 +28,7 @@ def check_orders(
     """
 
     def write(rows: DataFrame, output: BatchOutput) -> None:
-        # Customers are narrowed to the batch first, so a small batch does not shuffle them.
-        named = customers.join(rows.select("customer_id").distinct(), "customer_id", "left_semi")
-        checked = checkpoint(with_arrival_faults(rows, named))
+        checked = checkpoint(with_arrival_faults(rows, customers))
         is_rejected = any_of(map(F.col, _FAULTS))
         output.release.write(ACCEPTED, checked.where(~is_rejected).drop(*_FAULTS))
         output.release.write(REJECTED, checked.where(is_rejected))

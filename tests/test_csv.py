@@ -7,7 +7,7 @@ import pytest
 
 from marketlens.sources import csv_records
 from marketlens.sources.csv_files import audit_csv, read_csv, read_records, write_csv
-from marketlens.sources.schemas import AMOUNT, INTEGER, TEXT, TIME, schema_of
+from marketlens.sources.schemas import AMOUNT, DEGREES, INTEGER, TEXT, TIME, schema_of
 from tests.samples import AWKWARD_TEXTS, BYTE_ORDER_MARK
 from tests.support import assert_same_rows, csv_line, frame, rows_of, settings
 
@@ -74,6 +74,13 @@ def test_written_values_come_back_unchanged(spark, tmp_path, by_header, unsplit_
     assert_same_rows(read_csv(spark, path, SCHEMA, by_header, unsplit_bytes), ROWS)
 
 
+def test_tiny_decimals_come_back_in_a_lenient_session_too(spark, tmp_path):
+    schema, rows = schema_of(lat=DEGREES, lng=DEGREES), [(Decimal(0), Decimal("0.0000001"))]
+    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        write_csv(frame(spark, schema, rows), path := str(tmp_path / "set"))
+        assert_same_rows(read_csv(spark, path, schema), rows)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_byte_order_mark_and_line_ends_leave_values_alone(spark, tmp_path, line_end):
     path = csv_set(tmp_path, BYTE_ORDER_MARK + line_end.join([HEADER, *map(csv_line, ROWS), ""]))
