@@ -119,9 +119,17 @@ def extract_orders(market: Marketplace) -> DataFrame:
     baskets = display_items(market).groupBy("order_id").agg(*basket_totals())
     orders = order_heads(market).join(baskets, "order_id")
     return orders.select(
-        *("order_id", "purchased_at", "month", "state", PERSON),
-        *("revenue", "freight", "item_count"),
-        *("delivery_days", "delayed", "review_score"),
+        "order_id",
+        "purchased_at",
+        "month",
+        "state",
+        PERSON,
+        "revenue",
+        "freight",
+        "item_count",
+        "delivery_days",
+        "delayed",
+        "review_score",
     )
 
 
@@ -134,7 +142,7 @@ def extract_payments(market: Marketplace) -> DataFrame:
 
 
 def extract_calendar(market: Marketplace) -> DataFrame:
-    """The numbered months from the first to the last purchase of any status, and those two dates."""
+    """The numbered months from the first to the last purchase of any status, with both dates."""
     period = market.delivered(ORDERS).agg(
         day_of(F.min(PURCHASED)).alias("period_start"), day_of(F.max(PURCHASED)).alias("period_end")
     )
@@ -166,7 +174,7 @@ def extract_dictionaries(market: Marketplace) -> DataFrame:
 
 
 def seller_codes(items: DataFrame) -> DataFrame:
-    """``(seller_idx, id)`` for the sellers of the given items, numbered in the order of their ids."""
+    """``(seller_idx, id)`` for the sellers of the given items, numbered in id order."""
     ids = items.select(F.col("seller_id").alias("id")).distinct()
     return with_position(ids, ["id"], "seller_idx")
 

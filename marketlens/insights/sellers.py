@@ -37,8 +37,14 @@ def seller_scorecard(market: Marketplace) -> DataFrame:
         rate(F.count_if(is_negative("score")), F.count("score")).alias("negative_rate"),
     )
     return with_rank(sellers, "revenue", "revenue_rank").select(
-        *("seller_id", "units_sold", "revenue", "revenue_rank"),
-        *("orders", "delayed_rate", "average_review_score", "negative_rate"),
+        "seller_id",
+        "units_sold",
+        "revenue",
+        "revenue_rank",
+        "orders",
+        "delayed_rate",
+        "average_review_score",
+        "negative_rate",
     )
 
 

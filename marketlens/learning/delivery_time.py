@@ -48,14 +48,19 @@ DELIVERY_TIME = OrderModel(
 
 
 def predict_delivery_days(market: Marketplace, cutoff: date, model_dir: str) -> DataFrame:
-    """Train on delivered orders from before ``cutoff``, store the model, and score the later ones."""
+    """Train on delivered orders before ``cutoff``, store the model, and score the later ones."""
     orders = checkpoint(
         commercial(customer_orders(market))
         .where(F.col(DELIVERED) >= F.col(PURCHASED))
         .join(item_totals(market[ITEMS]), "order_id", "left")
         .select(
-            *("order_id", PURCHASED, ESTIMATED, "customer_state"),
-            *("items_count", "revenue", "freight_value"),
+            "order_id",
+            PURCHASED,
+            ESTIMATED,
+            "customer_state",
+            "items_count",
+            "revenue",
+            "freight_value",
             elapsed_days(PURCHASED, DELIVERED).alias("actual_days"),
         )
     )

@@ -61,9 +61,8 @@ def _daily_trend(history: DataFrame, step: Column, weight: Column) -> tuple[floa
     monthly = history.groupBy("order_month").agg(F.sum("revenue").cast("double").alias("revenue"))
     daily = F.col("revenue") / _days_in_month()
     moments = (step, daily, step * step, step * daily)
-    x, y, xx, xy = monthly.agg(
-        *(or_default(F.try_divide(F.sum(weight * moment), F.sum(weight)), 0.0) for moment in moments)
-    ).first()
+    means = (F.try_divide(F.sum(weight * moment), F.sum(weight)) for moment in moments)
+    x, y, xx, xy = (mean or 0.0 for mean in monthly.agg(*means).first())
     spread = xx - x * x
     slope = (xy - x * y) / spread if spread > 1e-6 else 0.0
     return y - slope * x, slope

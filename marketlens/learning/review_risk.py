@@ -37,14 +37,19 @@ REVIEW_RISK = OrderModel(
 
 
 def predict_negative_review(market: Marketplace, cutoff: date, model_dir: str) -> DataFrame:
-    """Train on reviewed orders from before ``cutoff``, store the model, and score the later ones."""
+    """Train on reviewed orders before ``cutoff``, store the model, and score the later ones."""
     orders = checkpoint(
         commercial(customer_orders(market))
         .join(review_totals(market[REVIEWS]), "order_id")
         .dropna(subset=[PURCHASED, "exact_review_score"])
         .join(item_totals(market[ITEMS]), "order_id", "left")
         .select(
-            *("order_id", PURCHASED, DELIVERED, ESTIMATED, "items_count", "revenue"),
+            "order_id",
+            PURCHASED,
+            DELIVERED,
+            ESTIMATED,
+            "items_count",
+            "revenue",
             is_negative("exact_review_score").alias("is_negative"),
         )
     )

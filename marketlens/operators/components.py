@@ -23,7 +23,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     while not merges or not edges.isEmpty():
         # Each hash serves twice in a row, which collapses a star of any size.
         merges.append(checkpoint(_choose_leaders(edges, seed=len(merges) // 2)))
-        edges = checkpoint(_contract(edges, merges[-1]))
+        edges = checkpoint(_merge_ends(edges, merges[-1]))
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -51,7 +51,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return edges.groupBy("node").agg(best["id"].alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("node", "neighbour"):
         renamed = join_parent(edges, leaders.toDF(end, "leader"), end)
         edges = renamed.withColumn(end, F.col("leader")).drop("leader")

@@ -48,7 +48,7 @@ def total_rows(name: str, keys: DataFrame) -> DataFrame:
 
 
 def add_totals(totals: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add increments to running totals: every column outside the key is summed and keeps its type."""
+    """Add increments to running totals. Columns outside the key are summed and keep their type."""
     measures = [field for field in totals.schema if field.name not in key]
     return (
         totals.unionByName(increments)

@@ -23,8 +23,13 @@ def best_worst_products(items: DataFrame, limit: int = 10) -> DataFrame:
     ends = (
         top_with_ties(products, limit, ["units_sold", "revenue"], "rank", descending).select(
             F.lit(segment).alias("segment"),
-            *("rank", "product_id", "category_name"),
-            *("units_sold", "orders", "revenue", "average_price"),
+            "rank",
+            "product_id",
+            "category_name",
+            "units_sold",
+            "orders",
+            "revenue",
+            "average_price",
         )
         for segment, descending in (("best_selling", True), ("worst_selling", False))
     )

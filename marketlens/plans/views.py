@@ -90,11 +90,22 @@ def order_items_enriched(market: Marketplace) -> DataFrame:
     items = join_parent(items, market[CATEGORIES], CATEGORY, "left")
     items = items.withColumn("category_name", F.coalesce(ENGLISH, CATEGORY))
     return join_parent(items, customer_orders(market), "order_id").select(
-        *("order_id", "order_item_id", "order_status", PURCHASED, "order_month"),
-        *(PERSON, "customer_state", "customer_city"),
-        *("product_id", "category_name"),
-        *("seller_id", "seller_state", "seller_city"),
-        *("price", "freight_value", "is_commercial_order"),
+        "order_id",
+        "order_item_id",
+        "order_status",
+        PURCHASED,
+        "order_month",
+        PERSON,
+        "customer_state",
+        "customer_city",
+        "product_id",
+        "category_name",
+        "seller_id",
+        "seller_state",
+        "seller_city",
+        "price",
+        "freight_value",
+        "is_commercial_order",
     )
 
 
@@ -110,14 +121,23 @@ def order_summary(market: Marketplace) -> DataFrame:
         .join(payment_totals(market[PAYMENTS]), "order_id", "left")
         .join(review_totals(market[REVIEWS]), "order_id", "left")
         .select(
-            *("order_id", "order_status", PURCHASED, "order_month", PERSON, "customer_state"),
+            "order_id",
+            "order_status",
+            PURCHASED,
+            "order_month",
+            PERSON,
+            "customer_state",
             or_default("items_count", 0).alias("items_count"),
             or_default("distinct_products", 0).alias("distinct_products"),
             money_or_zero("revenue").alias("revenue"),
             money_or_zero("freight_value").alias("freight_value"),
             money_or_zero("payment_value").alias("payment_value"),
-            *("max_installments", "avg_review_score", "min_review_score"),
-            *("delivery_days", "is_delayed", "is_commercial_order"),
+            "max_installments",
+            "avg_review_score",
+            "min_review_score",
+            "delivery_days",
+            "is_delayed",
+            "is_commercial_order",
         )
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.business import DELIVERED, ESTIMATED, PURCHASED, is_delayed, is_negative
 from marketlens.functions.times import whole_days
-from marketlens.sources.schemas import BIGINT, INTEGER, TEXT, TIME, schema_of
+from marketlens.sources.schemas import BIGINT, INTEGER, ORDERS, REVIEWS, TEXT, TIME, schema_of
 from marketlens.streaming.feeds import start
 
 COMPLAINTS = schema_of(
@@ -30,14 +30,14 @@ def match_complaints(
     late = (
         orders.where(is_delayed() & F.col(PURCHASED).isNotNull())
         .select("order_id", PURCHASED, whole_days(ESTIMATED, DELIVERED).alias("days_late"))
-        .dropDuplicates(["order_id"])
+        .transform(_without_copies, ORDERS.key, lanes)
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
     answered = F.col("review_answer_timestamp")
     negative = (
         reviews.where(is_negative("review_score") & answered.isNotNull())
         .select("review_id", "order_id", "review_score", answered.alias("answered_at"))
-        .dropDuplicates(["review_id", "order_id"])
+        .transform(_without_copies, REVIEWS.key, lanes)
         .withColumn("lane", F.pmod(F.hash("review_id"), F.lit(lanes)))
     )
     deadline = F.col(PURCHASED) + F.lit(timedelta(days=within_days))
@@ -61,5 +61,11 @@ def read_complaints(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(COMPLAINTS).parquet(_table(output_dir))
 
 
+def _without_copies(rows: DataFrame, key: tuple[str, ...], lanes: int) -> DataFrame:
+    """Drop copies within each lane and then across lanes, so no task receives all of a row's."""
+    thinned = rows.withColumn("lane", F.spark_partition_id() % lanes).dropDuplicates([*key, "lane"])
+    return thinned.drop("lane").dropDuplicates(list(key))
+
+
 def _table(output_dir: str) -> str:
     return f"{output_dir}/complaints.parquet"

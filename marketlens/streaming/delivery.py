@@ -74,7 +74,10 @@ def _signed_totals(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _with_mean(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("orders") > 0).select(
-        *("customer_state", "orders", "delivered_orders"),
+        "customer_state",
+        "orders",
+        "delivered_orders",
         per("total_days", "delivered_orders").alias("average_delivery_days"),
-        *("delayed_orders", "total_days"),
+        "delayed_orders",
+        "total_days",
     )

@@ -14,7 +14,13 @@ from marketlens.sources.releases import Releases
 from marketlens.sources.schemas import CUSTOMERS, ITEMS, ORDER_UPDATES, ORDERS, REVIEWS
 from marketlens.sources.scratch import work_folder
 from marketlens.sources.tables import Marketplace
-from marketlens.streaming import category_revenue, complaints, delivery, order_checks, review_windows
+from marketlens.streaming import (
+    category_revenue,
+    complaints,
+    delivery,
+    order_checks,
+    review_windows,
+)
 from marketlens.streaming.feeds import read_feed
 
 

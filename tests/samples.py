@@ -48,8 +48,8 @@ def five_orders() -> dict[Table, list[tuple]]:
         CATEGORIES: [("livros", "books"), ("audio", "audio")],
         PRODUCTS: [("p1", "livros"), ("p2", "audio"), ("p3", None), ("p4", "novo")],
         ORDERS: [
-            ("o1", "c1", "delivered", at("01-10 10:00"), None, None, at("01-13 22:00"), at("01-20")),
-            ("o2", "c2", "delivered", at("03-05"), None, None, at("03-20 12:00"), at("03-20")),
+            ("o1", "c1", "delivered", at("01-10T10"), None, None, at("01-13T22"), at("01-20")),
+            ("o2", "c2", "delivered", at("03-05"), None, None, at("03-20T12"), at("03-20")),
             ("o3", "c3", "shipped", at("01-20"), None, None, None, at("02-10")),
             ("o4", "c4", "canceled", at("04-01"), None, None, None, at("04-20")),
             ("o5", "c5", "created", at("03-15"), None, None, None, at("04-01")),

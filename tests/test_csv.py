@@ -88,7 +88,8 @@ def test_byte_order_mark_and_line_ends_leave_values_alone(spark, tmp_path, line_
 
 
 def test_files_of_one_set_may_order_their_columns_differently(spark, tmp_path):
-    path = csv_set(tmp_path, HEADER + "\na,1,,,b", 'note,last,moment,amount,number,first\n,d,"",,2,c')
+    reordered = 'note,last,moment,amount,number,first\n,d,"",,2,c'
+    path = csv_set(tmp_path, HEADER + "\na,1,,,b", reordered)
     expected = [("a", 1, None, None, "b"), ("c", 2, None, None, "d")]
     assert_same_rows(read_csv(spark, path, SCHEMA, by_header=True), expected)
 

@@ -1,27 +1,48 @@
 """Every query that SQL can state equals its definition, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketlens.catalog import QUERIES
 from marketlens.definitions import sql_definition
-from tests.support import assert_same_rows, defined_rows
+from tests.support import assert_same_rows, defined_rows, rows_of
 
 DEFINED = [name for name in QUERIES if sql_definition(name)]
 SLOW_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """Rows and plan of each selected case. Small queries mostly wait, so they run side by side."""
+
+    def run(name, tables_dir):
+        result = QUERIES[name](spark, tables_dir)
+        return rows_of(result), result._jdf.queryExecution().sparkPlan().toString()
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(
+                run, case["name"], request.getfixturevalue(case["tables"])
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_definition(spark, request, name, tables):
-    tables_dir = request.getfixturevalue(tables)
-    result, expected = QUERIES[name](spark, tables_dir), defined_rows(name, tables_dir)
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+def test_query_equals_its_definition(runs, request, name, tables):
+    rows, plan = runs[name, tables].result()
+    expected = defined_rows(name, request.getfixturevalue(tables))
 
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
     assert expected or tables == "empty_dir"
-    plan = result._jdf.queryExecution().sparkPlan().toString()
     assert not [node for node in SLOW_NODES if node in plan]
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
-def test_estimates_and_models_give_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_estimates_and_models_give_no_rows_for_empty_tables(runs, name, tables):
+    assert runs[name, tables].result()[0] == []

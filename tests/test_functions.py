@@ -48,7 +48,9 @@ def test_only_spaces_are_blank(spark):
     assert flags == [True, True, True, False, False]
 
 
-@pytest.mark.parametrize(("lat", "lng", "km"), [(10, 20, 0), (11, 20, 111.19), (-10, -160, 20015.09)])
+@pytest.mark.parametrize(
+    ("lat", "lng", "km"), [(10, 20, 0), (11, 20, 111.19), (-10, -160, 20015.09)]
+)
 def test_great_circle(spark, lat, lng, km):
     def point(lat, lng):
         return F.struct(F.lit(lat).alias("lat"), F.lit(lng).alias("lng"))

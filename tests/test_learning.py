@@ -86,7 +86,8 @@ def test_comments_reveal_negative_reviews(spark, small_dir):
 def test_the_whole_comment_counts_and_its_case_does_not(spark, tmp_path):
     # Comments made up for the test.
     history = [(1, "arrived broken"), (5, "arrived intact")] * 5
-    later = [(3, "broken"), (3, "BROKEN"), (3, "unseen " * 9_000 + "broken"), (3, "intact"), (3, "?")]
+    messages = ("broken", "BROKEN", "unseen " * 9_000 + "broken", "intact", "?")
+    later = [(3, message) for message in messages]
     rows = [
         (f"r{number:02}", "o", score, None, text, datetime(2020 if number < 10 else 2021, 1, 1))
         for number, (score, text) in enumerate(history + later)

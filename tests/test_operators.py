@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,15 +71,15 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark, monkeypatch):
     for left, right in links:
         merged = groups[left] | groups[right]
         groups.update(dict.fromkeys(merged, merged))
-    steps, contract = [], components._contract
-    monkeypatch.setattr(components, "_contract", lambda *frames: steps.append(1) or contract(*frames))
+    step = Mock(wraps=components._merge_ends)
+    monkeypatch.setattr(components, "_merge_ends", step)
 
     edges = frame(spark, "a int, b int", [*links, *links[:20], (7000, 7000), (7001, None)])
     assert_same_rows(
         components.connected_components(edges, "a", "b"),
         [(node, min(group), len(group)) for node, group in groups.items() if len(group) > 1],
     )
-    assert len(steps) < 25
+    assert step.call_count < 25
 
 
 def test_recurring_pairs_with_several_large_baskets(spark):

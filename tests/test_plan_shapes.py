@@ -44,9 +44,8 @@ def test_every_large_join_of_the_item_view_splits_its_hot_key(spark):
     def build(table, **columns):
         values = {name: F.sha1(F.col("id").cast("string")) for name in table.columns}
         values |= dict.fromkeys(table.key, F.col("id")) | columns
-        return spark.range(0, ROWS, numPartitions=16).select(
-            *(values[field.name].try_cast(field.dataType).alias(field.name) for field in table.schema)
-        )
+        typed = {field.name: values[field.name].try_cast(field.dataType) for field in table.schema}
+        return spark.range(0, ROWS, numPartitions=16).withColumns(typed).drop("id")
 
     tables = {table: build(table) for table in (CUSTOMERS, SELLERS, CATEGORIES)}
     tables[PRODUCTS] = build(PRODUCTS, product_category_name=hot(1))
@@ -55,7 +54,8 @@ def test_every_large_join_of_the_item_view_splits_its_hot_key(spark):
         ITEMS, order_id=hot(3), product_id=hot(4), seller_id=hot(5), price=F.hash("id")
     )
     with settings(spark, AS_IF_LARGE):
-        plan = final_plan(sales.category_revenue(views.order_items_enriched(Marketplace.of(tables))))
+        items = views.order_items_enriched(Marketplace.of(tables))
+        plan = final_plan(sales.category_revenue(items))
 
     assert re.findall(r"Join(\(skew=true\))? \[", plan) == ["(skew=true)"] * 5
 

@@ -17,11 +17,13 @@ from tests.support import assert_same_rows, defined_rows, frame, rows_of, stoppe
 
 def feed(spark, *rows):
     """Feed rows given as ``(update_id, order_id, customer_id, status, purchase time)``."""
-    return frame(spark, ORDER_UPDATES.schema, [(r[0], at("05-01"), at("05-01"), *r[1:]) for r in rows])
+    timed = [(update_id, at("05-01"), at("05-01"), *order) for update_id, *order in rows]
+    return frame(spark, ORDER_UPDATES.schema, timed)
 
 
 def test_batches_may_come_in_any_order_twice_and_across_compactions(spark, tmp_path, odd_dir):
-    newest_first = sorted(samples.odd_marketplace()[ORDER_UPDATES], key=lambda r: r[1], reverse=True)
+    updates = samples.odd_marketplace()[ORDER_UPDATES]
+    newest_first = sorted(updates, key=lambda row: row[1], reverse=True)
     orders = StoredOrders(spark, str(tmp_path), max_batches=2)
     loaded = orders.initialise(Marketplace.read(spark, odd_dir)[ORDERS]).version
 
@@ -31,6 +33,7 @@ def test_batches_may_come_in_any_order_twice_and_across_compactions(spark, tmp_p
     assert_same_rows(orders.actions_since(loaded), defined_rows("merge_order_updates", odd_dir))
     assert_same_rows(orders.read(loaded), Marketplace.read(spark, odd_dir)[ORDERS])
     assert orders.releases.current().label == "base"
+    assert orders.changes(after=orders.version - 1).isEmpty()
 
 
 @pytest.mark.parametrize("stop", ["before", "after"])
@@ -61,7 +64,8 @@ def test_refresh_catches_up_after_a_stop_and_equals_a_recomputation(spark, tmp_p
     orders = open_orders(spark, market, str(tmp_path))
     refresh_monthly_sales(orders, market, sales_dir)
 
-    orders.upsert(feed(spark, (1, "o2", "c2", "canceled", at("03-05")), (2, "o5", "c5", None, None)))
+    canceled, undated = (1, "o2", "c2", "canceled", at("03-05")), (2, "o5", "c5", None, None)
+    orders.upsert(feed(spark, canceled, undated))
     with stopped("before"):
         refresh_monthly_sales(orders, market, sales_dir)
     orders.upsert(feed(spark, (3, "o3", "c3", "shipped", at("06-01"))))

@@ -73,8 +73,8 @@ def test_a_polling_job_corrects_old_windows_for_a_late_review(spark, tmp_path):
     def review(review_id, score, day):
         return (review_id, "o1", score, None, None, None, samples.at(day))
 
-    tables_dir = write_tables(tmp_path, {REVIEWS: [review("a", 5, "01-07"), review("b", 5, "12-01")]})
-    output = str(tmp_path / "output")
+    on_time = [review("a", 5, "01-07"), review("b", 5, "12-01")]
+    tables_dir, output = write_tables(tmp_path, {REVIEWS: on_time}), str(tmp_path / "output")
     job = track_review_scores(read_feed(spark, tables_dir, REVIEWS), output, every="1 second")
     try:
         job.processAllAvailable()

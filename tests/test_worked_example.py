@@ -122,8 +122,8 @@ def test_slice_figures(run):
 
 
 def test_payments_of_a_category_slice_are_not_prorated(run):
-    mix = run("slice_payment_mix", [Slice(category="books")])
-    assert_same_rows(mix.drop("slice"), [("credit_card", 250, 250 / 275), ("voucher", 25, 25 / 275)])
+    mix = run("slice_payment_mix", [Slice(category="books")]).drop("slice")
+    assert_same_rows(mix, [("credit_card", 250, 250 / 275), ("voucher", 25, 25 / 275)])
 
 
 def test_state_ranking_ignores_the_chosen_state(run):
