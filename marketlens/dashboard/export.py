@@ -127,22 +127,24 @@ def describe_export(release: Release) -> DataFrame:
 def _write_dictionaries(
     market: Marketplace, release: Release, area: Staging
 ) -> tuple[DataFrame, DataFrame]:
-    """Write the four dictionaries; meanwhile prepare the extracted items and numbered orders."""
+    """Write the four dictionaries, and return the extracted items and the numbered orders.
 
-    def items_and_categories() -> DataFrame:
-        items = area.keep(extracts.extract_items(market))
-        _write(release, "categories", extracts.category_dictionary(items))
-        return items
+    Items and orders are each joined once and staged. All else is derived from those two tables.
+    """
+    items = area.keep(extracts.extract_items(market))
+
+    def states_and_orders() -> DataFrame:
+        orders = area.keep(extracts.display_orders(market, extracts.order_baskets(items)))
+        _write(release, "states", extracts.state_dictionary(orders))
+        return encoding.number_orders(extracts.dated(orders))
 
     steps = {
-        "items": items_and_categories,
-        "orders": lambda: encoding.number_orders(extracts.extract_orders(market)),
+        "orders": states_and_orders,
         "months": lambda: _write(release, "months", extracts.extract_calendar(market)),
-        "states": lambda: _write(release, "states", extracts.state_dictionary(market)),
-        "sellers": lambda: _write(release, "sellers", extracts.extract_sellers(market)),
+        "categories": lambda: _write(release, "categories", extracts.category_dictionary(items)),
+        "sellers": lambda: _write(release, "sellers", extracts.seller_dictionary(market, items)),
     }
-    done = run_concurrently(release.spark, lambda name: steps[name](), steps)
-    return done["items"], done["orders"]
+    return items, run_concurrently(release.spark, lambda name: steps[name](), steps)["orders"]
 
 
 def _metadata(months: DataFrame) -> DataFrame:

@@ -19,9 +19,10 @@ from marketlens.operators.counting import union_all
 from marketlens.operators.joins import join_parent
 from marketlens.operators.ordering import with_position
 from marketlens.plans.cleaning import CATEGORY, ENGLISH
-from marketlens.plans.views import commercial, commercial_order_ids, customer_orders
+from marketlens.plans.views import commercial, commercial_order_ids, with_customer
 from marketlens.sources.schemas import (
     CATEGORIES,
+    CUSTOMERS,
     ITEMS,
     ORDERS,
     PAYMENTS,
@@ -79,34 +80,47 @@ def display_sellers(market: Marketplace) -> DataFrame:
     )
 
 
-def order_heads(market: Marketplace) -> DataFrame:
-    """Dated commercial orders of known customers, with all that does not depend on their items."""
+def order_baskets(items: DataFrame, *more_totals: Column) -> DataFrame:
+    """Revenue, freight and number of units per order, from its display items."""
+    return items.groupBy("order_id").agg(
+        total("price").alias("revenue"),
+        total("freight").alias("freight"),
+        F.count("*").alias("item_count"),
+        *more_totals,
+    )
+
+
+def display_orders(market: Marketplace, baskets: DataFrame | None = None) -> DataFrame:
+    """Commercial orders of known customers, with month, state, person, delivery and score.
+
+    Given :func:`order_baskets`, only orders that have one are kept, and they gain its columns.
+    """
     scores = market[REVIEWS].groupBy("order_id").agg(mean("review_score", MEASURE).alias("score"))
+    orders, totals = market[ORDERS].join(scores, "order_id", "left"), []
+    if baskets is not None:
+        orders, totals = orders.join(baskets, "order_id"), baskets.drop("order_id").columns
     days = elapsed_seconds(PURCHASED, DELIVERED) / SECONDS_PER_DAY
-    return (
-        commercial(customer_orders(market))
-        .where(F.col(PURCHASED).isNotNull())
-        .join(scores, "order_id", "left")
-        .select(
-            "order_id",
-            F.col(PURCHASED).alias("purchased_at"),
-            month_label(PURCHASED).alias("month"),
-            or_default("customer_state", "").alias("state"),
-            or_default(PERSON, "").alias(PERSON),
-            days.cast(MEASURE).cast("double").alias("delivery_days"),
-            F.col("is_delayed").cast("int").alias("delayed"),
-            F.col("score").cast("double").alias("review_score"),
-        )
+    return commercial(with_customer(orders, market[CUSTOMERS])).select(
+        "order_id",
+        F.col(PURCHASED).alias("purchased_at"),
+        month_label(PURCHASED).alias("month"),
+        or_default("customer_state", "").alias("state"),
+        or_default(PERSON, "").alias(PERSON),
+        *totals,
+        days.cast(MEASURE).cast("double").alias("delivery_days"),
+        F.col("is_delayed").cast("int").alias("delayed"),
+        F.col("score").cast("double").alias("review_score"),
     )
 
 
-def basket_totals() -> list[Column]:
-    """Aggregates over an order's display items: its revenue, freight and number of units."""
-    return [
-        total("price").alias("revenue"),
-        total("freight").alias("freight"),
-        F.count("*").alias("item_count"),
-    ]
+def orders_with_items(market: Marketplace) -> DataFrame:
+    """The :func:`display_orders` that have items, with their totals. Some may be undated."""
+    return display_orders(market, order_baskets(display_items(market)))
+
+
+def dated(orders: DataFrame) -> DataFrame:
+    """The display orders that have a place on the dashboard's month axis."""
+    return orders.where(F.col("purchased_at").isNotNull())
 
 
 def extract_items(market: Marketplace) -> DataFrame:
@@ -115,22 +129,8 @@ def extract_items(market: Marketplace) -> DataFrame:
 
 
 def extract_orders(market: Marketplace) -> DataFrame:
-    """The dashboard's orders: the :func:`order_heads` that have items, with their totals."""
-    baskets = display_items(market).groupBy("order_id").agg(*basket_totals())
-    orders = order_heads(market).join(baskets, "order_id")
-    return orders.select(
-        "order_id",
-        "purchased_at",
-        "month",
-        "state",
-        PERSON,
-        "revenue",
-        "freight",
-        "item_count",
-        "delivery_days",
-        "delayed",
-        "review_score",
-    )
+    """The dashboard's orders: commercial, of a known customer, with a purchase time and items."""
+    return dated(orders_with_items(market))
 
 
 def extract_payments(market: Marketplace) -> DataFrame:
@@ -150,23 +150,21 @@ def extract_calendar(market: Marketplace) -> DataFrame:
     return period.select(months, "*").withColumn("month", month_label("month"))
 
 
-def state_dictionary(market: Marketplace) -> DataFrame:
-    """``(idx, value)`` for the states to which something was sold."""
-    with_items = market.delivered(ITEMS).select("order_id").distinct()
-    orders = commercial(customer_orders(market)).join(with_items, "order_id", "left_semi")
-    return _dictionary(orders, or_default("customer_state", ""))
+def state_dictionary(orders: DataFrame) -> DataFrame:
+    """``(idx, value)`` for the states of :func:`orders_with_items`."""
+    return _dictionary(orders, "state")
 
 
 def category_dictionary(items: DataFrame) -> DataFrame:
     """``(idx, value)`` for the categories of :func:`extract_items`."""
-    return _dictionary(items, F.col("category"))
+    return _dictionary(items, "category")
 
 
 def extract_dictionaries(market: Marketplace) -> DataFrame:
     """Both lists that the dashboard offers as filters, told apart by ``dimension``."""
     lists = {
         "category": category_dictionary(extract_items(market)),
-        "state": state_dictionary(market),
+        "state": state_dictionary(orders_with_items(market)),
     }
     return union_all(
         entries.select(F.lit(name).alias("dimension"), "*") for name, entries in lists.items()
@@ -179,11 +177,15 @@ def seller_codes(items: DataFrame) -> DataFrame:
     return with_position(ids, ["id"], "seller_idx")
 
 
+def seller_dictionary(market: Marketplace, items: DataFrame) -> DataFrame:
+    """:func:`seller_codes` with each seller's state and city."""
+    sellers = seller_codes(items).join(display_sellers(market), "id", "left")
+    return sellers.fillna(UNLISTED_SELLER).select("seller_idx", "id", "state", "city")
+
+
 def extract_sellers(market: Marketplace) -> DataFrame:
     """The numbered sellers that have sold something, with their state and city."""
-    codes = seller_codes(_sold(display_items(market), market))
-    sellers = codes.join(display_sellers(market), "id", "left").fillna(UNLISTED_SELLER)
-    return sellers.select("seller_idx", "id", "state", "city")
+    return seller_dictionary(market, _sold(display_items(market), market))
 
 
 def first_purchase_month(orders: DataFrame) -> DataFrame:
@@ -200,7 +202,7 @@ def _or_unknown(name: str) -> Column:
     return F.when(F.col(name) != "", F.col(name)).otherwise(UNKNOWN)
 
 
-def _dictionary(frame: DataFrame, value: Column) -> DataFrame:
+def _dictionary(frame: DataFrame, column: str) -> DataFrame:
     """Number the entries of a drop-down list, which is short once repeats are gone."""
-    values = frame.select(value.alias("value")).distinct()
+    values = frame.select(F.col(column).alias("value")).distinct()
     return values.select((F.row_number().over(Window.orderBy("value")) - 1).alias("idx"), "value")

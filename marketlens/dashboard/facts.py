@@ -43,6 +43,9 @@ class Facts(Protocol):
     def sellers(self) -> DataFrame:
         """The ``id``, ``state`` and ``city`` to show for an item's ``seller_id``."""
 
+    def heads_with(self, baskets: DataFrame) -> DataFrame:
+        """The heads joined to a frame of per-order totals, in the way that suits the source."""
+
 
 class TableFacts:
     """:class:`Facts` computed from the marketplace tables, without an export in between."""
@@ -52,7 +55,7 @@ class TableFacts:
 
     @cached_property
     def heads(self) -> DataFrame:
-        return extracts.order_heads(self._market)
+        return extracts.dated(extracts.display_orders(self._market))
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -73,3 +76,6 @@ class TableFacts:
     @cached_property
     def sellers(self) -> DataFrame:
         return extracts.display_sellers(self._market).withColumn("seller_id", F.col("id"))
+
+    def heads_with(self, baskets: DataFrame) -> DataFrame:
+        return extracts.dated(extracts.display_orders(self._market, baskets))

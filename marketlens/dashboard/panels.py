@@ -16,7 +16,7 @@ from marketlens.dashboard.slices import Slice, tag_slices
 from marketlens.functions.business import PERSON, delivery_bucket, is_negative
 from marketlens.functions.columns import or_default
 from marketlens.functions.numbers import money_or_zero, ratio_or_zero, total, total_or_zero
-from marketlens.functions.times import months_apart
+from marketlens.functions.times import day_of, month_label, months_apart
 from marketlens.operators.joins import join_parent
 from marketlens.operators.ordering import top_per_group
 
@@ -78,9 +78,9 @@ def top_categories(items: DataFrame, limit: int = 12) -> DataFrame:
     return _leaders(categories, limit, "category")
 
 
-def top_states(orders: DataFrame, limit: int = 10) -> DataFrame:
-    """The states with the most revenue. Select the orders with ``ignore_state``."""
-    states = orders.groupBy("slice", "state").agg(total("slice_revenue").alias("revenue"))
+def top_states(rows: DataFrame, limit: int = 10, amount: str = "slice_revenue") -> DataFrame:
+    """The states with the most revenue, from orders or items selected with ``ignore_state``."""
+    states = rows.groupBy("slice", "state").agg(total(amount).alias("revenue"))
     return _leaders(states, limit, "state")
 
 
@@ -121,26 +121,32 @@ def top_sellers(items: DataFrame, sellers: DataFrame, limit: int = 12) -> DataFr
     )
 
 
-def cohort_matrix(
-    orders: DataFrame, first_months: DataFrame, horizon: int = 8, cohorts: int = 14
-) -> DataFrame:
+def cohort_matrix(orders: DataFrame, horizon: int = 8, cohorts: int = 14) -> DataFrame:
     """For the earliest cohorts, the share active in each month ``m0`` to ``m<horizon>``.
 
-    A person's cohort comes from ``first_months`` and ignores the slice, but only persons with an
-    order in the slice are counted. So ``m0`` is below 1 if some of them first bought outside it.
+    A person's cohort ignores the slice, so ``orders`` must hold all other orders too, with a null
+    ``slice``. Only persons with an order in the slice are counted, and ``m0`` is below 1 if some
+    of them first bought outside it.
     """
-    offsets = {f"m{offset}": offset for offset in range(horizon + 1)}
-    persons = (
-        join_parent(orders.select("slice", PERSON, "month"), first_months, PERSON)
-        .withColumn("offset", months_apart("cohort_month", "month"))
-        .groupBy("slice", "cohort_month", PERSON)
-        .agg(*(F.bool_or(F.col("offset") == at).alias(name) for name, at in offsets.items()))
+    visit = F.struct("slice", day_of("month").alias("month"))
+    # However many orders a person has, they make at most one visit per slice and month.
+    persons = orders.groupBy(PERSON).agg(
+        F.min(day_of("month")).alias("debut"),
+        F.collect_set(F.when(F.col("slice").isNotNull(), visit)).alias("visits"),
     )
-    matrix = persons.groupBy("slice", "cohort_month").agg(
+    offset = months_apart("debut", "month")
+    offsets = {f"m{months}": months for months in range(horizon + 1)}
+    activity = (
+        persons.select(PERSON, "debut", F.inline("visits"))
+        .groupBy("slice", "debut", PERSON)
+        .agg(*(F.bool_or(offset == months).alias(name) for name, months in offsets.items()))
+    )
+    matrix = activity.groupBy("slice", "debut").agg(
+        month_label("debut").alias("cohort_month"),
         F.count("*").alias("cohort_size"),
         *((F.count_if(name) / F.count("*")).alias(name) for name in offsets),
     )
-    return top_per_group(matrix, cohorts, "slice", ["cohort_month"])
+    return top_per_group(matrix, cohorts, "slice", ["debut"]).drop("debut")
 
 
 def _leaders(totals: DataFrame, limit: int, key: str) -> DataFrame:

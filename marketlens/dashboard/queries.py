@@ -58,10 +58,11 @@ def extract_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order facts with codes for order, month, state and person."""
     market = Marketplace.read(spark, tables_dir)
+    orders = checkpoint(extracts.orders_with_items(market))
     return encoding.encode_orders(
-        encoding.number_orders(extracts.extract_orders(market)),
+        encoding.number_orders(extracts.dated(orders)),
         extracts.extract_calendar(market),
-        extracts.state_dictionary(market),
+        extracts.state_dictionary(orders),
     )
 
 
@@ -94,7 +95,7 @@ def slice_orders(spark: SparkSession, tables_dir: str, slices: Slices = PRESETS)
 
 def slice_items(spark: SparkSession, tables_dir: str, slices: Slices = PRESETS) -> DataFrame:
     """The items of each slice."""
-    return selecting.slice_items(_facts(spark, tables_dir), slices)
+    return selecting.slice_items(_facts(spark, tables_dir), slices).drop("month", "state")
 
 
 def slice_kpis(spark: SparkSession, tables_dir: str, slices: Slices = PRESETS) -> DataFrame:
@@ -146,9 +147,7 @@ def slice_cohort_matrix(
     spark: SparkSession, tables_dir: str, slices: Slices = PRESETS
 ) -> DataFrame:
     """The cohort heat map of each slice."""
-    facts = _facts(spark, tables_dir)
-    first_months = extracts.first_purchase_month(facts.orders)
-    return panels.cohort_matrix(selecting.slice_orders(facts, slices), first_months)
+    return panels.cohort_matrix(selecting.tag_orders(_facts(spark, tables_dir), slices))
 
 
 def slice_kpi_cube(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.dashboard.extracts import basket_totals
+from marketlens.dashboard.extracts import order_baskets
 from marketlens.dashboard.facts import Facts
 from marketlens.functions.columns import any_of
 from marketlens.functions.numbers import total
@@ -68,13 +68,16 @@ def tag_slices(frame: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
 def slice_items(
     facts: Facts, slices: Sequence[Slice], ignore_state: bool = False, ignore_category: bool = False
 ) -> DataFrame:
-    """Per slice, the items of its category whose order lies in its months and state."""
+    """Per slice, the items of its category whose order lies in its months and state.
+
+    Each item gains its order's ``month`` and ``state``.
+    """
     slices = [each.widened(ignore_state, ignore_category) for each in _checked(slices)]
     heads = facts.heads.where(any_of(each.covers_order() for each in slices))
     items = facts.items.where(any_of(each.covers_item() for each in slices))
     placed = join_parent(items, heads.select("order_id", "month", "state"), "order_id")
     passing = {each.name: each.covers_order() & each.covers_item() for each in slices}
-    return tag_slices(placed, passing).drop("month", "state")
+    return tag_slices(placed, passing)
 
 
 def slice_orders(facts: Facts, slices: Sequence[Slice], ignore_state: bool = False) -> DataFrame:
@@ -83,15 +86,18 @@ def slice_orders(facts: Facts, slices: Sequence[Slice], ignore_state: bool = Fal
     ``revenue``, ``freight`` and ``item_count`` describe the whole order, while ``slice_revenue``
     and ``slice_freight`` cover only the items of the slice's category.
     """
-    slices = [each.widened(ignore_state) for each in _checked(slices)]
-    categories = sorted({each.category for each in slices} - {None})
+    slices = [each.widened(ignore_state) for each in slices]
+    # The second condition follows from the first, but applies before orders are repeated.
+    is_wanted = F.col("slice").isNotNull() & any_of(each.covers_order() for each in slices)
+    return tag_orders(facts, slices).where(is_wanted)
+
+
+def tag_orders(facts: Facts, slices: Sequence[Slice]) -> DataFrame:
+    """Like :func:`slice_orders`, but an order that misses a slice stays, with a null ``slice``."""
+    categories = sorted({each.category for each in _checked(slices)} - {None})
     part_names = {category: f"_part_{index}" for index, category in enumerate(categories)}
-    if categories:
-        parts = (_category_part(category).alias(name) for category, name in part_names.items())
-        baskets = facts.items.groupBy("order_id").agg(*basket_totals(), *parts)
-        orders = facts.heads.join(baskets, "order_id")
-    else:
-        orders = facts.orders
+    parts = [_category_part(category).alias(name) for category, name in part_names.items()]
+    orders = facts.heads_with(order_baskets(facts.items, *parts)) if parts else facts.orders
 
     def share(each: Slice) -> Column:
         whole = F.struct("revenue", "freight")
@@ -102,12 +108,15 @@ def slice_orders(facts: Facts, slices: Sequence[Slice], ignore_state: bool = Fal
             part["freight"].alias("slice_freight"),
         )
 
-    return (
-        orders.where(any_of(each.covers_order() for each in slices))
-        .select(F.inline(F.array(*map(share, slices))), "*")
-        .where(F.col("slice").isNotNull())
-        .drop(*part_names.values())
+    return orders.select(F.inline(F.array(*map(share, slices))), "*").drop(*part_names.values())
+
+
+def orders_holding(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows of :func:`slice_orders`, for when those of :func:`slice_items` are at hand."""
+    shares = items.groupBy("slice", "order_id").agg(
+        total("price").alias("slice_revenue"), total("freight").alias("slice_freight")
     )
+    return shares.join(orders, "order_id")
 
 
 def _category_part(category: str) -> Column:

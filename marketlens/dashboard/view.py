@@ -10,14 +10,13 @@ from pyspark.sql.types import NumericType
 
 from marketlens.dashboard import panels
 from marketlens.dashboard.export import read_dataset
-from marketlens.dashboard.extracts import first_purchase_month
 from marketlens.dashboard.facts import Facts
-from marketlens.dashboard.slices import Slice, slice_items, slice_orders
+from marketlens.dashboard.slices import Slice, orders_holding, slice_items
 from marketlens.functions.business import PERSON
 from marketlens.functions.numbers import MONEY
 from marketlens.operators.counting import union_all
 from marketlens.operators.joins import join_parent
-from marketlens.session import apply_defaults, run_concurrently
+from marketlens.session import apply_defaults
 from marketlens.sources.releases import Releases
 from marketlens.sources.scratch import checkpoint
 
@@ -68,6 +67,9 @@ class ExportFacts:
     def sellers(self) -> DataFrame:
         return self._read("sellers")
 
+    def heads_with(self, baskets: DataFrame) -> DataFrame:
+        return self.heads.join(baskets, "order_id")
+
     def _read(self, dataset: str, *amounts: str) -> DataFrame:
         keys = {"order_idx": "order_id", "customer_idx": PERSON, "seller_idx": "seller_id"}
         frame = read_dataset(self._release, dataset).withColumnsRenamed(keys)
@@ -80,18 +82,19 @@ class ExportFacts:
 
 def compute_panels(facts: Facts, choice: Slice) -> dict[str, DataFrame]:
     """All eight panels for one slice. Its orders and items are selected once and shared."""
-    selections = [slice_orders(facts, [choice], ignore_state=True), slice_items(facts, [choice])]
-    any_state, items = run_concurrently(facts.items.sparkSession, checkpoint, selections).values()
-    orders = any_state.where(choice.covers_order())
+    any_state = checkpoint(slice_items(facts, [choice], ignore_state=True))
+    items = any_state.where(choice.covers_order())
+    orders = checkpoint(orders_holding(items, facts.orders.where(choice.covers_order())))
+    with_history = orders.unionByName(facts.orders, allowMissingColumns=True)
     return {
         "kpis": panels.kpis(orders, [choice]),
         "monthly_series": panels.monthly_series(orders, facts.calendar, [choice]),
         "top_categories": panels.top_categories(items),
-        "top_states": panels.top_states(any_state),
+        "top_states": panels.top_states(any_state, amount="price"),
         "payment_mix": panels.payment_mix(orders, facts.payments),
         "delivery_reviews": panels.delivery_reviews(orders),
         "top_sellers": panels.top_sellers(items, facts.sellers),
-        "cohort_matrix": panels.cohort_matrix(orders, first_purchase_month(facts.orders)),
+        "cohort_matrix": panels.cohort_matrix(with_history),
     }
 
 

@@ -10,6 +10,7 @@ from marketlens.operators.components import connected_components
 from marketlens.operators.joins import join_parent
 from marketlens.plans.views import customer_orders
 from marketlens.sources.schemas import REVIEWS
+from marketlens.sources.scratch import checkpoint
 from marketlens.sources.tables import Marketplace
 
 
@@ -20,13 +21,16 @@ def linked_customer_groups(market: Marketplace) -> DataFrame:
     That connects the same groups with a number of links that is only linear.
     """
     buyers = customer_orders(market).select("order_id", PERSON).dropna()
-    reviews = market.delivered(REVIEWS).select(*REVIEWS.key).dropna().distinct()
-    authors = join_parent(reviews, buyers, "order_id").select("review_id", PERSON).distinct()
-    shared = (
-        authors.groupBy("review_id")
-        .agg(F.min(PERSON).alias("first_author"), F.count("*").alias("authors"))
-        .where(F.col("authors") > 1)
-    )
-    links = join_parent(authors, shared, "review_id")
-    groups = connected_components(links, PERSON, "first_author")
+    shared = join_parent(_shared_reviews(market), buyers, "order_id")
+    authors = checkpoint(shared.select("review_id", PERSON).distinct())
+    firsts = authors.groupBy("review_id").agg(F.min(PERSON).alias("first_author"))
+    groups = connected_components(join_parent(authors, firsts, "review_id"), PERSON, "first_author")
     return groups.toDF(PERSON, "group_id", "group_size")
+
+
+def _shared_reviews(market: Marketplace) -> DataFrame:
+    """The reviews whose id stands under more than one order. No other can link two persons."""
+    reviews = market.delivered(REVIEWS).select(*REVIEWS.key)
+    is_shared = F.min("order_id") < F.max("order_id")
+    ids = reviews.groupBy("review_id").agg(is_shared.alias("is_shared")).where("is_shared")
+    return join_parent(reviews, ids, "review_id", "left_semi")

@@ -30,8 +30,7 @@ def reconcile_report_and_dashboard(market: Marketplace) -> DataFrame:
     has_items = F.col("has_match").isNotNull()
     is_shown = has_items & F.col("order_month").isNotNull()
     return (
-        commercial(customer_orders(market))
-        .join(baskets, "order_id", "left")
+        commercial(customer_orders(market, baskets))
         .groupBy("order_month")
         .agg(
             F.count("*").alias("report_orders"),

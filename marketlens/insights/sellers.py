@@ -14,15 +14,17 @@ from marketlens.sources.schemas import ITEMS, PRODUCTS, REVIEWS, SELLERS
 from marketlens.sources.scratch import checkpoint
 from marketlens.sources.tables import Marketplace
 
+# Sweeps between two checkpoints form one plan, in which Spark shuffles the observations only once
+# by seller and once by product.
+_SWEEPS_PER_CHECKPOINT = 3
+
 
 def seller_scorecard(market: Marketplace) -> DataFrame:
     """Revenue and its rank, lateness and reviews for every seller. An order counts once each."""
     items = market[ITEMS]
     for table in (PRODUCTS, SELLERS):
         items = join_parent(items, market[table].select(*table.key), table.key)
-    outcomes = commercial(customer_orders(market)).join(
-        review_totals(market[REVIEWS]), "order_id", "left"
-    )
+    outcomes = commercial(customer_orders(market, review_totals(market[REVIEWS])))
     shipments = (
         join_parent(items, outcomes, "order_id")
         .groupBy("seller_id", "order_id", "is_delayed", F.col("avg_review_score").alias("score"))
@@ -65,10 +67,12 @@ def adjusted_seller_scores(
     effect = residual / (F.sum("observations") + shrinkage)
     given_products = cells.withColumn("effect", F.lit(0.0))
     # The last sweep's product effects would go unused, so it is only the final aggregation.
-    for _ in range(sweeps - 1):
+    for sweep in range(1, sweeps):
         sellers = given_products.groupBy("seller_id").agg(effect.alias("effect"))
         given_sellers = join_parent(cells, sellers, "seller_id")
-        products = checkpoint(given_sellers.groupBy("product_id").agg(effect.alias("effect")))
+        products = given_sellers.groupBy("product_id").agg(effect.alias("effect"))
+        if sweep % _SWEEPS_PER_CHECKPOINT == 0:
+            products = checkpoint(products)
         given_products = join_parent(cells, products, "product_id")
     return given_products.groupBy("seller_id").agg(
         F.sum("observations").alias("observations"),

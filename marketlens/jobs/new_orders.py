@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import first_match
 from marketlens.jobs.stored_orders import StoredOrders
-from marketlens.operators.joins import flag_known, join_parent, narrow_to
+from marketlens.operators.joins import flag_known, join_parent
 from marketlens.plans import constraints
 from marketlens.sources.schemas import ORDER_UPDATES
 from marketlens.sources.scratch import checkpoint
@@ -28,7 +28,7 @@ def append_orders(
     label = f"insert-{batch_id or _fingerprint(arrivals)}"
     release = orders.releases.find(label)
     if release is None:
-        decided = checkpoint(decide_inserts(arrivals, orders.read(), customers))
+        decided = checkpoint(decide_inserts(arrivals, orders.versions_for(arrivals), customers))
         is_inserted = F.col("outcome") == INSERTED
         release = orders.insert(
             label, decided.where(is_inserted), **{REJECTED: decided.where(~is_inserted)}
@@ -48,8 +48,7 @@ def decide_inserts(arrivals: DataFrame, existing: DataFrame, customers: DataFram
     rows = constraints.with_arrival_faults(arrivals.dropDuplicates(["update_id"]), customers)
     faultless = rows.where(~(F.col("bad_dates") | F.col("bad_status") | F.col("unknown_customer")))
     winners = faultless.groupBy("order_id").agg(F.min("update_id").alias("winner"))
-    taken = narrow_to(existing, arrivals, "order_id")
-    rows = flag_known(join_parent(rows, winners, "order_id", "left"), taken, "order_id", "taken")
+    rows = flag_known(join_parent(rows, winners, "order_id", "left"), existing, "order_id", "taken")
     refusals = {
         constraints.ORDER_DATES.name: F.col("bad_dates"),
         constraints.ORDER_STATUS.name: F.col("bad_status"),

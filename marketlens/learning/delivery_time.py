@@ -50,9 +50,8 @@ DELIVERY_TIME = OrderModel(
 def predict_delivery_days(market: Marketplace, cutoff: date, model_dir: str) -> DataFrame:
     """Train on delivered orders before ``cutoff``, store the model, and score the later ones."""
     orders = checkpoint(
-        commercial(customer_orders(market))
+        commercial(customer_orders(market, item_totals(market[ITEMS])))
         .where(F.col(DELIVERED) >= F.col(PURCHASED))
-        .join(item_totals(market[ITEMS]), "order_id", "left")
         .select(
             "order_id",
             PURCHASED,

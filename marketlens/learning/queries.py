@@ -49,7 +49,7 @@ def classify_review_text(
     cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """The probability that each later comment belongs to a negative review."""
-    reviews = Marketplace.read(spark, tables_dir)[REVIEWS]
+    reviews = Marketplace.read(spark, tables_dir).delivered(REVIEWS)
     return review_text.classify_review_text(reviews, cutoff, output_dir or work_folder(spark))
 
 
@@ -69,4 +69,4 @@ def forecast_monthly_revenue(
 def negative_review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Themes of negative comments, and how often the rule-based reasons miss each."""
     market = Marketplace.read(spark, tables_dir)
-    return topics.negative_review_topics(market[REVIEWS], order_summary(market))
+    return topics.negative_review_topics(market.delivered(REVIEWS), order_summary(market))

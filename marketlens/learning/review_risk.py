@@ -38,11 +38,10 @@ REVIEW_RISK = OrderModel(
 
 def predict_negative_review(market: Marketplace, cutoff: date, model_dir: str) -> DataFrame:
     """Train on reviewed orders before ``cutoff``, store the model, and score the later ones."""
+    totals = review_totals(market[REVIEWS]), item_totals(market[ITEMS])
     orders = checkpoint(
-        commercial(customer_orders(market))
-        .join(review_totals(market[REVIEWS]), "order_id")
+        commercial(customer_orders(market, *totals))
         .dropna(subset=[PURCHASED, "exact_review_score"])
-        .join(item_totals(market[ITEMS]), "order_id", "left")
         .select(
             "order_id",
             PURCHASED,

@@ -16,35 +16,43 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda union, frame: union.unionByName(frame), frames)
 
 
-def count_matches(frame: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    """``(name, rows)`` for each named condition, zeros included, from a single scan."""
-    counts = frame.agg(
-        F.array(
-            *(
-                F.struct(F.lit(name).alias("name"), F.count_if(condition).alias("rows"))
-                for name, condition in conditions.items()
-            )
-        ).alias("counts")
+def named_counts(frame: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    """``(name, rows)`` for each named aggregate, from a single pass. Null is given as zero."""
+    entries = (
+        F.struct(F.lit(name).alias("name"), or_default(count, 0).alias("rows"))
+        for name, count in counts.items()
     )
-    return counts.select(F.inline("counts"))
+    return frame.agg(F.array(*entries).alias("counts")).select(F.inline("counts"))
 
 
-def rows_per_key(frame: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each value of the key with its number of ``rows``."""
-    return frame.groupBy(*key).agg(F.count("*").alias("rows"))
+def count_matches(frame: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """``(name, rows)`` for each named condition, zeros included."""
+    return named_counts(frame, {name: F.count_if(test) for name, test in conditions.items()})
 
 
-def unmatched_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Key values that no parent holds, null included, with their number of child ``rows``.
+def count_unmatched(children: Mapping[str, DataFrame], parents: DataFrame, key: str) -> DataFrame:
+    """``(name, rows)`` for each named frame: its rows whose key is null or held by no parent.
 
-    Both sides collapse to one row per key before they meet, so no key can be hot in the join.
+    All frames meet in one aggregation by key instead of one join each. The parents are shuffled
+    once, and a hot key is reduced to its counts before it leaves a task.
     """
-    return rows_per_key(children, [key]).join(parents.select(key).distinct(), key, "left_anti")
+    tagged = [frame.select(key, F.lit(name).alias("child")) for name, frame in children.items()]
+    tagged.append(parents.select(key).dropna().withColumn("child", F.lit(None)))
+    per_key = (
+        union_all(tagged)
+        .groupBy(key)
+        .agg(
+            F.bool_or(F.isnull("child")).alias("has_parent"),
+            *(F.count_if(F.col("child") == name).alias(name) for name in children),
+        )
+    )
+    unmatched = per_key.where(~F.col("has_parent"))
+    return named_counts(unmatched, {name: F.sum(name) for name in children})
 
 
-def total_rows(name: str, keys: DataFrame) -> DataFrame:
-    """The single row ``(name, rows)`` that adds up a frame of per-key ``rows``."""
-    return keys.agg(F.lit(name).alias("name"), or_default(F.sum("rows"), 0).alias("rows"))
+def rows_per_key(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each value of the key with its number of ``rows``."""
+    return frame.groupBy(*key).agg(F.count("*").alias("rows"))
 
 
 def add_totals(totals: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that survive a hot key."""
+"""Joins that survive a hot key, and lookups whose shuffles grow with a batch, not with a table."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Keys are broadcast as 8-byte hashes, so this many make a lookup table of about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def join_parent(
     children: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -25,13 +28,21 @@ def join_parent(
     return children.join(reshuffled, keys, how)
 
 
-def narrow_to(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
-    """The rows of a table, one per key, whose key occurs in a batch.
+def narrow_to(
+    table: DataFrame, batch: DataFrame, on: str, max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Drop rows of a table that no row of a batch can join, while the table is being scanned.
 
-    A left join cannot broadcast its left side, so a small batch would have the whole table
-    shuffled. This semi-join can, and leaves only the table's few relevant rows for later joins.
+    This only saves work: every matching row stays, but so may others, and the real join must
+    follow. The batch is counted first, so it should be cheap to read. If it has more than
+    ``max_keys`` rows, nothing is broadcast and the table is returned whole.
     """
-    return table.join(batch.select(on).distinct(), on, "left_semi")
+    if batch.count() > max_keys:
+        return table
+    # Equal values only hash alike if they are of the same type.
+    key = F.col(on).cast(table.schema[on].dataType)
+    wanted = F.broadcast(batch.select(F.xxhash64(key).alias("_wanted")))
+    return table.join(wanted, F.xxhash64(on) == F.col("_wanted"), "left_semi")
 
 
 def flag_known(children: DataFrame, parents: DataFrame, on: str, flag: str) -> DataFrame:

@@ -158,7 +158,8 @@ def validate_foreign_keys(market: Marketplace, strict: bool = False) -> DataFram
     products = fill_blank_category(market.delivered(PRODUCTS))
     categories = backfill_categories(market[CATEGORIES], products)
     cleaned = market.replacing({PRODUCTS: products, CATEGORIES: categories}, distinct=False)
-    return _findings((_foreign_key_count(cleaned, rule) for rule in FOREIGN_KEYS), strict)
+    parents = dict.fromkeys(rule.parent for rule in FOREIGN_KEYS)
+    return _findings((_foreign_key_counts(cleaned, parent) for parent in parents), strict)
 
 
 def validate_value_checks(
@@ -185,8 +186,7 @@ def validate_order_dates(orders: DataFrame) -> DataFrame:
 def with_arrival_faults(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the flags ``bad_dates``, ``bad_status`` and ``unknown_customer`` to new order rows."""
     key = ORDER_CUSTOMER.column
-    named = narrow_to(customers.select(key).distinct(), orders, key)
-    return flag_known(orders, named, key, "_known").select(
+    return flag_known(orders, narrow_to(customers, orders, key), key, "_known").select(
         *orders.columns,
         ORDER_DATES.is_violated().alias("bad_dates"),
         ORDER_STATUS.is_violated().alias("bad_status"),
@@ -208,13 +208,18 @@ def _primary_key_count(market: Marketplace, rule: PrimaryKey) -> DataFrame:
         # The load has yet to generate this key, so no row can break it.
         return counting.count_matches(rows, {rule.name: F.lit(False)})
     is_broken = (F.col("rows") > 1) | any_of(F.col(name).isNull() for name in key)
-    return counting.total_rows(rule.name, counting.rows_per_key(rows, key).where(is_broken))
-
-
-def _foreign_key_count(market: Marketplace, rule: ForeignKey) -> DataFrame:
-    children = market.delivered(rule.table).where(F.col(rule.column).isNotNull())
-    dangling = counting.unmatched_keys(children, market.delivered(rule.parent), rule.column)
-    return counting.total_rows(rule.name, dangling)
+    broken = counting.rows_per_key(rows, key).where(is_broken)
+    return counting.named_counts(broken, {rule.name: F.sum("rows")})
+
+
+def _foreign_key_counts(market: Marketplace, parent: Table) -> DataFrame:
+    """The counts for all foreign keys that point to one table."""
+    children = {
+        rule.name: market.delivered(rule.table).dropna(subset=[rule.column])
+        for rule in FOREIGN_KEYS
+        if rule.parent is parent
+    }
+    return counting.count_unmatched(children, market.delivered(parent), parent.key[0])
 
 
 def _findings(counts: Iterable[DataFrame], strict: bool) -> DataFrame:

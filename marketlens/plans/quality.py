@@ -14,13 +14,7 @@ from marketlens.functions.business import (
     is_blank,
     is_delayed,
 )
-from marketlens.operators.counting import (
-    count_matches,
-    rows_per_key,
-    total_rows,
-    union_all,
-    unmatched_keys,
-)
+from marketlens.operators.counting import count_matches, count_unmatched, rows_per_key, union_all
 from marketlens.plans.cleaning import CATEGORY, ENGLISH, fill_blank_category
 from marketlens.sources.schemas import (
     CATEGORIES,
@@ -39,11 +33,13 @@ _BUSINESS_KEYS = {
     "products.product_id": PRODUCTS,
 }
 _AMOUNTS = {ITEMS: ("price", "freight_value"), PAYMENTS: ("payment_value",)}
-_CHILD_AND_PARENT = {
-    "orders_without_customer": (ORDERS, CUSTOMERS),
-    "items_without_order": (ITEMS, ORDERS),
-    "payments_without_order": (PAYMENTS, ORDERS),
-    "reviews_without_order": (REVIEWS, ORDERS),
+_CHILDREN = {
+    CUSTOMERS: {"orders_without_customer": ORDERS},
+    ORDERS: {
+        "items_without_order": ITEMS,
+        "payments_without_order": PAYMENTS,
+        "reviews_without_order": REVIEWS,
+    },
 }
 
 
@@ -93,12 +89,10 @@ def lifecycle_anomalies(market: Marketplace) -> DataFrame:
 
 def orphan_rows(market: Marketplace) -> DataFrame:
     """Delivered rows that reach no parent. Unlike in a foreign key, a null id is an orphan."""
-    counts = (
-        total_rows(
-            name, unmatched_keys(market.delivered(child), market.delivered(parent), parent.key[0])
-        )
-        for name, (child, parent) in _CHILD_AND_PARENT.items()
-    )
+    counts = []
+    for parent, checks in _CHILDREN.items():
+        children = {name: market.delivered(child) for name, child in checks.items()}
+        counts.append(count_unmatched(children, market.delivered(parent), parent.key[0]))
     return union_all(counts).toDF("check_name", "orphan_rows")
 
 

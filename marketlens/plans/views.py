@@ -41,9 +41,16 @@ def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_orders(market: Marketplace) -> DataFrame:
-    """:func:`with_customer` for all orders of a marketplace."""
-    return with_customer(market[ORDERS], market[CUSTOMERS])
+def customer_orders(market: Marketplace, *totals: DataFrame) -> DataFrame:
+    """:func:`with_customer` for all orders, with the columns of any frames of per-order totals.
+
+    Removing copies leaves the orders partitioned by id, as the totals are. Joining those before
+    the customers therefore needs no shuffle.
+    """
+    orders = market[ORDERS]
+    for per_order in totals:
+        orders = orders.join(per_order, "order_id", "left")
+    return with_customer(orders, market[CUSTOMERS])
 
 
 def commercial_order_ids(market: Marketplace) -> DataFrame:
@@ -115,30 +122,30 @@ def order_summary(market: Marketplace) -> DataFrame:
     Each of the three is reduced to one row per order before the join, so they cannot multiply
     each other, and Spark drops any of them that a report does not use.
     """
-    return (
-        customer_orders(market)
-        .join(item_totals(market[ITEMS]), "order_id", "left")
-        .join(payment_totals(market[PAYMENTS]), "order_id", "left")
-        .join(review_totals(market[REVIEWS]), "order_id", "left")
-        .select(
-            "order_id",
-            "order_status",
-            PURCHASED,
-            "order_month",
-            PERSON,
-            "customer_state",
-            or_default("items_count", 0).alias("items_count"),
-            or_default("distinct_products", 0).alias("distinct_products"),
-            money_or_zero("revenue").alias("revenue"),
-            money_or_zero("freight_value").alias("freight_value"),
-            money_or_zero("payment_value").alias("payment_value"),
-            "max_installments",
-            "avg_review_score",
-            "min_review_score",
-            "delivery_days",
-            "is_delayed",
-            "is_commercial_order",
-        )
+    orders = customer_orders(
+        market,
+        item_totals(market[ITEMS]),
+        payment_totals(market[PAYMENTS]),
+        review_totals(market[REVIEWS]),
+    )
+    return orders.select(
+        "order_id",
+        "order_status",
+        PURCHASED,
+        "order_month",
+        PERSON,
+        "customer_state",
+        or_default("items_count", 0).alias("items_count"),
+        or_default("distinct_products", 0).alias("distinct_products"),
+        money_or_zero("revenue").alias("revenue"),
+        money_or_zero("freight_value").alias("freight_value"),
+        money_or_zero("payment_value").alias("payment_value"),
+        "max_installments",
+        "avg_review_score",
+        "min_review_score",
+        "delivery_days",
+        "is_delayed",
+        "is_commercial_order",
     )
 
 

@@ -20,11 +20,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Join by hashing instead of sorting once every partition of one side is seen to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Feeds remember every key they have seen, so their state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Settings that only take effect when the application starts.
@@ -49,9 +44,9 @@ def build_session(
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> None:
     """Fill in the runtime settings that the session's owner has left unset."""
-    for name, value in RUNTIME_DEFAULTS.items():
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

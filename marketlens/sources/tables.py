@@ -7,6 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators.joins import narrow_to
 from marketlens.session import apply_defaults
 from marketlens.sources.releases import Releases
 from marketlens.sources.schemas import BUSINESS_TABLES, Table
@@ -63,3 +64,14 @@ class Marketplace:
             lambda table: frames[table] if table in frames else self.delivered(table),
             self._distinct.union(frames) if distinct else self._distinct.difference(frames),
         )
+
+    def filtered(self, table: Table, keep: Callable[[DataFrame], DataFrame]) -> Marketplace:
+        """The same marketplace with only the rows of a table that ``keep`` lets through.
+
+        Copies pass or fail together, so the filter runs first and fewer rows are shuffled.
+        """
+        return self.replacing({table: keep(self.delivered(table))}, table in self._distinct)
+
+    def narrowed(self, table: Table, batch: DataFrame) -> Marketplace:
+        """The same marketplace, prepared for joining a table to a batch that holds its key."""
+        return self.filtered(table, lambda rows: narrow_to(rows, batch, table.key[0]))

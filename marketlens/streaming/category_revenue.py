@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.numbers import total
 from marketlens.plans.views import commercial, order_items_enriched
-from marketlens.sources.schemas import ITEMS
+from marketlens.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, SELLERS
 from marketlens.sources.tables import Marketplace
 from marketlens.streaming.feeds import BatchOutput, publish_batches
 
@@ -25,10 +25,17 @@ def track_category_revenue(
     """
 
     def write(rows: DataFrame, output: BatchOutput) -> None:
-        sold = commercial(order_items_enriched(market.replacing({ITEMS: rows})))
+        sold = commercial(order_items_enriched(_around(rows, market)))
         increments = sold.groupBy(*_KEY).agg(
             F.count("*").alias("units_sold"), total("price").alias("revenue")
         )
         output.add_to(CATEGORY_REVENUE, increments, _KEY)
 
     return publish_batches(items.drop("shipping_limit_date"), output_dir, write, every)
+
+
+def _around(items: DataFrame, market: Marketplace) -> Marketplace:
+    """A batch of items and the rows they lead to, so that a small batch shuffles no whole table."""
+    for parent in (ORDERS, PRODUCTS, SELLERS):
+        market = market.narrowed(parent, items)
+    return market.narrowed(CUSTOMERS, market.delivered(ORDERS)).replacing({ITEMS: items})

@@ -11,7 +11,8 @@ from marketlens.functions.numbers import per
 from marketlens.jobs.stored_orders import StoredOrders
 from marketlens.operators.counting import add_totals
 from marketlens.plans.views import commercial, with_customer
-from marketlens.sources.schemas import ORDERS
+from marketlens.sources.schemas import CUSTOMERS, ORDERS
+from marketlens.sources.tables import Marketplace
 from marketlens.streaming.feeds import start
 
 DELIVERY_BY_STATE = "delivery_by_state"
@@ -20,26 +21,26 @@ DELIVERY_BY_STATE = "delivery_by_state"
 def track_deliveries(
     updates: DataFrame,
     orders: StoredOrders,
-    customers: DataFrame,
+    market: Marketplace,
     output_dir: str,
     every: str | None = None,
 ) -> StreamingQuery:
     """Start upserting a stream of order versions and maintaining ``delivery_by_state``.
 
     The stream itself keeps no state: the stored orders know each order's newest version, which
-    also makes a copy or a replayed batch harmless. ``customers`` holds each record once.
+    also makes a copy or a replayed batch harmless. ``market`` supplies the customers.
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         orders.upsert(batch)
-        refresh_delivery_figures(orders, customers, output_dir)
+        refresh_delivery_figures(orders, market, output_dir)
 
-    refresh_delivery_figures(orders, customers, output_dir)
+    refresh_delivery_figures(orders, market, output_dir)
     return start(updates.writeStream.foreachBatch(handle), output_dir, every)
 
 
 def refresh_delivery_figures(
-    orders: StoredOrders, customers: DataFrame, output_dir: str
+    orders: StoredOrders, market: Marketplace, output_dir: str
 ) -> DataFrame:
     """Bring the figures up to date: each new version is added, and the one it replaced taken out.
 
@@ -47,12 +48,13 @@ def refresh_delivery_figures(
     """
 
     def compute(rows: DataFrame) -> DataFrame:
-        return _with_mean(_signed_totals(rows.withColumn("sign", F.lit(1)), customers))
+        return _with_mean(_signed_totals(rows.withColumn("sign", F.lit(1)), market[CUSTOMERS]))
 
     def adjust(figures: DataFrame, changes: DataFrame, _orders: DataFrame) -> DataFrame:
         added = changes.select(*ORDERS.columns, F.lit(1).alias("sign"))
         replaced = changes.where(F.isnotnull("previous")).select("previous.*", F.lit(-1))
-        moves = _signed_totals(added.union(replaced), customers)
+        signed = added.union(replaced)
+        moves = _signed_totals(signed, market.narrowed(CUSTOMERS, signed)[CUSTOMERS])
         return _with_mean(add_totals(figures.select(moves.columns), moves, ["customer_state"]))
 
     return orders.maintain(output_dir, DELIVERY_BY_STATE, compute, adjust)

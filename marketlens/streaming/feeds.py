@@ -10,19 +10,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketlens.operators.counting import add_totals
-from marketlens.session import apply_defaults
+from marketlens.session import RUNTIME_DEFAULTS, apply_defaults
 from marketlens.sources.releases import Release, Releases
 from marketlens.sources.schemas import Table
 from marketlens.sources.scratch import staging
 
 MAX_BYTES_PER_BATCH = 64 << 30
 
+# Feeds remember every key they have seen, so their state belongs on disk.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB_DEFAULTS = {
+    # Upload only what a batch changed.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This metric costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One database for each partition of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Fill in unset settings for streams. Call it yourself for a feed from another source."""
+    apply_defaults(spark, {**RUNTIME_DEFAULTS, _STATE_STORE: _ROCKSDB})
+    if spark.conf.get(_STATE_STORE) == _ROCKSDB:
+        apply_defaults(spark, _ROCKSDB_DEFAULTS)
+
 
 def read_feed(
     spark: SparkSession, tables_dir: str, table: Table, max_bytes: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """Stream a table's Parquet files as they appear, up to about ``max_bytes`` in one batch."""
-    apply_defaults(spark)
+    prepare_session(spark)
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_bytes)
     # Written as a glob, which matches a folder of files and a single file alike.
     return reader.parquet(f"{tables_dir}/{{{table.name}.parquet}}")

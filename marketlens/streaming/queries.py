@@ -31,8 +31,7 @@ def stream_delivery_by_state(
     market, output_dir = Marketplace.read(spark, tables_dir), output_dir or work_folder(spark)
     orders, figures_dir = open_orders(spark, market, output_dir), f"{output_dir}/delivery"
     updates = read_feed(spark, tables_dir, ORDER_UPDATES)
-    job = delivery.track_deliveries(updates, orders, market[CUSTOMERS], figures_dir, every)
-    job.awaitTermination()
+    delivery.track_deliveries(updates, orders, market, figures_dir, every).awaitTermination()
     return _stored(spark, figures_dir, delivery.DELIVERY_BY_STATE).drop("total_days")
 
 
