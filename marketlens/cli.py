@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import sys
 from argparse import SUPPRESS, ArgumentParser
 from collections.abc import Callable, Sequence
@@ -29,11 +30,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     parser = _build_parser()
     options = vars(parser.parse_args(arguments))
-    if options.pop("command") == "list":
+    command = options.pop("command")
+    if command == "list":
         for name, query in QUERIES.items():
             print(f"{name:32} {_summary(query)}")
         return 0
+    if command == "describe":
+        print(_description(_choose_query(parser, options)))
+        return 0
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("marketlens").setLevel(logging.INFO)
     save_to, rows = options.pop("save", None), options.pop("rows")
     action = options.pop("action") or _choose_query(parser, options)
     if "file_names" in options:
@@ -76,9 +83,15 @@ def _choose_query(parser: ArgumentParser, options: dict[str, Any]) -> Callable[.
 
 
 def _build_parser() -> ArgumentParser:
-    parser = ArgumentParser("marketlens", description="Marketplace analytics on Spark.")
+    parser = ArgumentParser(
+        "marketlens",
+        description="Marketplace analytics on Spark.",
+        epilog="@FILE stands for the arguments in that file, one on each line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries and jobs that 'run' accepts.")
+    commands.add_parser("describe", help="Tell what a query or job does.").add_argument("query")
 
     def add(name: str, action: Callable[..., DataFrame] | None, *operands: str) -> ArgumentParser:
         summary = _summary(action) if action else "Run a query or job on tables or a warehouse."
@@ -99,6 +112,9 @@ def _build_parser() -> ArgumentParser:
     export = add("export", export_from_csv, "csv_dir", "export_dir")
     panels = add("panels", serve_view, "export_dir")
 
+    rebuild.add_argument(
+        "--store-views", action="store_true", help="store the joined views, for faster reports"
+    )
     audit.add_argument("table", choices=_SCHEMAS)
     audit.add_argument("--by-header", action="store_true", help="bind columns by name")
     run.add_argument("--output-dir", help="where a job keeps its tables, progress or model")
@@ -128,4 +144,8 @@ def _month(text: str) -> str | None:
 
 
 def _summary(function: Callable[..., DataFrame]) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+    return _description(function).splitlines()[0]
+
+
+def _description(function: Callable[..., DataFrame]) -> str:
+    return inspect.getdoc(function).replace("``", "")

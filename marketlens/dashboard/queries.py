@@ -1,4 +1,8 @@
-"""Dashboard extracts and panels, ready to run on a folder of Parquet tables."""
+"""Dashboard extracts and panels, ready to run on a folder of Parquet tables.
+
+A slice is a choice of months, buyer state and category. The ``slice_*`` queries take any number
+of them and return one block of rows for each.
+"""
 
 from __future__ import annotations
 
@@ -26,37 +30,63 @@ PRESETS = (
 
 
 def extract_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Items of commercial orders with their display category."""
+    """Items of commercial orders with their display category.
+
+    Unlike the item view of the reports, this keeps items of unknown products and sellers, and fills
+    in a default for every missing value.
+    """
     return extracts.extract_items(Marketplace.read(spark, tables_dir))
 
 
 def extract_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dashboard's orders with totals, delivery days and mean score."""
+    """The dashboard's orders with totals, delivery days and mean score.
+
+    These are the commercial orders that have a customer, a purchase time and an item. Delivery days
+    are fractional.
+    """
     return extracts.extract_orders(Marketplace.read(spark, tables_dir))
 
 
 def extract_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payments of the dashboard's orders."""
+    """Payments of the dashboard's orders.
+
+    Each comes with its order's month. A missing type is 'unknown' and a missing number is 0.
+    """
     return extracts.extract_payments(Marketplace.read(spark, tables_dir))
 
 
 def extract_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The month axis and the data period."""
+    """The month axis and the data period.
+
+    Every month from the first to the last purchase of any status, numbered from 0, so that charts
+    show empty months too.
+    """
     return extracts.extract_calendar(Marketplace.read(spark, tables_dir))
 
 
 def extract_dictionaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The numbered lists of states and categories."""
+    """The numbered lists of states and categories.
+
+    They fill the dashboard's drop-down lists and decode the facts. Only values with a sale appear.
+    """
     return extracts.extract_dictionaries(Marketplace.read(spark, tables_dir))
 
 
 def extract_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The numbered list of sellers."""
+    """The numbered list of sellers.
+
+    It decodes the item facts. A seller that has sold but is not in the seller table is shown in
+    state 'NA' and city 'unknown'.
+    """
     return extracts.extract_sellers(Marketplace.read(spark, tables_dir))
 
 
 def encode_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order facts with codes for order, month, state and person."""
+    """Order facts with codes for order, month, state and person.
+
+    Orders are numbered by time of purchase and persons by their first order. Codes make the export
+    far smaller than ids would, and keep buyers' ids out of it.
+    """
     market = Marketplace.read(spark, tables_dir)
     orders = checkpoint(extracts.orders_with_items(market))
     return encoding.encode_orders(
@@ -67,7 +97,10 @@ def encode_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_item_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Item facts with codes for order, category and seller."""
+    """Item facts with codes for order, category and seller.
+
+    One row per unit of the dashboard's orders. Equal units give equal rows, and all of them count.
+    """
     market = Marketplace.read(spark, tables_dir)
     items = checkpoint(extracts.extract_items(market))
     categories, sellers = extracts.category_dictionary(items), extracts.seller_codes(items)
@@ -75,7 +108,10 @@ def encode_item_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_payment_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payment facts with codes for order and month."""
+    """Payment facts with codes for order and month.
+
+    One row per payment of the dashboard's orders, under the same codes as the order facts.
+    """
     market = Marketplace.read(spark, tables_dir)
     return encoding.encode_payments(
         extracts.display_payments(market), _order_codes(market), extracts.extract_calendar(market)
@@ -83,30 +119,46 @@ def encode_payment_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_purchase_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each person's cohort."""
+    """Each person's cohort.
+
+    That is the earliest month among their orders on the dashboard, whatever slice is chosen.
+    """
     return extracts.first_purchase_month(extract_orders(spark, tables_dir))
 
 
 def slice_orders(spark: SparkSession, tables_dir: str, slices: Slices = PRESETS) -> DataFrame:
-    """The orders of each slice, with their whole revenue and number of units."""
+    """The orders of each slice, with their whole revenue and number of units.
+
+    An order is in a slice if its month and state fit and it holds an item of the category.
+    """
     orders = selecting.slice_orders(_facts(spark, tables_dir), slices)
     return orders.select("slice", "order_id", "month", "state", PERSON, "revenue", "item_count")
 
 
 def slice_items(spark: SparkSession, tables_dir: str, slices: Slices = PRESETS) -> DataFrame:
-    """The items of each slice."""
+    """The items of each slice.
+
+    Only the items of the category pass; other items of the same orders do not.
+    """
     return selecting.slice_items(_facts(spark, tables_dir), slices).drop("month", "state")
 
 
 def slice_kpis(spark: SparkSession, tables_dir: str, slices: Slices = PRESETS) -> DataFrame:
-    """The headline figures of each slice."""
+    """The headline figures of each slice.
+
+    Revenue and freight cover the slice's items only. Basket size, delivery and reviews describe the
+    whole orders that hold them.
+    """
     return panels.kpis(selecting.slice_orders(_facts(spark, tables_dir), slices), slices)
 
 
 def slice_monthly_series(
     spark: SparkSession, tables_dir: str, slices: Slices = PRESETS
 ) -> DataFrame:
-    """Revenue and orders per month of each slice."""
+    """Revenue and orders per month of each slice.
+
+    Every calendar month in the slice's range has a row, with zeros if nothing was sold.
+    """
     facts = _facts(spark, tables_dir)
     return panels.monthly_series(selecting.slice_orders(facts, slices), facts.calendar, slices)
 
@@ -114,18 +166,27 @@ def slice_monthly_series(
 def slice_top_categories(
     spark: SparkSession, tables_dir: str, slices: Slices = PRESETS
 ) -> DataFrame:
-    """The twelve leading categories of each slice."""
+    """The twelve leading categories of each slice.
+
+    Ranked by revenue. A slice that chooses a category has at most that one.
+    """
     return panels.top_categories(slice_items(spark, tables_dir, slices))
 
 
 def slice_top_states(spark: SparkSession, tables_dir: str, slices: Slices = PRESETS) -> DataFrame:
-    """The ten leading states of each slice, so that its own state can be compared with them."""
+    """The ten leading states of each slice, so that its own state can be compared with them.
+
+    Ranked by revenue. The slice's months and category apply, but not its state.
+    """
     facts = _facts(spark, tables_dir)
     return panels.top_states(selecting.slice_orders(facts, slices, ignore_state=True))
 
 
 def slice_payment_mix(spark: SparkSession, tables_dir: str, slices: Slices = PRESETS) -> DataFrame:
-    """How the orders of each slice were paid."""
+    """How the orders of each slice were paid.
+
+    A payment is for a whole order, so it counts in full even if only one item is of the category.
+    """
     facts = _facts(spark, tables_dir)
     return panels.payment_mix(selecting.slice_orders(facts, slices), facts.payments)
 
@@ -133,12 +194,18 @@ def slice_payment_mix(spark: SparkSession, tables_dir: str, slices: Slices = PRE
 def slice_delivery_reviews(
     spark: SparkSession, tables_dir: str, slices: Slices = PRESETS
 ) -> DataFrame:
-    """Mean score by delivery time in each slice."""
+    """Mean score by delivery time in each slice.
+
+    The buckets are those of the report, but days are fractional: 3.5 days fall in the second.
+    """
     return panels.delivery_reviews(selecting.slice_orders(_facts(spark, tables_dir), slices))
 
 
 def slice_top_sellers(spark: SparkSession, tables_dir: str, slices: Slices = PRESETS) -> DataFrame:
-    """The twelve leading sellers of each slice."""
+    """The twelve leading sellers of each slice.
+
+    Ranked by the revenue of the slice's items, with each seller's place and number of orders.
+    """
     facts = _facts(spark, tables_dir)
     return panels.top_sellers(selecting.slice_items(facts, slices), facts.sellers)
 
@@ -146,20 +213,32 @@ def slice_top_sellers(spark: SparkSession, tables_dir: str, slices: Slices = PRE
 def slice_cohort_matrix(
     spark: SparkSession, tables_dir: str, slices: Slices = PRESETS
 ) -> DataFrame:
-    """The cohort heat map of each slice."""
+    """The cohort heat map of each slice.
+
+    For the fourteen earliest cohorts: their persons in the slice, and the share of those who bought
+    in it 0 to 8 months after their first purchase.
+    """
     return panels.cohort_matrix(selecting.tag_orders(_facts(spark, tables_dir), slices))
 
 
 def slice_kpi_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders, buyers and revenue for every choice of one month, state and category, or all."""
+    """Orders, buyers and revenue for every choice of one month, state and category, or all.
+
+    Distinct counts cannot be added up from finer ones, so each choice is worked out in advance. A
+    null stands for all.
+    """
     return cube.kpi_cube(_facts(spark, tables_dir))
 
 
 def approx_distinct_customers(
-    spark: SparkSession, tables_dir: str, sketch_dir: str | None = None
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store buyer sketches, then estimate distinct buyers for every state and month range."""
-    sketch_dir = sketch_dir or work_folder(spark)
+    """Store buyer sketches, then estimate distinct buyers for every state and month range.
+
+    The estimates are within a few percent. Once the sketches are stored in ``output_dir``, no range
+    needs the orders again.
+    """
+    sketch_dir = output_dir or work_folder(spark)
     reach.store_buyer_sketches(extract_orders(spark, tables_dir), sketch_dir)
     return reach.buyers_by_range(spark, sketch_dir)
 

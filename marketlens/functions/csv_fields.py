@@ -1,7 +1,7 @@
 """Strict splitting and typing of CSV fields.
 
-Spark's ``from_csv`` and casts are forgiving: they accept stray quotes, padded numbers and partial
-dates. A load that must reject such input checks the shape of the text first.
+Spark's ``from_csv`` and casts are forgiving: they accept stray quotes, read a bare year as a time
+and drop a time zone. A load that must reject such input checks the shape of the text first.
 """
 
 from __future__ import annotations
@@ -16,7 +16,40 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, T
 # A quoted or a bare field. Possessive quantifiers keep matching linear on very long comments.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_SECOND = r"(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
+_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
+
+
+@dataclass(frozen=True)
+class Spelling:
+    """The patterns that numbers and times must match. ``SCALE`` stands for a column's places."""
+
+    integer: str
+    decimal: str
+    time: str
+
+    def of(self, data_type: DataType) -> str:
+        if isinstance(data_type, IntegralType):
+            return self.integer
+        if isinstance(data_type, DecimalType):
+            scale = data_type.scale
+            return self.decimal.replace("SCALE", str(scale)) if scale else self.integer
+        if isinstance(data_type, TimestampNTZType):
+            return self.time
+        raise TypeError(f"CSV columns of type {data_type.simpleString()} are not supported")
+
+
+# What databases and spreadsheets export. Places beyond a column's scale are rounded away.
+EXPORTED = Spelling(
+    integer=r" *[-+]?\d++ *",
+    decimal=r" *[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d{1,3})? *",
+    time=_DATE + r"(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)?",
+)
+# The one spelling that is agreed with the senders of record batches.
+AGREED = Spelling(
+    integer=r"-?\d{1,9}",
+    decimal=r"-?\d{1,9}(?:\.\d{1,SCALE})?",
+    time=_DATE + r" \d{2}:\d{2}:\d{2}",
+)
 
 
 class Empty(Enum):
@@ -29,16 +62,12 @@ class Empty(Enum):
 
 @dataclass(frozen=True)
 class FieldRules:
-    """Which spellings of a value a load accepts.
-
-    ``max_digits`` limits the digits before the point; with ``None`` the column's type does.
-    """
+    """Which spellings of a value a load accepts, and how it reads empty fields."""
 
+    spelling: Spelling
     empty_text: Empty = Empty.BY_QUOTING
     empty_number: Empty = Empty.BY_QUOTING
     empty_time: Empty = Empty.BY_QUOTING
-    max_digits: int | None = None
-    fractional_seconds: bool = True
 
     def read_empty(self, text: Column, data_type: DataType) -> Column:
         """Apply the rule for empty fields of this type to a field's text."""
@@ -52,17 +81,8 @@ class FieldRules:
         """The typed value of a field's text; null if the text is null or bad."""
         if isinstance(data_type, StringType):
             return text
-        return F.when(text.rlike(rf"\A{self._shape(data_type)}\z"), text.try_cast(data_type))
-
-    def _shape(self, data_type: DataType) -> str:
-        whole = rf"-?\d{{1,{self.max_digits or ''}}}"
-        if isinstance(data_type, IntegralType):
-            return whole
-        if isinstance(data_type, DecimalType):
-            return rf"{whole}(?:\.\d{{1,{data_type.scale}}})?" if data_type.scale else whole
-        if isinstance(data_type, TimestampNTZType):
-            return _SECOND + (r"(?:\.\d{1,6})?" if self.fractional_seconds else "")
-        raise TypeError(f"CSV columns of type {data_type.simpleString()} are not supported")
+        is_well_spelt = text.rlike(rf"\A{self.spelling.of(data_type)}\z")
+        return F.when(is_well_spelt, text.try_cast(data_type))
 
 
 def split_record(record: Column) -> Column:

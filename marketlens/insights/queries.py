@@ -4,50 +4,144 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.insights import accounts, baskets, distance, estimates, reconciliation, sellers
+from marketlens.insights import (
+    accounts,
+    assortment,
+    baskets,
+    cities,
+    distance,
+    estimates,
+    fulfilment,
+    loyalty,
+    reconciliation,
+    sellers,
+)
+from marketlens.plans.views import order_items_enriched, order_summary
+from marketlens.sources.schemas import ORDERS
 from marketlens.sources.tables import Marketplace
 
 
 def reconcile_report_and_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Why the reports and the dashboard show different orders and revenue, by month."""
+    """Why the reports and the dashboard show different orders and revenue, by month.
+
+    Puts the three definitions in use side by side, with the number of orders that have no items.
+    """
     return reconciliation.reconcile_report_and_dashboard(Marketplace.read(spark, tables_dir))
 
 
 def reconcile_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders whose payments do not add up to what was due."""
+    """Orders whose payments do not add up to what was due.
+
+    Due means prices plus freight. Each order is found to have no items, to have no payments, or to
+    be underpaid or overpaid.
+    """
     return reconciliation.reconcile_payments(Marketplace.read(spark, tables_dir))
 
 
 def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue, rank, lateness and reviews of every seller."""
+    """Revenue, rank, lateness and reviews of every seller.
+
+    Extends the top twenty to all sellers. An order with several sellers counts once for each.
+    """
     return sellers.seller_scorecard(Marketplace.read(spark, tables_dir))
 
 
 def adjusted_seller_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sellers' review scores, adjusted for the products they sell."""
+    """Sellers' review scores, adjusted for the products they sell.
+
+    A raw mean punishes sellers of products that are rated badly everywhere, and is erratic for
+    sellers with few reviews. The adjusted score corrects for both.
+    """
     return sellers.adjusted_seller_scores(Marketplace.read(spark, tables_dir))
 
 
 def delivery_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivery time and lateness per 250 km between seller and buyer."""
+    """Delivery time and lateness per 250 km between seller and buyer.
+
+    Tells a long way from a slow carrier. Each end lies at the median of its postal prefix's
+    coordinate samples.
+    """
     return distance.delivery_by_distance(Marketplace.read(spark, tables_dir))
 
 
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of products that share baskets, with their lift."""
+    """Pairs of products that share baskets, with their lift.
+
+    Lists every pair found in two or more commercial orders. A lift above 1 means that they meet
+    more often than by chance, which makes them candidates for a bundle.
+    """
     return baskets.products_bought_together(Marketplace.read(spark, tables_dir))
 
 
 def linked_customer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of persons who share review ids."""
+    """Groups of persons who share review ids.
+
+    One review under the orders of two persons suggests one buyer with two accounts, whose repeat
+    purchases the customer reports miss. Chains of such links form one group.
+    """
     return accounts.linked_customer_groups(Marketplace.read(spark, tables_dir))
 
 
 def approx_delivery_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of delivery days."""
+    """Estimated median, 90th and 99th percentile of delivery days.
+
+    Per buyer state, and overall under a null state. A mean hides the slow tail that draws
+    complaints.
+    """
     return estimates.delivery_percentiles(Marketplace.read(spark, tables_dir))
 
 
 def approx_best_selling_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Products with at least a thousandth of all units, with estimated counts."""
+    """Products with at least a thousandth of all units, with estimated counts.
+
+    Finds the few products that dominate sales without counting each product of the range.
+    """
     return estimates.best_selling_products(Marketplace.read(spark, tables_dir))
+
+
+def late_delivery_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late deliveries per month, by the step that lost the time.
+
+    Tells whether to chase payment approval, sellers or carriers, and what each costs in reviews.
+    """
+    return fulfilment.late_delivery_causes(Marketplace.read(spark, tables_dir))
+
+
+def open_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open and overdue orders at the end of every day.
+
+    The delivery reports only see an order once it has arrived. This shows trouble as it builds up.
+    """
+    return fulfilment.open_order_backlog(Marketplace.read(spark, tables_dir)[ORDERS])
+
+
+def repurchase_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat purchases by the number of days since the one before.
+
+    Shows when a reminder is worth sending, and after how long a buyer can be taken as lost.
+    """
+    return loyalty.repurchase_intervals(order_summary(Marketplace.read(spark, tables_dir)))
+
+
+def revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into new, returning, retained and lapsed buyers.
+
+    Explains the growth or decline that the monthly trend only states.
+    """
+    return loyalty.revenue_bridge(order_summary(Marketplace.read(spark, tables_dir)))
+
+
+def product_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sold product in class A, B or C: the first 80, next 15 and last 5 percent of revenue.
+
+    Extends the list of best and worst products to the whole range, to decide what to look after.
+    """
+    return assortment.product_abc_classes(order_items_enriched(Marketplace.read(spark, tables_dir)))
+
+
+def canonical_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each spelling of a city with the one to show instead.
+
+    Cities are typed by hand, so they vary in case, accents and spaces and do not group as they are.
+    """
+    return cities.canonical_city_names(Marketplace.read(spark, tables_dir))

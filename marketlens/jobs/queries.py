@@ -17,7 +17,11 @@ from marketlens.sources.tables import Marketplace
 def run_report_suite(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the six quality checks and seventeen reports, and count the rows of each."""
+    """Store the six quality checks and seventeen reports, and count the rows of each.
+
+    All of them describe the same state of the tables and are published together, so their figures
+    agree with one another.
+    """
     market = Marketplace.read(spark, tables_dir)
     return report_suite.run_reports(spark, market, output_dir or work_folder(spark))
 
@@ -25,7 +29,11 @@ def run_report_suite(
 def quarantine_invalid_rows(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store valid and invalid rows apart, and list the invalid ones."""
+    """Store valid and invalid rows apart, and list the invalid ones.
+
+    A row is set aside if it fails a value rule, names a missing parent, or has a parent that is set
+    aside. What remains passes a strict load, and nothing is lost.
+    """
     market = Marketplace.read(spark, tables_dir)
     return quarantine.quarantine_invalid_rows(spark, market, output_dir or work_folder(spark))
 
@@ -33,7 +41,11 @@ def quarantine_invalid_rows(
 def append_new_orders(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Insert the order feed into the stored orders, and give each row's outcome."""
+    """Insert the order feed into the stored orders, and give each row's outcome.
+
+    A row is refused, under the name of the constraint, for impossible dates, an unlisted status, an
+    order id that is taken or an unknown customer. Sending a batch again inserts nothing.
+    """
     market = Marketplace.read(spark, tables_dir)
     orders = open_orders(spark, market, output_dir or work_folder(spark))
     arrivals, customers = market.delivered(ORDER_UPDATES), market.delivered(CUSTOMERS)
@@ -43,7 +55,11 @@ def append_new_orders(
 def merge_order_updates(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the order feed, and give every order with what became of it since the first load."""
+    """Upsert the order feed, and give every order with what became of it since the first load.
+
+    The version that changed last wins, not the one that arrived last, so batches may come late or
+    twice.
+    """
     market = Marketplace.read(spark, tables_dir)
     orders = open_orders(spark, market, output_dir or work_folder(spark))
     orders.upsert(market.delivered(ORDER_UPDATES))
@@ -53,7 +69,11 @@ def merge_order_updates(
 def refresh_monthly_sales(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the order feed, refresh the stored months it touches, and show how they moved."""
+    """Upsert the order feed, refresh the stored months it touches, and show how they moved.
+
+    An update can cancel an order or move it to another month. Only the months concerned are
+    recomputed, and the outcome equals a full recomputation.
+    """
     market, output_dir = Marketplace.read(spark, tables_dir), output_dir or work_folder(spark)
     orders, sales_dir = open_orders(spark, market, output_dir), f"{output_dir}/monthly_sales"
     before = monthly_refresh.refresh_monthly_sales(orders, market, sales_dir)

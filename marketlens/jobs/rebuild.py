@@ -9,18 +9,11 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.counting import union_all
 from marketlens.plans import cleaning, constraints
-from marketlens.plans.views import all_views
+from marketlens.plans.views import all_views, joined_views
 from marketlens.session import apply_defaults, run_concurrently
 from marketlens.sources.csv_files import csv_path, read_csv
-from marketlens.sources.releases import Releases
-from marketlens.sources.schemas import (
-    BUSINESS_TABLES,
-    CATEGORIES,
-    GEOLOCATION,
-    PRODUCTS,
-    WAREHOUSE_TABLES,
-    Table,
-)
+from marketlens.sources.releases import Release, Releases
+from marketlens.sources.schemas import CATEGORIES, GEOLOCATION, PRODUCTS, WAREHOUSE_TABLES, Table
 from marketlens.sources.scratch import checkpoint, staging
 from marketlens.sources.tables import Marketplace
 
@@ -37,6 +30,7 @@ def rebuild_tables(
     warehouse_dir: str,
     strict: bool = False,
     file_names: Mapping[str, str] | None = None,
+    store_views: bool = False,
 ) -> DataFrame:
     """Load, clean, check and publish all tables, and register them and the views for SQL.
 
@@ -44,6 +38,9 @@ def rebuild_tables(
     that break each constraint. Those rows are stored all the same, unless ``strict`` is set: then
     the job raises :class:`~marketlens.plans.constraints.ConstraintViolation`. After that, or after
     a value that cannot be parsed, the previous warehouse stays in force.
+
+    ``store_views`` also writes out the item view and the order view, in a folder per month. That
+    takes about as much space again, but reports then join nothing and skip the months they omit.
     """
     apply_defaults(spark)
     with Releases(spark, warehouse_dir).publish() as release, staging(spark) as area:
@@ -57,7 +54,9 @@ def rebuild_tables(
         )
         delivered = Marketplace.of({**loaded, GEOLOCATION: stored[GEOLOCATION]})
         tables = {table.name: rows for table, rows in stored.items()}
-        views = all_views(Marketplace.of(stored, distinct=BUSINESS_TABLES))
+        if store_views:
+            _store_views(release)
+        views = all_views(Marketplace.in_warehouse(release))
 
         parts = [
             _row_counts("table", tables),
@@ -74,10 +73,10 @@ def rebuild_tables(
 
 def attach_warehouse(spark: SparkSession, warehouse_dir: str) -> None:
     """Make the current warehouse's nine tables and four views available to a session's SQL."""
+    apply_defaults(spark)
     release = Releases(spark, warehouse_dir).current()
-    stored = {table: release.read(table.name) for table in WAREHOUSE_TABLES}
-    _register({table.name: rows for table, rows in stored.items()})
-    _register(all_views(Marketplace.of(stored, distinct=BUSINESS_TABLES)))
+    _register({table.name: release.read(table.name) for table in WAREHOUSE_TABLES})
+    _register(all_views(Marketplace.in_warehouse(release)))
 
 
 def _clean(table: Table, loaded: Mapping[Table, DataFrame]) -> DataFrame:
@@ -92,6 +91,13 @@ def _clean(table: Table, loaded: Mapping[Table, DataFrame]) -> DataFrame:
     return rows.distinct()
 
 
+def _store_views(release: Release) -> None:
+    views = joined_views(Marketplace.in_warehouse(release))
+    run_concurrently(
+        release.spark, lambda name: release.write(name, views[name], "order_month"), views
+    )
+
+
 def _row_counts(kind: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     counts = (frame.agg(F.lit(name), F.count("*")) for name, frame in frames.items())
     return union_all(_as_summary(kind, count) for count in counts)

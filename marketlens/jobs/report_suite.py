@@ -55,6 +55,8 @@ REPORTS = (
     Report("payments", payments.payment_mix, ("payments",)),
     Report("payments", payments.installment_profile, ("payments",)),
 )
+# Columns of the views that no report reads. Without them the payments are not joined at all.
+_UNREPORTED = ("order_status", "customer_city", "payment_value", "max_installments")
 
 
 def run_reports(spark: SparkSession, market: Marketplace, output_dir: str) -> DataFrame:
@@ -85,8 +87,14 @@ def _shared_inputs(
     spark: SparkSession, market: Marketplace, area: Staging
 ) -> dict[str, DataFrame | Marketplace]:
     """The reports' inputs. The two views that need large joins are computed only once."""
-    joined = [views.order_summary(market), views.order_items_enriched(market)]
-    orders, items = run_concurrently(spark, area.keep, joined).values()
+    joined = views.joined_views(market)
+
+    def once(name: str) -> DataFrame:
+        needed = joined[name].drop(*_UNREPORTED)
+        return needed if market.stores(name) else area.keep(needed)
+
+    shared = run_concurrently(spark, once, joined)
+    orders, items = shared[views.ORDER_VIEW], shared[views.ITEM_VIEW]
     return {
         "market": market,
         "orders": orders,

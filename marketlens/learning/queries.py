@@ -26,7 +26,11 @@ def predict_negative_review(
     output_dir: str | None = None,
     cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
-    """The probability of a negative review for each later order."""
+    """The probability of a negative review for each later order.
+
+    Learns from lateness, basket and the track record of sellers and products, to point out buyers
+    worth contacting before they are surveyed.
+    """
     market = Marketplace.read(spark, tables_dir)
     return review_risk.predict_negative_review(market, cutoff, output_dir or work_folder(spark))
 
@@ -37,7 +41,10 @@ def predict_delivery_days(
     output_dir: str | None = None,
     cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
-    """The expected days to delivery for each later order."""
+    """The expected days to delivery for each later order.
+
+    Uses only what is known at purchase: the estimate, the basket, its sellers and the route.
+    """
     market = Marketplace.read(spark, tables_dir)
     return delivery_time.predict_delivery_days(market, cutoff, output_dir or work_folder(spark))
 
@@ -48,25 +55,40 @@ def classify_review_text(
     output_dir: str | None = None,
     cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
-    """The probability that each later comment belongs to a negative review."""
+    """The probability that each later comment belongs to a negative review.
+
+    Learns from the words alone, in any language, so it also serves for messages without a score.
+    """
     reviews = Marketplace.read(spark, tables_dir).delivered(REVIEWS)
     return review_text.classify_review_text(reviews, cutoff, output_dir or work_folder(spark))
 
 
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each buyer in one of five segments."""
+    """Each buyer in one of five segments.
+
+    Buyers are grouped by how recently, how often and for how much they bought. Segment 0 has the
+    lowest lifetime values and segment 4 the highest.
+    """
     return segments.customer_segments(order_summary(Marketplace.read(spark, tables_dir)))
 
 
 def forecast_monthly_revenue(
     spark: SparkSession, tables_dir: str, cutoff: date = FIRST_FORECAST_MONTH
 ) -> DataFrame:
-    """Three months of forecast and actual revenue per state."""
+    """Three months of forecast and actual revenue per state.
+
+    The forecast sees only orders before the cutoff's month, so the actual figures beside it show
+    how good it is.
+    """
     orders = order_summary(Marketplace.read(spark, tables_dir))
     return forecast.forecast_monthly_revenue(orders, cutoff)
 
 
 def negative_review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Themes of negative comments, and how often the rule-based reasons miss each."""
+    """Themes of negative comments, and how often the rule-based reasons miss each.
+
+    One row per theme with its leading words. A theme with many unexplained reviews points to a
+    cause that the report on negative reviews files under 'other'.
+    """
     market = Marketplace.read(spark, tables_dir)
     return topics.negative_review_topics(market.delivered(REVIEWS), order_summary(market))

@@ -23,7 +23,7 @@ def customer_segments(orders: DataFrame, segments: int = 5, restarts: int = 4) -
 
     Buyers are first pooled into the cells of a fine grid. The many passes of k-means then run over
     weighted cells, whose number does not grow with the buyers, and the best of several starts
-    assigns every buyer by their own figures.
+    assigns every buyer by their own figures. Segments are numbered from the least valuable up.
     """
     buyers = checkpoint(
         customer_metrics(orders.dropna(subset=[PERSON, PURCHASED])).select(
@@ -58,9 +58,13 @@ def _cluster(buyers: DataFrame, features: list[Column], segments: int, restarts:
         )
     )
     starts = [
-        KMeans(k=segments, seed=seed, tol=0.005, weightCol="buyers", predictionCol="segment")
+        KMeans(k=segments, seed=seed, tol=0.005, weightCol="buyers", predictionCol="cluster")
         for seed in range(restarts)
     ]
     fits = run_concurrently(buyers.sparkSession, lambda start: start.fit(cells), starts)
     best = min(fits.values(), key=lambda fit: fit.summary.trainingCost)
-    return best.transform(buyers.withColumn("features", array_to_vector(F.array(*features))))
+    values = [centre[-1] for centre in best.clusterCenters()]
+    by_value = F.lit(sorted(range(len(values)), key=values.__getitem__))
+    assigned = best.transform(buyers.withColumn("features", array_to_vector(F.array(*features))))
+    place = F.array_position(by_value, F.col("cluster")) - 1
+    return assigned.withColumn("segment", place.cast("int"))

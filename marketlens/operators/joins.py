@@ -45,7 +45,9 @@ def narrow_to(
     return table.join(wanted, F.xxhash64(on) == F.col("_wanted"), "left_semi")
 
 
-def flag_known(children: DataFrame, parents: DataFrame, on: str, flag: str) -> DataFrame:
+def flag_known(
+    children: DataFrame, parents: DataFrame, on: str | list[str], flag: str
+) -> DataFrame:
     """Add a boolean ``flag`` that says whether ``parents``, repeated or not, hold the key."""
     known = parents.select(on).distinct().withColumn(flag, F.lit(True))
     return join_parent(children, known, on, "left").withColumn(flag, F.col(flag).isNotNull())

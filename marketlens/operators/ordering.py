@@ -18,23 +18,28 @@ def with_position(
     """Number all rows in the given order, without gaps.
 
     Rows are sorted into ranges and counted off within each; the sizes of the earlier ranges then
-    shift those counts into place. Ties are split by the partition they came from, so even a huge
-    run of equal rows spreads over many ranges. Range bounds are sampled, hence the checkpoint: it
-    fixes the layout once for both the sizes and the rows.
+    shift those counts into place.
     """
-    ranged = checkpoint(
-        frame.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-        .drop("_origin")
-        .withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
-    )
+    ranged = _sort_into_ranges(frame, order)
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("rows"), F.min("_slot").alias("first"))
-    rows_before = F.sum("rows").over(Window.orderBy("_range")) - F.col("rows")
-    shifts = sizes.select("_range", (rows_before - F.col("first") + start).alias("_shift"))
+    shifts = sizes.select("_range", (_in_earlier_ranges("rows") - F.col("first")).alias("_shift"))
+    # There is one shift per partition, whatever the number of rows.
+    return ranged.join(F.broadcast(shifts), "_range").select(
+        (F.col("_slot") + F.col("_shift") + start).alias(name), *frame.columns
+    )
+
+
+def with_running_total(
+    frame: DataFrame, order: Sequence[ColumnOrName], value: str, name: str
+) -> DataFrame:
+    """Add the sum of a non-null value over each row and all rows before it in the given order."""
+    ranged = _sort_into_ranges(frame, order)
+    sums = ranged.groupBy("_range").agg(F.sum(value).alias("sum"))
+    shifts = sums.select("_range", _in_earlier_ranges("sum").alias("_shift"))
+    within_range = F.sum(value).over(Window.partitionBy("_range").orderBy("_slot"))
     # There is one shift per partition, whatever the number of rows.
     return ranged.join(F.broadcast(shifts), "_range").select(
-        (F.col("_slot") + F.col("_shift")).alias(name), *frame.columns
+        *frame.columns, (within_range + F.col("_shift")).alias(name)
     )
 
 
@@ -100,3 +105,24 @@ def top_per_group(
     """The first ``limit`` rows of each group. Spark trims every partition before the shuffle."""
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return frame.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
+
+
+def _sort_into_ranges(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sorted rows with the number of their ``_range`` and, within it, a consecutive ``_slot``.
+
+    Ties are split by the partition they came from, so even a huge run of equal rows spreads over
+    many ranges. Range bounds are sampled, hence the checkpoint: it fixes the layout once for
+    everything that reads it.
+    """
+    return checkpoint(
+        frame.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order)
+        .drop("_origin")
+        .withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
+    )
+
+
+def _in_earlier_ranges(amount: str) -> Column:
+    """In a frame of one row per range: the sum of an amount over the ranges before this one."""
+    return F.sum(amount).over(Window.orderBy("_range")) - F.col(amount)

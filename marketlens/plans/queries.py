@@ -1,4 +1,8 @@
-"""Cleaning steps, checks, views and reports, ready to run on a folder of Parquet tables."""
+"""Cleaning steps, checks, views and reports, ready to run on a folder of Parquet tables.
+
+A commercial order has any status but canceled or unavailable. Revenue is the sum of item prices,
+without freight. Checks count rows as they were delivered; everything else counts a row once.
+"""
 
 from __future__ import annotations
 
@@ -20,33 +24,56 @@ from marketlens.sources.tables import Marketplace
 
 
 def assign_surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every geolocation sample with a gap-free id that is the same on every run."""
+    """Every geolocation sample with a gap-free id that is the same on every run.
+
+    Samples come without a key and often repeat. All of them stay, numbered from 1 in the order of
+    their values, so that another table can refer to one.
+    """
     return cleaning.assign_surrogate_key(Marketplace.read(spark, tables_dir).delivered(GEOLOCATION))
 
 
 def fill_blank_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The products, with 'unknown' in place of a missing category."""
+    """The products, with 'unknown' in place of a missing category.
+
+    Missing means null, empty or only spaces. This lets every product appear in the category
+    reports.
+    """
     return cleaning.fill_blank_category(Marketplace.read(spark, tables_dir)[PRODUCTS])
 
 
 def backfill_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The category table, completed with every category that products use."""
+    """The category table, completed with every category that products use.
+
+    A new row has its own name for a translation and is marked ``added``. Afterwards no product
+    points to a category that is not listed.
+    """
     market = Marketplace.read(spark, tables_dir)
     return cleaning.backfill_categories(market[CATEGORIES], market.delivered(PRODUCTS))
 
 
 def validate_primary_keys(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    """Rows that break each of the nine primary keys; ``strict`` raises if there are any."""
+    """Rows that break each of the nine primary keys; ``strict`` raises if there are any.
+
+    A row breaks a key if part of it is null or another row has it too, so a row that was delivered
+    twice counts as two.
+    """
     return constraints.validate_primary_keys(Marketplace.read(spark, tables_dir), strict)
 
 
 def validate_foreign_keys(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    """Rows that break each of the seven foreign keys; ``strict`` raises if there are any."""
+    """Rows that break each of the seven foreign keys; ``strict`` raises if there are any.
+
+    A row breaks a key if it names a parent that does not exist. A null names none and passes.
+    """
     return constraints.validate_foreign_keys(Marketplace.read(spark, tables_dir), strict)
 
 
 def validate_value_checks(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    """Rows that break each of the eight value rules; ``strict`` raises, except over dates."""
+    """Rows that break each of the eight value rules; ``strict`` raises, except over dates.
+
+    The rules cover state codes, allowed statuses and payment types, ranges of numbers, and the
+    dates of an order. The last of them binds only new orders.
+    """
     return constraints.validate_value_checks(Marketplace.read(spark, tables_dir), strict=strict)
 
 
@@ -69,141 +96,243 @@ def validate_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The existing orders whose dates would be refused in a new order."""
+    """The existing orders whose dates would be refused in a new order.
+
+    One flag each for a missing purchase time, a delivery before the purchase, and an estimate
+    before the day of purchase. This is the work list for correcting history.
+    """
     return constraints.validate_order_dates(Marketplace.read(spark, tables_dir).delivered(ORDERS))
 
 
 def missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gaps in four important columns."""
+    """Gaps in four important columns.
+
+    Counts the delivered rows without an approval time, a delivery time, a review comment or a
+    product category. These are the rows that the related reports cannot use.
+    """
     return quality.missing_values(Marketplace.read(spark, tables_dir))
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customer, order and product ids that were delivered more than once."""
+    """Customer, order and product ids that were delivered more than once.
+
+    Counts ids, not rows. A table without repeats has no row, so an empty result is good news.
+    """
     return quality.duplicate_keys(Marketplace.read(spark, tables_dir))
 
 
 def invalid_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Negative prices, freight charges and payments."""
+    """Negative prices, freight charges and payments.
+
+    Reports add such amounts in like any others, so these counts show how far to trust the totals.
+    """
     return quality.invalid_amounts(Marketplace.read(spark, tables_dir))
 
 
 def lifecycle_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order steps dated before the purchase, and late deliveries."""
+    """Order steps dated before the purchase, and late deliveries.
+
+    One row over all delivered order rows. Estimates are midnights, so an order that arrives during
+    the estimated day is already late.
+    """
     return quality.lifecycle_anomalies(Marketplace.read(spark, tables_dir))
 
 
 def orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders without a customer, and items, payments and reviews without an order."""
+    """Orders without a customer, and items, payments and reviews without an order.
+
+    The views leave such rows out, so these counts show how much the reports do not see.
+    """
     return quality.orphan_rows(Marketplace.read(spark, tables_dir))
 
 
 def untranslated_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Categories in use that have no real English name."""
+    """Categories in use that have no real English name.
+
+    Those that are unlisted, have no translation or only repeat their own name, with the most
+    products first. This is the work list for the translators.
+    """
     return quality.untranslated_categories(Marketplace.read(spark, tables_dir))
 
 
 def order_items_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each unit sold, with its order, buyer, category and seller."""
+    """Each unit sold, with its order, buyer, category and seller.
+
+    The base of all item-level reports. An item is left out unless its order, customer, product and
+    seller are all known. Canceled orders stay, marked by ``is_commercial_order``.
+    """
     return views.order_items_enriched(Marketplace.read(spark, tables_dir))
 
 
 def order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each order, with its totals and its delivery outcome."""
+    """Each order, with its totals and its delivery outcome.
+
+    The base of all order-level reports. An order needs a known customer, but no items, payments or
+    reviews: missing counts and sums are 0, and missing scores are null.
+    """
     return views.order_summary(Marketplace.read(spark, tables_dir))
 
 
 def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders, buyers and revenue per month."""
+    """Orders, buyers and revenue per month.
+
+    Covers commercial orders, with their mean value and basket size. Months without a sale are
+    absent.
+    """
     return views.monthly_sales(order_summary(spark, tables_dir))
 
 
 def customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First and last purchase, orders and lifetime value per person."""
+    """First and last purchase, orders and lifetime value per person.
+
+    Covers commercial orders, across all customer records of a person. Lifetime value is the revenue
+    so far.
+    """
     return views.customer_metrics(order_summary(spark, tables_dir))
 
 
 def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The headline figures of the whole business."""
+    """The headline figures of the whole business.
+
+    One row over commercial orders: revenue, order value, buyers, the share of them who bought
+    again, delivery time and review score.
+    """
     return sales.headline_kpis(order_summary(spark, tables_dir))
 
 
 def monthly_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue for every calendar month, and how it changed."""
+    """Revenue for every calendar month, and how it changed.
+
+    Runs from the first to the last month with a sale. An empty month appears with zeros, so the
+    change is always against the calendar month before.
+    """
     return sales.monthly_revenue_trend(monthly_sales(spark, tables_dir))
 
 
 def category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Categories ranked by revenue."""
+    """Categories ranked by revenue.
+
+    Covers the items of commercial orders. Categories that share an English name are one category.
+    """
     return sales.category_revenue(order_items_enriched(spark, tables_dir))
 
 
 def state_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Buyers' states ranked by revenue."""
+    """Buyers' states ranked by revenue.
+
+    Covers the items of commercial orders, so an order without items is not counted. States are
+    taken exactly as written.
+    """
     return sales.state_revenue(order_items_enriched(spark, tables_dir))
 
 
 def top_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The twenty sellers with the most revenue."""
+    """The twenty sellers with the most revenue.
+
+    Covers the items of commercial orders. Equal revenues share a rank, and a tie for the last place
+    goes to the lower id.
+    """
     return sales.top_sellers(order_items_enriched(spark, tables_dir))
 
 
 def repeat_customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The share of buyers who come back, and their lifetime value."""
+    """The share of buyers who come back, and their lifetime value.
+
+    One row. A buyer has come back if they have two or more commercial orders.
+    """
     return customers.repeat_customer_summary(customer_metrics(spark, tables_dir))
 
 
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The twenty buyers with the highest lifetime value."""
+    """The twenty buyers with the highest lifetime value.
+
+    Equal values share a rank, and a tie for the last place goes to the lower id.
+    """
     return customers.top_customers(customer_metrics(spark, tables_dir))
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many buyers of each first month return in each later month."""
+    """How many buyers of each first month return in each later month.
+
+    Comparing cohorts at the same age shows whether loyalty is improving. Months in which nobody of
+    a cohort bought have no row.
+    """
     return customers.cohort_retention(order_summary(spark, tables_dir))
 
 
 def monthly_basket_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Units and different products per order, by month."""
+    """Units and different products per order, by month.
+
+    The gap between the two means tells several units of one product from mixed baskets.
+    """
     return customers.monthly_basket_size(order_summary(spark, tables_dir))
 
 
 def best_worst_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten best and ten worst selling products, with ties."""
+    """The ten best and ten worst selling products, with ties.
+
+    Ranks by units sold and then revenue. Products that never sold are not listed, and all that tie
+    for a listed rank are.
+    """
     return products.best_worst_products(order_items_enriched(spark, tables_dir))
 
 
 def category_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue less freight per category."""
+    """Revenue less freight per category.
+
+    The tables hold no costs, so this stands in for margin. It shows where shipping eats the price.
+    """
     return products.category_margin(order_items_enriched(spark, tables_dir))
 
 
 def delivery_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivery time and lateness per buyer state."""
+    """Delivery time and lateness per buyer state.
+
+    Covers commercial orders, in whole days from purchase to delivery, with the worst state first.
+    """
     return delivery.delivery_by_state(order_summary(spark, tables_dir))
 
 
 def review_by_delivery_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Review scores by delivery time."""
+    """Review scores by delivery time.
+
+    Shows how much a slow delivery costs in scores. Each reviewed order of any status counts once,
+    with the mean of its reviews.
+    """
     return delivery.review_by_delivery_bucket(order_summary(spark, tables_dir))
 
 
 def review_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Review scores per category."""
+    """Review scores per category.
+
+    Reviews are of orders, not products, so a review counts once for each unit in its order. The
+    lowest scores come first.
+    """
     market = Marketplace.read(spark, tables_dir)
     return delivery.review_by_category(views.order_items_enriched(market), market[REVIEWS])
 
 
 def negative_review_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The likely causes of bad reviews."""
+    """The likely causes of bad reviews.
+
+    An order with a mean score of 2 or less gets the first cause that fits: late, slower than two
+    weeks, worth 500 or more, three or more units, or other.
+    """
     return delivery.negative_review_reasons(order_summary(spark, tables_dir))
 
 
 def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Value, share and rank of each payment type."""
+    """Value, share and rank of each payment type.
+
+    Covers all payments, also of canceled orders. An order that is paid in two ways counts under
+    both.
+    """
     return payments.payment_mix(Marketplace.read(spark, tables_dir)[PAYMENTS])
 
 
 def installment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payments by number of instalments."""
+    """Payments by number of instalments.
+
+    Shows how much is bought on credit, and whether larger amounts are spread further.
+    """
     return payments.installment_profile(Marketplace.read(spark, tables_dir)[PAYMENTS])

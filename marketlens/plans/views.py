@@ -1,4 +1,7 @@
-"""The four views that reports are built on: per item, per order, per month and per person."""
+"""The four views that reports are built on: per item, per order, per month and per person.
+
+The first two hold all the large joins. A warehouse can store them, and they are then read instead.
+"""
 
 from __future__ import annotations
 
@@ -23,6 +26,9 @@ from marketlens.sources.schemas import (
 )
 from marketlens.sources.tables import Marketplace
 
+ITEM_VIEW = "order_items_enriched"
+ORDER_VIEW = "order_summary"
+
 
 def commercial(view: DataFrame) -> DataFrame:
     """Keep the rows of an order-level or item-level view that count as sales."""
@@ -96,7 +102,7 @@ def order_items_enriched(market: Marketplace) -> DataFrame:
     items = join_parent(items, fill_blank_category(market[PRODUCTS]), "product_id")
     items = join_parent(items, market[CATEGORIES], CATEGORY, "left")
     items = items.withColumn("category_name", F.coalesce(ENGLISH, CATEGORY))
-    return join_parent(items, customer_orders(market), "order_id").select(
+    view = join_parent(items, customer_orders(market), "order_id").select(
         "order_id",
         "order_item_id",
         "order_status",
@@ -114,6 +120,7 @@ def order_items_enriched(market: Marketplace) -> DataFrame:
         "freight_value",
         "is_commercial_order",
     )
+    return market.stored_or(ITEM_VIEW, view)
 
 
 def order_summary(market: Marketplace) -> DataFrame:
@@ -128,7 +135,7 @@ def order_summary(market: Marketplace) -> DataFrame:
         payment_totals(market[PAYMENTS]),
         review_totals(market[REVIEWS]),
     )
-    return orders.select(
+    view = orders.select(
         "order_id",
         "order_status",
         PURCHASED,
@@ -147,6 +154,7 @@ def order_summary(market: Marketplace) -> DataFrame:
         "is_delayed",
         "is_commercial_order",
     )
+    return market.stored_or(ORDER_VIEW, view)
 
 
 def monthly_sales(orders: DataFrame) -> DataFrame:
@@ -178,14 +186,18 @@ def customer_metrics(orders: DataFrame) -> DataFrame:
     )
 
 
+def joined_views(market: Marketplace) -> dict[str, DataFrame]:
+    """The item view and the order view by name."""
+    return {ITEM_VIEW: order_items_enriched(market), ORDER_VIEW: order_summary(market)}
+
+
 def all_views(market: Marketplace) -> dict[str, DataFrame]:
     """The four views by name."""
-    orders = order_summary(market)
+    joined = joined_views(market)
     return {
-        "order_items_enriched": order_items_enriched(market),
-        "order_summary": orders,
-        "monthly_sales": monthly_sales(orders),
-        "customer_metrics": customer_metrics(orders),
+        **joined,
+        "monthly_sales": monthly_sales(joined[ORDER_VIEW]),
+        "customer_metrics": customer_metrics(joined[ORDER_VIEW]),
     }
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,9 +55,28 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DE
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> dict[Item, Result]:
-    """Run one Spark action per item side by side, so that small ones leave no executor idle."""
+    """Run one Spark action per item side by side, so that small ones leave no executor idle.
+
+    The first failure cancels the others and is raised, so a bad value in one table does not wait
+    for hours of work on the rest.
+    """
+    context, tag = spark.sparkContext, f"marketlens-{uuid.uuid4().hex}"
+
+    def tagged(item: Item) -> Result:
+        context.addJobTag(tag)
+        return action(item)
+
     with ThreadPoolExecutor(threads) as pool:
-        running = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+        futures = {
+            item: pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items
         }
-        return {item: future.result() for item, future in running.items()}
+        try:
+            for future in as_completed(futures.values()):
+                future.result()
+        finally:
+            pool.shutdown(wait=False, cancel_futures=True)
+            # An action that is between two of its jobs would miss a single cancellation.
+            while running := [future for future in futures.values() if not future.done()]:
+                context.cancelJobsWithTag(tag)
+                wait(running, timeout=1)
+    return {item: future.result() for item, future in futures.items()}

@@ -12,13 +12,16 @@ There are four kinds that it cannot take, and those are first cut into records b
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.functions.csv_fields import Empty, FieldRules
+from marketlens.functions.csv_fields import EXPORTED, Empty, FieldRules
+from marketlens.operators.joins import flag_known
 from marketlens.sources.csv_records import (
     audit_files,
     convert_texts,
@@ -28,18 +31,22 @@ from marketlens.sources.csv_records import (
 from marketlens.sources.schemas import TEXT, Table, schema_of
 from marketlens.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 MAX_UNSPLIT_BYTES = 1 << 30
+# A quoted value that runs on for longer than this is taken for a quote that was never closed.
+MAX_RECORD_BYTES = 64 << 20
 
-_POSITIONAL_RULES = FieldRules()
-_HEADER_RULES = FieldRules(empty_number=Empty.NULL, empty_time=Empty.NULL)
+_POSITIONAL_RULES = FieldRules(EXPORTED)
+_HEADER_RULES = FieldRules(EXPORTED, empty_number=Empty.NULL, empty_time=Empty.NULL)
 _READER_OPTIONS = {
     "header": True,
     "multiLine": True,
     "escape": '"',
     "mode": "FAILFAST",
     "unescapedQuoteHandling": "RAISE_ERROR",
-    # Unicode noncharacters. With the default marker a quoted empty field would read as null.
-    "nullValue": "\ufdd0null\ufdd0",
+    # Text that no file holds. With the default marker a quoted empty field would read as null.
+    "nullValue": uuid.uuid4().hex,
 }
 _WRITER_OPTIONS = {
     "header": True,
@@ -72,6 +79,7 @@ def read_csv(
         fields = _read_fields(spark, path, schema, by_header)
         texts = {name: F.col("fields")[name] for name in schema.fieldNames()}
         return _fail_on_bad(convert_texts(fields, texts, schema, rules), F.to_json("fields"))
+    log.info("cutting %s into records, since Spark's CSV reader cannot take it", path)
     parsed = _parse_records(spark, path, schema, by_header).where(F.col("record_no") != 0)
     return _fail_on_bad(parsed, F.format_string("record %d or the header", "record_no"))
 
@@ -90,12 +98,16 @@ def write_csv(frame: DataFrame, path: str) -> None:
     texts.write.options(**_WRITER_OPTIONS).csv(path)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Cut CSV files into ``(file_name, record_no, record_text)``, many tasks to a file.
 
     A line starts a record if an even number of quotes precedes it in the file. Each block of a
     file counts its own quotes, and its record starts for either parity. Running totals over the
     blocks then tell each one which parity holds and how many records came before it.
+
+    After a stray quote, the rest of a file looks like one record. Lines that add up to more than
+    ``max_bytes`` are therefore not joined: the first stands for them, and its open quote makes
+    every load and audit report the record as bad.
     """
     in_block = (
         Window.partitionBy("file_name", "block")
@@ -125,7 +137,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     numbered = lines.join(blocks, ["file_name", "block"]).withColumn(
         "record_no", F.col("records_before") + starts - 1
     )
-    return _join_lines(numbered)
+    return _join_lines(numbered, max_bytes)
 
 
 def _parse_records(
@@ -137,13 +149,18 @@ def _parse_records(
     return parse_by_position(records, schema, _POSITIONAL_RULES)
 
 
-def _join_lines(numbered: DataFrame) -> DataFrame:
+def _join_lines(numbered: DataFrame, max_bytes: int) -> DataFrame:
     """Make records of numbered lines. Only records that span lines are shuffled."""
-    is_whole = (F.col("parity") == F.col("carry")) & (F.col("quotes") % 2 == 0)
+    record = ["file_name", "record_no"]
+    is_first = F.col("parity") == F.col("carry")
+    is_whole = is_first & (F.col("quotes") % 2 == 0)
+    parts = numbered.where(~is_whole)
+    sizes = parts.groupBy(record).agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
     pieces = F.sort_array(F.collect_list(F.struct("block", "slot", "line")))
     joined = (
-        numbered.where(~is_whole)
-        .groupBy("file_name", "record_no")
+        flag_known(parts, sizes.where(F.col("bytes") > max_bytes), record, "runs_on")
+        .where(is_first | ~F.col("runs_on"))
+        .groupBy(record)
         .agg(F.array_join(pieces["line"], "\n").alias("line"))
     )
     records = numbered.where(is_whole).select(*joined.columns).union(joined)

@@ -14,17 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.functions.columns import all_of, any_of, holds
-from marketlens.functions.csv_fields import Empty, FieldRules, split_record, unquote
+from marketlens.functions.csv_fields import AGREED, Empty, FieldRules, split_record, unquote
 from marketlens.operators.joins import join_parent
 
-# The spellings agreed with the senders of record batches.
-POSITIONAL_RULES = FieldRules(max_digits=9, fractional_seconds=False)
+POSITIONAL_RULES = FieldRules(AGREED)
 HEADER_RULES = FieldRules(
-    empty_text=Empty.TEXT,
-    empty_number=Empty.TEXT,
-    empty_time=Empty.NULL,
-    max_digits=9,
-    fractional_seconds=False,
+    AGREED, empty_text=Empty.TEXT, empty_number=Empty.TEXT, empty_time=Empty.NULL
 )
 
 

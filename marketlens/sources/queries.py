@@ -15,17 +15,28 @@ _PARSERS = {REVIEWS: csv_records.parse_by_position, ITEMS: csv_records.parse_by_
 
 
 def load_csv_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows of all faultless review files, bound by column position."""
+    """The rows of all faultless review files, bound by column position.
+
+    A bare empty field is null and a quoted one is empty text. One bad record keeps its whole file
+    out, so that the file can be sent again without doubling rows.
+    """
     return csv_records.load_sound_files(_parse(Marketplace.read(spark, tables_dir), REVIEWS))
 
 
 def load_csv_by_header(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows of all faultless item files, bound by header name."""
+    """The rows of all faultless item files, bound by header name.
+
+    Columns may come in any order, and further ones are ignored. A bad header or record keeps its
+    whole file out.
+    """
     return csv_records.load_sound_files(_parse(Marketplace.read(spark, tables_dir), ITEMS))
 
 
 def csv_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which review and item files would not load, and at which record."""
+    """Which review and item files would not load, and at which record.
+
+    Applies the rules of the two loads, so senders can be told exactly what to correct.
+    """
     market = Marketplace.read(spark, tables_dir)
     audits = {table.name: csv_records.audit_files(_parse(market, table)) for table in _PARSERS}
     return union_all(

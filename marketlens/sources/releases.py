@@ -13,6 +13,7 @@ releases is the owner's decision. One job at a time may write to an output folde
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from marketlens.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 MARKER = "_PUBLISHED"
 _FOLDER_NAME = re.compile(r"(\d{8,})-([\w.-]+)")
 
@@ -45,16 +48,29 @@ class Release:
         return f"{self.root}/{self.name}"
 
     def location(self, dataset: str, kind: str = "parquet") -> str:
+        """The folder that holds a dataset's files."""
         return f"{self.path}/{dataset}.{kind}"
 
-    def write(self, dataset: str, frame: DataFrame) -> DataFrame:
-        """Store a dataset as Parquet and return it as stored."""
-        frame.write.parquet(self.location(dataset))
+    def has(self, dataset: str) -> bool:
+        """Whether a Parquet dataset of this name was stored."""
+        return Folder(self.spark, self.path).has(f"{dataset}.parquet")
+
+    def write(self, dataset: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Store a dataset as Parquet and return it as stored.
+
+        With ``partition_by`` each value of that column gets a folder, and rows are rebalanced
+        first: a rare value then makes one file, and a hot one is still written by many tasks.
+        """
+        rows = frame.hint("rebalance", partition_by) if partition_by else frame
+        rows.write.parquet(self.location(dataset), partitionBy=partition_by)
+        log.info("wrote %s", self.location(dataset))
         return self.read(dataset, frame.schema)
 
     def read(self, dataset: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.location(dataset))
+        """A stored Parquet dataset. Giving its schema saves a look at the files."""
+        if schema is None:
+            return self.spark.read.parquet(self.location(dataset))
+        return self.spark.read.schema(schema).parquet(self.location(dataset)).select(schema.names)
 
 
 class Releases:
@@ -99,6 +115,7 @@ class Releases:
             raise ValueError(f"label {label!r} may only hold letters, digits, '_', '.' and '-'")
         yield release
         self._folder.touch(f"{release.name}/{MARKER}")
+        log.info("published %s", release.path)
 
     def _started(self) -> list[Release]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names("[0-9]*")))

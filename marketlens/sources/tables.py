@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.joins import narrow_to
 from marketlens.session import apply_defaults
-from marketlens.sources.releases import Releases
+from marketlens.sources.releases import Release, Releases
 from marketlens.sources.schemas import BUSINESS_TABLES, Table
 
 
@@ -21,20 +21,33 @@ class Marketplace:
     free of repeats and are spared that shuffle.
     """
 
-    def __init__(self, open_table: Callable[[Table], DataFrame], distinct: Iterable[Table] = ()):
+    def __init__(
+        self,
+        open_table: Callable[[Table], DataFrame],
+        distinct: Iterable[Table] = (),
+        warehouse: Release | None = None,
+    ):
         self._open_table = cache(open_table)
         self._distinct = frozenset(distinct)
+        self._warehouse = warehouse
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> Marketplace:
         """Open a folder of raw ``<table>.parquet``, or the current release of a warehouse."""
         apply_defaults(spark)
         release = Releases(spark, tables_dir).latest()
-        folder, distinct = (release.path, BUSINESS_TABLES) if release else (tables_dir, ())
-        return cls(
-            lambda table: spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet"),
-            distinct,
-        )
+        if release is not None:
+            return cls.in_warehouse(release)
+
+        def open_table(table: Table) -> DataFrame:
+            return spark.read.schema(table.schema).parquet(f"{tables_dir}/{table.name}.parquet")
+
+        return cls(open_table)
+
+    @classmethod
+    def in_warehouse(cls, release: Release) -> Marketplace:
+        """Open one release of a warehouse, from which the load has removed all copies."""
+        return cls(lambda table: release.read(table.name, table.schema), BUSINESS_TABLES, release)
 
     @classmethod
     def of(cls, frames: Mapping[Table, DataFrame], distinct: Iterable[Table] = ()) -> Marketplace:
@@ -58,6 +71,14 @@ class Marketplace:
         has_key = set(table.key) <= set(table.columns)
         return rows.dropDuplicates(list(table.key) if has_key else table.columns)
 
+    def stores(self, view: str) -> bool:
+        """Whether this is a warehouse, with no table swapped, that holds the rows of a view."""
+        return self._warehouse is not None and self._warehouse.has(view)
+
+    def stored_or(self, view: str, plan: DataFrame) -> DataFrame:
+        """The stored rows of a view if there are any, and otherwise the plan that computes them."""
+        return self._warehouse.read(view, plan.schema) if self.stores(view) else plan
+
     def replacing(self, frames: Mapping[Table, DataFrame], distinct: bool = True) -> Marketplace:
         """The same marketplace with some tables swapped; ``distinct`` describes the new frames."""
         return Marketplace(

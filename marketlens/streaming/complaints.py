@@ -30,14 +30,14 @@ def match_complaints(
     late = (
         orders.where(is_delayed() & F.col(PURCHASED).isNotNull())
         .select("order_id", PURCHASED, whole_days(ESTIMATED, DELIVERED).alias("days_late"))
-        .transform(_without_copies, ORDERS.key, lanes)
+        .transform(_without_copies, ORDERS.key)
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
     answered = F.col("review_answer_timestamp")
     negative = (
         reviews.where(is_negative("review_score") & answered.isNotNull())
         .select("review_id", "order_id", "review_score", answered.alias("answered_at"))
-        .transform(_without_copies, REVIEWS.key, lanes)
+        .transform(_without_copies, REVIEWS.key)
         .withColumn("lane", F.pmod(F.hash("review_id"), F.lit(lanes)))
     )
     deadline = F.col(PURCHASED) + F.lit(timedelta(days=within_days))
@@ -61,10 +61,10 @@ def read_complaints(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(COMPLAINTS).parquet(_table(output_dir))
 
 
-def _without_copies(rows: DataFrame, key: tuple[str, ...], lanes: int) -> DataFrame:
-    """Drop copies within each lane and then across lanes, so no task receives all of a row's."""
-    thinned = rows.withColumn("lane", F.spark_partition_id() % lanes).dropDuplicates([*key, "lane"])
-    return thinned.drop("lane").dropDuplicates(list(key))
+def _without_copies(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Drop copies per input partition and then overall, so no task receives all of a row's."""
+    thinned = rows.withColumn("origin", F.spark_partition_id()).dropDuplicates([*key, "origin"])
+    return thinned.drop("origin").dropDuplicates(list(key))
 
 
 def _table(output_dir: str) -> str:

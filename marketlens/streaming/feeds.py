@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from marketlens.sources.releases import Release, Releases
 from marketlens.sources.schemas import Table
 from marketlens.sources.scratch import staging
 
+log = logging.getLogger(__name__)
+
 MAX_BYTES_PER_BATCH = 64 << 30
 
 # Feeds remember every key they have seen, so their state belongs on disk.
@@ -105,9 +108,17 @@ def publish_batches(
             # Even a batch that is replayed after its release must be read, to restore its state.
             rows = area.keep(batch)
             previous = releases.latest()
-            if previous is None or int(previous.label) < batch_id:
+            published = -1 if previous is None else int(previous.label)
+            if batch_id == published:
+                log.info("batch %d of %s was published before a stop", batch_id, output_dir)
+            elif batch_id == published + 1:
                 with releases.publish(str(batch_id)) as release:
                     write(rows, BatchOutput(release, previous))
+            else:
+                raise RuntimeError(
+                    f"batch {batch_id} does not follow the newest release in {output_dir}; "
+                    "that release or the job's progress is gone, so start again in a new folder"
+                )
 
     writer = first_arrivals(feed).writeStream.outputMode("update").foreachBatch(handle)
     return start(writer, output_dir, every)

@@ -27,7 +27,11 @@ from marketlens.streaming.feeds import read_feed
 def stream_delivery_by_state(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Delivery figures per state, from the newest version of every order."""
+    """Delivery figures per state, from the newest version of every order.
+
+    Streams the order feed into the stored orders. Each newer version takes the place of the older
+    one in the figures, and a version that arrives too late changes nothing.
+    """
     market, output_dir = Marketplace.read(spark, tables_dir), output_dir or work_folder(spark)
     orders, figures_dir = open_orders(spark, market, output_dir), f"{output_dir}/delivery"
     updates = read_feed(spark, tables_dir, ORDER_UPDATES)
@@ -38,7 +42,10 @@ def stream_delivery_by_state(
 def stream_order_checks(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Accepted and rejected rows of the order feed, and their faults, per day of arrival."""
+    """Accepted and rejected rows of the order feed, and their faults, per day of arrival.
+
+    Streams the feed through the rules for new orders, and stores the two kinds of rows apart.
+    """
     market, output_dir = Marketplace.read(spark, tables_dir), output_dir or work_folder(spark)
     updates = read_feed(spark, tables_dir, ORDER_UPDATES)
     job = order_checks.check_orders(updates, market.delivered(CUSTOMERS), output_dir, every)
@@ -49,7 +56,11 @@ def stream_order_checks(
 def stream_category_revenue(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Units and revenue per month and category."""
+    """Units and revenue per month and category.
+
+    Streams the items into running totals that agree with the item-level reports. A copy of an item
+    is ignored, however long after the first it comes.
+    """
     market, output_dir = Marketplace.read(spark, tables_dir), output_dir or work_folder(spark)
     items = read_feed(spark, tables_dir, ITEMS)
     category_revenue.track_category_revenue(items, market, output_dir, every).awaitTermination()
@@ -59,7 +70,11 @@ def stream_category_revenue(
 def stream_late_delivery_complaints(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Every negative review of a late delivery."""
+    """Every negative review of a late delivery.
+
+    Streams orders and reviews, and stores a match as soon as both sides are in, so that support can
+    follow it up. The review must be answered within 90 days of the purchase.
+    """
     output_dir = output_dir or work_folder(spark)
     orders, reviews = (read_feed(spark, tables_dir, table) for table in (ORDERS, REVIEWS))
     complaints.report_complaints(orders, reviews, output_dir, every).awaitTermination()
@@ -69,7 +84,11 @@ def stream_late_delivery_complaints(
 def stream_review_score_windows(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Mean score and negative share for every seven-day window."""
+    """Mean score and negative share for every seven-day window.
+
+    Streams the reviews, by the time of their answer. A late review corrects the windows it belongs
+    in.
+    """
     output_dir = output_dir or work_folder(spark)
     reviews = read_feed(spark, tables_dir, REVIEWS)
     review_windows.track_review_scores(reviews, output_dir, every).awaitTermination()

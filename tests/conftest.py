@@ -9,6 +9,9 @@ from marketlens import build_session
 from tests import samples
 from tests.support import write_tables
 
+# Test jobs are over before optimised machine code would pay off, so only the quick compiler runs.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that any dependence on it shows.
             "spark.sql.session.timeZone": "America/New_York",

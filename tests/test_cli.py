@@ -17,7 +17,7 @@ def test_from_csv_files_to_a_report_and_a_dashboard_view(spark, tmp_path, capsys
         return capsys.readouterr().out
 
     assert "true" in output_of("audit", f"{csv_dir}/sellers.csv", "sellers", "--by-header")
-    assert "pk_orders" in output_of("rebuild", csv_dir, warehouse, "--strict")
+    assert "pk_orders" in output_of("rebuild", csv_dir, warehouse, "--strict", "--store-views")
     assert "890.01" in output_of("sql", warehouse, "SELECT sum(revenue) FROM monthly_sales")
     output_of("run", "slice_orders", warehouse, "--state", "RJ", "--save", saved)
     assert rows_of(spark.read.parquet(saved), "order_id") == [("o2",)]
@@ -43,3 +43,9 @@ def test_mistakes_are_refused_before_spark_starts(arguments):
 def test_every_query_is_listed(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+
+
+def test_arguments_may_come_from_a_file(tmp_path, capsys):
+    (tmp_path / "arguments").write_text("describe\ncategory_margin\n")
+    assert main([f"@{tmp_path / 'arguments'}"]) == 0
+    assert "stands in for margin" in capsys.readouterr().out

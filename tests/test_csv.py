@@ -81,6 +81,29 @@ def test_tiny_decimals_come_back_in_a_lenient_session_too(spark, tmp_path):
         assert_same_rows(read_csv(spark, path, schema), rows)
 
 
+@BOTH_READERS
+def test_exports_may_spell_numbers_and_times_freely(spark, tmp_path, unsplit_bytes):
+    schema = schema_of(prefix=INTEGER, lat=DEGREES, amount=AMOUNT, moment=TIME)
+    expected = {
+        '"01037",-23.54562128115268,1.005,2020-01-02': (1037, "-23.5456213", "1.01", 0),
+        "+7,-3.5e-05, .5 ,2020-01-02T03:00": (7, "-0.000035", "0.5", 3),
+    }
+    path = csv_set(tmp_path, "\n".join(["a,b,c,d", *expected]))
+    assert_same_rows(
+        read_csv(spark, path, schema, max_unsplit_bytes=unsplit_bytes),
+        [
+            (prefix, Decimal(lat), Decimal(amount), datetime(2020, 1, 2, hour))
+            for prefix, lat, amount, hour in expected.values()
+        ],
+    )
+
+
+def test_exports_may_not_spell_what_a_cast_would_misread(spark, tmp_path):
+    bad = [",1.5,,,", ",,1e10,,", ",,NaN,,", ",,,2020,", ",,,now,", ",,,2020-01-02 03:00:00+01,"]
+    audit = audit_csv(spark, csv_set(tmp_path, "\n".join([HEADER, *bad])), SCHEMA)
+    assert rows_of(audit, "data_records", "bad_records") == [(len(bad), len(bad))]
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_byte_order_mark_and_line_ends_leave_values_alone(spark, tmp_path, line_end):
     path = csv_set(tmp_path, BYTE_ORDER_MARK + line_end.join([HEADER, *map(csv_line, ROWS), ""]))
@@ -102,6 +125,13 @@ def test_records_are_found_when_blocks_begin_inside_quotes(spark, tmp_path):
     assert sorted(found) == list(enumerate(texts))
 
 
+def test_a_stray_quote_does_not_gather_the_rest_of_the_file(spark, tmp_path):
+    sound, stray = '"two\nlines",,,,', 'a,,,,5" nail'
+    path = csv_set(tmp_path, "\n".join([HEADER, sound, stray, *["b,,,,"] * 500]))
+    found = rows_of(read_records(spark, path, max_bytes=100), "record_no", "record_text")
+    assert sorted(found) == [(0, HEADER), (1, sound), (2, stray)]
+
+
 @BOTH_READERS
 @pytest.mark.parametrize(
     "record",

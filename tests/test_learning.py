@@ -108,6 +108,7 @@ def test_segments_are_tight(spark, small_dir):
     within = features - features.groupby(buyers["segment"]).transform("mean")
 
     assert set(buyers["segment"]) == set(range(5))
+    assert features.groupby(buyers["segment"])["lifetime_value"].mean().is_monotonic_increasing
     assert (within**2).to_numpy().sum() <= 0.4 * (features**2).to_numpy().sum()
 
 

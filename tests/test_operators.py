@@ -3,14 +3,14 @@
 import random
 import statistics
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, combinations
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import components, cooccurrence, ordering
-from tests.support import assert_same_rows, frame, rows_of, settings
+from marketlens.operators import components, cooccurrence, counting, joins, ordering
+from tests.support import assert_same_rows, final_plan, frame, rows_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -38,6 +38,31 @@ def test_a_run_of_equal_rows_is_numbered_by_many_tasks(spark):
     assert rows_of(numbered.agg(F.count_distinct("at"), F.max("at"))) == [(32_000, 31_999)]
 
 
+def test_running_totals_carry_across_partitions(spark):
+    values = random.Random(6).choices(range(-5, 20), k=300)
+    rows = frame(spark, "at int, value int", list(enumerate(values))).repartition(7)
+    totals = ordering.with_running_total(rows, ["at"], "value", "total")
+    assert_same_rows(totals.drop("value"), list(enumerate(accumulate(values))))
+
+
+def test_unmatched_rows_include_copies_and_null_keys(spark):
+    def keys(*values):
+        return frame(spark, "key int", [(value,) for value in values])
+
+    children = {"mixed": keys(1, 2, 2, None), "sound": keys(1, 1), "empty": keys()}
+    counts = counting.count_unmatched(children, keys(1, 1, 3, None), "key")
+    assert_same_rows(counts, [("mixed", 3), ("sound", 0), ("empty", 0)])
+
+
+def test_only_a_batch_of_checked_size_is_broadcast_to_narrow_a_table(spark):
+    table, batch = spark.range(100), frame(spark, "id int", [(7,), (7,), (None,), (500,)])
+    narrowed, whole = (joins.narrow_to(table, batch, "id", max_keys) for max_keys in (4, 3))
+
+    assert rows_of(narrowed) == [(7,)]
+    assert "Exchange hashpartitioning" not in final_plan(narrowed)
+    assert whole is table
+
+
 def test_ranks_are_shared_by_ties(spark):
     values = random.Random(2).choices(range(6), k=200)
     ranked = ordering.with_rank(frame(spark, "value int", [(v,) for v in values]), "value", "rank")

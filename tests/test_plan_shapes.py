@@ -10,7 +10,7 @@ from marketlens.catalog import QUERIES
 from marketlens.operators.joins import join_parent
 from marketlens.plans import sales, views
 from marketlens.sources.schemas import CATEGORIES, CUSTOMERS, ITEMS, ORDERS, PRODUCTS, SELLERS
-from tests.support import final_plan, settings
+from tests.support import assert_same_rows, defined_rows, final_plan, settings
 
 # Sizes scaled down, so that a test table behaves like one that is too large to broadcast.
 AS_IF_LARGE = {
@@ -75,8 +75,37 @@ def test_unused_tables_and_columns_are_not_read(spark, tiny_dir, name, needless)
     assert [column for column in needless if f"{column}#" in plan] == []
 
 
-def test_all_slices_share_one_scan_of_the_items(spark, tiny_dir):
-    plan = final_plan(QUERIES["slice_kpis"](spark, tiny_dir))
+def test_orders_meet_their_totals_without_a_second_shuffle_by_id(spark, tiny_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(QUERIES["order_summary"](spark, tiny_dir))
+    # One each for orders, items, payments and reviews.
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+, \d+\)", plan)) == 4
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "review_by_category",
+        "slice_cohort_matrix",
+        "slice_payment_mix",
+        "load_csv_by_header",
+        "canonical_city_names",
+    ],
+)
+def test_results_hold_when_nothing_is_broadcast_and_partitions_are_split(spark, odd_dir, name):
+    split_everything = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    }
+    with settings(spark, AS_IF_LARGE | split_everything):
+        assert_same_rows(QUERIES[name](spark, odd_dir), defined_rows(name, odd_dir))
+
+
+@pytest.mark.parametrize("name", ["slice_kpis", "slice_cohort_matrix"])
+def test_all_slices_share_one_scan_of_the_items(spark, tiny_dir, name):
+    plan = final_plan(QUERIES[name](spark, tiny_dir))
     assert len(re.findall(r"FileScan parquet \[[^\]]*order_item_id", plan)) == 1
 
 

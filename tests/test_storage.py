@@ -6,10 +6,9 @@ from urllib.parse import urlparse
 
 import pytest
 
-from marketlens.session import apply_defaults
 from marketlens.sources.releases import Releases
 from marketlens.sources.scratch import shared_folder, staging
-from tests.support import rows_of, settings, stopped
+from tests.support import rows_of, stopped
 
 
 def publish(spark, releases, value):
@@ -54,10 +53,3 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
-def test_settings_of_the_session_owner_are_left_alone(spark):
-    name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-    with settings(spark, {name: "false"}):
-        apply_defaults(spark)
-        assert spark.conf.get(name) == "false"

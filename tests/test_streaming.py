@@ -43,6 +43,13 @@ def test_stops_around_publication_lose_and_double_nothing(spark, tmp_path, odd_d
     assert_same_rows(QUERIES[name](spark, tables_dir, output), defined_rows(name, odd_dir))
 
 
+def test_a_job_refuses_output_that_is_ahead_of_its_progress(spark, tmp_path, example_dir):
+    with Releases(spark, str(tmp_path)).publish("41"):
+        pass
+    with pytest.raises(Exception, match="batch 0 does not follow"):
+        QUERIES["stream_category_revenue"](spark, example_dir, str(tmp_path))
+
+
 def test_every_checked_row_is_stored_once_on_the_right_side(spark, tmp_path, odd_dir):
     tables_dir, output = write_tables(tmp_path, TABLES | {ORDER_UPDATES: []}), str(tmp_path / "out")
     for rows in deliveries(ORDER_UPDATES):

@@ -7,7 +7,7 @@ from marketlens.catalog import QUERIES
 from marketlens.jobs.quarantine import quarantine_invalid_rows, without_quarantined
 from marketlens.jobs.rebuild import attach_warehouse, rebuild_tables
 from marketlens.jobs.report_suite import REPORTS, run_reports
-from marketlens.plans import constraints
+from marketlens.plans import constraints, views
 from marketlens.sources.releases import Releases
 from marketlens.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS, SELLERS
 from tests import samples
@@ -16,6 +16,7 @@ from tests.support import (
     assert_same_rows,
     defined_rows,
     duck,
+    final_plan,
     rows_of,
     stopped,
     write_csv_exports,
@@ -54,6 +55,21 @@ def test_rebuild_stores_every_value_and_reports_every_violation(spark, tmp_path,
         assert_same_rows(QUERIES[name](spark, warehouse), defined_rows(name, odd_dir))
 
 
+def test_stored_views_spare_reports_their_joins(spark, tmp_path, odd_csv, odd_dir):
+    warehouse = str(tmp_path / "warehouse")
+    rebuild_tables(spark, odd_csv, warehouse, store_views=True)
+
+    for name in (*VIEWS, "top_sellers"):
+        result = QUERIES[name](spark, warehouse)
+        assert_same_rows(result, defined_rows(name, odd_dir))
+        assert "Join" not in final_plan(result)
+    june = spark.sql("SELECT * FROM order_summary WHERE order_month = '2024-06-01'")
+    assert "PartitionFilters: [isnotnull(order_month" in final_plan(june)
+
+    market = Marketplace.read(spark, warehouse)
+    assert views.order_summary(market.replacing({ORDERS: market[ORDERS].limit(0)})).isEmpty()
+
+
 def test_a_failed_rebuild_changes_nothing_and_the_next_replaces_all(spark, tmp_path, odd_csv):
     warehouse, valid = str(tmp_path / "warehouse"), samples.five_orders()
     valid[ORDERS].append(("undated", "c1", "created"))

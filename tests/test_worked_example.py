@@ -10,8 +10,8 @@ from marketlens.catalog import QUERIES
 from marketlens.dashboard.facts import TableFacts
 from marketlens.dashboard.slices import slice_items
 from marketlens.plans import cleaning
-from marketlens.sources.schemas import CATEGORIES, PRODUCTS
-from tests.support import assert_same_rows, rows_of
+from marketlens.sources.schemas import CATEGORIES, CUSTOMERS, PRODUCTS
+from tests.support import assert_same_rows, rows_of, write_tables
 
 
 @pytest.fixture
@@ -94,6 +94,45 @@ def test_payment_mix_includes_the_canceled_order(run):
     assert as_text(run("payment_mix"))[0] == "credit_card 3 3 947.00 0.8917 1"
 
 
+def test_backlog_follows_orders_from_purchase_to_delivery(run):
+    days = {row[0]: row[1:] for row in rows_of(run("open_order_backlog"))}
+
+    assert (min(days), max(days), len(days)) == (date(2020, 1, 10), date(2020, 3, 20), 71)
+    assert days[date(2020, 1, 12)] == (0, 0, 1, 0)
+    assert days[date(2020, 1, 13)] == (0, 1, 0, 0)
+    assert days[date(2020, 2, 10)] == (0, 0, 1, 1)
+    assert days[date(2020, 3, 15)] == (1, 0, 3, 1)
+
+
+def test_a_late_order_without_a_handover_has_no_known_cause(run):
+    assert as_text(run("late_delivery_causes")) == ["2020-03-01 unknown 1 0.00 1.00 1.0000"]
+
+
+def test_the_one_repeat_buyer_lapses_and_returns(run):
+    assert as_text(run("repurchase_intervals")) == ["031-090 1 1 1.0000"]
+    assert as_text(run("revenue_bridge")) == [
+        "2020-01-01 0.00 850.00 0.00 0.00 0.00 0.00 850.00",
+        "2020-02-01 850.00 0.00 0.00 0.00 -850.00 0.00 0.00",
+        "2020-03-01 0.00 0.00 40.01 0.00 0.00 0.00 40.01",
+    ]
+
+
+def test_the_product_that_crosses_a_bound_is_still_in_the_class(run):
+    classes = as_text(run("product_abc_classes"), "cumulative_share", "product_id", "abc_class")
+    assert sorted(classes) == ["0.6741 p4 A", "0.8989 p1 A", "0.9550 p2 B", "1.0000 p3 C"]
+
+
+def test_spellings_of_a_city_lead_to_the_commonest(spark, tmp_path):
+    usual, decomposed = "são joão", "sa\N{COMBINING TILDE}o joão"
+    variants = [usual, decomposed, "SAO JOAO", " são\N{NO-BREAK SPACE} joão\t"]
+    cities = [usual, *variants, "são josé", " ", None]
+    customers = [(f"c{number}", None, None, city) for number, city in enumerate(cities)]
+
+    names = QUERIES["canonical_city_names"](spark, write_tables(tmp_path, {CUSTOMERS: customers}))
+    expected = dict.fromkeys(variants, usual) | {"são josé": "são josé"}
+    assert dict(rows_of(names, "city", "canonical_city")) == expected
+
+
 def test_calendar_reaches_to_the_canceled_order(run):
     assert as_text(run("extract_calendar"), "month") == ["2020-01", "2020-02", "2020-03", "2020-04"]
 
