@@ -29,7 +29,7 @@ def predict_negative_review(
     """The probability of a negative review for each later order.
 
     Learns from lateness, basket and the track record of sellers and products, to point out buyers
-    worth contacting before they are surveyed.
+    worth contacting before they write a review.
     """
     market = Marketplace.read(spark, tables_dir)
     return review_risk.predict_negative_review(market, cutoff, output_dir or work_folder(spark))
@@ -84,11 +84,15 @@ def forecast_monthly_revenue(
     return forecast.forecast_monthly_revenue(orders, cutoff)
 
 
-def negative_review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def negative_review_topics(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Themes of negative comments, and how often the rule-based reasons miss each.
 
     One row per theme with its leading words. A theme with many unexplained reviews points to a
-    cause that the report on negative reviews files under 'other'.
+    cause that the report on negative reviews files under 'other'. The theme of each review is
+    stored in ``output_dir``.
     """
     market = Marketplace.read(spark, tables_dir)
-    return topics.negative_review_topics(market.delivered(REVIEWS), order_summary(market))
+    reviews, orders = market.delivered(REVIEWS), order_summary(market)
+    return topics.negative_review_topics(reviews, orders, output_dir or work_folder(spark))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Keys are broadcast as 8-byte hashes, so this many make a lookup table of about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
+# A smaller table is shuffled in less time than it takes to count and broadcast a batch.
+MIN_BYTES_TO_NARROW = 256 << 20
 
 
 def join_parent(
@@ -37,7 +39,7 @@ def narrow_to(
     follow. The batch is counted first, so it should be cheap to read. If it has more than
     ``max_keys`` rows, nothing is broadcast and the table is returned whole.
     """
-    if batch.count() > max_keys:
+    if _estimated_bytes(table) < MIN_BYTES_TO_NARROW or batch.count() > max_keys:
         return table
     # Equal values only hash alike if they are of the same type.
     key = F.col(on).cast(table.schema[on].dataType)
@@ -51,3 +53,8 @@ def flag_known(
     """Add a boolean ``flag`` that says whether ``parents``, repeated or not, hold the key."""
     known = parents.select(on).distinct().withColumn(flag, F.lit(True))
     return join_parent(children, known, on, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    """The optimiser's estimate, which for a scan is the size of its files."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnOrName
 from marketlens.operators.joins import join_parent
+from marketlens.session import shuffle_partitions
 from marketlens.sources.scratch import checkpoint
 
 
@@ -37,8 +38,9 @@ def with_running_total(
     sums = ranged.groupBy("_range").agg(F.sum(value).alias("sum"))
     shifts = sums.select("_range", _in_earlier_ranges("sum").alias("_shift"))
     within_range = F.sum(value).over(Window.partitionBy("_range").orderBy("_slot"))
+    one_range_each = ranged.repartitionById(shuffle_partitions(frame.sparkSession), "_range")
     # There is one shift per partition, whatever the number of rows.
-    return ranged.join(F.broadcast(shifts), "_range").select(
+    return one_range_each.join(F.broadcast(shifts), "_range").select(
         *frame.columns, (within_range + F.col("_shift")).alias(name)
     )
 

@@ -52,6 +52,11 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DE
             spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> dict[Item, Result]:

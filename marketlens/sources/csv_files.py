@@ -1,13 +1,14 @@
 """Reading and writing sets of UTF-8 CSV files without altering a value.
 
-A set is one file or a folder of files, each with a header. Spark's CSV reader takes the usual set.
-There are four kinds that it cannot take, and those are first cut into records by
-:func:`read_records`:
-
-* a very large file, since quoted line breaks make the reader give a whole file to one task;
-* CRLF line ends, since the reader then also rewrites CRLF inside quoted text;
-* files that are bound by name but differ in their headers;
-* a quote that is never closed, since the reader would take the rest of the file for one value.
+A set is one file or a folder of files, each with a header. A first pass over the lines finds the
+cheapest way that reads the set correctly:
+
+* No value holds a line break. Spark's CSV reader splits the files among any number of tasks.
+* Some values do. The reader then gives each file to one task, which is fine for modest files. But
+  it would rewrite CRLF inside values if lines end that way, and take all that follows a stray quote
+  for one value.
+* All other sets are cut into records by :func:`read_records`, at the price of one shuffle. So are
+  files that are bound by name but differ in their headers.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ import logging
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.functions.csv_fields import EXPORTED, Empty, FieldRules
 from marketlens.operators.joins import flag_known
+from marketlens.session import shuffle_partitions
 from marketlens.sources.csv_records import (
     audit_files,
     convert_texts,
@@ -29,7 +31,7 @@ from marketlens.sources.csv_records import (
     parse_by_position,
 )
 from marketlens.sources.schemas import TEXT, Table, schema_of
-from marketlens.sources.scratch import checkpoint
+from marketlens.sources.scratch import as_table, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +43,6 @@ _POSITIONAL_RULES = FieldRules(EXPORTED)
 _HEADER_RULES = FieldRules(EXPORTED, empty_number=Empty.NULL, empty_time=Empty.NULL)
 _READER_OPTIONS = {
     "header": True,
-    "multiLine": True,
     "escape": '"',
     "mode": "FAILFAST",
     "unescapedQuoteHandling": "RAISE_ERROR",
@@ -74,9 +75,10 @@ def read_csv(
     A bare empty field is null and a quoted one is empty text. A malformed record, number or time
     fails any action that reads the rows.
     """
-    if _suits_spark_reader(spark, path, by_header, max_unsplit_bytes):
+    has_breaks, can_read_whole, has_one_header = _inspect(spark, path, max_unsplit_bytes)
+    if (can_read_whole or not has_breaks) and (has_one_header or not by_header):
         rules = _HEADER_RULES if by_header else _POSITIONAL_RULES
-        fields = _read_fields(spark, path, schema, by_header)
+        fields = _read_fields(spark, path, schema, by_header, multi_line=bool(has_breaks))
         texts = {name: F.col("fields")[name] for name in schema.fieldNames()}
         return _fail_on_bad(convert_texts(fields, texts, schema, rules), F.to_json("fields"))
     log.info("cutting %s into records, since Spark's CSV reader cannot take it", path)
@@ -110,12 +112,15 @@ def read_records(spark: SparkSession, path: str, max_bytes: int = MAX_RECORD_BYT
     every load and audit report the record as bad.
     """
     in_block = (
-        Window.partitionBy("file_name", "block")
+        Window.partitionBy("task", "file_name", "block")
         .orderBy("slot")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    # Blocks are few and large, so they are dealt out in turn; hashing would pile some of them up.
     lines = checkpoint(
         _read_lines(spark, path)
+        .withColumn("task", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(spark), "task")
         .withColumn("parity", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
         .withColumn("odd_lines", F.sum("parity").over(in_block))
         .withColumn("even_lines", F.sum(1 - F.col("parity")).over(in_block))
@@ -123,7 +128,7 @@ def read_records(spark: SparkSession, path: str, max_bytes: int = MAX_RECORD_BYT
 
     in_file = Window.partitionBy("file_name").orderBy("block")
     starts = F.when(F.col("carry") == 0, F.col("even_lines")).otherwise(F.col("odd_lines"))
-    blocks = (
+    blocks = as_table(
         lines.groupBy("file_name", "block")
         .agg(
             F.sum("quotes").alias("quotes"),
@@ -169,38 +174,45 @@ def _join_lines(numbered: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("slot"),
-        F.col("value").alias("line"),
-        quotes.alias("quotes"),
+        line.alias("line"),
+        F.when(line.contains('"'), quotes).otherwise(0).alias("quotes"),
     )
 
 
-def _suits_spark_reader(spark: SparkSession, path: str, by_header: bool, max_bytes: int) -> bool:
-    from_start = F.when(F.col("block") == 0, F.col("slot"))
+def _inspect(spark: SparkSession, path: str, max_bytes: int) -> Row:
+    """Whether values hold line breaks, each file suits a single task, and all headers are equal."""
+    line, from_start = F.col("line"), F.when(F.col("block") == 0, F.col("slot"))
+    has_inner_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
     files = (
         _read_lines(spark, path)
         .groupBy("file_name", "file_size")
         .agg(
-            F.min_by(F.xxhash64("line"), from_start).alias("header"),
-            F.min_by(F.col("line").endswith("\r"), from_start).alias("is_crlf"),
+            F.bool_or((F.col("quotes") % 2 == 1) | has_inner_return).alias("has_breaks"),
+            F.min_by(F.xxhash64(line), from_start).alias("header"),
+            F.min_by(line.endswith("\r"), from_start).alias("is_crlf"),
             (F.sum("quotes") % 2 == 0).alias("is_closed"),
         )
     )
-    suits = F.bool_and(F.col("is_closed") & ~F.col("is_crlf") & (F.col("file_size") <= max_bytes))
-    if by_header:
-        suits &= F.min("header") == F.max("header")
-    return bool(files.agg(suits).first()[0])
+    return files.agg(
+        F.bool_or("has_breaks"),
+        F.bool_and(F.col("is_closed") & ~F.col("is_crlf") & (F.col("file_size") <= max_bytes)),
+        F.min("header") == F.max("header"),
+    ).first()
 
 
-def _read_fields(spark: SparkSession, path: str, schema: StructType, by_header: bool) -> DataFrame:
+def _read_fields(
+    spark: SparkSession, path: str, schema: StructType, by_header: bool, multi_line: bool
+) -> DataFrame:
     names = schema.fieldNames()
     as_text = None if by_header else schema_of(**dict.fromkeys(names, TEXT))
-    frame = spark.read.options(**_READER_OPTIONS).csv(path, as_text)
+    frame = spark.read.options(**_READER_OPTIONS).csv(path, as_text, multiLine=multi_line)
     missing = [name for name in names if name not in frame.columns]
     if missing:
         raise ValueError(f"the header of {path} must name each of {missing} exactly once")

@@ -36,6 +36,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def as_table(frame: DataFrame) -> DataFrame:
+    """Write a frame now, as a table that lasts until the application ends.
+
+    Spark knows the size of a table when it plans, which it does not for a checkpoint. If the table
+    is small, it is then broadcast before the other side of a join has been shuffled in vain.
+    """
+    return Staging(frame.sparkSession).keep(frame)
+
+
 def work_folder(spark: SparkSession) -> str:
     """Make a new, empty folder that lasts until the application ends."""
     location = f"{shared_folder(spark)}/marketlens-{uuid.uuid4().hex}"

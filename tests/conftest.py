@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from marketlens import build_session
+from marketlens.operators import joins
 from tests import samples
 from tests.support import write_tables
 
@@ -35,6 +36,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Batches are looked up in the way that is otherwise kept for large tables."""
+    monkeypatch.setattr(joins, "MIN_BYTES_TO_NARROW", 0)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

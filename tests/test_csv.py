@@ -4,12 +4,13 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.sources import csv_records
 from marketlens.sources.csv_files import audit_csv, read_csv, read_records, write_csv
 from marketlens.sources.schemas import AMOUNT, DEGREES, INTEGER, TEXT, TIME, schema_of
 from tests.samples import AWKWARD_TEXTS, BYTE_ORDER_MARK
-from tests.support import assert_same_rows, csv_line, frame, rows_of, settings
+from tests.support import assert_same_rows, csv_line, final_plan, frame, rows_of, settings
 
 SCHEMA = schema_of(first=TEXT, number=INTEGER, amount=AMOUNT, moment=TIME, last=TEXT)
 HEADER = ",".join(SCHEMA.fieldNames())
@@ -110,6 +111,29 @@ def test_byte_order_mark_and_line_ends_leave_values_alone(spark, tmp_path, line_
     assert_same_rows(read_csv(spark, path, SCHEMA, by_header=True), ROWS)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("by_header", [False, True])
+def test_a_large_file_of_plain_lines_is_split_but_not_shuffled(
+    spark, tmp_path, line_end, by_header
+):
+    rows = [row for row in ROWS if not {"\r", "\n"} & set(csv_line(row))]
+    path = csv_set(tmp_path, BYTE_ORDER_MARK + line_end.join([HEADER, *map(csv_line, rows)]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "211"}):
+        loaded = read_csv(spark, path, SCHEMA, by_header, max_unsplit_bytes=0)
+        plan = final_plan(loaded)
+        assert len(set(rows_of(loaded.select(F.spark_partition_id())))) > 2
+
+    assert "FileScan csv" in plan and "Exchange" not in plan
+    assert_same_rows(loaded, rows)
+
+
+@BOTH_READERS
+def test_a_carriage_return_alone_does_not_end_a_record(spark, tmp_path, unsplit_bytes):
+    path = csv_set(tmp_path, f'{HEADER}\n"a\rb",,,,\n')
+    loaded = read_csv(spark, path, SCHEMA, max_unsplit_bytes=unsplit_bytes)
+    assert rows_of(loaded, "first") == [("a\rb",)]
+
+
 def test_files_of_one_set_may_order_their_columns_differently(spark, tmp_path):
     reordered = 'note,last,moment,amount,number,first\n,d,"",,2,c'
     path = csv_set(tmp_path, HEADER + "\na,1,,,b", reordered)
@@ -137,8 +161,9 @@ def test_a_stray_quote_does_not_gather_the_rest_of_the_file(spark, tmp_path):
     "record",
     ["a,x,,,", "a,2147483648,,,", "a,,,2021-02-29 00:00:00,", "a,,,", "a,,,,,", ',,,,"open\nb,,,,'],
 )
-def test_a_bad_record_aborts_the_read(spark, tmp_path, record, unsplit_bytes):
-    path = csv_set(tmp_path, f"{HEADER}\nfine,,,,\n{record}\n")
+@pytest.mark.parametrize("sound", ["fine", '"two\nlines"'], ids=["plain", "with_breaks"])
+def test_a_bad_record_aborts_the_read(spark, tmp_path, sound, record, unsplit_bytes):
+    path = csv_set(tmp_path, f"{HEADER}\n{sound},,,,\n{record}\n")
     with pytest.raises(Exception, match="bad CSV data|FAILED_READ_FILE|MALFORMED"):
         read_csv(spark, path, SCHEMA, max_unsplit_bytes=unsplit_bytes).select("first").collect()
 

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from marketlens import Marketplace
 from marketlens.catalog import QUERIES
-from marketlens.definitions import sql_definition
 from marketlens.insights.estimates import QUANTILES, best_selling_products
 from marketlens.sources.schemas import ITEMS, ORDERS
-from tests.support import assert_same_rows, duck, rows_of
+from tests.support import assert_same_rows, defined_rows, rows_of
 
 REALISTIC_AND_ODD = pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-SALES = f"(SELECT order_id FROM ({sql_definition('timed_orders')}) WHERE is_commercial_order)"
 
 
 @pytest.fixture
@@ -26,9 +24,8 @@ def tables_dir(request, tables):
 
 @REALISTIC_AND_ODD
 def test_buyers_of_every_range_are_within_five_percent(spark, tables_dir):
-    orders = f"SELECT state, month, customer_unique_id FROM ({sql_definition('extract_orders')})"
     cells = defaultdict(list)
-    for state, month, person in duck(tables_dir, orders):
+    for _, _, month, state, person, *_ in defined_rows("extract_orders", tables_dir):
         cells[state, month].append(person)
         cells[None, month].append(person)
     months, exact = sorted({month for _, month in cells}), {}
@@ -46,12 +43,9 @@ def test_buyers_of_every_range_are_within_five_percent(spark, tables_dir):
 
 @REALISTIC_AND_ODD
 def test_percentiles_are_actual_values_close_to_their_rank(spark, tables_dir):
-    deliveries = f"""
-        SELECT ifnull(customer_state, ''), exact_days FROM ({sql_definition("buyer_orders")})
-        WHERE is_commercial_order AND exact_days IS NOT NULL ORDER BY exact_days
-    """
+    deliveries = defined_rows("delivery_times", tables_dir)
     groups = defaultdict(list)
-    for state, days in duck(tables_dir, deliveries):
+    for state, days in sorted(deliveries, key=lambda row: row[1]):
         groups[state].append(days)
         groups[None].append(days)
 
@@ -78,12 +72,8 @@ def assert_heavy_hitters(rows, units):
 
 @REALISTIC_AND_ODD
 def test_best_sellers(spark, tables_dir):
-    units = f"""
-        SELECT product_id, count(DISTINCT (order_id, order_item_id))
-        FROM order_items JOIN {SALES} USING (order_id) WHERE product_id IS NOT NULL GROUP BY ALL
-    """
     rows = rows_of(QUERIES["approx_best_selling_products"](spark, tables_dir))
-    assert_heavy_hitters(rows, dict(duck(tables_dir, units)))
+    assert_heavy_hitters(rows, dict(defined_rows("units_per_product", tables_dir)))
 
 
 def test_best_sellers_among_far_more_products_than_counters(spark):
@@ -101,16 +91,7 @@ def test_best_sellers_among_far_more_products_than_counters(spark):
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_adjusted_seller_scores_equal_a_plain_loop(spark, tables_dir):
-    observations = duck(
-        tables_dir,
-        f"""
-        SELECT seller_id, product_id, mean(review_score)
-        FROM (SELECT DISTINCT order_id, seller_id, product_id FROM order_items)
-        JOIN {SALES} USING (order_id) JOIN (SELECT DISTINCT * FROM order_reviews) USING (order_id)
-        WHERE seller_id IS NOT NULL AND product_id IS NOT NULL AND review_score IS NOT NULL
-        GROUP BY order_id, seller_id, product_id
-        """,
-    )
+    observations = defined_rows("scored_offers", tables_dir)
     overall = fmean(row[2] for row in observations)
     effects = [defaultdict(float), defaultdict(float)]
     for side in [0, 1] * 10:

@@ -8,30 +8,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import Marketplace
-from marketlens.definitions import sql_definition
 from marketlens.learning import forecast, queries, review_risk, review_text
 from marketlens.plans.views import order_summary
+from marketlens.sources.releases import Releases
 from marketlens.sources.schemas import CUSTOMERS, ORDERS, REVIEWS
 from tests.samples import at
-from tests.support import assert_same_rows, duck, frame, rows_of, write_tables
-
-SOLD = f"({sql_definition('sold_orders')})"
-CONTENTS = f"({sql_definition('order_contents')})"
-HELD_OUT = {
-    queries.predict_negative_review: f"""
-        SELECT order_id, list_avg(scores) <= 2 AS is_negative FROM {CONTENTS}
-        WHERE is_commercial_order AND bought >= '2024-05-01' AND is_negative IS NOT NULL
-    """,
-    queries.predict_delivery_days: f"""
-        SELECT order_id, exact_days FROM {CONTENTS}
-        WHERE is_commercial_order AND bought >= '2024-05-01' AND exact_days >= 0
-    """,
-    queries.classify_review_text: """
-        SELECT DISTINCT review_id, order_id, review_score <= 2 FROM order_reviews
-        WHERE review_score IN (1, 2, 3, 4, 5) AND review_creation_date >= '2024-05-01'
-            AND regexp_matches(review_comment_message, '[^ ]')
-    """,
+from tests.support import assert_same_rows, defined_rows, frame, rows_of, write_tables
+
+EXAMPLES = {
+    queries.predict_negative_review: "reviewed_sales",
+    queries.predict_delivery_days: "delivered_sales",
+    queries.classify_review_text: "scored_comments",
 }
+SUPERVISED = pytest.mark.parametrize("query", EXAMPLES, ids=lambda query: query.__name__)
+
+
+def examples(query, tables_dir, held_out):
+    """Key and outcome of the rows that a model has to score, or else of those it learns from."""
+    return [row[:-1] for row in defined_rows(EXAMPLES[query], tables_dir) if row[-1] == held_out]
 
 
 def area_under_curve(scored):
@@ -40,16 +34,16 @@ def area_under_curve(scored):
     return (ranks[negative].sum() - hits * (hits + 1) / 2) / (hits * (~negative).sum())
 
 
-@pytest.mark.parametrize("query", HELD_OUT, ids=lambda query: query.__name__)
+@SUPERVISED
 def test_every_later_row_gets_a_usable_prediction(spark, odd_dir, query):
     rows = rows_of(query(spark, odd_dir))
     highest = 3650 if query is queries.predict_delivery_days else 1
 
-    assert_same_rows([row[:-1] for row in rows], duck(odd_dir, HELD_OUT[query]))
+    assert_same_rows([row[:-1] for row in rows], examples(query, odd_dir, held_out=True))
     assert rows and all(0 <= row[-1] <= highest for row in rows)
 
 
-@pytest.mark.parametrize("query", HELD_OUT, ids=lambda query: query.__name__)
+@SUPERVISED
 def test_without_history_predictions_are_neutral(spark, odd_dir, query):
     neutral = 0.0 if query is queries.predict_delivery_days else 0.5
     assert {row[-1] for row in rows_of(query(spark, odd_dir, cutoff=date(2000, 1, 1)))} == {neutral}
@@ -71,8 +65,8 @@ def test_review_risk_is_accurate_and_blind_to_later_reviews(spark, tmp_path, sma
 
 
 def test_delivery_days_beat_the_training_mean(spark, small_dir):
-    history = HELD_OUT[queries.predict_delivery_days].replace("bought >=", "bought <")
-    mean = np.mean([days for _, days in duck(small_dir, history)])
+    history = examples(queries.predict_delivery_days, small_dir, held_out=False)
+    mean = np.mean([days for _, days in history])
     scored = queries.predict_delivery_days(spark, small_dir).toPandas()
 
     error = (scored["predicted_days"] - scored["actual_days"]).abs().mean()
@@ -115,43 +109,26 @@ def test_segments_are_tight(spark, small_dir):
 @pytest.mark.parametrize("tables", ["odd_dir", "example_dir"])
 def test_segments_cover_every_identified_buyer(spark, request, tables):
     tables_dir = request.getfixturevalue(tables)
-    buyers = f"""
-        SELECT customer_unique_id, max(max(day)) OVER () - max(day), count(*), sum(revenue)
-        FROM (SELECT *, order_purchase_timestamp::DATE AS day FROM {SOLD})
-        WHERE day IS NOT NULL AND customer_unique_id IS NOT NULL GROUP BY 1
-    """
     rows = rows_of(queries.customer_segments(spark, tables_dir))
 
-    assert_same_rows([row[:-1] for row in rows], duck(tables_dir, buyers))
+    assert_same_rows([row[:-1] for row in rows], defined_rows("buyer_figures", tables_dir))
     assert {row[-1] for row in rows} <= set(range(5))
 
 
 def test_forecast_beats_the_historical_mean(spark, medium_dir):
-    means = f"""
-        SELECT ifnull(customer_state, ''), sum(revenue)
-            / (date_diff('month', min(min(order_month)) OVER (), max(max(order_month)) OVER ()) + 1)
-        FROM {SOLD} WHERE order_month < '2024-07-01' GROUP BY 1
-    """
     months = queries.forecast_monthly_revenue(spark, medium_dir).toPandas()
     actual = months["actual_revenue"].astype(float)
-    naive = months["state"].map(dict(duck(medium_dir, means)))
+    naive = months["state"].map(dict(defined_rows("mean_monthly_revenue", medium_dir)))
 
     assert (months["forecast_revenue"] - actual).abs().sum() <= 0.7 * (naive - actual).abs().sum()
 
 
 def test_forecast_reports_actuals_but_depends_on_history_alone(spark, odd_dir):
-    actuals = f"""
-        WITH sales AS (SELECT *, ifnull(customer_state, '') AS state FROM {SOLD})
-        SELECT state, order_month, ifnull(sum(revenue), 0) FROM (
-            SELECT DISTINCT state, make_date(2024, unnest([7, 8, 9]), 1) AS order_month
-            FROM sales WHERE sales.order_month < '2024-07-01'
-        ) LEFT JOIN sales USING (state, order_month) GROUP BY ALL
-    """
     rows = rows_of(queries.forecast_monthly_revenue(spark, odd_dir))
     history = order_summary(Marketplace.read(spark, odd_dir)).where("order_month < '2024-07-01'")
     blind = forecast.forecast_monthly_revenue(history, queries.FIRST_FORECAST_MONTH)
 
-    assert_same_rows([row[:3] for row in rows], duck(odd_dir, actuals))
+    assert_same_rows([row[:3] for row in rows], defined_rows("revenue_after_history", odd_dir))
     assert_same_rows(blind.drop("actual_revenue"), [(*row[:2], row[3]) for row in rows])
     assert all(0 <= row[3] < float("inf") for row in rows)
 
@@ -171,7 +148,9 @@ def test_topics_separate_themes_and_show_which_the_rules_miss(spark, tmp_path):
         reviews.append((f"r{number}", f"o{number}", score, None, message))
     tables_dir = write_tables(tmp_path, {CUSTOMERS: [("c",)], ORDERS: orders, REVIEWS: reviews})
 
-    topics = queries.negative_review_topics(spark, tables_dir).collect()
+    topics = queries.negative_review_topics(spark, tables_dir, str(tmp_path / "out")).collect()
+    stored = Releases(spark, str(tmp_path / "out")).current().read("review_themes")
+    assert_same_rows(stored.select("review_id"), [row[:1] for row in reviews if row[2] == 1])
     assert sum(topic.reviews for topic in topics) == 120
     for topic in topics:
         theme = {0: "late", 1: "broken"}[topic.unexplained_rate]

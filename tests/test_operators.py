@@ -54,7 +54,7 @@ def test_unmatched_rows_include_copies_and_null_keys(spark):
     assert_same_rows(counts, [("mixed", 3), ("sound", 0), ("empty", 0)])
 
 
-def test_only_a_batch_of_checked_size_is_broadcast_to_narrow_a_table(spark):
+def test_only_a_batch_of_checked_size_is_broadcast_to_narrow_a_table(spark, large_tables):
     table, batch = spark.range(100), frame(spark, "id int", [(7,), (7,), (None,), (500,)])
     narrowed, whole = (joins.narrow_to(table, batch, "id", max_keys) for max_keys in (4, 3))
 

@@ -14,6 +14,8 @@ from tests import samples
 from tests.samples import at
 from tests.support import assert_same_rows, defined_rows, frame, rows_of, stopped
 
+pytestmark = pytest.mark.usefixtures("large_tables")
+
 
 def feed(spark, *rows):
     """Feed rows given as ``(update_id, order_id, customer_id, status, purchase time)``."""

@@ -10,6 +10,8 @@ from marketlens.streaming.review_windows import SCORE_WINDOWS, track_review_scor
 from tests import samples
 from tests.support import add_file, assert_same_rows, defined_rows, rows_of, stopped, write_tables
 
+pytestmark = pytest.mark.usefixtures("large_tables")
+
 TABLES = samples.odd_marketplace()
 
 
