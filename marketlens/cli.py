@@ -17,12 +17,16 @@ from marketlens.dashboard.export import export_from_csv
 from marketlens.dashboard.slices import Slice
 from marketlens.dashboard.view import serve_view
 from marketlens.jobs.rebuild import attach_warehouse, rebuild_tables
+from marketlens.learning.delivery_time import score_open_orders
+from marketlens.learning.review_risk import score_unreviewed_orders
 from marketlens.plans.constraints import ConstraintViolation
 from marketlens.session import build_session
 from marketlens.sources.csv_files import audit_csv
 from marketlens.sources.schemas import WAREHOUSE_TABLES
+from marketlens.sources.tables import Marketplace
 
 _SCHEMAS = {table.name: table.schema for table in WAREHOUSE_TABLES}
+_SCORERS = {"review_risk": score_unreviewed_orders, "delivery_days": score_open_orders}
 _SLICE_OPTIONS = ("month_from", "month_to", "state", "category")
 
 
@@ -68,6 +72,11 @@ def _audit(spark: SparkSession, path: str, table: str, by_header: bool = False)
     return audit_csv(spark, path, _SCHEMAS[table], by_header).orderBy("loadable", "file_name")
 
 
+def _score(spark: SparkSession, tables_dir: str, model_dir: str, model: str) -> DataFrame:
+    """Apply a stored model to the orders whose review or delivery is still to come."""
+    return _SCORERS[model](Marketplace.read(spark, tables_dir), model_dir)
+
+
 def _choose_query(parser: ArgumentParser, options: dict[str, Any]) -> Callable[..., DataFrame]:
     """The query that ``run`` names. The options are turned into its keyword arguments."""
     name = options.pop("query")
@@ -111,10 +120,12 @@ def _build_parser() -> ArgumentParser:
     add("sql", _sql, "warehouse_dir", "statement")
     export = add("export", export_from_csv, "csv_dir", "export_dir")
     panels = add("panels", serve_view, "export_dir")
+    score = add("score", _score, "tables_dir", "model_dir")
 
     rebuild.add_argument(
         "--store-views", action="store_true", help="store the joined views, for faster reports"
     )
+    score.add_argument("model", choices=_SCORERS)
     audit.add_argument("table", choices=_SCHEMAS)
     audit.add_argument("--by-header", action="store_true", help="bind columns by name")
     run.add_argument("--output-dir", help="where a job keeps its tables, progress or model")

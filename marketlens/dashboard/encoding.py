@@ -1,6 +1,7 @@
 """Compact facts in which every id and label is replaced by a small integer code.
 
 Codes follow from the values alone, so they do not depend on the order or division of the input.
+Each fact comes with its order's readable ``month``, by which the export files it.
 """
 
 from __future__ import annotations
@@ -60,16 +61,16 @@ def encode_items(
     codes = sellers.select("seller_idx", F.col("id").alias("seller_id"))
     items = join_parent(items, categories.toDF("category_idx", "category"), "category")
     items = join_parent(items, codes, "seller_id")
-    items = join_parent(items, numbered.select("order_id", "order_idx"), "order_id")
+    items = join_parent(items, numbered.select("order_id", "order_idx", "month"), "order_id")
     return _as_facts(items, ITEM_FACTS)
 
 
 def encode_payments(payments: DataFrame, numbered: DataFrame, calendar: DataFrame) -> DataFrame:
     """Coded facts for the payments of the numbered orders."""
     orders = join_parent(numbered, calendar.select("month", "month_idx"), "month")
-    codes = orders.select("order_id", "order_idx", "month_idx")
+    codes = orders.select("order_id", "order_idx", "month_idx", "month")
     return _as_facts(join_parent(payments, codes, "order_id"), PAYMENT_FACTS)
 
 
 def _as_facts(frame: DataFrame, schema: StructType) -> DataFrame:
-    return frame.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return frame.select(*(F.col(field.name).cast(field.dataType) for field in schema), "month")

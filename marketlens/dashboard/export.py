@@ -1,10 +1,14 @@
-"""The dashboard's export: three coded fact sets, four dictionaries and metadata, as JSON lines."""
+"""The dashboard's export: three coded fact sets, four dictionaries and metadata, as JSON lines.
+
+Facts lie in one folder per month, such as ``items.json/month=2024-03``, so that a view of a few
+months reads only those.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StructType
 
@@ -42,7 +46,8 @@ DATASETS = {
         paymentColumns=ArrayType(TEXT),
     ),
 }
-_AMOUNTS = {"orders": "revenue", "items": "price", "payments": "payment_value"}
+# The fact sets, each with the column that its control total adds up.
+_FACTS = {"orders": "revenue", "items": "price", "payments": "payment_value"}
 
 # What the dashboard needs besides each table's key. Other columns may be absent or misnamed.
 _NEEDED_COLUMNS = {
@@ -98,9 +103,16 @@ def write_export(spark: SparkSession, market: Marketplace, export_dir: str) -> R
     return release
 
 
-def read_dataset(release: Release, name: str) -> DataFrame:
-    """One dataset of an export, with its declared schema."""
-    return release.spark.read.json(release.location(name, "json"), DATASETS[name], mode="FAILFAST")
+def read_dataset(release: Release, name: str, months: Column | None = None) -> DataFrame:
+    """One dataset of an export, with its declared schema.
+
+    ``months`` is a condition on ``month`` that chooses the folders of a fact set to read.
+    """
+    reader, path = release.spark.read.option("mode", "FAILFAST"), release.location(name, "json")
+    if name not in _FACTS:
+        return reader.json(path, DATASETS[name])
+    facts = reader.json(path, StructType([*DATASETS[name], *schema_of(month=TEXT)]))
+    return (facts if months is None else facts.where(months)).drop("month")
 
 
 def describe_export(release: Release) -> DataFrame:
@@ -109,8 +121,8 @@ def describe_export(release: Release) -> DataFrame:
     def totals(name: str) -> DataFrame:
         no_date = F.lit(None).cast("date")
         amount = F.lit(None).cast(MONEY)
-        if name in _AMOUNTS:
-            amount = total_or_zero(F.col(_AMOUNTS[name]).cast(MONEY))
+        if name in _FACTS:
+            amount = total_or_zero(F.col(_FACTS[name]).cast(MONEY))
         return read_dataset(release, name).agg(
             F.lit(name).alias("dataset"),
             F.count("*").alias("row_count"),
@@ -159,4 +171,5 @@ def _metadata(months: DataFrame) -> DataFrame:
 
 
 def _write(release: Release, name: str, frame: DataFrame) -> None:
-    frame.write.json(release.location(name, "json"), ignoreNullFields=False)
+    writer = frame.write.partitionBy("month") if name in _FACTS else frame.write
+    writer.json(release.location(name, "json"), ignoreNullFields=False)

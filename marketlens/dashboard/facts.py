@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.dashboard import extracts
@@ -46,6 +46,9 @@ class Facts(Protocol):
     def heads_with(self, baskets: DataFrame) -> DataFrame:
         """The heads joined to a frame of per-order totals, in the way that suits the source."""
 
+    def during(self, months: Column) -> Facts:
+        """Facts that may lack the orders whose ``month`` fails a condition, if that saves work."""
+
 
 class TableFacts:
     """:class:`Facts` computed from the marketplace tables, without an export in between."""
@@ -79,3 +82,6 @@ class TableFacts:
 
     def heads_with(self, baskets: DataFrame) -> DataFrame:
         return extracts.dated(extracts.display_orders(self._market, baskets))
+
+    def during(self, months: Column) -> TableFacts:
+        return self

@@ -89,11 +89,9 @@ def encode_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     market = Marketplace.read(spark, tables_dir)
     orders = checkpoint(extracts.orders_with_items(market))
-    return encoding.encode_orders(
-        encoding.number_orders(extracts.dated(orders)),
-        extracts.extract_calendar(market),
-        extracts.state_dictionary(orders),
-    )
+    numbered = encoding.number_orders(extracts.dated(orders))
+    calendar, states = extracts.extract_calendar(market), extracts.state_dictionary(orders)
+    return encoding.encode_orders(numbered, calendar, states).drop("month")
 
 
 def encode_item_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +102,8 @@ def encode_item_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     market = Marketplace.read(spark, tables_dir)
     items = checkpoint(extracts.extract_items(market))
     categories, sellers = extracts.category_dictionary(items), extracts.seller_codes(items)
-    return encoding.encode_items(items, _order_codes(market), categories, sellers)
+    numbered = _order_codes(market, items)
+    return encoding.encode_items(items, numbered, categories, sellers).drop("month")
 
 
 def encode_payment_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,9 +112,9 @@ def encode_payment_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per payment of the dashboard's orders, under the same codes as the order facts.
     """
     market = Marketplace.read(spark, tables_dir)
-    return encoding.encode_payments(
-        extracts.display_payments(market), _order_codes(market), extracts.extract_calendar(market)
-    )
+    numbered = _order_codes(market, extracts.display_items(market))
+    payments, calendar = extracts.display_payments(market), extracts.extract_calendar(market)
+    return encoding.encode_payments(payments, numbered, calendar).drop("month")
 
 
 def first_purchase_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,6 +246,6 @@ def _facts(spark: SparkSession, tables_dir: str) -> TableFacts:
     return TableFacts(Marketplace.read(spark, tables_dir))
 
 
-def _order_codes(market: Marketplace) -> DataFrame:
-    orders = extracts.extract_orders(market).select("order_id", "purchased_at", "month")
-    return encoding.number_orders(orders)
+def _order_codes(market: Marketplace, items: DataFrame) -> DataFrame:
+    orders = extracts.dated(extracts.display_orders(market, extracts.order_baskets(items)))
+    return encoding.number_orders(orders.select("order_id", "purchased_at", "month"))

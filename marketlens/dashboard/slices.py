@@ -36,18 +36,24 @@ class Slice:
             if month is not None and not _MONTH.fullmatch(month):
                 raise ValueError(f"{month!r} is not a month written as yyyy-MM")
 
+    @property
+    def months(self) -> tuple[str | None, str | None]:
+        """The first and the last month, in time order."""
+        first, last = self.month_from, self.month_to
+        return (last, first) if first and last and last < first else (first, last)
+
     def covers_month(self) -> Column:
-        month = F.col("month")
-        if self.month_from and self.month_to:
-            return month.between(*sorted((self.month_from, self.month_to)))
-        if self.month_from:
-            return month >= self.month_from
-        return month <= self.month_to if self.month_to else F.lit(True)
+        """Whether a row's ``month`` is in the slice."""
+        (first, last), month = self.months, F.col("month")
+        has_begun = F.lit(True) if first is None else month >= first
+        return has_begun if last is None else has_begun & (month <= last)
 
     def covers_order(self) -> Column:
+        """Whether a row's ``month`` and ``state`` are in the slice."""
         return self.covers_month() & _is_chosen("state", self.state)
 
     def covers_item(self) -> Column:
+        """Whether a row's ``category`` is in the slice."""
         return _is_chosen("category", self.category)
 
     def widened(self, ignore_state: bool = False, ignore_category: bool = False) -> Slice:

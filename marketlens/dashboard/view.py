@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -17,7 +18,7 @@ from marketlens.functions.numbers import MONEY
 from marketlens.operators.counting import union_all
 from marketlens.operators.joins import join_parent
 from marketlens.session import apply_defaults
-from marketlens.sources.releases import Releases
+from marketlens.sources.releases import Release, Releases
 from marketlens.sources.scratch import checkpoint
 
 # The column that labels each panel's rows; the headline figures are a single row.
@@ -32,15 +33,21 @@ _LABELS = {
 }
 
 
+@dataclass(frozen=True, eq=False)
 class ExportFacts:
-    """:class:`~marketlens.dashboard.facts.Facts` decoded from the current export in a folder.
+    """:class:`~marketlens.dashboard.facts.Facts` decoded from one release of an export.
 
     Orders, persons and sellers stay coded, since integers group and join faster than their ids.
     """
 
-    def __init__(self, spark: SparkSession, export_dir: str):
+    release: Release
+    months: Column | None = None
+
+    @classmethod
+    def read(cls, spark: SparkSession, export_dir: str) -> ExportFacts:
+        """Open the current export in a folder."""
         apply_defaults(spark)
-        self._release = Releases(spark, export_dir).current()
+        return cls(Releases(spark, export_dir).current())
 
     @cached_property
     def heads(self) -> DataFrame:
@@ -70,9 +77,12 @@ class ExportFacts:
     def heads_with(self, baskets: DataFrame) -> DataFrame:
         return self.heads.join(baskets, "order_id")
 
+    def during(self, months: Column) -> ExportFacts:
+        return replace(self, months=months)
+
     def _read(self, dataset: str, *amounts: str) -> DataFrame:
         keys = {"order_idx": "order_id", "customer_idx": PERSON, "seller_idx": "seller_id"}
-        frame = read_dataset(self._release, dataset).withColumnsRenamed(keys)
+        frame = read_dataset(self.release, dataset, self.months).withColumnsRenamed(keys)
         return frame.withColumns({name: F.col(name).cast(MONEY) for name in amounts})
 
     def _decode(self, frame: DataFrame, dictionary: str, name: str) -> DataFrame:
@@ -82,10 +92,13 @@ class ExportFacts:
 
 def compute_panels(facts: Facts, choice: Slice) -> dict[str, DataFrame]:
     """All eight panels for one slice. Its orders and items are selected once and shared."""
+    # A buyer's cohort can lie before the slice, but not after it.
+    history = facts.during(Slice(month_to=choice.months[1]).covers_month()).orders
+    facts = facts.during(choice.covers_month())
     any_state = checkpoint(slice_items(facts, [choice], ignore_state=True))
     items = any_state.where(choice.covers_order())
     orders = checkpoint(orders_holding(items, facts.orders.where(choice.covers_order())))
-    with_history = orders.unionByName(facts.orders, allowMissingColumns=True)
+    with_history = orders.unionByName(history, allowMissingColumns=True)
     return {
         "kpis": panels.kpis(orders, [choice]),
         "monthly_series": panels.monthly_series(orders, facts.calendar, [choice]),
@@ -108,7 +121,7 @@ def serve_view(
 ) -> DataFrame:
     """Every number on the dashboard as ``(panel, label, measure, value)``; ``None`` means all."""
     choice = Slice("view", month_from, month_to, state, category)
-    results = compute_panels(ExportFacts(spark, export_dir), choice)
+    results = compute_panels(ExportFacts.read(spark, export_dir), choice)
     return union_all(_cells(name, panel) for name, panel in results.items())
 
 

@@ -49,9 +49,26 @@ DELIVERY_TIME = OrderModel(
 
 def predict_delivery_days(market: Marketplace, cutoff: date, model_dir: str) -> DataFrame:
     """Train on delivered orders before ``cutoff``, store the model, and score the later ones."""
-    orders = checkpoint(
+    orders = checkpoint(_orders(market).where(F.col("actual_days") >= 0))
+    shipments = checkpoint(_shipments(market, orders))
+    is_history = day_of(PURCHASED) < cutoff
+    history = orders.where(is_history).withColumn("label", log_scale("actual_days"))
+    DELIVERY_TIME.train(history, shipments, model_dir)
+    scored = DELIVERY_TIME.score(orders.where(~is_history), shipments, model_dir)
+    return scored.select("order_id", "actual_days", _predicted_days())
+
+
+def score_open_orders(market: Marketplace, model_dir: str) -> DataFrame:
+    """``(order_id, predicted_days)`` from the stored model, for the sales not yet delivered."""
+    orders = checkpoint(_orders(market).where(F.isnull("actual_days")))
+    scored = DELIVERY_TIME.score(orders, _shipments(market, orders), model_dir)
+    return scored.select("order_id", _predicted_days())
+
+
+def _orders(market: Marketplace) -> DataFrame:
+    return (
         commercial(customer_orders(market, item_totals(market[ITEMS])))
-        .where(F.col(DELIVERED) >= F.col(PURCHASED))
+        .where(F.isnotnull(PURCHASED))
         .select(
             "order_id",
             PURCHASED,
@@ -63,17 +80,15 @@ def predict_delivery_days(market: Marketplace, cutoff: date, model_dir: str) ->
             elapsed_days(PURCHASED, DELIVERED).alias("actual_days"),
         )
     )
+
+
+def _shipments(market: Marketplace, orders: DataFrame) -> DataFrame:
     shipments = market.delivered(ITEMS).select("order_id", "seller_id").distinct()
     origins = market[SELLERS].select("seller_id", "seller_state")
-    destinations = orders.select("order_id", "customer_state")
-    shipments = checkpoint(
-        join_parent(join_parent(shipments, origins, "seller_id", "left"), destinations, "order_id")
-    )
+    shipments = join_parent(shipments, origins, "seller_id", "left")
+    return join_parent(shipments, orders.select("order_id", "customer_state"), "order_id")
 
-    is_history = day_of(PURCHASED) < cutoff
-    history = orders.where(is_history).withColumn("label", log_scale("actual_days"))
-    DELIVERY_TIME.train(history, shipments, model_dir)
-    days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(_LONGEST_PREDICTION_DAYS))
-    return DELIVERY_TIME.score(orders.where(~is_history), shipments, model_dir).select(
-        "order_id", "actual_days", days.alias("predicted_days")
-    )
+
+def _predicted_days() -> Column:
+    days = F.greatest(F.expm1("prediction"), F.lit(0.0))
+    return F.least(days, F.lit(_LONGEST_PREDICTION_DAYS)).alias("predicted_days")

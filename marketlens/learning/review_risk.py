@@ -38,10 +38,29 @@ REVIEW_RISK = OrderModel(
 
 def predict_negative_review(market: Marketplace, cutoff: date, model_dir: str) -> DataFrame:
     """Train on reviewed orders before ``cutoff``, store the model, and score the later ones."""
+    orders = checkpoint(_orders(market).where(F.isnotnull("is_negative")))
+    offers = checkpoint(_offers(market))
+    is_history = day_of(PURCHASED) < cutoff
+    history = orders.where(is_history).withColumn("label", F.col("is_negative").cast("double"))
+    REVIEW_RISK.train(history, offers, model_dir)
+    return REVIEW_RISK.score(orders.where(~is_history), offers, model_dir).select(
+        "order_id", "is_negative", F.col("prediction").alias("probability")
+    )
+
+
+def score_unreviewed_orders(market: Marketplace, model_dir: str) -> DataFrame:
+    """``(order_id, probability)`` from the stored model, for the sales that have no score yet."""
+    orders = checkpoint(_orders(market).where(F.isnull("is_negative")))
+    return REVIEW_RISK.score(orders, _offers(market), model_dir).select(
+        "order_id", F.col("prediction").alias("probability")
+    )
+
+
+def _orders(market: Marketplace) -> DataFrame:
     totals = review_totals(market[REVIEWS]), item_totals(market[ITEMS])
-    orders = checkpoint(
+    return (
         commercial(customer_orders(market, *totals))
-        .dropna(subset=[PURCHASED, "exact_review_score"])
+        .where(F.isnotnull(PURCHASED))
         .select(
             "order_id",
             PURCHASED,
@@ -52,12 +71,7 @@ def predict_negative_review(market: Marketplace, cutoff: date, model_dir: str) -
             is_negative("exact_review_score").alias("is_negative"),
         )
     )
-    offers = checkpoint(
-        market.delivered(ITEMS).select("order_id", "seller_id", "product_id").distinct()
-    )
-    is_history = day_of(PURCHASED) < cutoff
-    history = orders.where(is_history).withColumn("label", F.col("is_negative").cast("double"))
-    REVIEW_RISK.train(history, offers, model_dir)
-    return REVIEW_RISK.score(orders.where(~is_history), offers, model_dir).select(
-        "order_id", "is_negative", F.col("prediction").alias("probability")
-    )
+
+
+def _offers(market: Marketplace) -> DataFrame:
+    return market.delivered(ITEMS).select("order_id", "seller_id", "product_id").distinct()

@@ -18,7 +18,10 @@ RUNTIME_DEFAULTS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skew is measured in compressed bytes, and rows that share a key compress unusually well.
+    # So a partition counts as skewed sooner than by default, and is cut into smaller pieces.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # Join by hashing instead of sorting once every partition of one side is seen to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }

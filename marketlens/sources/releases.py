@@ -20,6 +20,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.sources.folders import Folder
@@ -58,11 +59,12 @@ class Release:
     def write(self, dataset: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a dataset as Parquet and return it as stored.
 
-        With ``partition_by`` each value of that column gets a folder, and rows are rebalanced
-        first: a rare value then makes one file, and a hot one is still written by many tasks.
+        With ``partition_by`` each value of that column gets a folder. Rows are dealt into even
+        ranges first, so a rare value makes few files and a hot one is written by many tasks.
         """
-        rows = frame.hint("rebalance", partition_by) if partition_by else frame
-        rows.write.parquet(self.location(dataset), partitionBy=partition_by)
+        if partition_by:
+            frame = frame.repartitionByRange(partition_by, F.xxhash64(*frame.columns))
+        frame.write.parquet(self.location(dataset), partitionBy=partition_by)
         log.info("wrote %s", self.location(dataset))
         return self.read(dataset, frame.schema)
 

@@ -5,7 +5,7 @@ import pytest
 from marketlens.catalog import QUERIES
 from marketlens.cli import main
 from tests import samples
-from tests.support import rows_of, write_csv_exports
+from tests.support import assert_same_rows, rows_of, write_csv_exports
 
 
 def test_from_csv_files_to_a_report_and_a_dashboard_view(spark, tmp_path, capsys):
@@ -25,6 +25,25 @@ def test_from_csv_files_to_a_report_and_a_dashboard_view(spark, tmp_path, capsys
     assert "200.0" in output_of("panels", export, "--from", "2020-01", "--category", "books")
 
 
+@pytest.mark.parametrize(
+    ("training", "model", "waiting"),
+    [
+        ("predict_negative_review", "review_risk", [("o5",)]),
+        ("predict_delivery_days", "delivery_days", [("o3",), ("o5",)]),
+    ],
+)
+def test_a_stored_model_scores_the_waiting_orders_of_other_tables(
+    spark, tmp_path, tiny_dir, example_dir, training, model, waiting
+):
+    model_dir, saved = str(tmp_path / "model"), str(tmp_path / "saved")
+    assert main(["run", training, tiny_dir, "--output-dir", model_dir]) == 0
+    assert main(["score", example_dir, model_dir, model, "--save", saved]) == 0
+
+    scored = spark.read.parquet(saved)
+    assert_same_rows(scored.select("order_id"), waiting)
+    assert all(prediction > 0 for _, prediction in rows_of(scored))
+
+
 def test_a_violated_constraint_sets_the_exit_status(spark, odd_dir, capsys):
     assert main(["run", "validate_value_checks", odd_dir, "--strict"]) == 1
     assert "chk_orders_status" in capsys.readouterr().err

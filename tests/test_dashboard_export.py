@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from marketlens import Marketplace
+from marketlens import Marketplace, Slice
 from marketlens.dashboard.export import export_from_csv, read_dataset, write_export
 from marketlens.dashboard.queries import PRESETS
 from marketlens.dashboard.view import ExportFacts, compute_panels, serve_view
@@ -22,7 +22,7 @@ def exported(spark, tmp_path_factory):
 
 
 def json_text(release, dataset):
-    files = Path(release.location(dataset, "json")).glob("part-*")
+    files = Path(release.location(dataset, "json")).rglob("part-*")
     return "".join(file.read_text(encoding="utf-8") for file in files)
 
 
@@ -59,7 +59,7 @@ def test_files_keep_nulls_and_accents_and_describe_themselves(spark, exported):
 
 @pytest.mark.parametrize("choice", [PRESETS[0], PRESETS[-1]], ids=lambda choice: choice.name)
 def test_panels_from_the_export_equal_their_definitions(spark, exported, odd_dir, choice):
-    for name, panel in compute_panels(ExportFacts(spark, exported[0]), choice).items():
+    for name, panel in compute_panels(ExportFacts.read(spark, exported[0]), choice).items():
         expected = [row for row in defined_rows(f"slice_{name}", odd_dir) if row[0] == choice.name]
         assert_same_rows(panel, expected)
 
@@ -75,6 +75,19 @@ def test_a_view_swaps_reversed_months_and_adds_up(spark, exported):
     assert [pytest.approx(sum(revenues("monthly_series")))] == revenues("kpis") != [0]
 
 
+def test_a_view_reads_only_the_folders_of_its_months(spark, tmp_path, example_dir):
+    release = write_export(spark, Marketplace.read(spark, example_dir), str(tmp_path))
+    march = list(Path(release.path).glob("*.json/month=2020-03"))
+    for folder in march:
+        # A file that is corrupted for the test, so that reading it would fail.
+        (folder / "broken.json").write_text("not JSON")
+
+    facts = ExportFacts.read(spark, str(tmp_path))
+    results = compute_panels(facts, Slice("winter", "2020-02", "2020-01"))
+    assert len(march) == 3 and all(rows_of(panel) for panel in results.values())
+    assert rows_of(results["kpis"], "orders", "revenue") == [(2, 850)]
+
+
 def test_an_empty_view_shows_zeros(spark, exported):
     cells = rows_of(serve_view(spark, exported[0], category="no such category"), "panel", "value")
     assert set(cells) == {("kpis", 0), ("monthly_series", 0)}
@@ -87,9 +100,9 @@ def test_only_a_complete_export_replaces_the_last_one(spark, tmp_path, example_d
     export(example_dir)
     with stopped("before"):
         export(empty_dir)
-    assert ExportFacts(spark, str(tmp_path)).orders.count() == 3
+    assert ExportFacts.read(spark, str(tmp_path)).orders.count() == 3
     export(empty_dir)
-    assert ExportFacts(spark, str(tmp_path)).orders.count() == 0
+    assert ExportFacts.read(spark, str(tmp_path)).orders.count() == 0
 
 
 def test_an_unparsable_number_aborts_the_export(spark, tmp_path):
