@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.catalog import QUERIES
@@ -28,6 +29,8 @@ from marketlens.sources.tables import Marketplace
 _SCHEMAS = {table.name: table.schema for table in WAREHOUSE_TABLES}
 _SCORERS = {"review_risk": score_unreviewed_orders, "delivery_days": score_open_orders}
 _SLICE_OPTIONS = ("month_from", "month_to", "state", "category")
+# Faults of the data or the arguments, such as a missing file or a bad value. They need no trace.
+_INPUT_ERRORS = (AnalysisException, ConstraintViolation, FileNotFoundError, SparkRuntimeException)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -51,13 +54,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options["file_names"] = dict(options["file_names"])
     try:
         result = action(build_session(), **options)
-    except (ConstraintViolation, FileNotFoundError) as error:
+        if save_to:
+            result.write.parquet(save_to)
+        else:
+            result.show(rows, truncate=False)
+    except _INPUT_ERRORS as error:
         print(f"marketlens: {error}", file=sys.stderr)
         return 1
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show(rows, truncate=False)
     return 0
 
 
@@ -125,6 +128,7 @@ def _build_parser() -> ArgumentParser:
     rebuild.add_argument(
         "--store-views", action="store_true", help="store the joined views, for faster reports"
     )
+    rebuild.add_argument("--database", help="also publish tables and views in this database")
     score.add_argument("model", choices=_SCORERS)
     audit.add_argument("table", choices=_SCHEMAS)
     audit.add_argument("--by-header", action="store_true", help="bind columns by name")

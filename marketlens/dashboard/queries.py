@@ -134,12 +134,19 @@ def slice_orders(spark: SparkSession, tables_dir: str, slices: Slices = PRESETS)
     return orders.select("slice", "order_id", "month", "state", PERSON, "revenue", "item_count")
 
 
-def slice_items(spark: SparkSession, tables_dir: str, slices: Slices = PRESETS) -> DataFrame:
+def slice_items(
+    spark: SparkSession,
+    tables_dir: str,
+    slices: Slices = PRESETS,
+    ignore_state: bool = False,
+    ignore_category: bool = False,
+) -> DataFrame:
     """The items of each slice.
 
     Only the items of the category pass; other items of the same orders do not.
     """
-    return selecting.slice_items(_facts(spark, tables_dir), slices).drop("month", "state")
+    items = selecting.slice_items(_facts(spark, tables_dir), slices, ignore_state, ignore_category)
+    return items.drop("month", "state")
 
 
 def slice_kpis(spark: SparkSession, tables_dir: str, slices: Slices = PRESETS) -> DataFrame:

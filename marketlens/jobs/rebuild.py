@@ -7,11 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.counting import union_all
+from marketlens.operators.counting import count_rows, union_all
 from marketlens.plans import cleaning, constraints
-from marketlens.plans.views import all_views, joined_views
+from marketlens.plans.views import all_views, joined_views, summary_views
 from marketlens.session import apply_defaults, run_concurrently
 from marketlens.sources.csv_files import csv_path, read_csv
+from marketlens.sources.folders import Folder
 from marketlens.sources.releases import Release, Releases
 from marketlens.sources.schemas import CATEGORIES, GEOLOCATION, PRODUCTS, WAREHOUSE_TABLES, Table
 from marketlens.sources.scratch import checkpoint, staging
@@ -31,6 +32,7 @@ def rebuild_tables(
     strict: bool = False,
     file_names: Mapping[str, str] | None = None,
     store_views: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Load, clean, check and publish all tables, and register them and the views for SQL.
 
@@ -39,8 +41,11 @@ def rebuild_tables(
     the job raises :class:`~marketlens.plans.constraints.ConstraintViolation`. After that, or after
     a value that cannot be parsed, the previous warehouse stays in force.
 
-    ``store_views`` also writes out the item view and the order view, in a folder per month. That
+    ``store_views`` also writes out the views, those of items and orders in a folder per month. That
     takes about as much space again, but reports then join nothing and skip the months they omit.
+
+    Tables and views are registered for this session. To make them last, and visible to all users
+    of the catalog, name a ``database``; that implies ``store_views``.
     """
     apply_defaults(spark)
     with Releases(spark, warehouse_dir).publish() as release, staging(spark) as area:
@@ -54,20 +59,22 @@ def rebuild_tables(
         )
         delivered = Marketplace.of({**loaded, GEOLOCATION: stored[GEOLOCATION]})
         tables = {table.name: rows for table, rows in stored.items()}
-        if store_views:
+        if store_views or database:
             _store_views(release)
         views = all_views(Marketplace.in_warehouse(release))
 
         parts = [
-            _row_counts("table", tables),
-            _row_counts("view", views),
+            _as_summary("table", count_rows(tables)),
+            _as_summary("view", count_rows(views)),
             *(_as_summary("constraint", validate(delivered)) for validate in _VALIDATIONS),
         ]
         summary = union_all(run_concurrently(spark, checkpoint, parts).values())
         if strict:
             constraints.enforce(summary.where(F.col("kind") == "constraint").drop("kind"))
         summary = release.write("summary", summary.coalesce(1))
-    _register({**tables, **views})
+    _register(tables | views)
+    if database:
+        _publish_in_catalog(release, database, tables | views)
     return summary
 
 
@@ -92,15 +99,27 @@ def _clean(table: Table, loaded: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def _store_views(release: Release) -> None:
-    views = joined_views(Marketplace.in_warehouse(release))
-    run_concurrently(
-        release.spark, lambda name: release.write(name, views[name], "order_month"), views
-    )
+    def store(views: Mapping[str, DataFrame], by: str | None = None) -> None:
+        run_concurrently(release.spark, lambda name: release.write(name, views[name], by), views)
+
+    warehouse = Marketplace.in_warehouse(release)
+    store(joined_views(warehouse), by="order_month")
+    store(summary_views(warehouse))
 
 
-def _row_counts(kind: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    counts = (frame.agg(F.lit(name), F.count("*")) for name, frame in frames.items())
-    return union_all(_as_summary(kind, count) for count in counts)
+def _publish_in_catalog(release: Release, database: str, frames: Mapping[str, DataFrame]) -> None:
+    """Point one lasting view per dataset at a release. Unlike a table, it is swapped in place."""
+    spark, folder = release.spark, Folder(release.spark, release.path).uri.replace("`", "``")
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    for name, frame in frames.items():
+        # A view that is stored by month has no files if it has no rows.
+        is_empty = frame.isEmpty()
+        source = "WHERE false" if is_empty else f"FROM parquet.`{folder}/{name}.parquet`"
+        columns = ", ".join(
+            f"CAST({'NULL' if is_empty else column} AS {data_type}) AS {column}"
+            for column, data_type in frame.dtypes
+        )
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {columns} {source}")
 
 
 def _as_summary(kind: str, counts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.counting import union_all
+from marketlens.operators.counting import count_rows
 from marketlens.plans import customers, delivery, payments, products, quality, sales, views
 from marketlens.session import run_concurrently
 from marketlens.sources.releases import Releases
@@ -73,13 +73,10 @@ def run_reports(spark: SparkSession, market: Marketplace, output_dir: str) -> Da
             return release.write(report.name, report.build(*map(inputs.get, report.inputs)))
 
         stored = run_concurrently(spark, store, REPORTS)
-    return union_all(
-        result.agg(
-            F.lit(report.name).alias("report"),
-            F.lit(report.section).alias("section"),
-            F.count("*").alias("row_count"),
-        )
-        for report, result in stored.items()
+    counts = count_rows({report.name: result for report, result in stored.items()})
+    sections = F.create_map(*(F.lit(text) for r in REPORTS for text in (r.name, r.section)))
+    return counts.select("name", sections[F.col("name")], "rows").toDF(
+        "report", "section", "row_count"
     )
 
 

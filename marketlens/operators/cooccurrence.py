@@ -56,7 +56,8 @@ def _meetings(prefixes: DataFrame, tile_size: int) -> DataFrame:
     A basket's items are hashed into strips of about ``tile_size``, and each pair of strips is a
     join key of its own, so the work for a large basket spreads over many tasks.
     """
-    strips = prefixes.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("strips"))
+    sizes = prefixes.groupBy("basket").count().where(F.col("count") > 1)
+    strips = sizes.select("basket", F.ceil(F.col("count") / tile_size).alias("strips"))
     tiled = join_parent(prefixes, strips, "basket").select(
         "basket",
         F.pmod(F.xxhash64("item"), F.col("strips")),

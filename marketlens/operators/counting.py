@@ -30,6 +30,13 @@ def count_matches(frame: DataFrame, conditions: Mapping[str, Column]) -> DataFra
     return named_counts(frame, {name: F.count_if(test) for name, test in conditions.items()})
 
 
+def count_rows(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """``(name, rows)`` for each named frame, zeros included, from one aggregation over them all."""
+    tagged = (frame.select(F.lit(at).alias("frame")) for at, frame in enumerate(frames.values()))
+    is_from = {name: F.col("frame") == at for at, name in enumerate(frames)}
+    return count_matches(union_all(tagged), is_from)
+
+
 def count_unmatched(children: Mapping[str, DataFrame], parents: DataFrame, key: str) -> DataFrame:
     """``(name, rows)`` for each named frame: its rows whose key is null or held by no parent.
 

@@ -29,6 +29,7 @@ from marketlens.sources.schemas import (
     SELLERS,
     Table,
 )
+from marketlens.sources.scratch import checkpoint
 from marketlens.sources.tables import Marketplace
 
 # The allowed order statuses and payment types, and the form of a state code.
@@ -225,5 +226,6 @@ def _foreign_key_counts(market: Marketplace, parent: Table) -> DataFrame:
 def _findings(counts: Iterable[DataFrame], strict: bool) -> DataFrame:
     findings = counting.union_all(counts).toDF("constraint_name", "violating_rows")
     if strict:
+        findings = checkpoint(findings)
         enforce(findings)
     return findings

@@ -191,14 +191,16 @@ def joined_views(market: Marketplace) -> dict[str, DataFrame]:
     return {ITEM_VIEW: order_items_enriched(market), ORDER_VIEW: order_summary(market)}
 
 
+def summary_views(market: Marketplace) -> dict[str, DataFrame]:
+    """The month view and the person view by name."""
+    orders = order_summary(market)
+    plans = {"monthly_sales": monthly_sales(orders), "customer_metrics": customer_metrics(orders)}
+    return {name: market.stored_or(name, plan) for name, plan in plans.items()}
+
+
 def all_views(market: Marketplace) -> dict[str, DataFrame]:
     """The four views by name."""
-    joined = joined_views(market)
-    return {
-        **joined,
-        "monthly_sales": monthly_sales(joined[ORDER_VIEW]),
-        "customer_metrics": customer_metrics(joined[ORDER_VIEW]),
-    }
+    return joined_views(market) | summary_views(market)
 
 
 def _order_averages() -> list[Column]:

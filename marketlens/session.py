@@ -7,12 +7,14 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Settings that can be changed on a running session. None of them affects a result.
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
@@ -33,6 +35,7 @@ STARTUP_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The reports share most of their stages, so compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -41,13 +44,29 @@ STARTUP_DEFAULTS = {
 def build_session(
     app_name: str = "marketlens", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session with the library's defaults; ``settings`` override them."""
-    builder = SparkSession.builder.appName(app_name)
-    spark = builder.config(map={**STARTUP_DEFAULTS, **(settings or {})}).getOrCreate()
+    """Start or join a session with the library's defaults.
+
+    ``settings`` override them, and so do the options of ``spark-submit`` and its defaults file.
+    """
+    chosen = SparkConf().setAll(list((settings or {}).items()))
+    # What was submitted can only be read once the JVM is up.
+    SparkContext._ensure_initialized(conf=chosen)
+    conf = SparkConf().setAll(chosen.getAll())
+    for name, value in STARTUP_DEFAULTS.items():
+        conf.setIfMissing(name, value)
+    spark = SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
     apply_defaults(spark)
+    if is_single_machine(spark):
+        # Spark's 200 partitions would give a stream 200 state stores to open in every batch.
+        apply_defaults(spark, {_SHUFFLE_PARTITIONS: str(2 * spark.sparkContext.defaultParallelism)})
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> None:
     """Fill in the runtime settings that the session's owner has left unset."""
     for name, value in defaults.items():
@@ -57,7 +76,7 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DE
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start out with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def run_concurrently(

@@ -14,6 +14,7 @@ cheapest way that reads the set correctly:
 from __future__ import annotations
 
 import logging
+import posixpath
 import uuid
 from collections.abc import Mapping
 
@@ -60,7 +61,7 @@ _WRITER_OPTIONS = {
 
 def csv_path(csv_dir: str, table: Table, file_names: Mapping[str, str] | None = None) -> str:
     """Where a table's CSV set lies: at ``<table>.csv``, unless ``file_names`` says otherwise."""
-    return f"{csv_dir}/{(file_names or {}).get(table.name, table.name + '.csv')}"
+    return posixpath.join(csv_dir, (file_names or {}).get(table.name, f"{table.name}.csv"))
 
 
 def read_csv(

@@ -13,6 +13,11 @@ class Folder:
         self.path = self._new_path(location)
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same to every session."""
+        return self.file_system.makeQualified(self.path).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob; none if the folder does not exist."""
         entries = self.file_system.globStatus(self._new_path(self.path, pattern))

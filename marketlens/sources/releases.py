@@ -80,7 +80,7 @@ class Releases:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._root = str(root)
+        self._root = str(root).rstrip("/")
         self._folder = Folder(spark, self._root)
 
     def newest_first(self) -> Iterator[Release]:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketlens.operators.counting import add_totals
 from marketlens.session import RUNTIME_DEFAULTS, apply_defaults
+from marketlens.sources.folders import Folder
 from marketlens.sources.releases import Release, Releases
 from marketlens.sources.schemas import Table
 from marketlens.sources.scratch import staging
@@ -44,6 +45,8 @@ def read_feed(
     spark: SparkSession, tables_dir: str, table: Table, max_bytes: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """Stream a table's Parquet files as they appear, up to about ``max_bytes`` in one batch."""
+    if not Folder(spark, tables_dir).has(f"{table.name}.parquet"):
+        raise FileNotFoundError(f"there is no {table.name}.parquet to stream in {tables_dir}")
     prepare_session(spark)
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_bytes)
     # Written as a glob, which matches a folder of files and a single file alike.

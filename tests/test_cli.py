@@ -49,6 +49,12 @@ def test_a_violated_constraint_sets_the_exit_status(spark, odd_dir, capsys):
     assert "chk_orders_status" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("query", ["payment_mix", "stream_review_score_windows"])
+def test_a_missing_table_is_named_without_a_trace(spark, tmp_path, capsys, query):
+    assert main(["run", query, str(tmp_path)]) == 1
+    assert ".parquet" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     "arguments",
     ["run nothing tables", "run payment_mix tables --state KA", "panels export --from 2020-13"],

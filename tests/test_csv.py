@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from marketlens.sources import csv_records
 from marketlens.sources.csv_files import audit_csv, read_csv, read_records, write_csv
-from marketlens.sources.schemas import AMOUNT, DEGREES, INTEGER, TEXT, TIME, schema_of
-from tests.samples import AWKWARD_TEXTS, BYTE_ORDER_MARK
+from marketlens.sources.schemas import (
+    AMOUNT,
+    DEGREES,
+    INTEGER,
+    TEXT,
+    TIME,
+    WAREHOUSE_TABLES,
+    schema_of,
+)
+from tests.samples import AWKWARD_TEXTS, BYTE_ORDER_MARK, five_orders
 from tests.support import assert_same_rows, csv_line, final_plan, frame, rows_of, settings
 
 SCHEMA = schema_of(first=TEXT, number=INTEGER, amount=AMOUNT, moment=TIME, last=TEXT)
@@ -53,6 +61,14 @@ def test_what_makes_a_record_bad(spark):
     assert verdicts == dict.fromkeys(sound, False) | dict.fromkeys(bad, True)
 
 
+@pytest.mark.parametrize("table", WAREHOUSE_TABLES, ids=lambda table: table.name)
+def test_the_record_load_serves_every_table(spark, table):
+    rows = rows_of(frame(spark, table.schema, five_orders()[table]))
+    batch = records(spark, "header", *map(csv_line, rows))
+    loaded = csv_records.load_sound_files(csv_records.parse_by_position(batch, table.schema))
+    assert_same_rows(loaded.drop("file_name"), rows)
+
+
 @pytest.mark.parametrize(
     ("header", "is_ok"),
     [

@@ -70,6 +70,18 @@ def test_stored_views_spare_reports_their_joins(spark, tmp_path, odd_csv, odd_di
     assert views.order_summary(market.replacing({ORDERS: market[ORDERS].limit(0)})).isEmpty()
 
 
+def test_a_database_shows_the_newest_warehouse_to_other_sessions(spark, tmp_path, example_dir):
+    warehouse, other = str(tmp_path / "warehouse"), spark.newSession()
+    rebuild_tables(spark, write_csv_exports(tmp_path / "none", {}), warehouse, database="shop")
+    assert other.table("shop.order_summary").isEmpty()
+
+    csv_dir = write_csv_exports(tmp_path / "five", samples.five_orders())
+    rebuild_tables(spark, csv_dir, warehouse, database="shop")
+    assert len(other.catalog.listTables("shop")) == 13
+    for view in VIEWS:
+        assert_same_rows(other.table(f"shop.{view}"), defined_rows(view, example_dir))
+
+
 def test_a_failed_rebuild_changes_nothing_and_the_next_replaces_all(spark, tmp_path, odd_csv):
     warehouse, valid = str(tmp_path / "warehouse"), samples.five_orders()
     valid[ORDERS].append(("undated", "c1", "created"))
