@@ -171,5 +171,8 @@ def _metadata(months: DataFrame) -> DataFrame:
 
 
 def _write(release: Release, name: str, frame: DataFrame) -> None:
-    writer = frame.write.partitionBy("month") if name in _FACTS else frame.write
+    writer = frame.write
+    if name in _FACTS:
+        # Otherwise every task writes a small file for every month. A large month is still split.
+        writer = frame.hint("rebalance", "month").write.partitionBy("month")
     writer.json(release.location(name, "json"), ignoreNullFields=False)

@@ -18,6 +18,7 @@ from marketlens.sources.schemas import CATEGORIES, GEOLOCATION, PRODUCTS, WAREHO
 from marketlens.sources.scratch import checkpoint, staging
 from marketlens.sources.tables import Marketplace
 
+_SUMMARY_COLUMNS = ("kind", "name", "row_count")
 _VALIDATIONS = (
     constraints.validate_primary_keys,
     constraints.validate_foreign_keys,
@@ -63,12 +64,7 @@ def rebuild_tables(
             _store_views(release)
         views = all_views(Marketplace.in_warehouse(release))
 
-        parts = [
-            _as_summary("table", count_rows(tables)),
-            _as_summary("view", count_rows(views)),
-            *(_as_summary("constraint", validate(delivered)) for validate in _VALIDATIONS),
-        ]
-        summary = union_all(run_concurrently(spark, checkpoint, parts).values())
+        summary = _summarise(spark, delivered, tables, views)
         if strict:
             constraints.enforce(summary.where(F.col("kind") == "constraint").drop("kind"))
         summary = release.write("summary", summary.coalesce(1))
@@ -122,8 +118,20 @@ def _publish_in_catalog(release: Release, database: str, frames: Mapping[str, Da
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {columns} {source}")
 
 
-def _as_summary(kind: str, counts: DataFrame) -> DataFrame:
-    return counts.select(F.lit(kind), "*").toDF("kind", "name", "row_count")
+def _summarise(
+    spark: SparkSession,
+    delivered: Marketplace,
+    tables: Mapping[str, DataFrame],
+    views: Mapping[str, DataFrame],
+) -> DataFrame:
+    """Count the stored rows and the violations now, while the delivered rows are still staged."""
+    counts = [
+        ("table", count_rows(tables)),
+        ("view", count_rows(views)),
+        *(("constraint", validate(delivered)) for validate in _VALIDATIONS),
+    ]
+    parts = [rows.select(F.lit(kind), "*").toDF(*_SUMMARY_COLUMNS) for kind, rows in counts]
+    return union_all(run_concurrently(spark, checkpoint, parts).values())
 
 
 def _register(frames: Mapping[str, DataFrame]) -> None:
