@@ -1,4 +1,4 @@
-"""Reading and writing sets of UTF-8 CSV files without altering a value.
+"""Reading and writing sets of UTF-8 CSV files without altering their text.
 
 A set is one file or a folder of files, each with a header. A first pass over the lines finds the
 cheapest way that reads the set correctly:
@@ -73,8 +73,8 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV set into typed columns, by position or by header name.
 
-    A bare empty field is null and a quoted one is empty text. A malformed record, number or time
-    fails any action that reads the rows.
+    A bare empty field is null and a quoted one is empty text. Decimals are rounded to the places
+    of their column. A malformed record, number or time fails any action that reads the rows.
     """
     has_breaks, can_read_whole, has_one_header = _inspect(spark, path, max_unsplit_bytes)
     if (can_read_whole or not has_breaks) and (has_one_header or not by_header):

@@ -8,7 +8,8 @@ Each run writes into a new numbered folder and creates a marker file last::
 
 Readers only see marked folders, so a stop at any point leaves the previous output in force, and a
 rerun starts from an empty folder. Nothing is overwritten or deleted: how long to keep earlier
-releases is the owner's decision. One job at a time may write to an output folder.
+releases is the owner's decision. One job at a time may write to an output folder; a job that finds
+itself overtaken by another fails instead of publishing.
 """
 
 from __future__ import annotations
@@ -116,6 +117,8 @@ class Releases:
         if not _FOLDER_NAME.fullmatch(release.name):
             raise ValueError(f"label {label!r} may only hold letters, digits, '_', '.' and '-'")
         yield release
+        if any(other.number >= number and other != release for other in self._started()):
+            raise RuntimeError(f"another job has started writing to {self._root}")
         self._folder.touch(f"{release.name}/{MARKER}")
         log.info("published %s", release.path)
 

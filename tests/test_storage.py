@@ -32,6 +32,14 @@ def test_an_unfinished_release_is_never_read(spark, tmp_path):
     assert sorted(rows_of(releases.read_all("numbers"))) == [(1,), (3,)]
 
 
+def test_a_job_that_was_overtaken_does_not_publish(spark, tmp_path):
+    releases = Releases(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="another job"), releases.publish("slow") as slow:
+        slow.write("numbers", spark.range(1))
+        publish(spark, releases, 2)
+    assert [release.label for release in releases.newest_first()] == ["run-2"]
+
+
 def test_a_label_cannot_leave_the_output_folder(spark, tmp_path):
     with pytest.raises(ValueError), Releases(spark, str(tmp_path)).publish("../elsewhere"):
         pass
