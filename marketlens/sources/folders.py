@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -29,4 +31,14 @@ class Folder:
 
     def touch(self, name: str) -> None:
         """Create an empty file below the folder, failing if it exists."""
-        self.file_system.create(self._new_path(self.path, name), False).close()
+        self.create(name, b"")
+
+    def create(self, name: str, content: bytes) -> None:
+        """Write a small file below the folder, failing if it exists."""
+        with closing(self.file_system.create(self._new_path(self.path, name), False)) as stream:
+            stream.write(content)
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file below the folder."""
+        with closing(self.file_system.open(self._new_path(self.path, name))) as stream:
+            return bytes(stream.readAllBytes())
