@@ -1,13 +1,14 @@
 """Byte-level BPE: texts to token ids with character offsets, and ids back to texts.
 
-The ``tokenizers`` library does the merging. It works on characters, so a fixed table stands each
-byte in for a printable one. Most words recur, so a task hands the library only the pre-tokens
-that it has not met yet.
+The ``tokenizers`` library splits by the pattern of the public 50k vocabularies and does the
+merging. It works on characters, so a fixed table gives each byte a printable one. Most words
+recur, so a task hands the library only those that it has not met yet.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -17,7 +18,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -27,11 +27,12 @@ from marketlens.llm.arrays import binary_array, list_array, offsets_of, ranges,
 from marketlens.llm.batches import Annotator, annotate, text_or_empty
 from marketlens.llm.words import stretches
 
-# The split pattern that goes with the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A task forgets its pre-tokens at this number, which take about 70 MB.
-MAX_REMEMBERED = 400_000
+# A task forgets its words at this number, which take about 80 MB.
+MAX_REMEMBERED = 500_000
 
+# Unicode's white space. No token runs from another character on into one of these.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WORD = re.compile(f"[{_SPACE}]+[^{_SPACE}]*|[^{_SPACE}]+")
 _ID = np.dtype("<u4")
 
 
@@ -48,20 +49,19 @@ CHARACTER_TO_BYTE = {ord(character): byte for byte, character in BYTE_TO_CHARACT
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A vocabulary with its merges, in the library's JSON form, and its split pattern."""
+    """A vocabulary with its merges, in the library's JSON form."""
 
     definition: str
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> ByteBpe:
+    def from_rank_file(cls, path: str | Path) -> ByteBpe:
         """Read a ``.tiktoken`` file: one base64 token and its rank per line."""
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        return cls.from_ranks(ranks, pattern)
+        return cls.from_ranks(ranks)
 
     @classmethod
-    def from_ranks(cls, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> ByteBpe:
+    def from_ranks(cls, ranks: Mapping[bytes, int]) -> ByteBpe:
         """Two neighbours merge if together they are a token, the lowest rank first."""
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
@@ -76,8 +76,8 @@ class ByteBpe:
             if token[:cut] in ids and token[cut:] in ids
         ]
         tokenizer = Tokenizer(models.BPE(ids, merges, ignore_merges=True))
-        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        return cls(tokenizer.to_str(), pattern)
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+        return cls(tokenizer.to_str())
 
 
 def encode(
@@ -139,11 +139,10 @@ def decode(tokens: DataFrame, bpe: ByteBpe, keep: Sequence[str] | None = None) -
 
 
 class _Encoder:
-    """Encodes texts, remembering the packed ids of the pre-tokens it has met."""
+    """Encodes texts, remembering the packed ids of the words it has met."""
 
     def __init__(self, bpe: ByteBpe):
         self._tokenizer = _tokenizer(bpe)
-        self._split = regex.compile(bpe.pattern).findall
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
@@ -155,13 +154,13 @@ class _Encoder:
     def _encode(self, texts: Iterable[str]) -> list[bytes]:
         if len(self._known) > MAX_REMEMBERED:
             self._known.clear()
-        split = list(map(self._split, texts))
+        split = list(map(_WORD.findall, texts))
         if new := list(set(chain.from_iterable(split)).difference(self._known)):
             encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, _ID).tobytes()
             cuts = offsets_of(np.bincount(encoding.word_ids, minlength=len(new))) * _ID.itemsize
             self._known.update(zip(new, (ids[a:b] for a, b in pairwise(cuts.tolist()))))
-        return [b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split]
+        return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 
 class _Spelling:
@@ -198,8 +197,6 @@ def _character_spans(
     """From the first character that each token touches to just after the last."""
     data, text_offsets = raw_bytes(texts)
     edges = offsets_of(token_bytes)
-    if edges[-1] != len(data):
-        raise ValueError("the split pattern must match every character of a text")
     begun = offsets_of(data & 0xC0 != 0x80).astype(np.int32)
     before = np.repeat(begun[text_offsets[:-1]], np.diff(offsets))
     return begun[edges[:-1] + 1] - 1 - before, begun[edges[1:]] - before
