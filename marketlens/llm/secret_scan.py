@@ -50,6 +50,10 @@ class Rule:
     needs: tuple[str, ...] = ()
     accepts: Callable[[str], bool] = bool
 
+    def vouches_for(self, other: Rule) -> bool:
+        """Two weak parts only count if each is what the other needs."""
+        return self.role in other.needs and (not self.needs or other.role in self.needs)
+
 
 RULES = (
     Rule(
@@ -63,11 +67,12 @@ RULES = (
     Rule(
         "password",
         SECRET,
-        rf"""(?i)(?:\b|_)(?:password|passwd|passphrase|pass|pwd|pin){_ASSIGNED}([^\s"';,\[]{{3,}})""",
+        r"(?i)(?:\b|_)(?:password|passwd|passphrase|pass|pwd|pin)"
+        rf"""{_ASSIGNED}([^\s"';,\[]{{3,}})""",
         needs=(IDENTIFIER, ENDPOINT),
     ),
     Rule("opaque", SECRET, r"([A-Za-z0-9+/]{24,}={0,2})", (IDENTIFIER,), _looks_random),
-    Rule("url_password", SECRET, r"://[^\s:/@]*:([^\s/@\[]+)@", needs=(ENDPOINT,)),
+    Rule("url_password", SECRET, r"://[^\s:/@]*:([^\s/@\[]+)@", needs=(IDENTIFIER, ENDPOINT)),
     Rule("url_user", IDENTIFIER, r"://([^\s:/@\[]+):[^\s/@]+@", needs=(SECRET,)),
     Rule(
         "account",
@@ -187,17 +192,16 @@ class _Intervals:
 
 def _link(parts: Sequence[Part], max_gap: int) -> Iterator[Finding]:
     """The strong parts of a scope, and its weak ones semi-joined to their complements."""
-    by_role = {
-        role: _Intervals([part for part in parts if part.rule.role == role])
-        for role in (IDENTIFIER, SECRET, ENDPOINT)
+    complements = {
+        rule: _Intervals([part for part in parts if part.rule.vouches_for(rule)])
+        for rule in {part.rule for part in parts}
     }
     reported = set()
     for start, end, rule in parts:
-        near = (by_role[role].touching(start - max_gap, end + max_gap) for role in rule.needs)
-        partner = next((part.start for part in near if part), None)
-        if not rule.needs or partner is not None and (start, end) not in reported:
+        partner = complements[rule].touching(start - max_gap, end + max_gap)
+        if not rule.needs or partner and (start, end) not in reported:
             reported.add((start, end))
-            yield Finding(rule.kind, rule.role, start, end, partner)
+            yield Finding(rule.kind, rule.role, start, end, partner and partner.start)
 
 
 def _redacted(text: str, findings: Sequence[Finding], placeholder: str) -> str:
