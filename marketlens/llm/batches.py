@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketlens.llm.arrays import portions
-from marketlens.session import apply_defaults
-from marketlens.sources.folders import Folder
-from marketlens.sources.scratch import work_folder
+from marketlens.workers import prepare_workers
 
 # Working arrays are some thirty times the size of the text they describe.
 SLICE_BYTES = 1 << 20
@@ -76,32 +69,5 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
             yield batch[part]
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Make the library importable on every executor, and keep the batches sent to Python small."""
-    apply_defaults(spark)
-    apply_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)})
-    _ship_library(spark.sparkContext)
-
-
-@cache
-def _ship_library(context: SparkContext) -> None:
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        # It was imported from an archive, which spark-submit has already distributed.
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    target = Folder(spark, f"{work_folder(spark)}/{package.name}.zip")
-    stream = target.file_system.create(target.path, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(target.uri)
-
-
 def _typed(values: pa.Array | np.ndarray | Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

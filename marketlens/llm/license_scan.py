@@ -150,7 +150,8 @@ class _Scanner:
         names, matches = defaultdict(list), defaultdict(list)
         origins = words.offsets.tolist()
         for row, start, end in zip(words.owners[starts].tolist(), starts.tolist(), ends.tolist()):
-            self._read_run(tokens[start:end].tolist(), start - origins[row], names[row], matches[row])
+            run = tokens[start:end].tolist()
+            self._read_run(run, start - origins[row], names[row], matches[row])
 
         scores, findings = [], []
         for row, size in enumerate(words.counts.tolist()):
@@ -162,7 +163,8 @@ class _Scanner:
 
     def _read_run(self, tokens: list[int], start: int, names: list, matches: list) -> None:
         """Note the names in a run, and its long maximal matches as ``(end, length, state)``."""
-        for end, (state, length) in enumerate(self._automaton.matching_statistics(tokens), start + 1):
+        statistics = self._automaton.matching_statistics(tokens)
+        for end, (state, length) in enumerate(statistics, start + 1):
             for number in self._names_at.get(state, ()):
                 if self._sizes[number] <= length:
                     names.append(self._finding(number, end - self._sizes[number], end, 1.0))
@@ -205,7 +207,8 @@ def _best_chains(matches: Sequence[_Chain], max_gap: int) -> Iterator[_Chain]:
         for chain in recent:
             advance = match.template_end - chain.template_end
             gain = min(match.covered, match.end - chain.end, advance)
-            if gain > 0 and advance - match.covered <= max_gap and chain.covered + gain > best.covered:
+            follows = gain > 0 and advance - match.covered <= max_gap
+            if follows and chain.covered + gain > best.covered:
                 best = match._replace(start=chain.start, covered=chain.covered + gain)
         recent.append(best)
         yield best

@@ -22,9 +22,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from marketlens.llm.arrays import list_array, offsets_of, portions, ranges
-from marketlens.llm.batches import prepare_workers, slices, text_or_empty
+from marketlens.llm.batches import slices, text_or_empty
 from marketlens.llm.words import ALPHANUMERIC, Words
 from marketlens.sources.scratch import Staging, work_folder
+from marketlens.workers import prepare_workers
 
 SEGMENT_BYTES = 4 << 20
 # The most query text that is held and broadcast at a time. More takes further passes.

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from marketlens.llm.arrays import portions, ranges
-from marketlens.llm.batches import annotate, prepare_workers, text_or_empty
+from marketlens.llm.batches import annotate, text_or_empty
 from marketlens.operators.components import connected_components
 from marketlens.operators.joins import join_parent
 from marketlens.sources.scratch import as_table
+from marketlens.workers import prepare_workers
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4

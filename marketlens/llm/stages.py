@@ -70,7 +70,10 @@ def tokenize(
     """
     bpe = standard_bpe(tokenizer_dir)
     encoded = byte_bpe.encode(docs, bpe, packed=True).drop("token_starts", "token_ends")
-    digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded_bytes", 256)}
+    digests = {
+        "ids_sha256": F.sha2("token_ids", 256),
+        "decoded_sha256": F.sha2("decoded_bytes", 256),
+    }
     return byte_bpe.decode(encoded, bpe).withColumns(digests).drop("decoded_bytes", "decoded_text")
 
 

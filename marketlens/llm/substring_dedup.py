@@ -31,9 +31,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketlens.llm.anchors import find_anchors, gram_bytes
 from marketlens.llm.arrays import binary_array, list_array, marked_runs, offsets_of, raw_bytes
-from marketlens.llm.batches import prepare_workers, text_or_empty
+from marketlens.llm.batches import text_or_empty
 from marketlens.llm.suffix_runs import Entry, Suffix, merge_runs, pack_run, unpack_run
 from marketlens.session import shuffle_partitions
+from marketlens.workers import prepare_workers
 
 WINDOW_BYTES = 100
 BLOCK_BYTES = 8 << 20
@@ -210,10 +211,9 @@ class _MergeSort:
             runs = defaultdict(list)
             for suffix in portion:
                 runs[suffix.route // unit % self.fan_out].append(suffix)
-            messages += [
-                {"node": other_digits + digit * unit, "run": pack_run(run if level else sorted(run))}
-                for digit, run in runs.items()
-            ]
+            for digit, run in runs.items():
+                packed = pack_run(run if level else sorted(run))
+                messages.append({"node": other_digits + digit * unit, "run": packed})
         return pa.Table.from_pylist(messages, _MESSAGE)
 
     def _separable(self, merged: Iterable[Entry]) -> Iterator[list[Entry]]:

@@ -97,7 +97,8 @@ def fit_toxicity(
     )
     seeds = seed_insults()
     with staging(docs.sparkSession) as area:
-        examples = area.keep(described.groupBy("family", "toxic").agg(F.min("words").alias("words")))
+        one_each = described.groupBy("family", "toxic").agg(F.min("words").alias("words"))
+        examples = area.keep(one_each)
         toxic_share = examples.agg(F.avg("toxic")).first()[0]
         if toxic_share in (None, 0, 1):
             return ToxicityModel()
