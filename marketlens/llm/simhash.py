@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from marketlens.llm.arrays import portions, ranges
 from marketlens.llm.batches import annotate, text_or_empty
-from marketlens.operators.components import connected_components
+from marketlens.llm.forests import find_roots, spanning_forest
 from marketlens.operators.joins import join_parent
 from marketlens.sources.scratch import as_table
 from marketlens.workers import prepare_workers
@@ -52,19 +52,13 @@ def near_duplicate_groups(
     ignored. Copies are reduced to one fingerprint before anything is compared.
     """
     rows = as_table(fingerprint_texts(docs, shingle_words, keep=[id_column]))
-    distinct = as_table(rows.groupBy("fingerprint").agg(F.min(id_column).alias("component_id")))
-    links = link_fingerprints(distinct, max_distance)
-    components = connected_components(links, "left", "right").select(
-        F.col("node").alias("fingerprint"), "component"
+    links = link_fingerprints(as_table(rows.select("fingerprint").distinct()), max_distance)
+    roots = find_roots(links).toDF("fingerprint", "root")
+    placed = join_parent(rows, roots, "fingerprint", "left").withColumn(
+        "root", F.coalesce("root", "fingerprint")
     )
-    placed = as_table(
-        distinct.join(components, "fingerprint", "left").withColumn(
-            "component", F.coalesce("component", "fingerprint")
-        )
-    )
-    names = placed.groupBy("component").agg(F.min("component_id").alias("component_id"))
-    named = join_parent(placed.drop("component_id"), names, "component")
-    return join_parent(rows, named, "fingerprint").select(id_column, "fingerprint", "component_id")
+    names = placed.groupBy("root").agg(F.min(id_column).alias("component_id"))
+    return join_parent(placed, names, "root").select(id_column, "fingerprint", "component_id")
 
 
 def fingerprint_texts(
@@ -116,7 +110,7 @@ def link_fingerprints(
                 enough = shard_bytes + tally >= _BYTES - max_distance
                 left, right = left[enough], right[enough]
                 close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
-                forest = _spanning_forest(left[close], right[close])
+                forest = spanning_forest(left[close], right[close])
                 yield pa.RecordBatch.from_arrays(forest, ["left", "right"])
 
     shards = F.array(*(_shard(number, lead) for number, lead in enumerate(leads)))
@@ -183,17 +177,3 @@ def _tally_shared_bytes(
         meetings.append(np.repeat(postings, partners) * len(members) + right)
     pairs, tally = np.unique(np.concatenate(meetings), return_counts=True)
     return members[pairs // len(members)], members[pairs % len(members)], tally
-
-
-def _spanning_forest(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-    """A link from each node to the least node that the given links connect it to."""
-    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        ends = roots[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    linked = nodes != nodes[roots]
-    return [nodes[linked], nodes[roots[linked]]]

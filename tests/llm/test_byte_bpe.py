@@ -66,5 +66,6 @@ def test_the_query_digests_every_document(spark, small_dir, by_ranks):
     expected = []
     for doc_id, text in table_rows(small_dir, "documents", "doc_id", "text"):
         ids = by_ranks(text)
-        expected.append((doc_id, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text)))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        expected.append((doc_id, len(ids), sha256(packed), sha256(text)))
     assert_same_rows(queries.bpe_round_trip(spark, small_dir), expected)

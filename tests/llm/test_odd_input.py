@@ -53,6 +53,7 @@ def test_nothing_to_work_on(spark, name, rows):
 
 def test_other_columns_are_carried_and_malformed_text_is_read(spark):
     # The text ends in a byte that is no UTF-8, on purpose.
-    extras = {"text": F.unhex(F.lit("6120ff")).cast("string"), "a.b": F.create_map("doc_id", "doc_id")}
+    malformed = F.unhex(F.lit("6120ff")).cast("string")
+    extras = {"text": malformed, "a.b": F.create_map("doc_id", "doc_id")}
     counted = count_tokens(documents(spark, [""]).withColumns(extras), {" a": -1.0, " ": -1.0})
     assert rows_of(counted.drop("text")) == [(0, {0: 0}, 2, 2 + len("�".encode()))]

@@ -1,6 +1,7 @@
 """SimHash fingerprints and their groups."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from marketlens.llm import queries
+from marketlens.llm.forests import find_roots
 from marketlens.llm.simhash import fingerprint_texts, link_fingerprints, near_duplicate_groups
+from marketlens.sources.scratch import Staging
 from tests.llm.support import (
     DOCUMENT,
     ODD_TEXTS,
@@ -50,7 +53,8 @@ def test_fingerprints_of_odd_and_long_texts(spark):
 
 def test_a_single_shingle_has_its_hash_as_fingerprint(spark):
     marked = fingerprint_texts(documents(spark, ["Two\tWÖRDS"]))
-    assert rows_of(marked.select(F.col("fingerprint") == F.xxhash64(F.lit("two wÖrds")))) == [(True,)]
+    ((found, expected),) = rows_of(marked.select("fingerprint", F.xxhash64(F.lit("two wÖrds"))))
+    assert found == expected
 
 
 @pytest.mark.parametrize(
@@ -76,6 +80,23 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, division):
     assert groups(values, links) == groups(values, close_pairs(values, distance))
 
 
+def test_roots_of_chains_stars_and_random_links_take_few_steps(spark, monkeypatch):
+    chance, sizes, keep = random.Random(1), [], Staging.keep
+    links = [*pairwise(range(200)), *pairwise(chance.sample(range(200, 400), 200))]
+    links += [(450, leaf) for leaf in range(400, 500)]
+    links += [tuple(chance.choices(range(500, 700), k=2)) for _ in range(150)]
+
+    def counting(area, rows):
+        sizes.append((stored := keep(area, rows)).agg(F.sum(F.size("parents"))).first()[0])
+        return stored
+
+    monkeypatch.setattr(Staging, "keep", counting)
+    roots = find_roots(frame(spark, "left long, right long", links))
+    least = {node: min(group) for node, group in groups(range(700), links).items()}
+    assert_same_rows(roots, [(node, root) for node, root in least.items() if node != root])
+    assert len(sizes) < 16 and max(sizes) < 3 * len(links)
+
+
 def test_null_and_repeated_ids(spark):
     one, other = prose(1, 50), prose(2, 50)
     rows = [(None, one), (5, one), (5, one), (9, one.upper()), (None, other), (7, None), (8, " ")]

@@ -93,7 +93,7 @@ def test_shared_passages_among_odd_rows(spark):
 def test_a_match_does_not_span_documents(spark):
     text = prose(1, 40)[:150]
     rows = [(1, "a" + text[:75]), (1, text[75:]), (2, text)]
-    assert not any(spans for (spans,) in rows_of(remove_repeats(frame(spark, DOCUMENT, rows)), "removed"))
+    assert rows_of(remove_repeats(frame(spark, DOCUMENT, rows)), "removed") == [([],)] * 3
 
 
 def test_the_query_is_exact_and_shuffles_texts_once(spark, small_dir):
