@@ -2,17 +2,17 @@
 
 The ``tokenizers`` library splits by the pattern of the public 50k vocabularies and does the
 merging. It works on characters, so a fixed table gives each byte a printable one. Most words
-recur, so a task hands the library only those that it has not met yet.
+recur, so a worker hands the library only those that it has not met yet.
 """
 
 from __future__ import annotations
 
 import base64
-import re
-from collections.abc import Iterable, Mapping, Sequence
+import struct
+import sys
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain, pairwise
+from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -25,14 +25,11 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from marketlens.llm.arrays import binary_array, list_array, offsets_of, ranges, raw_bytes
 from marketlens.llm.batches import Annotator, annotate, text_or_empty
-from marketlens.llm.words import stretches
 
-# A task forgets its words at this number, which take about 80 MB.
+# A worker forgets its words at this number, which take about 80 MB.
 MAX_REMEMBERED = 500_000
 
-# Unicode's white space. No token runs from another character on into one of these.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_SPACE}]+[^{_SPACE}]*|[^{_SPACE}]+")
+_OTHER, _LETTER, _ASCII_SIGN, _SPACE = range(4)
 _ID = np.dtype("<u4")
 
 
@@ -93,14 +90,15 @@ def encode(
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
 
     def new_encoder() -> Annotator:
-        encoder, spelling = _Encoder(shared.value), _spelling(shared.value)
+        encoder, spelling = _encoder(shared.value), _spelling(shared.value)
 
         def run(texts: pa.Array) -> list:
-            encoded = pa.array(encoder.encode(texts.to_pylist()), pa.large_binary())
-            data, offsets = raw_bytes(encoded)
-            ids, offsets = data.view(_ID), offsets // _ID.itemsize
+            ids, offsets = encoder.encode(texts)
             spans = _character_spans(texts, spelling.lengths[ids], offsets)
-            token_ids = encoded if packed else list_array(ids.astype(np.int32), offsets)
+            if packed:
+                token_ids = binary_array(ids.view(np.uint8), offsets * _ID.itemsize)
+            else:
+                token_ids = list_array(ids.astype(np.int32), offsets)
             return [np.diff(offsets), token_ids, *(list_array(each, offsets) for each in spans)]
 
         return run
@@ -138,29 +136,62 @@ def decode(tokens: DataFrame, bpe: ByteBpe, keep: Sequence[str] | None = None) -
     return decoded.withColumn("decoded_text", text_or_empty("decoded_bytes"))
 
 
-class _Encoder:
-    """Encodes texts, remembering the packed ids of the words it has met."""
+class _Encoder(dict):
+    """Maps the bytes of a word to its packed ids, asking the library on first use."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the offsets at which those of each start."""
+        data, offsets = raw_bytes(texts)
+        edges = _word_edges(data, offsets)
+        words = binary_array(data, edges).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        known, bounds = raw_bytes(pa.array(map(self.__getitem__, distinct), pa.large_binary()))
+        bounds, numbers = bounds // _ID.itemsize, words.indices.to_numpy()
+        counts = np.diff(bounds)[numbers]
+        ids = known.view(_ID)[ranges(bounds[numbers], counts)]
+        return ids, offsets_of(counts)[np.searchsorted(edges, offsets)]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= MAX_REMEMBERED:
+            self.clear()
+        text = word.decode()
+        if text.removeprefix(" ").isalpha():
+            # The pattern would leave this whole, and merging alone is several times faster.
+            tokens = self._merge(word.decode("latin-1").translate(BYTE_TO_CHARACTER))
+            ids = [token.id for token in tokens]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        packed = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
 
-    def __init__(self, bpe: ByteBpe):
-        self._tokenizer = _tokenizer(bpe)
-        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """A long text comes alone, and is taken a stretch at a time."""
-        if len(texts) == 1:
-            return [b"".join(self._encode([stretch])[0] for stretch in stretches(texts[0]))]
-        return self._encode(texts)
+def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Byte offsets at which the split pattern starts a match, whatever else the text holds.
 
-    def _encode(self, texts: Iterable[str]) -> list[bytes]:
-        if len(self._known) > MAX_REMEMBERED:
-            self._known.clear()
-        split = list(map(_WORD.findall, texts))
-        if new := list(set(chain.from_iterable(split)).difference(self._known)):
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, _ID).tobytes()
-            cuts = offsets_of(np.bincount(encoding.word_ids, minlength=len(new))) * _ID.itemsize
-            self._known.update(zip(new, (ids[a:b] for a, b in pairwise(cuts.tolist()))))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+    It does so where white space begins, and where an ASCII digit or sign follows a letter.
+    """
+    kinds = _character_kinds()[np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")]
+    before, after = kinds[:-1], kinds[1:]
+    cuts = (before != _SPACE) & (after == _SPACE) | (before == _LETTER) & (after == _ASCII_SIGN)
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[np.flatnonzero(data & 0xC0 != 0x80)[1:]] = cuts
+    is_edge[offsets] = True
+    return np.flatnonzero(is_edge)
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
+    kinds = np.full(len(characters), _OTHER, np.uint8)
+    kinds[np.strings.isspace(characters)] = _SPACE
+    # Python takes four control characters in this range for white space; Unicode does not.
+    kinds[0x0E:0x20] = kinds[0x21:0x80] = _ASCII_SIGN
+    kinds[np.strings.isalpha(characters)] = _LETTER
+    return kinds
 
 
 class _Spelling:
@@ -182,13 +213,13 @@ class _Spelling:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(bpe: ByteBpe) -> Tokenizer:
-    return Tokenizer.from_str(bpe.definition)
+def _encoder(bpe: ByteBpe) -> _Encoder:
+    return _Encoder(Tokenizer.from_str(bpe.definition))
 
 
 @lru_cache(maxsize=1)
 def _spelling(bpe: ByteBpe) -> _Spelling:
-    return _Spelling(_tokenizer(bpe).get_vocab())
+    return _Spelling(_encoder(bpe).tokenizer.get_vocab())
 
 
 def _character_spans(
