@@ -67,14 +67,17 @@ def export_from_csv(
 ) -> DataFrame:
     """Read the eight CSV sets by header name, publish the export and describe it.
 
-    A number or time that cannot be parsed aborts the job before anything is published.
+    A malformed record aborts the job before anything is published. So does a number or time that
+    cannot be parsed, even in a column that the dashboard does not need.
     """
     with staging(spark) as area:
 
         def load(table: Table) -> DataFrame:
             names = (*table.key, *_NEEDED_COLUMNS[table])
-            schema = StructType([table.schema[name] for name in names])
-            rows = read_csv(spark, csv_path(csv_dir, table, file_names), schema, by_header=True)
+            checked = [f.name for f in table.schema if f.dataType != TEXT and f.name not in names]
+            schema = StructType([table.schema[name] for name in (*names, *checked)])
+            path = csv_path(csv_dir, table, file_names)
+            rows = read_csv(spark, path, schema, by_header=True, optional=checked).select(*names)
             return area.keep(Marketplace.of({table: rows})[table])
 
         tables = run_concurrently(spark, load, _NEEDED_COLUMNS)

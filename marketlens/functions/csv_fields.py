@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, T
 # A quoted or a bare field. Possessive quantifiers keep matching linear on very long comments.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_OPEN_RECORD = rf'\A(?:(?:{_FIELD}),)*+"(?:[^"]++|"")*+\z'
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 
 
@@ -93,6 +94,11 @@ def split_record(record: Column) -> Column:
     )
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the text is the well-formed start of a record, up to within a quoted field."""
+    return text.rlike(_OPEN_RECORD)
+
+
 def unquote(field: Column) -> Column:
     """The text of a field from :func:`split_record`; null if it is bare and empty."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

@@ -1,55 +1,27 @@
 """Reading and writing sets of UTF-8 CSV files without altering their text.
 
-A set is one file or a folder of files, each with a header. A first pass over the lines finds the
-cheapest way that reads the set correctly:
-
-* No value holds a line break. Spark's CSV reader splits the files among any number of tasks.
-* Some values do. The reader then gives each file to one task, which is fine for modest files. But
-  it would rewrite CRLF inside values if lines end that way, and take all that follows a stray quote
-  for one value.
-* All other sets are cut into records by :func:`read_records`, at the price of one shuffle. So are
-  files that are bound by name but differ in their headers.
+A set is one file or a folder of files, each with a header. Loads and audits share one grammar at
+every size: commas separate fields, a field in double quotes may hold commas, line breaks and
+doubled quotes, and any other quote is a fault. Spark's CSV reader is not used, since it accepts
+broken records and cannot split a file whose values hold line breaks.
 """
 
 from __future__ import annotations
 
-import logging
 import posixpath
-import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.functions.csv_fields import EXPORTED, Empty, FieldRules
-from marketlens.operators.joins import flag_known
-from marketlens.session import shuffle_partitions
-from marketlens.sources.csv_records import (
-    audit_files,
-    convert_texts,
-    parse_by_header,
-    parse_by_position,
-)
-from marketlens.sources.schemas import TEXT, Table, schema_of
-from marketlens.sources.scratch import as_table, checkpoint
-
-log = logging.getLogger(__name__)
-
-MAX_UNSPLIT_BYTES = 1 << 30
-# A quoted value that runs on for longer than this is taken for a quote that was never closed.
-MAX_RECORD_BYTES = 64 << 20
+from marketlens.sources.csv_lines import read_records
+from marketlens.sources.csv_records import audit_files, parse_by_header, parse_by_position
+from marketlens.sources.schemas import Table
 
 _POSITIONAL_RULES = FieldRules(EXPORTED)
 _HEADER_RULES = FieldRules(EXPORTED, empty_number=Empty.NULL, empty_time=Empty.NULL)
-_READER_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "mode": "FAILFAST",
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    # Text that no file holds. With the default marker a quoted empty field would read as null.
-    "nullValue": uuid.uuid4().hex,
-}
 _WRITER_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -69,29 +41,28 @@ def read_csv(
     path: str,
     schema: StructType,
     by_header: bool = False,
-    max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Read a CSV set into typed columns, by position or by header name.
 
     A bare empty field is null and a quoted one is empty text. Decimals are rounded to the places
-    of their column. A malformed record, number or time fails any action that reads the rows.
+    of their column. A header may lack the ``optional`` columns, which are then null. A malformed
+    header, record, number or time fails any action that reads the rows, naming file and record.
     """
-    has_breaks, can_read_whole, has_one_header = _inspect(spark, path, max_unsplit_bytes)
-    if (can_read_whole or not has_breaks) and (has_one_header or not by_header):
-        rules = _HEADER_RULES if by_header else _POSITIONAL_RULES
-        fields = _read_fields(spark, path, schema, by_header, multi_line=bool(has_breaks))
-        texts = {name: F.col("fields")[name] for name in schema.fieldNames()}
-        return _fail_on_bad(convert_texts(fields, texts, schema, rules), F.to_json("fields"))
-    log.info("cutting %s into records, since Spark's CSV reader cannot take it", path)
-    parsed = _parse_records(spark, path, schema, by_header).where(F.col("record_no") != 0)
-    return _fail_on_bad(parsed, F.format_string("record %d or the header", "record_no"))
+    fault = F.format_string("bad CSV data in %s, record %d: %s", "file_name", "record_no", "fault")
+    checked = F.when(F.col("is_bad"), F.raise_error(fault)).otherwise(F.col("row"))
+    return (
+        _parse(spark, path, schema, by_header, optional)
+        .where((F.col("record_no") != 0) | ~F.col("header_ok"))
+        .select(F.inline(F.array(checked)))
+    )
 
 
 def audit_csv(
     spark: SparkSession, path: str, schema: StructType, by_header: bool = False
 ) -> DataFrame:
-    """One row per file of a set, telling whether it is sound and where its first bad record is."""
-    return audit_files(_parse_records(spark, path, schema, by_header))
+    """One row per file of a set, telling whether it would load and where its first fault is."""
+    return audit_files(_parse(spark, path, schema, by_header, optional=()))
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -101,128 +72,10 @@ def write_csv(frame: DataFrame, path: str) -> None:
     texts.write.options(**_WRITER_OPTIONS).csv(path)
 
 
-def read_records(spark: SparkSession, path: str, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """Cut CSV files into ``(file_name, record_no, record_text)``, many tasks to a file.
-
-    A line starts a record if an even number of quotes precedes it in the file. Each block of a
-    file counts its own quotes, and its record starts for either parity. Running totals over the
-    blocks then tell each one which parity holds and how many records came before it.
-
-    After a stray quote, the rest of a file looks like one record. Lines that add up to more than
-    ``max_bytes`` are therefore not joined: the first stands for them, and its open quote makes
-    every load and audit report the record as bad.
-    """
-    in_block = (
-        Window.partitionBy("task", "file_name", "block")
-        .orderBy("slot")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    # Blocks are few and large, so they are dealt out in turn; hashing would pile some of them up.
-    lines = checkpoint(
-        _read_lines(spark, path)
-        .withColumn("task", F.spark_partition_id())
-        .repartitionById(shuffle_partitions(spark), "task")
-        .withColumn("parity", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
-        .withColumn("odd_lines", F.sum("parity").over(in_block))
-        .withColumn("even_lines", F.sum(1 - F.col("parity")).over(in_block))
-    )
-
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    starts = F.when(F.col("carry") == 0, F.col("even_lines")).otherwise(F.col("odd_lines"))
-    blocks = as_table(
-        lines.groupBy("file_name", "block")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.max("odd_lines").alias("odd_lines"),
-            F.max("even_lines").alias("even_lines"),
-        )
-        .withColumn("carry", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2)
-        .withColumn("records_before", F.sum(starts).over(in_file) - starts)
-        .select("file_name", "block", "carry", "records_before")
-    )
-    numbered = lines.join(blocks, ["file_name", "block"]).withColumn(
-        "record_no", F.col("records_before") + starts - 1
-    )
-    return _join_lines(numbered, max_bytes)
-
-
-def _parse_records(
-    spark: SparkSession, path: str, schema: StructType, by_header: bool
+def _parse(
+    spark: SparkSession, path: str, schema: StructType, by_header: bool, optional: Collection[str]
 ) -> DataFrame:
-    records = read_records(spark, path)
+    files = read_records(spark, path)
     if by_header:
-        return parse_by_header(records, schema, _HEADER_RULES)
-    return parse_by_position(records, schema, _POSITIONAL_RULES)
-
-
-def _join_lines(numbered: DataFrame, max_bytes: int) -> DataFrame:
-    """Make records of numbered lines. Only records that span lines are shuffled."""
-    record = ["file_name", "record_no"]
-    is_first = F.col("parity") == F.col("carry")
-    is_whole = is_first & (F.col("quotes") % 2 == 0)
-    parts = numbered.where(~is_whole)
-    sizes = parts.groupBy(record).agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
-    pieces = F.sort_array(F.collect_list(F.struct("block", "slot", "line")))
-    joined = (
-        flag_known(parts, sizes.where(F.col("bytes") > max_bytes), record, "runs_on")
-        .where(is_first | ~F.col("runs_on"))
-        .groupBy(record)
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    records = numbered.where(is_whole).select(*joined.columns).union(joined)
-    text = F.regexp_replace("line", r"\r\z", "").alias("record_text")
-    return records.select("file_name", "record_no", text).where(F.col("record_text") != "")
-
-
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("slot"),
-        line.alias("line"),
-        F.when(line.contains('"'), quotes).otherwise(0).alias("quotes"),
-    )
-
-
-def _inspect(spark: SparkSession, path: str, max_bytes: int) -> Row:
-    """Whether values hold line breaks, each file suits a single task, and all headers are equal."""
-    line, from_start = F.col("line"), F.when(F.col("block") == 0, F.col("slot"))
-    has_inner_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
-    files = (
-        _read_lines(spark, path)
-        .groupBy("file_name", "file_size")
-        .agg(
-            F.bool_or((F.col("quotes") % 2 == 1) | has_inner_return).alias("has_breaks"),
-            F.min_by(F.xxhash64(line), from_start).alias("header"),
-            F.min_by(line.endswith("\r"), from_start).alias("is_crlf"),
-            (F.sum("quotes") % 2 == 0).alias("is_closed"),
-        )
-    )
-    return files.agg(
-        F.bool_or("has_breaks"),
-        F.bool_and(F.col("is_closed") & ~F.col("is_crlf") & (F.col("file_size") <= max_bytes)),
-        F.min("header") == F.max("header"),
-    ).first()
-
-
-def _read_fields(
-    spark: SparkSession, path: str, schema: StructType, by_header: bool, multi_line: bool
-) -> DataFrame:
-    names = schema.fieldNames()
-    as_text = None if by_header else schema_of(**dict.fromkeys(names, TEXT))
-    frame = spark.read.options(**_READER_OPTIONS).csv(path, as_text, multiLine=multi_line)
-    missing = [name for name in names if name not in frame.columns]
-    if missing:
-        raise ValueError(f"the header of {path} must name each of {missing} exactly once")
-    return frame.select(
-        F.col("_metadata.file_path").alias("file_name"), F.struct(*names).alias("fields")
-    )
-
-
-def _fail_on_bad(parsed: DataFrame, where: Column) -> DataFrame:
-    error = F.raise_error(F.format_string("bad CSV data in %s: %s", "file_name", where))
-    checked = F.when(F.col("is_bad"), error).otherwise(F.col("row"))
-    return parsed.select(F.inline(F.array(checked)))
+        return parse_by_header(files.records, schema, _HEADER_RULES, optional, files.headers)
+    return parse_by_position(files.records, schema, _POSITIONAL_RULES)

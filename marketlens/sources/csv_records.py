@@ -7,14 +7,21 @@ be of any size.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.functions.columns import all_of, any_of, holds
-from marketlens.functions.csv_fields import AGREED, Empty, FieldRules, split_record, unquote
+from marketlens.functions.columns import all_of, any_of, first_match, holds
+from marketlens.functions.csv_fields import (
+    AGREED,
+    Empty,
+    FieldRules,
+    ends_inside_quotes,
+    split_record,
+    unquote,
+)
 from marketlens.operators.joins import join_parent
 
 POSITIONAL_RULES = FieldRules(AGREED)
@@ -28,7 +35,8 @@ def parse_by_position(
 ) -> DataFrame:
     """Bind each record's fields to the schema's columns in order, whatever the header says.
 
-    Returns ``file_name``, ``record_no``, ``header_ok``, ``is_bad`` and the struct ``row``.
+    Returns ``file_name``, ``record_no``, ``header_ok``, ``is_bad``, the ``fault`` of a bad record
+    in words, and the struct ``row``.
     """
     split = records.withColumns(
         {"fields": split_record(F.col("record_text")), "header_ok": F.lit(True)}
@@ -38,19 +46,27 @@ def parse_by_position(
 
 
 def parse_by_header(
-    records: DataFrame, schema: StructType, rules: FieldRules = HEADER_RULES
+    records: DataFrame,
+    schema: StructType,
+    rules: FieldRules = HEADER_RULES,
+    optional: Collection[str] = (),
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """Like :func:`parse_by_position`, but each file's own header says where its columns are.
 
-    A header must name every column of the schema exactly once and may name others too.
+    A header must name every column of the schema exactly once, an ``optional`` one at most once,
+    and may name others too. If the ``headers`` are at hand, the records are read only once.
     """
     names = F.col("names")
     header_text = F.regexp_replace("record_text", r"\A\ufeff", "")
-    headers = records.where(F.col("record_no") == 0).select(
+    headers = (records.where(F.col("record_no") == 0) if headers is None else headers).select(
         "file_name", F.transform(split_record(header_text), unquote).alias("names")
     )
     wanted = schema.fieldNames()
-    named_once = (F.size(names) - F.size(F.array_remove(names, name)) == 1 for name in wanted)
+    named_once = (
+        (F.size(names) - F.size(F.array_remove(names, name))).between(int(name not in optional), 1)
+        for name in wanted
+    )
     layouts = headers.select(
         "file_name",
         all_of(named_once).alias("header_ok"),
@@ -64,7 +80,7 @@ def parse_by_header(
     return _bind(split, positions, F.col("width"), schema, rules)
 
 
-def convert_texts(
+def _convert_texts(
     frame: DataFrame, texts: Mapping[str, Column], schema: StructType, rules: FieldRules
 ) -> DataFrame:
     """Add the typed struct ``row`` and the flag ``is_bad``, given the text of each column."""
@@ -113,10 +129,18 @@ def _bind(
 ) -> DataFrame:
     texts = {name: unquote(F.get("fields", position)) for name, position in positions.items()}
     well_formed = F.col("header_ok") & holds(F.array_size("fields") == width)
-    return convert_texts(split, texts, schema, rules).select(
+    faults = {
+        f"the header must name {', '.join(schema.names)} once each": ~F.col("header_ok"),
+        "a quote is never closed": F.isnull("fields") & ends_inside_quotes(F.col("record_text")),
+        "a quote is out of place": F.isnull("fields"),
+        "there are too few or too many fields": ~well_formed,
+        "a number or time cannot be read": F.col("is_bad"),
+    }
+    return _convert_texts(split, texts, schema, rules).select(
         "file_name",
         "record_no",
         "header_ok",
         (~well_formed | F.col("is_bad")).alias("is_bad"),
+        first_match(faults).alias("fault"),
         "row",
     )

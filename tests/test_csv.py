@@ -1,5 +1,6 @@
 """CSV rules and lossless loading. All records here are made up, and many corrupted on purpose."""
 
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -7,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.sources import csv_records
-from marketlens.sources.csv_files import audit_csv, read_csv, read_records, write_csv
+from marketlens.sources.csv_files import audit_csv, read_csv, write_csv
+from marketlens.sources.csv_lines import read_records
 from marketlens.sources.schemas import (
     AMOUNT,
     DEGREES,
@@ -25,9 +27,15 @@ HEADER = ",".join(SCHEMA.fieldNames())
 ROWS = [
     *((text, 1, Decimal("-0.50"), datetime(2023, 3, 12, 2, 30), text) for text in AWKWARD_TEXTS),
     ("limits", -(2**31), Decimal("9999999999.99"), datetime(1, 1, 1, 0, 0, 0, 1), '",\n' * 8_000),
+    ('"a\0a', 0, None, None, "\0"),
     (None, None, None, None, None),
 ]
-BOTH_READERS = pytest.mark.parametrize("unsplit_bytes", [1 << 30, 0], ids=["whole", "split"])
+
+
+@pytest.fixture(params=["128m", "1009"], ids=["whole", "split"])
+def any_block_size(spark, request):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
 
 
 def records(spark, *texts):
@@ -84,11 +92,10 @@ def test_a_header_must_name_each_column_once(spark, header, is_ok):
     assert rows_of(audit) == [("a.csv", 0, is_ok, 0, None, is_ok)]
 
 
-@BOTH_READERS
 @pytest.mark.parametrize("by_header", [False, True])
-def test_written_values_come_back_unchanged(spark, tmp_path, by_header, unsplit_bytes):
+def test_written_values_come_back_unchanged(spark, tmp_path, by_header, any_block_size):
     write_csv(frame(spark, SCHEMA, ROWS), path := str(tmp_path / "set"))
-    assert_same_rows(read_csv(spark, path, SCHEMA, by_header, unsplit_bytes), ROWS)
+    assert_same_rows(read_csv(spark, path, SCHEMA, by_header), ROWS)
 
 
 def test_tiny_decimals_come_back_in_a_lenient_session_too(spark, tmp_path):
@@ -98,8 +105,7 @@ def test_tiny_decimals_come_back_in_a_lenient_session_too(spark, tmp_path):
         assert_same_rows(read_csv(spark, path, schema), rows)
 
 
-@BOTH_READERS
-def test_exports_may_spell_numbers_and_times_freely(spark, tmp_path, unsplit_bytes):
+def test_exports_may_spell_numbers_and_times_freely(spark, tmp_path):
     schema = schema_of(prefix=INTEGER, lat=DEGREES, amount=AMOUNT, moment=TIME)
     expected = {
         '"01037",-23.54562128115268,1.005,2020-01-02': (1037, "-23.5456213", "1.01", 0),
@@ -107,7 +113,7 @@ def test_exports_may_spell_numbers_and_times_freely(spark, tmp_path, unsplit_byt
     }
     path = csv_set(tmp_path, "\n".join(["a,b,c,d", *expected]))
     assert_same_rows(
-        read_csv(spark, path, schema, max_unsplit_bytes=unsplit_bytes),
+        read_csv(spark, path, schema),
         [
             (prefix, Decimal(lat), Decimal(amount), datetime(2020, 1, 2, hour))
             for prefix, lat, amount, hour in expected.values()
@@ -135,18 +141,17 @@ def test_a_large_file_of_plain_lines_is_split_but_not_shuffled(
     rows = [row for row in ROWS if not {"\r", "\n"} & set(csv_line(row))]
     path = csv_set(tmp_path, BYTE_ORDER_MARK + line_end.join([HEADER, *map(csv_line, rows)]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "211"}):
-        loaded = read_csv(spark, path, SCHEMA, by_header, max_unsplit_bytes=0)
+        loaded = read_csv(spark, path, SCHEMA, by_header)
         plan = final_plan(loaded)
         assert len(set(rows_of(loaded.select(F.spark_partition_id())))) > 2
 
-    assert "FileScan csv" in plan and "Exchange" not in plan
+    assert "Exchange hash" not in plan and "Arrow" not in plan
     assert_same_rows(loaded, rows)
 
 
-@BOTH_READERS
-def test_a_carriage_return_alone_does_not_end_a_record(spark, tmp_path, unsplit_bytes):
+def test_a_carriage_return_alone_does_not_end_a_record(spark, tmp_path):
     path = csv_set(tmp_path, f'{HEADER}\n"a\rb",,,,\n')
-    loaded = read_csv(spark, path, SCHEMA, max_unsplit_bytes=unsplit_bytes)
+    loaded = read_csv(spark, path, SCHEMA)
     assert rows_of(loaded, "first") == [("a\rb",)]
 
 
@@ -161,32 +166,74 @@ def test_records_are_found_when_blocks_begin_inside_quotes(spark, tmp_path):
     texts = [HEADER, *(csv_line([f'{n}"\n,' * (n % 40), n, None, None, "\n"]) for n in range(100))]
     path = csv_set(tmp_path, "\n".join(texts))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "211"}):
-        found = rows_of(read_records(spark, path), "record_no", "record_text")
+        found = rows_of(read_records(spark, path).records, "record_no", "record_text")
     assert sorted(found) == list(enumerate(texts))
 
 
-def test_a_stray_quote_does_not_gather_the_rest_of_the_file(spark, tmp_path):
-    sound, stray = '"two\nlines",,,,', 'a,,,,5" nail'
-    path = csv_set(tmp_path, "\n".join([HEADER, sound, stray, *["b,,,,"] * 500]))
-    found = rows_of(read_records(spark, path, max_bytes=100), "record_no", "record_text")
-    assert sorted(found) == [(0, HEADER), (1, sound), (2, stray)]
+@pytest.mark.parametrize("seed", [1, 2])
+def test_records_of_broken_files_do_not_depend_on_the_blocks(spark, tmp_path, seed):
+    chance = random.Random(seed)
+    pieces = ["a", "é", ",", ',"', '"', '""', "\n", "\n", "\r\n"]
+    contents = ["\n" * blank + "".join(chance.choices(pieces, k=70)) for blank in (0, 0, 0, 1, 30)]
+    path = csv_set(tmp_path, *contents)
+    whole = rows_of(read_records(spark, path).records)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "13"}):
+        assert_same_rows(read_records(spark, path).records, whole)
+    found = "".join(text for *_, text in sorted(whole))
+    assert "".join(found.split()) == "".join("".join(contents).split())
+
+
+@pytest.mark.parametrize(
+    ("stray", "fault"), [('a,,,,5" nail', "out of place"), ('a,,,,"open', "never closed")]
+)
+def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path, stray, fault, any_block_size):
+    path = csv_set(tmp_path, "\n".join([HEADER, '"two\nlines",,,,', stray, *["b,,,,"] * 500]))
+
+    assert rows_of(audit_csv(spark, path, SCHEMA).drop("file_name")) == [(502, True, 1, 2, False)]
+    with pytest.raises(Exception, match=f"0.csv, record 2: a quote is {fault}"):
+        read_csv(spark, path, SCHEMA).collect()
+
+
+@pytest.mark.parametrize(
+    ("content", "last"),
+    [
+        (f'{HEADER}\n"a\nb",,,,said "hi" ok\n', None),
+        (f'{HEADER}\n"a\nb",,,,"q" \n', None),
+        (f'{HEADER}\n"a\nb",,,,end\r\n', "end"),
+        (f'\n\r\n{HEADER}\n"a\nb",,,,end', "end"),
+    ],
+)
+@pytest.mark.parametrize("by_header", [False, True])
+def test_load_and_audit_agree(spark, tmp_path, content, last, by_header):
+    path = csv_set(tmp_path, content)
+    loaded = read_csv(spark, path, SCHEMA, by_header)
+
+    assert rows_of(audit_csv(spark, path, SCHEMA, by_header), "loadable") == [(bool(last),)]
+    if last:
+        assert rows_of(loaded) == [("a\nb", None, None, None, last)]
+    else:
+        pytest.raises(Exception, loaded.collect).match("a quote is out of place")
+
+
+def test_a_header_may_hold_a_line_break(spark, tmp_path):
+    path = csv_set(tmp_path, f'"two\nlines",{HEADER}\nx,a,,,,b')
+    assert rows_of(read_csv(spark, path, SCHEMA, by_header=True)) == [("a", None, None, None, "b")]
 
 
-@BOTH_READERS
 @pytest.mark.parametrize(
     "record",
     ["a,x,,,", "a,2147483648,,,", "a,,,2021-02-29 00:00:00,", "a,,,", "a,,,,,", ',,,,"open\nb,,,,'],
 )
 @pytest.mark.parametrize("sound", ["fine", '"two\nlines"'], ids=["plain", "with_breaks"])
-def test_a_bad_record_aborts_the_read(spark, tmp_path, sound, record, unsplit_bytes):
+def test_a_bad_record_aborts_the_read(spark, tmp_path, sound, record):
     path = csv_set(tmp_path, f"{HEADER}\n{sound},,,,\n{record}\n")
-    with pytest.raises(Exception, match="bad CSV data|FAILED_READ_FILE|MALFORMED"):
-        read_csv(spark, path, SCHEMA, max_unsplit_bytes=unsplit_bytes).select("first").collect()
+    with pytest.raises(Exception, match="bad CSV data .* record 2"):
+        read_csv(spark, path, SCHEMA).select("first").collect()
 
 
-def test_a_missing_column_is_named(spark, tmp_path):
-    with pytest.raises(ValueError, match="last"):
-        read_csv(spark, csv_set(tmp_path, "first,number,amount,moment\n,,,"), SCHEMA, True)
+def test_a_missing_column_aborts_even_without_records(spark, tmp_path):
+    with pytest.raises(Exception, match="the header must name .* last"):
+        read_csv(spark, csv_set(tmp_path, "first,number,amount,moment"), SCHEMA, True).collect()
 
 
 def test_audit_points_to_the_first_bad_record(spark, tmp_path):

@@ -45,6 +45,24 @@ def test_datasets_equal_their_definitions(spark, exported, odd_dir):
     assert described["orders"].amount == described["items"].amount
 
 
+@pytest.mark.parametrize("record", ["o1,4,p1,s1", "o1,4,p1,s1,,1,1,1", "o1,4,p1,s1,not a time,1,1"])
+def test_a_broken_record_aborts_the_export(spark, tmp_path, record):
+    csv_dir = write_csv_exports(tmp_path / "csv", samples.five_orders())
+    # A record that is corrupted for the test.
+    with Path(csv_dir, "order_items.csv").open("a") as items:
+        items.write(f"\n{record}")
+    with pytest.raises(Exception, match="order_items.csv, record 7"):
+        export_from_csv(spark, csv_dir, str(tmp_path / "export"))
+    assert Releases(spark, str(tmp_path / "export")).latest() is None
+
+
+def test_columns_that_the_dashboard_does_not_need_may_be_absent(spark, tmp_path):
+    csv_dir = write_csv_exports(tmp_path / "csv", samples.five_orders())
+    Path(csv_dir, "products.csv").write_text("product_category_name,product_id\nlivros,p1")
+    summary = export_from_csv(spark, csv_dir, str(tmp_path / "export"))
+    assert ("categories", 2) in rows_of(summary, "dataset", "row_count")
+
+
 def test_files_keep_nulls_and_accents_and_describe_themselves(spark, exported):
     release = Releases(spark, exported[0]).current()
     meta = json.loads(json_text(release, "meta"))
