@@ -10,6 +10,9 @@ Readers only see marked folders, so a stop at any point leaves the previous outp
 rerun starts from an empty folder. Nothing is overwritten or deleted: how long to keep earlier
 releases is the owner's decision. One job at a time may write to an output folder; a job that finds
 itself overtaken by another fails instead of publishing.
+
+A run first claims its number with a file in ``output/_started``. Those files count up without
+gaps, so the newest release is found by probing a few names, and the folder is never listed.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from marketlens.sources.folders import Folder
 log = logging.getLogger(__name__)
 
 MARKER = "_PUBLISHED"
+_CLAIMS = "_started"
 _FOLDER_NAME = re.compile(r"(\d{8,})-([\w.-]+)")
 
 
@@ -83,10 +87,11 @@ class Releases:
         self._spark = spark
         self._root = str(root).rstrip("/")
         self._folder = Folder(spark, self._root)
+        self._last_seen = 0
 
     def newest_first(self) -> Iterator[Release]:
         """The published releases."""
-        return (each for each in self._started() if self._folder.has(f"{each.name}/{MARKER}"))
+        return (each for each in self._started() if self._is_published(each))
 
     def latest(self) -> Release | None:
         """The release in force, if there is one."""
@@ -101,7 +106,8 @@ class Releases:
 
     def find(self, label: str) -> Release | None:
         """The newest published release with this label, if there is one."""
-        return next((each for each in self.newest_first() if each.label == label), None)
+        named = (each for each in self._listed(f"[0-9]*-{label}") if each.label == label)
+        return next(filter(self._is_published, named), None)
 
     def read_all(self, dataset: str) -> DataFrame:
         """A dataset to which every release adds rows."""
@@ -112,17 +118,55 @@ class Releases:
     @contextmanager
     def publish(self, label: str = "full") -> Iterator[Release]:
         """Start a release, and publish it if the block ends without an error."""
-        number = max((release.number for release in self._started()), default=0) + 1
-        release = Release(self._spark, self._root, number, label)
+        release = Release(self._spark, self._root, (self._last_claim() or self._adopt()) + 1, label)
         if not _FOLDER_NAME.fullmatch(release.name):
             raise ValueError(f"label {label!r} may only hold letters, digits, '_', '.' and '-'")
+        self._folder.create(_claim(release.number), label.encode())
+        self._last_seen = release.number
         yield release
-        if any(other.number >= number and other != release for other in self._started()):
+        if self._folder.has(_claim(release.number + 1)):
             raise RuntimeError(f"another job has started writing to {self._root}")
         self._folder.touch(f"{release.name}/{MARKER}")
         log.info("published %s", release.path)
 
-    def _started(self) -> list[Release]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names("[0-9]*")))
+    def _is_published(self, release: Release) -> bool:
+        return self._folder.has(f"{release.name}/{MARKER}")
+
+    def _started(self) -> Iterator[Release]:
+        """All releases, finished or not, from the newest; each costs a look only when reached."""
+        last = self._last_claim()
+        if not last:
+            yield from self._listed()
+        for number in range(last, 0, -1):
+            label = self._folder.read(_claim(number)).decode()
+            yield Release(self._spark, self._root, number, label)
+
+    def _last_claim(self) -> int:
+        """Probe on from the last number seen, in steps that first double and then halve."""
+        last, step = self._last_seen, 1
+        while self._folder.has(_claim(last + step)):
+            last, step = last + step, 2 * step
+        while step := step // 2:
+            last += step * self._folder.has(_claim(last + step))
+        self._last_seen = last
+        return last
+
+    def _adopt(self) -> int:
+        """Claim the numbers of releases that came without claims, such as copied ones.
+
+        The first number goes last, so a stop half way leaves the claims unused.
+        """
+        labels = {release.number: release.label for release in self._listed()}
+        for number in range(max(labels, default=0), 0, -1):
+            if not self._folder.has(_claim(number)):
+                self._folder.create(_claim(number), labels.get(number, "").encode())
+        return max(labels, default=0)
+
+    def _listed(self, pattern: str = "[0-9]*") -> list[Release]:
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names(pattern)))
         releases = [Release(self._spark, self._root, int(each[1]), each[2]) for each in matches]
         return sorted(releases, key=lambda release: release.number, reverse=True)
+
+
+def _claim(number: int) -> str:
+    return f"{_CLAIMS}/{number:08d}"

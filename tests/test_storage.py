@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from marketlens.sources.folders import Folder
 from marketlens.sources.releases import Releases
 from marketlens.sources.scratch import shared_folder, staging
 from tests.support import rows_of, stopped
@@ -40,6 +41,33 @@ def test_a_job_that_was_overtaken_does_not_publish(spark, tmp_path):
     assert [release.label for release in releases.newest_first()] == ["run-2"]
 
 
+def test_finding_the_current_release_does_not_grow_with_their_number(spark, tmp_path, monkeypatch):
+    looks, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: looks.append(name) or has(folder, name))
+    monkeypatch.delattr(Folder, "names")
+    for count in (50, 5000):
+        root = tmp_path / str(count)
+        (root / "_started").mkdir(parents=True)
+        for number in range(1, count):
+            (root / "_started" / f"{number:08d}").write_text("earlier")
+        publish(spark, releases := Releases(spark, str(root)), 0)
+        assert len(looks) < 30
+
+        looks.clear()
+        assert releases.current().number == count
+        assert len(looks) == 2
+
+
+def test_releases_that_were_copied_without_their_claims_are_continued(spark, tmp_path):
+    (tmp_path / "00000003-full").mkdir()
+    (tmp_path / "00000003-full" / "_PUBLISHED").touch()
+    releases = Releases(spark, str(tmp_path))
+    assert releases.current().number == 3
+
+    publish(spark, releases, 1)
+    assert [release.number for release in releases.newest_first()] == [4, 3]
+
+
 def test_a_label_cannot_leave_the_output_folder(spark, tmp_path):
     with pytest.raises(ValueError), Releases(spark, str(tmp_path)).publish("../elsewhere"):
         pass
