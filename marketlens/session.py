@@ -20,14 +20,18 @@ RUNTIME_DEFAULTS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skew is measured in compressed bytes, and rows that share a key compress unusually well.
-    # So a partition counts as skewed sooner than by default, and is cut into smaller pieces.
+    # So a partition counts as skewed sooner than by default.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # Join by hashing instead of sorting once every partition of one side is seen to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# Small partitions keep one machine's cores busy. On a cluster they would only make small files.
+SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 # Settings that only take effect when the application starts.
 STARTUP_DEFAULTS = {
     # Beyond 2,000 partitions Spark reports mean block sizes, which would hide a hot key.
@@ -67,8 +71,10 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> None:
-    """Fill in the runtime settings that the session's owner has left unset."""
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] | None = None) -> None:
+    """Fill in runtime settings, by default the library's, that the session's owner left unset."""
+    if defaults is None:
+        defaults = RUNTIME_DEFAULTS | (SINGLE_MACHINE_DEFAULTS if is_single_machine(spark) else {})
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

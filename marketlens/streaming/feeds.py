@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketlens.operators.counting import add_totals
-from marketlens.session import RUNTIME_DEFAULTS, apply_defaults
+from marketlens.session import apply_defaults
 from marketlens.sources.folders import Folder
 from marketlens.sources.releases import Release, Releases
 from marketlens.sources.schemas import Table
@@ -19,7 +19,8 @@ from marketlens.sources.scratch import staging
 
 log = logging.getLogger(__name__)
 
-MAX_BYTES_PER_BATCH = 64 << 30
+# Some tens of millions of rows, for which a filter of fixed size still thins the static tables.
+MAX_BYTES_PER_BATCH = 1 << 30
 
 # Feeds remember every key they have seen, so their state belongs on disk.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -36,7 +37,8 @@ _ROCKSDB_DEFAULTS = {
 
 def prepare_session(spark: SparkSession) -> None:
     """Fill in unset settings for streams. Call it yourself for a feed from another source."""
-    apply_defaults(spark, {**RUNTIME_DEFAULTS, _STATE_STORE: _ROCKSDB})
+    apply_defaults(spark)
+    apply_defaults(spark, {_STATE_STORE: _ROCKSDB})
     if spark.conf.get(_STATE_STORE) == _ROCKSDB:
         apply_defaults(spark, _ROCKSDB_DEFAULTS)
 

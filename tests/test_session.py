@@ -17,6 +17,15 @@ def test_settings_of_the_session_owner_are_left_alone(spark):
         assert spark.conf.get(name) == "false"
 
 
+def test_a_cluster_keeps_the_partition_sizes_of_spark(spark, monkeypatch):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    local, cluster = spark.newSession(), spark.newSession()
+    apply_defaults(local)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    apply_defaults(cluster)
+    assert (local.conf.get(name, None), cluster.conf.get(name, None)) == ("8m", None)
+
+
 def test_another_state_store_gets_no_setting_that_needs_rocksdb(spark):
     session = spark.newSession()
     session.conf.set(
