@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.business import DELIVERED, ESTIMATED, PURCHASED, is_delayed, is_negative
 from marketlens.functions.times import whole_days
+from marketlens.session import shuffle_partitions
+from marketlens.sources.folders import Folder
 from marketlens.sources.schemas import BIGINT, INTEGER, ORDERS, REVIEWS, TEXT, TIME, schema_of
 from marketlens.streaming.feeds import start
 
 COMPLAINTS = schema_of(
     review_id=TEXT, order_id=TEXT, review_score=INTEGER, answered_at=TIME, days_late=BIGINT
 )
+MIN_LANES = 8
+_LANES_FILE = "_lanes-"
 
 
 def match_complaints(
-    orders: DataFrame, reviews: DataFrame, within_days: int = 90, lanes: int = 8
+    orders: DataFrame, reviews: DataFrame, within_days: int = 90, lanes: int = MIN_LANES
 ) -> DataFrame:
     """Each negative review of a late order, answered within so many days of the purchase.
 
@@ -49,10 +54,19 @@ def match_complaints(
 
 
 def report_complaints(
-    orders: DataFrame, reviews: DataFrame, output_dir: str, every: str | None = None, **rules: int
+    orders: DataFrame,
+    reviews: DataFrame,
+    output_dir: str,
+    every: str | None = None,
+    within_days: int = 90,
+    lanes: int | None = None,
 ) -> StreamingQuery:
-    """Start appending :func:`match_complaints` to a table. The file sink stores each match once."""
-    writer = match_complaints(orders, reviews, **rules).writeStream.format("parquet")
+    """Start appending :func:`match_complaints` to a table. The file sink stores each match once.
+
+    The number of lanes is stored beside the job's progress on its first start, and kept after.
+    """
+    lanes = _settle_lanes(orders.sparkSession, output_dir, lanes)
+    writer = match_complaints(orders, reviews, within_days, lanes).writeStream.format("parquet")
     return start(writer.option("path", _table(output_dir)), output_dir, every)
 
 
@@ -61,6 +75,21 @@ def read_complaints(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(COMPLAINTS).parquet(_table(output_dir))
 
 
+def _settle_lanes(spark: SparkSession, output_dir: str, asked: int | None) -> int:
+    """Lanes divide a hot order's reviews but multiply all orders, so the best number is a root."""
+    folder = Folder(spark, output_dir)
+    for name in folder.names(f"{_LANES_FILE}*"):
+        stored = int(name.removeprefix(_LANES_FILE))
+        if asked not in (None, stored):
+            raise ValueError(f"the job in {output_dir} was started with {stored} lanes")
+        return stored
+    if asked is not None and asked < 1:
+        raise ValueError("there must be at least one lane")
+    lanes = asked or max(MIN_LANES, 2 * math.isqrt(shuffle_partitions(spark)))
+    folder.create(f"{_LANES_FILE}{lanes}", b"")
+    return lanes
+
+
 def _without_copies(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Drop copies per input partition and then overall, so no task receives all of a row's."""
     thinned = rows.withColumn("origin", F.spark_partition_id()).dropDuplicates([*key, "origin"])

@@ -68,16 +68,21 @@ def stream_category_revenue(
 
 
 def stream_late_delivery_complaints(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    lanes: int | None = None,
 ) -> DataFrame:
     """Every negative review of a late delivery.
 
     Streams orders and reviews, and stores a match as soon as both sides are in, so that support can
-    follow it up. The review must be answered within 90 days of the purchase.
+    follow it up. The review must be answered within 90 days of the purchase. One order's reviews
+    are spread over ``lanes`` tasks: by default more on a larger cluster, and fixed once started.
     """
     output_dir = output_dir or work_folder(spark)
     orders, reviews = (read_feed(spark, tables_dir, table) for table in (ORDERS, REVIEWS))
-    complaints.report_complaints(orders, reviews, output_dir, every).awaitTermination()
+    complaints.report_complaints(orders, reviews, output_dir, every, lanes=lanes).awaitTermination()
     return complaints.read_complaints(spark, output_dir)
 
 

@@ -78,6 +78,25 @@ def test_complaints_match_whichever_side_comes_first(spark, tmp_path, odd_dir):
     assert_same_rows(stored, defined_rows(name, odd_dir))
 
 
+def test_complaints_resume_after_a_failed_batch_with_their_lanes(spark, tmp_path, odd_dir):
+    run, output = QUERIES["stream_late_delivery_complaints"], str(tmp_path / "output")
+    tables_dir = write_tables(tmp_path, {ORDERS: TABLES[ORDERS], REVIEWS: deliveries(REVIEWS)[0]})
+    run(spark, tables_dir, output, lanes=3)
+
+    add_file(tmp_path, REVIEWS, TABLES[REVIEWS])
+    arrived = tmp_path / f"{REVIEWS.name}.parquet" / "part-1.parquet"
+    content = arrived.read_bytes()
+    # The file is corrupted for the test, so that the job stops in the middle of a batch.
+    arrived.write_bytes(bytes(len(content)))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run(spark, tables_dir, output)
+    arrived.write_bytes(content)
+
+    with pytest.raises(ValueError, match="started with 3 lanes"):
+        run(spark, tables_dir, output, lanes=4)
+    assert_same_rows(run(spark, tables_dir, output), defined_rows(run.__name__, odd_dir))
+
+
 def test_a_polling_job_corrects_old_windows_for_a_late_review(spark, tmp_path):
     def review(review_id, score, day):
         return (review_id, "o1", score, None, None, None, samples.at(day))
