@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import first_match
 from marketlens.functions.numbers import rate, total_or_zero
-from marketlens.operators.ordering import with_running_total
+from marketlens.operators.ordering import with_running_totals
 from marketlens.plans.views import commercial
 from marketlens.sources.scratch import checkpoint
 
@@ -26,7 +26,7 @@ def product_abc_classes(items: DataFrame, a_percent: int = 80, b_percent: int =
     )
     earners = products.withColumn("earned", F.greatest("revenue", F.lit(0)))
     whole = earners.agg(F.sum("earned")).scalar()
-    ranked = with_running_total(earners, [F.desc("revenue"), "product_id"], "earned", "so_far")
+    ranked = with_running_totals(earners, [F.desc("revenue"), "product_id"], {"so_far": "earned"})
     percent_before = (F.col("so_far") - F.col("earned")) * 100
     classes = {"A": percent_before < whole * a_percent, "B": percent_before < whole * b_percent}
     return ranked.select(

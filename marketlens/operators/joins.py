@@ -36,15 +36,26 @@ def narrow_to(
     """Drop rows of a table that no row of a batch can join, while the table is being scanned.
 
     This only saves work: every matching row stays, but so may others, and the real join must
-    follow. The batch is counted first, so it should be cheap to read. If it has more than
-    ``max_keys`` rows, nothing is broadcast and the table is returned whole.
+    follow. The batch is counted first, so it should be cheap to read. Up to ``max_keys`` rows, the
+    hashes of its keys are broadcast. Beyond that they are folded into a Bloom filter of
+    ``max_keys`` words, which lets about a tenth of the other rows pass at ten keys to a word.
     """
-    if _estimated_bytes(table) < MIN_BYTES_TO_NARROW or batch.count() > max_keys:
+    if _estimated_bytes(table) < MIN_BYTES_TO_NARROW:
         return table
     # Equal values only hash alike if they are of the same type.
-    key = F.col(on).cast(table.schema[on].dataType)
-    wanted = F.broadcast(batch.select(F.xxhash64(key).alias("_wanted")))
-    return table.join(wanted, F.xxhash64(on) == F.col("_wanted"), "left_semi")
+    hashed = F.xxhash64(F.col(on).cast(table.schema[on].dataType))
+    if batch.count() <= max_keys:
+        wanted = F.broadcast(batch.select(hashed.alias("_wanted")))
+        return table.join(wanted, hashed == F.col("_wanted"), "left_semi")
+
+    def bit(skipped: int) -> Column:
+        place = F.shiftright(hashed, skipped).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    word, bits = F.shiftrightunsigned(hashed, 12) % max_keys, bit(0).bitwiseOR(bit(6))
+    bloom = F.broadcast(batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(bloom, may_match, "left_semi")
 
 
 def flag_known(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,19 +30,37 @@ def with_position(
     )
 
 
-def with_running_total(
-    frame: DataFrame, order: Sequence[ColumnOrName], value: str, name: str
+def with_place_in_group(
+    frame: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str,
+    *group_figures: Column,
 ) -> DataFrame:
-    """Add the sum of a non-null value over each row and all rows before it in the given order."""
+    """Number the rows of each non-null group from 1, and add any aggregates over the group.
+
+    Unlike a window, this spreads a large group over many tasks.
+    """
+    placed = with_position(frame, [*group, *order], name)
+    groups = placed.groupBy(*group).agg(F.min(name).alias("_first"), *group_figures)
+    place = F.col(name) - F.col("_first") + 1
+    return join_parent(placed, groups, group).withColumn(name, place).drop("_first")
+
+
+def with_running_totals(
+    frame: DataFrame, order: Sequence[ColumnOrName], totals: Mapping[str, str]
+) -> DataFrame:
+    """Add sums over each row and all before it; ``totals`` maps their names to non-null columns."""
     ranged = _sort_into_ranges(frame, order)
-    sums = ranged.groupBy("_range").agg(F.sum(value).alias("sum"))
-    shifts = sums.select("_range", _in_earlier_ranges("sum").alias("_shift"))
-    within_range = F.sum(value).over(Window.partitionBy("_range").orderBy("_slot"))
+    sums = ranged.groupBy("_range").agg(*(F.sum(of).alias(name) for name, of in totals.items()))
+    shift = F.struct(*(_in_earlier_ranges(name).alias(name) for name in totals))
+    so_far = Window.partitionBy("_range").orderBy("_slot")
     one_range_each = ranged.repartitionById(shuffle_partitions(frame.sparkSession), "_range")
     # There is one shift per partition, whatever the number of rows.
-    return one_range_each.join(F.broadcast(shifts), "_range").select(
-        *frame.columns, (within_range + F.col("_shift")).alias(name)
-    )
+    shifts = F.broadcast(sums.select("_range", shift.alias("_shift")))
+    running = {name: F.sum(of).over(so_far) + F.col("_shift")[name] for name, of in totals.items()}
+    shifted = one_range_each.join(shifts, "_range")
+    return shifted.withColumns(running).select(*frame.columns, *totals)
 
 
 def with_rank(frame: DataFrame, measure: str, name: str) -> DataFrame:

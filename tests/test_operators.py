@@ -41,7 +41,7 @@ def test_a_run_of_equal_rows_is_numbered_by_many_tasks(spark):
 def test_running_totals_carry_across_partitions(spark):
     values = random.Random(6).choices(range(-5, 20), k=300)
     rows = frame(spark, "at int, value int", list(enumerate(values))).repartition(7)
-    totals = ordering.with_running_total(rows, ["at"], "value", "total")
+    totals = ordering.with_running_totals(rows, ["at"], {"total": "value"})
     assert_same_rows(totals.drop("value"), list(enumerate(accumulate(values))))
 
 
@@ -56,11 +56,27 @@ def test_unmatched_rows_include_copies_and_null_keys(spark):
 
 def test_only_a_batch_of_checked_size_is_broadcast_to_narrow_a_table(spark, large_tables):
     table, batch = spark.range(100), frame(spark, "id int", [(7,), (7,), (None,), (500,)])
-    narrowed, whole = (joins.narrow_to(table, batch, "id", max_keys) for max_keys in (4, 3))
+    narrowed = joins.narrow_to(table, batch, "id", max_keys=4)
 
     assert rows_of(narrowed) == [(7,)]
     assert "Exchange hashpartitioning" not in final_plan(narrowed)
-    assert whole is table
+
+
+def test_a_larger_batch_narrows_a_table_through_a_filter_of_fixed_size(spark, large_tables):
+    table, batch = spark.range(100_000), spark.range(0, 100_000, 100)
+    narrowed = joins.narrow_to(table, batch, "id", max_keys=100)
+    kept = set(rows_of(narrowed))
+
+    assert set(rows_of(batch)) <= kept and len(kept) < 12_000
+    assert "bit_or" in final_plan(narrowed)
+
+
+def test_places_start_afresh_in_each_group(spark):
+    rows = [(key, value) for key, size in enumerate((1, 300, 2)) for value in range(size)]
+    values, size = frame(spark, "key int, value int", rows), F.count("*").alias("size")
+    placed = ordering.with_place_in_group(values, ["key"], [F.desc("value")], "place", size)
+    assert_same_rows(placed.select("key", F.col("size") - F.col("place")), rows)
+    assert placed.where(F.col("size") - F.col("place") != F.col("value")).isEmpty()
 
 
 def test_ranks_are_shared_by_ties(spark):
