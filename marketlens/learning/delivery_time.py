@@ -17,8 +17,8 @@ from marketlens.sources.schemas import ITEMS, SELLERS
 from marketlens.sources.scratch import checkpoint
 from marketlens.sources.tables import Marketplace
 
-# An absurd estimate or amount must not extrapolate to infinity.
-_LONGEST_PREDICTION_DAYS = 3650.0
+# The model predicts a logarithm. Beyond this one, the days would overflow a double.
+_LARGEST_EXPONENT = 709.0
 
 
 def _features() -> list[Column]:
@@ -90,5 +90,5 @@ def _shipments(market: Marketplace, orders: DataFrame) -> DataFrame:
 
 
 def _predicted_days() -> Column:
-    days = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    return F.least(days, F.lit(_LONGEST_PREDICTION_DAYS)).alias("predicted_days")
+    days = F.expm1(F.least("prediction", F.lit(_LARGEST_EXPONENT)))
+    return F.greatest(days, F.lit(0.0)).alias("predicted_days")

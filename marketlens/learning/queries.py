@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.learning import delivery_time, forecast, review_risk, review_text, segments, topics
 from marketlens.plans.views import order_summary
-from marketlens.sources.schemas import REVIEWS
+from marketlens.sources.schemas import REVIEW_FOLLOWUPS, REVIEWS
 from marketlens.sources.scratch import work_folder
 from marketlens.sources.tables import Marketplace
 
@@ -85,7 +85,10 @@ def forecast_monthly_revenue(
 
 
 def negative_review_topics(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    settings: topics.ThemeSettings = topics.ThemeSettings(),
 ) -> DataFrame:
     """Themes of negative comments, and how often the rule-based reasons miss each.
 
@@ -93,6 +96,22 @@ def negative_review_topics(
     cause that the report on negative reviews files under 'other'. The theme of each review is
     stored in ``output_dir``.
     """
-    market = Marketplace.read(spark, tables_dir)
+    market, output_dir = Marketplace.read(spark, tables_dir), output_dir or work_folder(spark)
     reviews, orders = market.delivered(REVIEWS), order_summary(market)
-    return topics.negative_review_topics(reviews, orders, output_dir or work_folder(spark))
+    return topics.negative_review_topics(reviews, orders, output_dir, settings)
+
+
+def followup_topics(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    settings: topics.ThemeSettings = topics.FOLLOWUP_SETTINGS,
+) -> DataFrame:
+    """Themes of what dissatisfied buyers wrote when asked for more, and how often rules miss each.
+
+    Follow-ups say more than the comments themselves, so their themes name causes more clearly. The
+    theme of each follow-up is stored in ``output_dir``.
+    """
+    market, output_dir = Marketplace.read(spark, tables_dir), output_dir or work_folder(spark)
+    followups, reviews = market.delivered(REVIEW_FOLLOWUPS), market.delivered(REVIEWS)
+    return topics.followup_topics(followups, reviews, order_summary(market), output_dir, settings)

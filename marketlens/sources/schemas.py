@@ -146,6 +146,12 @@ ORDER_UPDATES = Table(
     ("update_id",),
     StructType([*schema_of(update_id=BIGINT, updated_at=TIME, received_at=TIME), *ORDERS.schema]),
 )
+# What buyers wrote when they were asked for more about a review.
+REVIEW_FOLLOWUPS = Table(
+    "review_followups",
+    ("followup_id",),
+    schema_of(followup_id=BIGINT, review_id=TEXT, written_at=TIME, followup_message=TEXT),
+)
 # CSV files that were cut into records on arrival; record 0 is the header.
 CSV_RECORDS = Table(
     "csv_records",

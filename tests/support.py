@@ -15,11 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketlens.catalog import QUERIES
 from marketlens.definitions import sql_definition
 from marketlens.sources.folders import Folder
-from marketlens.sources.schemas import CSV_RECORDS, ORDER_UPDATES, WAREHOUSE_TABLES, Table
+from marketlens.sources.schemas import (
+    CSV_RECORDS,
+    ORDER_UPDATES,
+    REVIEW_FOLLOWUPS,
+    WAREHOUSE_TABLES,
+    Table,
+)
 
-ALL_TABLES = (*WAREHOUSE_TABLES, ORDER_UPDATES, CSV_RECORDS)
+ALL_TABLES = (*WAREHOUSE_TABLES, ORDER_UPDATES, CSV_RECORDS, REVIEW_FOLLOWUPS)
 
 Rows = Sequence[tuple]
 
@@ -88,6 +95,17 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
 
 
+def standalone_rows(spark: SparkSession, name: str, tables_dir: str) -> list[tuple]:
+    """What a job should store under a query's name: its definition's rows, or else its own."""
+    if sql_definition(name):
+        return defined_rows(name, tables_dir)
+    return rows_of(QUERIES[name](spark, tables_dir))
+
+
+def as_text(result: DataFrame, *columns: str) -> list[str]:
+    return [" ".join(map(str, row)) for row in rows_of(result, *columns)]
+
+
 def assert_same_rows(actual: DataFrame | Rows, expected: DataFrame | Rows) -> None:
     """Equal as multisets. Only doubles get a tolerance."""
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from marketlens import Marketplace
 from marketlens.learning import forecast, queries, review_risk, review_text
+from marketlens.learning.topics import ThemeSettings
 from marketlens.plans.views import order_summary
 from marketlens.sources.releases import Releases
-from marketlens.sources.schemas import CUSTOMERS, ORDERS, REVIEWS
+from marketlens.sources.schemas import CUSTOMERS, ORDERS, REVIEW_FOLLOWUPS, REVIEWS
 from tests.samples import at
 from tests.support import assert_same_rows, defined_rows, frame, rows_of, write_tables
 
@@ -133,25 +134,62 @@ def test_forecast_reports_actuals_but_depends_on_history_alone(spark, odd_dir):
     assert all(0 <= row[3] < float("inf") for row in rows)
 
 
-def test_topics_separate_themes_and_show_which_the_rules_miss(spark, tmp_path):
-    # Comments made up for the test: late orders draw one theme, and punctual ones the other.
+def themes_of(spark, folder, messages, settings):
+    """Themes of made-up comments, given as ``(score, delivery time, message)``."""
+    orders = [
+        (f"o{number}", "c", None, at("01-01"), None, None, delivered, at("01-10"))
+        for number, (_, delivered, _) in enumerate(messages)
+    ]
+    reviews = [(f"r{n}", f"o{n}", score, None, text) for n, (score, _, text) in enumerate(messages)]
+    tables = write_tables(folder, {CUSTOMERS: [("c",)], ORDERS: orders, REVIEWS: reviews})
+    return queries.negative_review_topics(spark, tables, str(folder / "out"), settings).collect()
+
+
+def test_topics_separate_the_themes_that_the_rules_miss(spark, tmp_path):
+    # Late orders draw one theme, which the rules explain, and punctual ones two others.
     themes = {
-        "late": (1, "late slow waiting courier weeks stuck lost delay", at("02-01")),
-        "broken": (1, "broken cracked torn dented smashed bent leaking faulty", at("01-03")),
-        "happy": (5, "great lovely quick perfect neat sturdy fine good", at("01-03")),
+        "late": (1, at("02-01"), "late slow waiting courier weeks stuck lost delay"),
+        "broken": (1, at("01-03"), "broken cracked torn dented smashed bent leaking faulty"),
+        "wrong": (1, at("01-03"), "wrong colour size model swapped different mistake other"),
+        "happy": (5, at("01-03"), "great lovely quick perfect neat sturdy fine good"),
     }
-    rng, orders, reviews = random.Random(1), [], []
-    for number, name in enumerate(["late", "broken", *["happy"] * 3] * 60):
-        score, words, delivered = themes[name]
-        message = "the parcel was " + " ".join(rng.sample(words.split(), 4))
-        orders.append((f"o{number}", "c", None, at("01-01"), None, None, delivered, at("01-10")))
-        reviews.append((f"r{number}", f"o{number}", score, None, message))
-    tables_dir = write_tables(tmp_path, {CUSTOMERS: [("c",)], ORDERS: orders, REVIEWS: reviews})
-
-    topics = queries.negative_review_topics(spark, tables_dir, str(tmp_path / "out")).collect()
+    rng = random.Random(1)
+    messages = [
+        (score, delivered, "the parcel was " + " ".join(rng.sample(words.split(), 6)))
+        for score, delivered, words in map(themes.get, [*themes, "happy", "happy"] * 60)
+    ]
+    found = themes_of(spark, tmp_path, messages, ThemeSettings(topics=2))
+
     stored = Releases(spark, str(tmp_path / "out")).current().read("review_themes")
-    assert_same_rows(stored.select("review_id"), [row[:1] for row in reviews if row[2] == 1])
-    assert sum(topic.reviews for topic in topics) == 120
-    for topic in topics:
-        theme = {0: "late", 1: "broken"}[topic.unexplained_rate]
-        assert set(topic.top_terms.split(", ")[:3]) <= set(themes[theme][1].split())
+    negative = [(f"r{number}",) for number, message in enumerate(messages) if message[0] == 1]
+    assert_same_rows(stored.select("review_id"), negative)
+    assert_same_rows(
+        [(t.top_terms and sorted(t.top_terms.split(", ")), t.reviews, t[-1]) for t in found],
+        [(None, 60, 0), *((sorted(themes[key][2].split()), 60, 1) for key in ("broken", "wrong"))],
+    )
+
+
+def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(spark, tmp_path):
+    rare, punctual = "brittle, dented, leaking, rusty", at("01-03")
+    messages = [(1, punctual, " ".join(f"bad{n}" for n in range(6000)))] * 12
+    messages += [(5, punctual, " ".join(f"good{n}" for n in range(6000)))] * 12
+    messages += [(1, punctual, rare)] * 6
+    found = themes_of(spark, tmp_path, messages, ThemeSettings(topics=2))
+    assert (rare, 6) in [(theme.top_terms, theme.reviews) for theme in found]
+
+
+def test_each_followup_to_a_negative_review_gets_one_theme(spark, tmp_path):
+    # Messages made up for the test.
+    texts = ["it came broken, cracked", "It is the WRONG colour"] * 5 + ["?!", None]
+    followups = [(number, "bad", None, text) for number, text in enumerate(texts)]
+    tables = {
+        CUSTOMERS: [("c",)],
+        ORDERS: [("o1", "c"), ("o2", "c")],
+        REVIEWS: [("bad", "o1", 2), ("bad", "o2", 1), ("good", "o1", 5)],
+        REVIEW_FOLLOWUPS: followups * 2 + [(98, "good", None, "fine"), (99, None, None, "lost")],
+    }
+    themes = queries.followup_topics(spark, write_tables(tmp_path, tables), None, ThemeSettings(2))
+    assert_same_rows(
+        themes.select(F.substring_index("top_terms", ",", 2), "reviews", "average_review_score"),
+        [("broken, came", 5, 1), ("colour, is", 5, 1), (None, 1, 1)],
+    )
