@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.insights import (
     accounts,
+    allocation,
     assortment,
     baskets,
     cities,
@@ -15,6 +16,7 @@ from marketlens.insights import (
     loyalty,
     reconciliation,
     sellers,
+    track_record,
 )
 from marketlens.plans.views import order_items_enriched, order_summary
 from marketlens.sources.schemas import ORDERS
@@ -145,3 +147,21 @@ def canonical_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     Cities are typed by hand, so they vary in case, accents and spaces and do not group as they are.
     """
     return cities.canonical_city_names(Marketplace.read(spark, tables_dir))
+
+
+def allocate_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's share of what its order was paid, per payment type.
+
+    The shares of an order add up to its payments to the cent, so money paid can be reported by
+    seller or product without counting anything twice.
+    """
+    return allocation.allocate_payments(Marketplace.read(spark, tables_dir))
+
+
+def seller_record_at_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every sale, the seller's orders, late deliveries and score as known at that moment.
+
+    Nothing that happened later leaks in, so this shows whether a bad order could have been
+    foreseen, and is safe to use as input to a model.
+    """
+    return track_record.seller_record_at_purchase(Marketplace.read(spark, tables_dir))
