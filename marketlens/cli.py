@@ -7,7 +7,7 @@ import logging
 import sys
 from argparse import SUPPRESS, ArgumentParser
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -17,6 +17,7 @@ from marketlens.catalog import QUERIES
 from marketlens.dashboard.export import export_from_csv
 from marketlens.dashboard.slices import Slice
 from marketlens.dashboard.view import serve_view
+from marketlens.jobs.order_history import OrderHistory
 from marketlens.jobs.rebuild import attach_warehouse, rebuild_tables
 from marketlens.learning.delivery_time import score_open_orders
 from marketlens.learning.review_risk import score_unreviewed_orders
@@ -80,6 +81,11 @@ def _score(spark: SparkSession, tables_dir: str, model_dir: str, model: str) ->
     return _SCORERS[model](Marketplace.read(spark, tables_dir), model_dir)
 
 
+def _as_of(spark: SparkSession, history_dir: str, moment: datetime) -> DataFrame:
+    """Give the orders as they stood at a moment, from a stored history."""
+    return OrderHistory(spark, history_dir).as_of(moment)
+
+
 def _choose_query(parser: ArgumentParser, options: dict[str, Any]) -> Callable[..., DataFrame]:
     """The query that ``run`` names. The options are turned into its keyword arguments."""
     name = options.pop("query")
@@ -124,6 +130,7 @@ def _build_parser() -> ArgumentParser:
     export = add("export", export_from_csv, "csv_dir", "export_dir")
     panels = add("panels", serve_view, "export_dir")
     score = add("score", _score, "tables_dir", "model_dir")
+    add("as-of", _as_of, "history_dir").add_argument("moment", type=datetime.fromisoformat)
 
     rebuild.add_argument(
         "--store-views", action="store_true", help="store the joined views, for faster reports"
@@ -134,6 +141,7 @@ def _build_parser() -> ArgumentParser:
     audit.add_argument("--by-header", action="store_true", help="bind columns by name")
     run.add_argument("--output-dir", help="where a job keeps its tables, progress or model")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream polling, e.g. '1 minute'")
+    run.add_argument("--lanes", type=int, help="tasks that share one order's complaints")
     run.add_argument("--cutoff", type=date.fromisoformat, help="first day not to learn from")
     for command in (rebuild, run):
         command.add_argument("--strict", action="store_true", help="fail on a violated constraint")

@@ -13,6 +13,8 @@ HANDED_TO_CARRIER = "order_delivered_carrier_date"
 DELIVERED = "order_delivered_customer_date"
 ESTIMATED = "order_estimated_delivery_date"
 PERSON = "customer_unique_id"
+# Stored orders lie in one folder for each value of this column.
+PURCHASE_MONTH = "purchase_month"
 
 UNKNOWN = "unknown"
 HIGHEST_NEGATIVE_SCORE = 2

@@ -6,6 +6,8 @@ saving has any effect on them.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ from marketlens.functions.columns import ColumnOrName, as_column
 SECONDS_PER_DAY = 86_400
 
 
+def time_literal(moment: datetime) -> Column:
+    """A constant zone-less timestamp. A plain literal would be read in the machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Exact seconds from ``start`` to ``end``, as a decimal."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
