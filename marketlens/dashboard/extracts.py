@@ -19,7 +19,7 @@ from marketlens.operators.counting import union_all
 from marketlens.operators.joins import join_parent
 from marketlens.operators.ordering import with_position
 from marketlens.plans.cleaning import CATEGORY, ENGLISH
-from marketlens.plans.views import commercial, commercial_order_ids, with_customer
+from marketlens.plans.views import commercial, commercial_order_ids, sales_only, with_customer
 from marketlens.sources.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -96,7 +96,7 @@ def display_orders(market: Marketplace, baskets: DataFrame | None = None) -> Dat
     Given :func:`order_baskets`, only orders that have one are kept, and they gain its columns.
     """
     scores = market[REVIEWS].groupBy("order_id").agg(mean("review_score", MEASURE).alias("score"))
-    orders, totals = market[ORDERS].join(scores, "order_id", "left"), []
+    orders, totals = sales_only(market)[ORDERS].join(scores, "order_id", "left"), []
     if baskets is not None:
         orders, totals = orders.join(baskets, "order_id"), baskets.drop("order_id").columns
     days = elapsed_seconds(PURCHASED, DELIVERED) / SECONDS_PER_DAY

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.dashboard import extracts
+from marketlens.sources.schemas import CUSTOMERS
 from marketlens.sources.tables import Marketplace
 
 
@@ -46,15 +49,19 @@ class Facts(Protocol):
     def heads_with(self, baskets: DataFrame) -> DataFrame:
         """The heads joined to a frame of per-order totals, in the way that suits the source."""
 
-    def during(self, months: Column) -> Facts:
-        """Facts that may lack the orders whose ``month`` fails a condition, if that saves work."""
+    def during(self, first: str | None, last: str | None) -> Facts:
+        """Facts that may lack the orders outside a range of months, if that saves work."""
+
+    def in_states(self, states: Collection[str]) -> Facts:
+        """Facts that may lack the orders of other states, if that saves work."""
 
 
 class TableFacts:
     """:class:`Facts` computed from the marketplace tables, without an export in between."""
 
-    def __init__(self, market: Marketplace):
+    def __init__(self, market: Marketplace, unfiltered: Marketplace | None = None):
         self._market = market
+        self._unfiltered = unfiltered or market
 
     @cached_property
     def heads(self) -> DataFrame:
@@ -74,7 +81,7 @@ class TableFacts:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return extracts.extract_calendar(self._market)
+        return extracts.extract_calendar(self._unfiltered)
 
     @cached_property
     def sellers(self) -> DataFrame:
@@ -83,5 +90,13 @@ class TableFacts:
     def heads_with(self, baskets: DataFrame) -> DataFrame:
         return extracts.dated(extracts.display_orders(self._market, baskets))
 
-    def during(self, months: Column) -> TableFacts:
-        return self
+    def during(self, first: str | None, last: str | None) -> TableFacts:
+        bounds = (month and date.fromisoformat(f"{month}-01") for month in (first, last))
+        return TableFacts(self._market.purchased_between(*bounds), self._unfiltered)
+
+    def in_states(self, states: Collection[str]) -> TableFacts:
+        state = F.col("customer_state")
+        # A missing state is shown as the empty one.
+        is_chosen = state.isin(*states) | (state.isNull() & F.lit("" in states))
+        market = self._market.filtered(CUSTOMERS, lambda customers: customers.where(is_chosen))
+        return TableFacts(market, self._unfiltered)

@@ -15,7 +15,7 @@ from marketlens.functions.columns import any_of
 from marketlens.functions.numbers import total
 from marketlens.operators.joins import join_parent
 
-_MONTH = re.compile(r"\d{4}-(0[1-9]|1[0-2])")
+_MONTH = re.compile(r"(?!0000)\d{4}-(0[1-9]|1[0-2])")
 
 
 @dataclass(frozen=True)
@@ -79,6 +79,7 @@ def slice_items(
     Each item gains its order's ``month`` and ``state``.
     """
     slices = [each.widened(ignore_state, ignore_category) for each in _checked(slices)]
+    facts = _around(facts, slices)
     heads = facts.heads.where(any_of(each.covers_order() for each in slices))
     items = facts.items.where(any_of(each.covers_item() for each in slices))
     placed = join_parent(items, heads.select("order_id", "month", "state"), "order_id")
@@ -92,10 +93,10 @@ def slice_orders(facts: Facts, slices: Sequence[Slice], ignore_state: bool = Fal
     ``revenue``, ``freight`` and ``item_count`` describe the whole order, while ``slice_revenue``
     and ``slice_freight`` cover only the items of the slice's category.
     """
-    slices = [each.widened(ignore_state) for each in slices]
+    slices = [each.widened(ignore_state) for each in _checked(slices)]
     # The second condition follows from the first, but applies before orders are repeated.
     is_wanted = F.col("slice").isNotNull() & any_of(each.covers_order() for each in slices)
-    return tag_orders(facts, slices).where(is_wanted)
+    return tag_orders(_around(facts, slices), slices).where(is_wanted)
 
 
 def tag_orders(facts: Facts, slices: Sequence[Slice]) -> DataFrame:
@@ -125,6 +126,14 @@ def orders_holding(items: DataFrame, orders: DataFrame) -> DataFrame:
     return shares.join(orders, "order_id")
 
 
+def _around(facts: Facts, slices: Sequence[Slice]) -> Facts:
+    """Facts whose scans skip the months and states that none of the slices wants."""
+    firsts, lasts = zip(*(each.months for each in slices))
+    facts = facts.during(min(firsts) if all(firsts) else None, max(lasts) if all(lasts) else None)
+    states = {each.state for each in slices}
+    return facts if None in states else facts.in_states(sorted(states))
+
+
 def _category_part(category: str) -> Column:
     """Aggregate: an order's revenue and freight in one category, null without such an item."""
     chosen = _is_chosen("category", category)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -41,7 +42,7 @@ class ExportFacts:
     """
 
     release: Release
-    months: Column | None = None
+    months: Slice = Slice()
 
     @classmethod
     def read(cls, spark: SparkSession, export_dir: str) -> ExportFacts:
@@ -77,13 +78,18 @@ class ExportFacts:
     def heads_with(self, baskets: DataFrame) -> DataFrame:
         return self.heads.join(baskets, "order_id")
 
-    def during(self, months: Column) -> ExportFacts:
-        return replace(self, months=months)
+    def during(self, first: str | None, last: str | None) -> ExportFacts:
+        months = Slice(month_from=first, month_to=last)
+        return self if months == self.months else replace(self, months=months)
+
+    def in_states(self, states: Collection[str]) -> ExportFacts:
+        return self
 
     def _read(self, dataset: str, *amounts: str) -> DataFrame:
         keys = {"order_idx": "order_id", "customer_idx": PERSON, "seller_idx": "seller_id"}
-        frame = read_dataset(self.release, dataset, self.months).withColumnsRenamed(keys)
-        return frame.withColumns({name: F.col(name).cast(MONEY) for name in amounts})
+        frame = read_dataset(self.release, dataset, self.months.covers_month())
+        money = {name: F.col(name).cast(MONEY) for name in amounts}
+        return frame.withColumnsRenamed(keys).withColumns(money)
 
     def _decode(self, frame: DataFrame, dictionary: str, name: str) -> DataFrame:
         code = f"{name}_idx"
@@ -93,8 +99,8 @@ class ExportFacts:
 def compute_panels(facts: Facts, choice: Slice) -> dict[str, DataFrame]:
     """All eight panels for one slice. Its orders and items are selected once and shared."""
     # A buyer's cohort can lie before the slice, but not after it.
-    history = facts.during(Slice(month_to=choice.months[1]).covers_month()).orders
-    facts = facts.during(choice.covers_month())
+    history = facts.during(None, choice.months[1]).orders
+    facts = facts.during(*choice.months)
     any_state = checkpoint(slice_items(facts, [choice], ignore_state=True))
     items = any_state.where(choice.covers_order())
     orders = checkpoint(orders_holding(items, facts.orders.where(choice.covers_order())))

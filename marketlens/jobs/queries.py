@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs import monthly_refresh, new_orders, quarantine, report_suite
+from marketlens.jobs.order_history import OrderHistory
 from marketlens.jobs.stored_orders import open_orders
-from marketlens.sources.schemas import CUSTOMERS, ORDER_UPDATES
+from marketlens.sources.schemas import CUSTOMERS, ORDER_UPDATES, ORDERS
 from marketlens.sources.scratch import work_folder
 from marketlens.sources.tables import Marketplace
 
@@ -72,11 +73,28 @@ def refresh_monthly_sales(
     """Upsert the order feed, refresh the stored months it touches, and show how they moved.
 
     An update can cancel an order or move it to another month. Only the months concerned are
-    recomputed, and the outcome equals a full recomputation.
+    recomputed, and the outcome equals a full recomputation. Changes are measured from the first
+    load, so a rerun reports the same.
     """
     market, output_dir = Marketplace.read(spark, tables_dir), output_dir or work_folder(spark)
     orders, sales_dir = open_orders(spark, market, output_dir), f"{output_dir}/monthly_sales"
-    before = monthly_refresh.refresh_monthly_sales(orders, market, sales_dir)
+    monthly_refresh.refresh_monthly_sales(orders, market, sales_dir)
     orders.upsert(market.delivered(ORDER_UPDATES))
     after = monthly_refresh.refresh_monthly_sales(orders, market, sales_dir)
+    before = monthly_refresh.first_monthly_sales(orders, market, sales_dir)
     return monthly_refresh.compare_months(before, after)
+
+
+def order_version_history(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add the order feed to the stored history, and give every state of every order.
+
+    Each state has the period in which it held, so reports can be run again as of an earlier time.
+    A version that arrives late takes its place among the stored ones, and one that changes nothing
+    starts no period.
+    """
+    market, output_dir = Marketplace.read(spark, tables_dir), output_dir or work_folder(spark)
+    history = OrderHistory(spark, f"{output_dir}/history").initialise(market[ORDERS])
+    history.apply(market.delivered(ORDER_UPDATES))
+    return history.read()

@@ -14,9 +14,16 @@ from marketlens.session import apply_defaults, run_concurrently
 from marketlens.sources.csv_files import csv_path, read_csv
 from marketlens.sources.folders import Folder
 from marketlens.sources.releases import Release, Releases
-from marketlens.sources.schemas import CATEGORIES, GEOLOCATION, PRODUCTS, WAREHOUSE_TABLES, Table
+from marketlens.sources.schemas import (
+    CATEGORIES,
+    GEOLOCATION,
+    ORDERS,
+    PRODUCTS,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from marketlens.sources.scratch import checkpoint, staging
-from marketlens.sources.tables import Marketplace
+from marketlens.sources.tables import Marketplace, store_by_month
 
 _SUMMARY_COLUMNS = ("kind", "name", "row_count")
 _VALIDATIONS = (
@@ -39,8 +46,9 @@ def rebuild_tables(
 
     Returns ``(kind, name, row_count)``: the rows of each table and view, and the delivered rows
     that break each constraint. Those rows are stored all the same, unless ``strict`` is set: then
-    the job raises :class:`~marketlens.plans.constraints.ConstraintViolation`. After that, or after
-    a value that cannot be parsed, the previous warehouse stays in force.
+    the job raises :class:`~marketlens.plans.constraints.ConstraintViolation` before it writes any
+    table. After that, or after a value that cannot be parsed, the previous warehouse stays in
+    force. Orders are stored in a folder per purchase month.
 
     ``store_views`` also writes out the views, those of items and orders in a folder per month. That
     takes about as much space again, but reports then join nothing and skip the months they omit.
@@ -49,25 +57,23 @@ def rebuild_tables(
     of the catalog, name a ``database``; that implies ``store_views``.
     """
     apply_defaults(spark)
-    with Releases(spark, warehouse_dir).publish() as release, staging(spark) as area:
+    with staging(spark) as area:
 
         def load(table: Table) -> DataFrame:
             return area.keep(read_csv(spark, csv_path(csv_dir, table, file_names), table.schema))
 
         loaded = run_concurrently(spark, load, WAREHOUSE_TABLES)
-        stored = run_concurrently(
-            spark, lambda table: release.write(table.name, _clean(table, loaded)), WAREHOUSE_TABLES
-        )
-        delivered = Marketplace.of({**loaded, GEOLOCATION: stored[GEOLOCATION]})
-        tables = {table.name: rows for table, rows in stored.items()}
-        if store_views or database:
-            _store_views(release)
-        views = all_views(Marketplace.in_warehouse(release))
-
-        summary = _summarise(spark, delivered, tables, views)
+        findings = _validate(spark, Marketplace.of(loaded))
         if strict:
-            constraints.enforce(summary.where(F.col("kind") == "constraint").drop("kind"))
-        summary = release.write("summary", summary.coalesce(1))
+            constraints.enforce(findings)
+
+        with Releases(spark, warehouse_dir).publish() as release:
+            stored = run_concurrently(spark, lambda table: _store(release, table, loaded), loaded)
+            tables = {table.name: rows for table, rows in stored.items()}
+            if store_views or database:
+                _store_views(release)
+            views = all_views(Marketplace.in_warehouse(release))
+            summary = release.write("summary", _summarise(tables, views, findings).coalesce(1))
     _register(tables | views)
     if database:
         _publish_in_catalog(release, database, tables | views)
@@ -78,8 +84,21 @@ def attach_warehouse(spark: SparkSession, warehouse_dir: str) -> None:
     """Make the current warehouse's nine tables and four views available to a session's SQL."""
     apply_defaults(spark)
     release = Releases(spark, warehouse_dir).current()
-    _register({table.name: release.read(table.name) for table in WAREHOUSE_TABLES})
-    _register(all_views(Marketplace.in_warehouse(release)))
+    warehouse = Marketplace.in_warehouse(release)
+    tables = {table.name: warehouse.delivered(table) for table in WAREHOUSE_TABLES}
+    _register(tables | {GEOLOCATION.name: release.read(GEOLOCATION.name)} | all_views(warehouse))
+
+
+def _validate(spark: SparkSession, delivered: Marketplace) -> DataFrame:
+    """Count the violations now, while the delivered rows are still staged."""
+    counts = run_concurrently(spark, lambda validate: checkpoint(validate(delivered)), _VALIDATIONS)
+    return union_all(counts.values())
+
+
+def _store(release: Release, table: Table, loaded: Mapping[Table, DataFrame]) -> DataFrame:
+    if table is ORDERS:
+        return store_by_month(release, table.name, _clean(table, loaded))
+    return release.write(table.name, _clean(table, loaded))
 
 
 def _clean(table: Table, loaded: Mapping[Table, DataFrame]) -> DataFrame:
@@ -119,19 +138,12 @@ def _publish_in_catalog(release: Release, database: str, frames: Mapping[str, Da
 
 
 def _summarise(
-    spark: SparkSession,
-    delivered: Marketplace,
-    tables: Mapping[str, DataFrame],
-    views: Mapping[str, DataFrame],
+    tables: Mapping[str, DataFrame], views: Mapping[str, DataFrame], findings: DataFrame
 ) -> DataFrame:
-    """Count the stored rows and the violations now, while the delivered rows are still staged."""
-    counts = [
-        ("table", count_rows(tables)),
-        ("view", count_rows(views)),
-        *(("constraint", validate(delivered)) for validate in _VALIDATIONS),
-    ]
-    parts = [rows.select(F.lit(kind), "*").toDF(*_SUMMARY_COLUMNS) for kind, rows in counts]
-    return union_all(run_concurrently(spark, checkpoint, parts).values())
+    counts = {"table": count_rows(tables), "view": count_rows(views), "constraint": findings}
+    return union_all(
+        rows.select(F.lit(kind), "*").toDF(*_SUMMARY_COLUMNS) for kind, rows in counts.items()
+    )
 
 
 def _register(frames: Mapping[str, DataFrame]) -> None:

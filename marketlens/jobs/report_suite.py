@@ -84,7 +84,10 @@ def _shared_inputs(
     spark: SparkSession, market: Marketplace, area: Staging
 ) -> dict[str, DataFrame | Marketplace]:
     """The reports' inputs. The two views that need large joins are computed only once."""
-    joined = views.joined_views(market)
+    joined = {
+        views.ITEM_VIEW: views.order_items_enriched(views.sales_only(market)),
+        views.ORDER_VIEW: views.order_summary(market),
+    }
 
     def once(name: str) -> DataFrame:
         needed = joined[name].drop(*_UNREPORTED)

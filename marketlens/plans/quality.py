@@ -1,4 +1,8 @@
-"""Six data-quality reports. They describe the data and never stop a job."""
+"""Six data-quality reports. They describe the data and never stop a job.
+
+On raw tables they count the rows as delivered. On a warehouse they count the stored rows, so
+exact copies and blank categories are gone; the summary of the rebuild tells what was delivered.
+"""
 
 from __future__ import annotations
 

@@ -2,6 +2,7 @@
 
 A commercial order has any status but canceled or unavailable. Revenue is the sum of item prices,
 without freight. Checks count rows as they were delivered; everything else counts a row once.
+On a warehouse the checks describe what was stored, which is cleaned and free of exact copies.
 """
 
 from __future__ import annotations
@@ -15,11 +16,20 @@ from marketlens.plans import (
     delivery,
     payments,
     products,
+    profiling,
     quality,
     sales,
     views,
 )
-from marketlens.sources.schemas import CATEGORIES, GEOLOCATION, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
+from marketlens.sources.schemas import (
+    CATEGORIES,
+    GEOLOCATION,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    REVIEWS,
+    WAREHOUSE_TABLES,
+)
 from marketlens.sources.tables import Marketplace
 
 
@@ -41,6 +51,15 @@ def fill_blank_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.fill_blank_category(Marketplace.read(spark, tables_dir)[PRODUCTS])
 
 
+def ensure_unknown_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category table with a row for 'unknown', where products without a category belong.
+
+    If exactly that name is listed already, nothing changes, whatever its translation.
+    """
+    categories = Marketplace.read(spark, tables_dir)[CATEGORIES]
+    return cleaning.ensure_unknown_category(categories).drop("added")
+
+
 def backfill_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category table, completed with every category that products use.
 
@@ -77,22 +96,22 @@ def validate_value_checks(spark: SparkSession, tables_dir: str, strict: bool = F
     return constraints.validate_value_checks(Marketplace.read(spark, tables_dir), strict=strict)
 
 
-def validate_state_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers and sellers whose state is not two capital letters."""
+def validate_state_codes(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Customers and sellers whose state is not two capital letters; ``strict`` raises on any."""
     market = Marketplace.read(spark, tables_dir)
-    return constraints.validate_value_checks(market, constraints.STATE_CHECKS)
+    return constraints.validate_value_checks(market, constraints.STATE_CHECKS, strict)
 
 
-def validate_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders with an unlisted status and payments of an unlisted type."""
+def validate_domains(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Orders with an unlisted status and payments of an unlisted type; ``strict`` raises on any."""
     market = Marketplace.read(spark, tables_dir)
-    return constraints.validate_value_checks(market, constraints.DOMAIN_CHECKS)
+    return constraints.validate_value_checks(market, constraints.DOMAIN_CHECKS, strict)
 
 
-def validate_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Items, payments and reviews with a number out of range."""
+def validate_ranges(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Items, payments and reviews with a number out of range; ``strict`` raises on any."""
     market = Marketplace.read(spark, tables_dir)
-    return constraints.validate_value_checks(market, constraints.RANGE_CHECKS)
+    return constraints.validate_value_checks(market, constraints.RANGE_CHECKS, strict)
 
 
 def validate_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,6 +174,16 @@ def untranslated_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.untranslated_categories(Marketplace.read(spark, tables_dir))
 
 
+def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls, blanks, distinct values, extremes and the commonest value of every column.
+
+    Covers the nine exports as delivered, to show faults that the fixed checks do not look for.
+    """
+    market = Marketplace.read(spark, tables_dir)
+    tables = {table.name: market.delivered(table) for table in WAREHOUSE_TABLES}
+    return profiling.profile_tables(tables)
+
+
 def order_items_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each unit sold, with its order, buyer, category and seller.
 
@@ -179,7 +208,7 @@ def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     Covers commercial orders, with their mean value and basket size. Months without a sale are
     absent.
     """
-    return views.monthly_sales(order_summary(spark, tables_dir))
+    return views.monthly_sales(_sold_orders(spark, tables_dir))
 
 
 def customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,7 +217,7 @@ def customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     Covers commercial orders, across all customer records of a person. Lifetime value is the revenue
     so far.
     """
-    return views.customer_metrics(order_summary(spark, tables_dir))
+    return views.customer_metrics(_sold_orders(spark, tables_dir))
 
 
 def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +226,7 @@ def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row over commercial orders: revenue, order value, buyers, the share of them who bought
     again, delivery time and review score.
     """
-    return sales.headline_kpis(order_summary(spark, tables_dir))
+    return sales.headline_kpis(_sold_orders(spark, tables_dir))
 
 
 def monthly_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,7 +243,7 @@ def category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Covers the items of commercial orders. Categories that share an English name are one category.
     """
-    return sales.category_revenue(order_items_enriched(spark, tables_dir))
+    return sales.category_revenue(_sold_items(spark, tables_dir))
 
 
 def state_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,7 +252,7 @@ def state_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     Covers the items of commercial orders, so an order without items is not counted. States are
     taken exactly as written.
     """
-    return sales.state_revenue(order_items_enriched(spark, tables_dir))
+    return sales.state_revenue(_sold_items(spark, tables_dir))
 
 
 def top_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +261,7 @@ def top_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     Covers the items of commercial orders. Equal revenues share a rank, and a tie for the last place
     goes to the lower id.
     """
-    return sales.top_sellers(order_items_enriched(spark, tables_dir))
+    return sales.top_sellers(_sold_items(spark, tables_dir))
 
 
 def repeat_customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,7 +286,7 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     Comparing cohorts at the same age shows whether loyalty is improving. Months in which nobody of
     a cohort bought have no row.
     """
-    return customers.cohort_retention(order_summary(spark, tables_dir))
+    return customers.cohort_retention(_sold_orders(spark, tables_dir))
 
 
 def monthly_basket_size(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,7 +294,7 @@ def monthly_basket_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The gap between the two means tells several units of one product from mixed baskets.
     """
-    return customers.monthly_basket_size(order_summary(spark, tables_dir))
+    return customers.monthly_basket_size(_sold_orders(spark, tables_dir))
 
 
 def best_worst_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,7 +303,7 @@ def best_worst_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     Ranks by units sold and then revenue. Products that never sold are not listed, and all that tie
     for a listed rank are.
     """
-    return products.best_worst_products(order_items_enriched(spark, tables_dir))
+    return products.best_worst_products(_sold_items(spark, tables_dir))
 
 
 def category_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,7 +311,7 @@ def category_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The tables hold no costs, so this stands in for margin. It shows where shipping eats the price.
     """
-    return products.category_margin(order_items_enriched(spark, tables_dir))
+    return products.category_margin(_sold_items(spark, tables_dir))
 
 
 def delivery_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,7 +319,7 @@ def delivery_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Covers commercial orders, in whole days from purchase to delivery, with the worst state first.
     """
-    return delivery.delivery_by_state(order_summary(spark, tables_dir))
+    return delivery.delivery_by_state(_sold_orders(spark, tables_dir))
 
 
 def review_by_delivery_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,7 +338,8 @@ def review_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     lowest scores come first.
     """
     market = Marketplace.read(spark, tables_dir)
-    return delivery.review_by_category(views.order_items_enriched(market), market[REVIEWS])
+    items = views.order_items_enriched(views.sales_only(market))
+    return delivery.review_by_category(items, market[REVIEWS])
 
 
 def negative_review_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,3 +366,11 @@ def installment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     Shows how much is bought on credit, and whether larger amounts are spread further.
     """
     return payments.installment_profile(Marketplace.read(spark, tables_dir)[PAYMENTS])
+
+
+def _sold_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.order_items_enriched(views.sales_only(Marketplace.read(spark, tables_dir)))
+
+
+def _sold_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.order_summary(views.sales_only(Marketplace.read(spark, tables_dir)))

@@ -1,10 +1,10 @@
 -- Sales figures at four grains, told apart by the dimension.
 SELECT dimension, member,
-       len(list_distinct(list(order_id))) AS orders,
-       len(list_distinct(list(customer_unique_id))) AS customers,
-       count(order_item_id) AS units_sold,
+       count(DISTINCT order_id) AS orders,
+       count(DISTINCT customer_unique_id) AS customers,
+       count(*) AS units_sold,
        sum(price)::DECIMAL(20, 2) AS revenue,
-       mean(price)::DECIMAL(30, 9)::DECIMAL(12, 2) AS average_price,
+       avg(price)::DECIMAL(30, 9)::DECIMAL(12, 2) AS average_price,
        rank() OVER by_revenue AS place,
        dense_rank() OVER by_revenue AS dense_place
 FROM (

@@ -35,6 +35,16 @@ def commercial(view: DataFrame) -> DataFrame:
     return view.where("is_commercial_order")
 
 
+def sales_only(market: Marketplace) -> Marketplace:
+    """A marketplace for views of which only the :func:`commercial` rows will be used.
+
+    Spark cannot move that filter past the removal of copies, so it is applied before.
+    """
+    if market.stores(ORDER_VIEW):
+        return market
+    return market.filtered(ORDERS, lambda orders: orders.where(is_commercial()))
+
+
 def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The order rows that have a customer record, with it and with their delivery outcome."""
     return join_parent(orders, customers, "customer_id").withColumns(

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from datetime import date, datetime
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
+from marketlens.functions.business import PURCHASE_MONTH, PURCHASED
+from marketlens.functions.times import month_start, time_literal
 from marketlens.operators.joins import narrow_to
 from marketlens.session import apply_defaults
 from marketlens.sources.releases import Release, Releases
-from marketlens.sources.schemas import BUSINESS_TABLES, Table
+from marketlens.sources.schemas import BUSINESS_TABLES, ORDERS, Table, schema_of
 
 
 class Marketplace:
@@ -47,7 +52,12 @@ class Marketplace:
     @classmethod
     def in_warehouse(cls, release: Release) -> Marketplace:
         """Open one release of a warehouse, from which the load has removed all copies."""
-        return cls(lambda table: release.read(table.name, table.schema), BUSINESS_TABLES, release)
+        by_month = {ORDERS: with_month_folder(ORDERS.schema)}
+
+        def open_table(table: Table) -> DataFrame:
+            return release.read(table.name, by_month.get(table, table.schema))
+
+        return cls(open_table, BUSINESS_TABLES, release)
 
     @classmethod
     def of(cls, frames: Mapping[Table, DataFrame], distinct: Iterable[Table] = ()) -> Marketplace:
@@ -56,8 +66,9 @@ class Marketplace:
         return cls(frames.__getitem__, distinct)
 
     def delivered(self, table: Table) -> DataFrame:
-        """The table's rows as they came, every copy included."""
-        return self._open_table(table)
+        """The table's rows as they came, every copy included; a warehouse no longer has copies."""
+        rows = self._open_table(table)
+        return rows.drop(PURCHASE_MONTH) if table is ORDERS else rows
 
     def __getitem__(self, table: Table) -> DataFrame:
         """The table with each row once.
@@ -82,7 +93,7 @@ class Marketplace:
     def replacing(self, frames: Mapping[Table, DataFrame], distinct: bool = True) -> Marketplace:
         """The same marketplace with some tables swapped; ``distinct`` describes the new frames."""
         return Marketplace(
-            lambda table: frames[table] if table in frames else self.delivered(table),
+            lambda table: frames[table] if table in frames else self._open_table(table),
             self._distinct.union(frames) if distinct else self._distinct.difference(frames),
         )
 
@@ -93,6 +104,34 @@ class Marketplace:
         """
         return self.replacing({table: keep(self.delivered(table))}, table in self._distinct)
 
+    def purchased_between(self, first: date | None, last: date | None) -> Marketplace:
+        """The same marketplace with only the orders of a range of months, open where ``None``.
+
+        Months are given by their first day. The bounds reach the scan, and on a warehouse the
+        folders of other months are not opened.
+        """
+        orders = self._open_table(ORDERS)
+        is_filed = PURCHASE_MONTH in orders.columns
+        month = F.col(PURCHASE_MONTH) if is_filed else month_start(PURCHASED)
+        if first is not None:
+            start = time_literal(datetime(first.year, first.month, 1))
+            orders = orders.where((month >= first) & (F.col(PURCHASED) >= start))
+        if last is not None:
+            end = time_literal(datetime(last.year, last.month, 1)) + F.expr("INTERVAL 1 MONTH")
+            orders = orders.where((month <= last) & (F.col(PURCHASED) < end))
+        return self.replacing({ORDERS: orders}, ORDERS in self._distinct)
+
     def narrowed(self, table: Table, batch: DataFrame) -> Marketplace:
         """The same marketplace, prepared for joining a table to a batch that holds its key."""
         return self.filtered(table, lambda rows: narrow_to(rows, batch, table.key[0]))
+
+
+def with_month_folder(schema: StructType) -> StructType:
+    """The schema with which :func:`store_by_month` has stored rows of this one."""
+    return StructType([*schema, *schema_of(**{PURCHASE_MONTH: DateType()})])
+
+
+def store_by_month(release: Release, dataset: str, orders: DataFrame) -> DataFrame:
+    """Write order rows into one folder per purchase month, and return them as stored."""
+    filed = orders.withColumn(PURCHASE_MONTH, month_start(PURCHASED))
+    return release.write(dataset, filed, PURCHASE_MONTH).drop(PURCHASE_MONTH)

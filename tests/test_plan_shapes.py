@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens import Marketplace
+from marketlens import Marketplace, Slice
 from marketlens.catalog import QUERIES
 from marketlens.operators.joins import join_parent
 from marketlens.plans import sales, views
@@ -115,8 +115,21 @@ def test_all_slices_share_one_scan_of_the_items(spark, tiny_dir, name):
         ("top_customers", "TakeOrderedAndProject"),
         ("top_sellers", "TakeOrderedAndProject"),
         ("slice_top_sellers", r"WindowGroupLimit .*Partial"),
+        ("category_revenue", r"PushedFilters: \[Or\(IsNull\(order_status"),
+        ("monthly_sales", r"PushedFilters: \[Or\(IsNull\(order_status"),
         ("load_csv_typed", r"PushedFilters: \[[^\]]*EqualTo\(dataset"),
     ],
 )
 def test_rows_are_cut_before_they_are_shuffled(spark, tiny_dir, name, node):
     assert re.search(node, final_plan(QUERIES[name](spark, tiny_dir)))
+
+
+@pytest.mark.parametrize("name", ["slice_orders", "slice_items"])
+def test_the_filters_of_a_slice_reach_the_scans(spark, tiny_dir, name):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(QUERIES[name](spark, tiny_dir, [Slice("", "2024-03", "2024-03", "KA")]))
+    pushed = " ".join(re.findall(r"PushedFilters: (.*?), ReadSchema", plan))
+
+    assert "GreaterThanOrEqual(order_purchase_timestamp,2024-03-01" in pushed
+    assert "LessThan(order_purchase_timestamp,2024-04-01" in pushed
+    assert "EqualTo(customer_state,KA)" in pushed and "IsNull(order_status)" in pushed

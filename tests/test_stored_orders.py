@@ -5,14 +5,24 @@ from decimal import Decimal
 import pytest
 
 from marketlens import Marketplace
+from marketlens.jobs import queries
 from marketlens.jobs.monthly_refresh import refresh_monthly_sales
 from marketlens.jobs.new_orders import append_orders
+from marketlens.jobs.order_history import OrderHistory
 from marketlens.jobs.stored_orders import StoredOrders, open_orders
 from marketlens.plans import views
 from marketlens.sources.schemas import CUSTOMERS, ITEMS, ORDER_UPDATES, ORDERS
 from tests import samples
 from tests.samples import at
-from tests.support import assert_same_rows, defined_rows, frame, rows_of, stopped
+from tests.support import (
+    as_text,
+    assert_same_rows,
+    defined_rows,
+    frame,
+    rows_of,
+    stopped,
+    write_tables,
+)
 
 pytestmark = pytest.mark.usefixtures("large_tables")
 
@@ -87,3 +97,67 @@ def test_refresh_leaves_untouched_months_as_stored(spark, tmp_path, example_dir)
     without_items = market.replacing({ITEMS: frame(spark, ITEMS.schema, [])})
     months = refresh_monthly_sales(orders, without_items, sales_dir).orderBy("order_month")
     assert rows_of(months, "revenue") == [(Decimal(850),), (0,)]
+
+
+def test_refresh_opens_only_the_orders_of_stale_months(spark, tmp_path, example_dir):
+    market, sales_dir = Marketplace.read(spark, example_dir), str(tmp_path / "sales")
+    orders = open_orders(spark, market, str(tmp_path))
+    refresh_monthly_sales(orders, market, sales_dir)
+    orders.upsert(feed(spark, (1, "o5", "c5", "canceled", at("03-15"))))
+
+    # The other months are corrupted for the test, so reading any of them would fail.
+    others = list(tmp_path.glob("orders/*/orders.parquet/*=2020-0[14]-01/*.parquet"))
+    assert all(file.write_text("not Parquet") for file in others) and len(others) >= 2
+    months = as_text(refresh_monthly_sales(orders, market, sales_dir), "order_month", "orders")
+    assert sorted(months) == ["2020-01-01 2", "2020-03-01 1"]
+
+
+@pytest.mark.parametrize("publications", [0, 1, 2, 3])
+def test_the_refresh_job_reports_the_same_after_a_stop_and_a_rerun(spark, tmp_path, publications):
+    canceled, moved = (1, "o5", "c5", "canceled", at("03-15")), (2, "o2", "c2", None, at("06-01"))
+    updates = {ORDER_UPDATES: rows_of(feed(spark, canceled, moved))}
+    tables_dir = write_tables(tmp_path, samples.five_orders() | updates)
+
+    with stopped("after", skip=publications):
+        queries.refresh_monthly_sales(spark, tables_dir, str(tmp_path / "out"))
+    months = queries.refresh_monthly_sales(spark, tables_dir, str(tmp_path / "out"))
+    assert sorted(as_text(months)) == [
+        "2020-01-01 2 2 850.00 0 0.00",
+        "2020-03-01 0 0 0.00 -2 -40.01",
+        "2020-06-01 1 1 40.01 1 40.01",
+    ]
+
+
+def test_the_history_is_the_same_for_any_batches_and_stops(spark, tmp_path, odd_dir):
+    updates = samples.odd_marketplace()[ORDER_UPDATES]
+    first, second = (frame(spark, ORDER_UPDATES.schema, updates[half::2]) for half in (0, 1))
+    history = OrderHistory(spark, str(tmp_path), max_batches=3)
+    history.initialise(Marketplace.read(spark, odd_dir)[ORDERS])
+
+    with stopped("before"):
+        history.apply(first)
+    history.apply(second)
+    for batch in (first, second):
+        history.apply(batch)
+        assert_same_rows(history.read(), defined_rows("order_version_history", odd_dir))
+
+
+def test_a_late_version_can_turn_a_repetition_into_a_change(spark, tmp_path):
+    def version(update_id, day, order_id, status):
+        return (update_id, at(day), at("12-01"), order_id, None, status)
+
+    history = OrderHistory(spark, str(tmp_path))
+    history.initialise(frame(spark, ORDERS.schema, [("a", None, "open")]))
+    on_time = [version(1, "03-01", "a", "open"), version(2, "03-01", "b", "open")]
+    history.apply(frame(spark, ORDER_UPDATES.schema, on_time))
+    assert history.read().count() == 2
+
+    late = [version(4, "02-01", "a", "held"), version(3, "02-01", "a", "outvoted")]
+    history.apply(frame(spark, ORDER_UPDATES.schema, late))
+    assert sorted(row[:5] + row[6:7] for row in rows_of(history.read())) == [
+        ("a", 1, None, at("02-01"), False, "open"),
+        ("a", 2, at("02-01"), at("03-01"), False, "held"),
+        ("a", 3, at("03-01"), None, True, "open"),
+        ("b", 1, at("03-01"), None, True, "open"),
+    ]
+    assert as_text(history.as_of(at("02-01")), "order_id", "order_status") == ["a held"]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketlens import Marketplace
+from marketlens import Marketplace, Slice
 from marketlens.catalog import QUERIES
 from marketlens.jobs.quarantine import quarantine_invalid_rows, without_quarantined
 from marketlens.jobs.rebuild import attach_warehouse, rebuild_tables
@@ -18,6 +18,7 @@ from tests.support import (
     duck,
     final_plan,
     rows_of,
+    standalone_rows,
     stopped,
     write_csv_exports,
     write_tables,
@@ -39,7 +40,7 @@ def test_rebuild_stores_every_value_and_reports_every_violation(spark, tmp_path,
 
     expected = {
         **{t.name: duck(odd_dir, f"SELECT DISTINCT * FROM {t.name}") for t in COPIED_TABLES},
-        **{view: defined_rows(view, odd_dir) for view in VIEWS},
+        **{view: standalone_rows(spark, view, odd_dir) for view in VIEWS},
         "products": defined_rows("fill_blank_category", odd_dir),
         "product_categories": [row[:2] for row in defined_rows("backfill_categories", odd_dir)],
         "geolocation": defined_rows("assign_surrogate_key", odd_dir),
@@ -55,13 +56,35 @@ def test_rebuild_stores_every_value_and_reports_every_violation(spark, tmp_path,
         assert_same_rows(QUERIES[name](spark, warehouse), defined_rows(name, odd_dir))
 
 
+def test_a_slice_of_one_month_opens_only_that_months_orders(spark, tmp_path, example_dir):
+    warehouse, march = str(tmp_path / "warehouse"), [Slice("march", "2020-03", "2020-03")]
+    rebuild_tables(spark, write_csv_exports(tmp_path / "csv", samples.five_orders()), warehouse)
+    cohorts = QUERIES["slice_cohort_matrix"](spark, warehouse, march)
+    assert rows_of(cohorts, "cohort_month", "m2") == [("2020-01", 1)]
+
+    # The other months are corrupted for the test, so reading any of them would fail.
+    others = list(tmp_path.glob("warehouse/*/market_orders.parquet/*=2020-0[14]-01/*.parquet"))
+    assert all(file.write_text("not Parquet") for file in others) and len(others) >= 2
+    for name in ("slice_orders", "slice_items", "slice_kpis"):
+        expected = QUERIES[name](spark, example_dir, march)
+        assert_same_rows(QUERIES[name](spark, warehouse, march), expected)
+
+
+def test_checks_of_a_warehouse_count_the_stored_rows(spark, tmp_path):
+    csv_dir = write_csv_exports(tmp_path / "csv", {ORDERS: [("a",), ("a",), ("b", "c"), ("b",)]})
+    summary = rebuild_tables(spark, csv_dir, warehouse := str(tmp_path / "warehouse"))
+
+    assert ("constraint", "pk_orders", 4) in rows_of(summary)
+    assert rows_of(QUERIES["duplicate_keys"](spark, warehouse)) == [("orders.order_id", 1)]
+
+
 def test_stored_views_spare_reports_their_joins(spark, tmp_path, odd_csv, odd_dir):
     warehouse = str(tmp_path / "warehouse")
     rebuild_tables(spark, odd_csv, warehouse, store_views=True)
 
     for name in (*VIEWS, "top_sellers"):
         result = QUERIES[name](spark, warehouse)
-        assert_same_rows(result, defined_rows(name, odd_dir))
+        assert_same_rows(result, standalone_rows(spark, name, odd_dir))
         assert "Join" not in final_plan(result)
     june = spark.sql("SELECT * FROM order_summary WHERE order_month = '2024-06-01'")
     assert "PartitionFilters: [isnotnull(order_month" in final_plan(june)
@@ -79,7 +102,7 @@ def test_a_database_shows_the_newest_warehouse_to_other_sessions(spark, tmp_path
     rebuild_tables(spark, csv_dir, warehouse, database="shop")
     assert len(other.catalog.listTables("shop")) == 13
     for view in VIEWS:
-        assert_same_rows(other.table(f"shop.{view}"), defined_rows(view, example_dir))
+        assert_same_rows(other.table(f"shop.{view}"), standalone_rows(spark, view, example_dir))
 
 
 def test_a_failed_rebuild_changes_nothing_and_the_next_replaces_all(spark, tmp_path, odd_csv):
@@ -89,6 +112,7 @@ def test_a_failed_rebuild_changes_nothing_and_the_next_replaces_all(spark, tmp_p
 
     with pytest.raises(constraints.ConstraintViolation, match="pk_orders"):
         rebuild_tables(spark, odd_csv, warehouse, strict=True)
+    assert len(list((tmp_path / "warehouse").glob("*-full"))) == 1
     # A record that is corrupted for the test.
     (tmp_path / "odd" / "other.csv").write_text("a,b,c,d\ns1,not a number,city,SP\n")
     with pytest.raises(Exception, match="bad CSV data"):
@@ -99,7 +123,9 @@ def test_a_failed_rebuild_changes_nothing_and_the_next_replaces_all(spark, tmp_p
     assert rows_of(spark.sql("SELECT order_id FROM market_orders")) == [("only",)]
 
 
-@pytest.mark.parametrize("name", VALIDATIONS)
+@pytest.mark.parametrize(
+    "name", [*VALIDATIONS, "validate_state_codes", "validate_domains", "validate_ranges"]
+)
 def test_strict_validation_names_all_violations_but_those_of_dates(spark, odd_dir, name):
     with pytest.raises(constraints.ConstraintViolation) as raised:
         QUERIES[name](spark, odd_dir, strict=True)
@@ -117,11 +143,13 @@ def test_stored_reports_equal_their_definitions_after_a_stop(spark, tmp_path, od
     assert Releases(spark, output).latest() is None
 
     add_file(tmp_path / "tables", PAYMENTS, [("arrived after the tables were opened", 1)])
-    run_reports(spark, market, output)
+    counts = dict(rows_of(run_reports(spark, market, output), "report", "row_count"))
 
     release = Releases(spark, output).current()
     for report in REPORTS:
-        assert_same_rows(release.read(report.name), defined_rows(report.name, odd_dir))
+        expected = standalone_rows(spark, report.name, odd_dir)
+        assert_same_rows(release.read(report.name), expected)
+        assert counts[report.name] == len(expected)
 
 
 def test_quarantine_loses_no_row_and_leaves_valid_tables(spark, tmp_path, odd_dir):
