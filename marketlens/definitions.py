@@ -1,8 +1,8 @@
 """Plain SQL definitions of the queries, in DuckDB's dialect.
 
-Each package has a ``sql`` folder with one file per result. The files state what a query means in
-the most direct way, with no regard for scale, and the tests hold the Spark plans against them. A
-file may select from another file by its name, as it would from a view.
+Most queries have one, in their package's ``sql`` folder. The files compute a result with no regard
+for scale, and the tests hold the Spark plans against them. A file may select from another file by
+its name, as it would from a view.
 """
 
 from __future__ import annotations

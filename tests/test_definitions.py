@@ -9,6 +9,13 @@ from marketlens.definitions import sql_definition
 from tests.support import assert_same_rows, defined_rows, rows_of
 
 DEFINED = [name for name in QUERIES if sql_definition(name)]
+# The other queries return nothing for empty tables, except for these.
+ROWS_WITHOUT_DATA = {
+    "ensure_unknown_category": 1,
+    "lifecycle_anomalies": 1,
+    "profile_tables": 52,
+    "run_report_suite": 23,
+}
 SLOW_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
@@ -44,5 +51,5 @@ def test_query_equals_its_definition(runs, request, name, tables):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
 @pytest.mark.parametrize("tables", ["empty_dir"])
-def test_estimates_and_models_give_no_rows_for_empty_tables(runs, name, tables):
-    assert runs[name, tables].result()[0] == []
+def test_queries_without_a_definition_take_empty_tables(runs, name, tables):
+    assert len(runs[name, tables].result()[0]) == ROWS_WITHOUT_DATA.get(name, 0)

@@ -11,7 +11,7 @@ from marketlens.dashboard.facts import TableFacts
 from marketlens.dashboard.slices import slice_items
 from marketlens.plans import cleaning
 from marketlens.sources.schemas import CATEGORIES, CUSTOMERS, PRODUCTS
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import as_text, assert_same_rows, rows_of, write_tables
 
 
 @pytest.fixture
@@ -19,10 +19,6 @@ def run(spark, example_dir):
     return lambda name, *arguments: QUERIES[name](spark, example_dir, *arguments)
 
 
-def as_text(result, *columns):
-    return [" ".join(map(str, row)) for row in rows_of(result, *columns)]
-
-
 def test_cleaning_adds_unknown_and_unlisted_categories_once(spark, example_dir):
     market = Marketplace.read(spark, example_dir)
     once = cleaning.backfill_categories(market[CATEGORIES], market[PRODUCTS])
