@@ -70,17 +70,17 @@ def read_records(spark: SparkSession, path: str) -> CsvSet:
     apply_defaults(spark, {"spark.sql.files.minPartitionNum": parallelism})
     lines = _read_lines(spark, path)
     # One short row per block: as many as Spark holds anyway to plan the scan.
-    surveys = sorted(_survey_blocks(lines).collect(), key=attrgetter("file_name", "block"))
-    files = [list(blocks) for _, blocks in groupby(surveys, attrgetter("file_name"))]
+    outlines = sorted(_outline_blocks(lines).collect(), key=attrgetter("file_name", "block"))
+    files = [list(blocks) for _, blocks in groupby(outlines, attrgetter("file_name"))]
     blocks = [block for file in files for block in _settle_blocks(file)]
 
     settled = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(blocks, _BLOCK)))
-    as_surveyed = F.col("slot").between(F.col("first_slot"), F.col("last_slot"))
+    as_outlined = F.col("slot").between(F.col("first_slot"), F.col("last_slot"))
     changed = F.raise_error(F.lit(f"{path} or its division into tasks changed while it was read"))
     placed = lines.join(settled, ["file_name", "block"], "left").withColumn(
-        "first_record", F.when(as_surveyed, F.col("first_record")).otherwise(changed)
+        "first_record", F.when(as_outlined, F.col("first_record")).otherwise(changed)
     )
-    if any(survey.has_odd_lines for survey in surveys):
+    if any(outline.has_odd_lines for outline in outlines):
         joined = _join_lines(placed, any(block["ends_inside"] for block in blocks))
     else:
         place = F.col("slot") - F.col("first_slot")
@@ -112,7 +112,7 @@ def _without_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _survey_blocks(lines: DataFrame) -> DataFrame:
+def _outline_blocks(lines: DataFrame) -> DataFrame:
     """Per block and way of starting: the lines that end up ``joined``, and the one left open."""
     slot, line = F.col("slot"), F.col("line")
     filled_slot = F.when(~line.isin("", "\r"), slot)
@@ -148,27 +148,28 @@ def _survey_blocks(lines: DataFrame) -> DataFrame:
     )
 
 
-def _settle_blocks(surveys: Sequence[Row]) -> Iterator[dict]:
+def _settle_blocks(outlines: Sequence[Row]) -> Iterator[dict]:
     """Follow one file's blocks from the top, to learn where each stands when it starts."""
     record_no = 0
-    for survey in surveys:
-        if survey.filled_slot is not None:
-            record_no -= survey.filled_slot - survey.first_slot
+    for outline in outlines:
+        if outline.filled_slot is not None:
+            record_no -= outline.filled_slot - outline.first_slot
             break
-        record_no -= survey.last_slot + 1 - survey.first_slot
+        record_no -= outline.last_slot + 1 - outline.first_slot
 
-    last_to_close = max((survey.block for survey in surveys if survey.has_odd_lines), default=0)
+    last_to_close = max((each.block for each in outlines if each.has_odd_lines), default=0)
     inside = False
-    for survey in surveys:
-        opened_at, joined = survey.from_inside if inside else survey.from_outside
-        runs_on = opened_at is not None and survey.block < last_to_close
-        yield survey.asDict() | {
+    for outline in outlines:
+        opened_at, joined = outline.from_inside if inside else outline.from_outside
+        runs_on = opened_at is not None and outline.block < last_to_close
+        yield outline.asDict() | {
             "first_record": record_no,
             "unclosed_slot": None if runs_on else opened_at,
             "starts_inside": inside,
             "ends_inside": runs_on,
         }
-        record_no += (opened_at if runs_on else survey.last_slot) + 1 - survey.first_slot - joined
+        last_start = opened_at if runs_on else outline.last_slot
+        record_no += last_start + 1 - outline.first_slot - joined
         inside = runs_on
 
 

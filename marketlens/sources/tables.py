@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from marketlens.functions.business import PURCHASE_MONTH, PURCHASED
+from marketlens.functions.columns import holds
 from marketlens.functions.times import month_start, time_literal
 from marketlens.operators.joins import narrow_to
 from marketlens.session import apply_defaults
@@ -111,14 +112,14 @@ class Marketplace:
         folders of other months are not opened.
         """
         orders = self._open_table(ORDERS)
-        is_filed = PURCHASE_MONTH in orders.columns
-        month = F.col(PURCHASE_MONTH) if is_filed else month_start(PURCHASED)
+        # The month is null for rows that lie in no month's folder; their time alone then decides.
+        month = F.col(PURCHASE_MONTH) if PURCHASE_MONTH in orders.columns else F.lit(None)
         if first is not None:
             start = time_literal(datetime(first.year, first.month, 1))
-            orders = orders.where((month >= first) & (F.col(PURCHASED) >= start))
+            orders = orders.where(~holds(month < first) & (F.col(PURCHASED) >= start))
         if last is not None:
             end = time_literal(datetime(last.year, last.month, 1)) + F.expr("INTERVAL 1 MONTH")
-            orders = orders.where((month <= last) & (F.col(PURCHASED) < end))
+            orders = orders.where(~holds(month > last) & (F.col(PURCHASED) < end))
         return self.replacing({ORDERS: orders}, ORDERS in self._distinct)
 
     def narrowed(self, table: Table, batch: DataFrame) -> Marketplace:
