@@ -6,11 +6,16 @@ meet are tallied, and only pairs that reach ``8 - d`` have their bits compared.
 
 A single list would hold a 256th of the corpus. The index is therefore cut into shards, one for
 each possible value of the first few bytes that a pair shares, and lists are built within a shard.
+
+Many near copies crowd a shard. Its members are then dealt into cells, and two cells at a time are
+compared in a tile. At first a cell meets only a few others, which already connects nearly all of
+a dense group. After that, only the members outside the shard's largest group meet all the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -30,9 +35,9 @@ from marketlens.workers import prepare_workers
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
-# A larger shard is dealt into cells of about this size, and every two cells meet in a tile.
 CELL_SIZE = 512
 
+_CELLS_MET_FIRST = 4
 _BYTES = 8
 _PAIRS_AT_ONCE = 1 << 20
 _HASHES_AT_ONCE = 1 << 15
@@ -52,8 +57,7 @@ def near_duplicate_groups(
     ignored. Copies are reduced to one fingerprint before anything is compared.
     """
     rows = as_table(fingerprint_texts(docs, shingle_words, keep=[id_column]))
-    links = link_fingerprints(as_table(rows.select("fingerprint").distinct()), max_distance)
-    roots = find_roots(links).toDF("fingerprint", "root")
+    roots = connect_fingerprints(as_table(rows.select("fingerprint").distinct()), max_distance)
     placed = join_parent(rows, roots, "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
@@ -79,13 +83,13 @@ def fingerprint_texts(
     return annotate(docs, text, "fingerprint long", lambda: run, keep)
 
 
-def link_fingerprints(
+def connect_fingerprints(
     distinct: DataFrame,
     max_distance: int = MAX_DISTANCE,
     shard_bytes: int | None = None,
     cell_size: int = CELL_SIZE,
 ) -> DataFrame:
-    """``(left, right)`` links that connect the same fingerprints as all close pairs would.
+    """``(fingerprint, root)`` for each that close pairs connect to a lesser one, its root.
 
     Each task reduces the pairs it has verified to a spanning forest, so a dense group does not
     come out pair by pair. ``shard_bytes`` and ``cell_size`` only divide the work.
@@ -95,27 +99,23 @@ def link_fingerprints(
     prepare_workers(distinct.sparkSession)
     if shard_bytes is None:
         shard_bytes = 2 if distinct.count() <= 256**2 * cell_size // 2 else 3
-    shard_bytes = min(shard_bytes, _BYTES - max_distance - 1)
-    # At most ``max_distance`` bytes differ, so the first shared ones cannot come any later.
-    leads = list(combinations(range(max_distance + shard_bytes), shard_bytes))
-    first_listed = np.array([max(lead, default=-1) + 1 for lead in leads])
+    index = _ByteIndex(max_distance, min(shard_bytes, _BYTES - max_distance - 1))
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.list_value_length(batch["members"]).to_numpy().astype(np.int64)
-            first = first_listed[batch["shard"].to_numpy() >> 8 * shard_bytes]
-            for part in portions(sizes**2, _PAIRS_AT_ONCE):
-                members = batch["members"][part].flatten().to_numpy()
-                left, right, tally = _tally_shared_bytes(members, sizes[part], first[part])
-                enough = shard_bytes + tally >= _BYTES - max_distance
-                left, right = left[enough], right[enough]
-                close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
-                forest = spanning_forest(left[close], right[close])
-                yield pa.RecordBatch.from_arrays(forest, ["left", "right"])
+    entries = distinct.select(F.explode(index.shards()).alias("shard"), "fingerprint")
+    sizes = entries.groupBy("shard").agg(F.ceil(F.count("*") / cell_size).alias("cells"))
+    crowded = as_table(sizes.where(F.col("cells") > 1))
+    dealt = (
+        join_parent(entries, crowded, "shard", "left")
+        .fillna({"cells": 1})
+        .withColumn("cell", _dealt_among("cells"))
+    )
+    roots = find_roots(index.links(_first_tiles(dealt))).toDF("fingerprint", "root")
 
-    shards = F.array(*(_shard(number, lead) for number, lead in enumerate(leads)))
-    entries = distinct.select(F.explode(shards).alias("shard"), "fingerprint")
-    return _tiles(entries, cell_size).mapInArrow(run, "left long, right long")
+    is_unfinished = F.col("cells") > _CELLS_MET_FIRST
+    if crowded.where(is_unfinished).isEmpty():
+        return roots
+    links = index.links(_remaining_tiles(dealt.where(is_unfinished), roots, cell_size))
+    return find_roots(links.union(roots)).toDF("fingerprint", "root")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -130,36 +130,92 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return np.packbits(2 * ones > len(hashes)).view(np.int64).item()
 
 
-def _shard(number: int, positions: Sequence[int]) -> Column:
-    """The number of a choice of positions, followed by the fingerprint's bytes there."""
-    shard = F.lit(number).cast("long")
-    for position in positions:
-        shard = shard * 256 + F.shiftright("fingerprint", 8 * position).bitwiseAND(255)
-    return shard
+@dataclass(frozen=True)
+class _ByteIndex:
+    """How fingerprints are sharded, and how the members of a tile are compared."""
+
+    max_distance: int
+    shard_bytes: int
+
+    @property
+    def _leads(self) -> list[tuple[int, ...]]:
+        """Where the first shared bytes can be: at most ``max_distance`` others come before."""
+        return list(combinations(range(self.max_distance + self.shard_bytes), self.shard_bytes))
+
+    def shards(self) -> Column:
+        """For each choice of positions: its number, followed by the fingerprint's bytes there."""
+        shards = []
+        for number, positions in enumerate(self._leads):
+            shard = F.lit(number).cast("long")
+            for position in positions:
+                shard = shard * 256 + F.shiftright("fingerprint", 8 * position).bitwiseAND(255)
+            shards.append(shard)
+        return F.array(*shards)
+
+    def links(self, tiled: DataFrame) -> DataFrame:
+        """``(left, right)`` links that connect the close pairs within each tile."""
+        return (
+            tiled.repartition("shard", "tile")
+            .groupBy("shard", "tile")
+            .agg(F.collect_list("fingerprint").alias("members"))
+            .where(F.size("members") > 1)
+            .mapInArrow(self._compare, "left long, right long")
+        )
+
+    def _compare(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_listed = np.array([max(lead, default=-1) + 1 for lead in self._leads])
+        for batch in batches:
+            sizes = pc.list_value_length(batch["members"]).to_numpy().astype(np.int64)
+            first = first_listed[batch["shard"].to_numpy() >> 8 * self.shard_bytes]
+            for part in portions(sizes**2, _PAIRS_AT_ONCE):
+                members = batch["members"][part].flatten().to_numpy()
+                left, right, tally = _tally_shared_bytes(members, sizes[part], first[part])
+                enough = self.shard_bytes + tally >= _BYTES - self.max_distance
+                left, right = left[enough], right[enough]
+                close = np.bitwise_count((left ^ right).view(np.uint64)) <= self.max_distance
+                forest = spanning_forest(left[close], right[close])
+                yield pa.RecordBatch.from_arrays(forest, ["left", "right"])
+
+
+def _first_tiles(dealt: DataFrame) -> DataFrame:
+    """Every two cells of a small block meet. That is the whole shard, unless it is very crowded."""
+    first = F.col("cell") - F.col("cell") % _CELLS_MET_FIRST
+    block = F.sequence(first, F.least(first + _CELLS_MET_FIRST, F.col("cells")) - 1)
+    return _into_tiles(dealt, block, F.least("cell", "other"), F.greatest("cell", "other"))
 
 
-def _tiles(entries: DataFrame, cell_size: int) -> DataFrame:
-    """Lists of bounded length, such that any two members of a shard are together in one."""
-    sizes = entries.groupBy("shard").agg(F.ceil(F.count("*") / cell_size).alias("cells"))
-    crowded = as_table(sizes.where(F.col("cells") > 1))
-    cells = F.coalesce("cells", F.lit(1))
-    dealt = join_parent(entries, crowded, "shard", "left").select(
-        "shard",
-        "fingerprint",
-        F.pmod(F.xxhash64("fingerprint"), cells).alias("own"),
-        F.explode(F.sequence(F.lit(0), cells - 1)).alias("other"),
+def _remaining_tiles(dealt: DataFrame, roots: DataFrame, cell_size: int) -> DataFrame:
+    """Every member outside its shard's largest group, a stray, meets every other member."""
+    members = as_table(
+        join_parent(dealt, roots, "fingerprint", "left").withColumn(
+            "root", F.coalesce("root", "fingerprint")
+        )
+    )
+    groups = members.groupBy("shard", "root").count()
+    shards = groups.groupBy("shard").agg(
+        F.max_by("root", "count").alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / cell_size).alias("stray_cells"),
     )
-    tile = F.shiftleft(F.least("own", "other"), 32) + F.greatest("own", "other")
-    return (
-        dealt.select("shard", tile.alias("tile"), "fingerprint")
-        .repartition("shard", "tile")
-        .groupBy("shard", "tile")
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .where(F.size("members") > 1)
-        .select("shard", "members")
+    members = join_parent(members, as_table(shards.where(F.col("stray_cells") > 0)), "shard")
+    strays = members.where(F.col("root") != F.col("largest"))
+    stray_cells, cells = (F.sequence(F.lit(0), F.col(n) - 1) for n in ("stray_cells", "cells"))
+    return _into_tiles(members, stray_cells, F.col("other"), F.col("cell")).union(
+        _into_tiles(strays, cells, _dealt_among("stray_cells"), F.col("other"))
     )
 
 
+def _into_tiles(members: DataFrame, others: Column, row: Column, column: Column) -> DataFrame:
+    """Send each member to one tile for every ``other`` cell that it has to meet."""
+    tile = F.shiftleft(row.cast("long"), 32) + column
+    return members.withColumn("other", F.explode(others)).select(
+        "shard", tile.alias("tile"), "fingerprint"
+    )
+
+
+def _dealt_among(cells: str) -> Column:
+    return F.pmod(F.xxhash64("fingerprint"), F.col(cells))
+
+
 def _tally_shared_bytes(
     members: np.ndarray, sizes: np.ndarray, first_position: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

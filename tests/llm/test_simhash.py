@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from marketlens.llm import queries
 from marketlens.llm.forests import find_roots
-from marketlens.llm.simhash import fingerprint_texts, link_fingerprints, near_duplicate_groups
+from marketlens.llm.simhash import connect_fingerprints, fingerprint_texts, near_duplicate_groups
 from marketlens.sources.scratch import Staging
 from tests.llm.support import (
     DOCUMENT,
@@ -59,7 +59,7 @@ def test_a_single_shingle_has_its_hash_as_fingerprint(spark):
 
 @pytest.mark.parametrize(
     ("distance", "division"),
-    [(4, {}), (4, {"cell_size": 20}), (4, {"shard_bytes": 3}), (7, {"cell_size": 100}), (1, {})],
+    [(4, {}), (4, {"shard_bytes": 3, "cell_size": 2}), (7, {"cell_size": 30})],
 )
 def test_links_connect_what_all_close_pairs_connect(spark, distance, division):
     chance, values = random.Random(distance), set()
@@ -72,12 +72,13 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, division):
     for _ in range(300):
         centre = chance.getrandbits(64)
         values |= {centre, flipped(centre, distance), flipped(centre, distance + 1)}
-    values |= {flipped(centre, chance.randrange(6)) for _ in range(300)}
+    values |= {flipped(centre, chance.randrange(8)) for _ in range(400)}
     values = [value - 2**63 for value in values]
 
     distinct = frame(spark, "fingerprint long", [(value,) for value in values])
-    links = rows_of(link_fingerprints(distinct, distance, **division))
-    assert groups(values, links) == groups(values, close_pairs(values, distance))
+    group_of = groups(values, close_pairs(values, distance))
+    expected = [(value, min(group)) for value, group in group_of.items() if value != min(group)]
+    assert_same_rows(connect_fingerprints(distinct, distance, **division), expected)
 
 
 def test_roots_of_chains_stars_and_random_links_take_few_steps(spark, monkeypatch):
