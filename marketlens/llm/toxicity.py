@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.abuse_grammar import Clause, ClauseMatcher, Grammar, seed_insults, tokens_of
 from marketlens.llm.batches import Annotator, annotate, text_or_empty
+from marketlens.operators.joins import join_parent
 from marketlens.sources.scratch import staging
 
 THRESHOLD = 0.7
@@ -102,7 +103,9 @@ def fit_toxicity(
         toxic_share = examples.agg(F.avg("toxic")).first()[0]
         if toxic_share in (None, 0, 1):
             return ToxicityModel()
-        uses = _uses_of_suspects(examples, toxic_share, list(seeds)).toArrow().to_pandas()
+        uses = _word_uses(examples)
+        suspects = area.keep(_suspects(uses, toxic_share, list(seeds)))
+        uses = join_parent(uses, suspects, "word", "left_semi").toArrow().to_pandas()
     return ToxicityModel(seeds | _weigh_words(uses.sort_values(["example", "word"]), seeds))
 
 
@@ -116,21 +119,22 @@ def _describe(texts: pa.Array) -> list:
     return [families, words]
 
 
-def _uses_of_suspects(examples: DataFrame, toxic_share: float, seeds: list[str]) -> DataFrame:
-    """``(example, toxic, word)`` for the built-in insults and the words that go with toxicity."""
-    uses = examples.select(
+def _word_uses(examples: DataFrame) -> DataFrame:
+    return examples.select(
         (2 * F.col("family") + F.col("toxic")).alias("example"),
         "toxic",
         F.explode(F.split("words", " ")).alias("word"),
     ).where(F.col("word") != "")
+
+
+def _suspects(uses: DataFrame, toxic_share: float, seeds: list[str]) -> DataFrame:
+    """The built-in insults, and the words that go with toxicity."""
     toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
     rate = toxic / (toxic + clean)
     against = F.coalesce(clean * F.log((1 - rate) / (1 - toxic_share)), F.lit(0.0))
     telling = toxic * F.log(rate / toxic_share) + against >= _MIN_LOG_LIKELIHOOD_RATIO
     words = uses.groupBy("word").agg(((rate >= max(0.5, toxic_share)) & telling).alias("suspect"))
-    suspects = words.where(F.col("suspect") | F.col("word").isin(seeds)).select("word")
-    # These are a small part of the words of a sample of bounded size.
-    return uses.join(F.broadcast(suspects), "word", "left_semi")
+    return words.where(F.col("suspect") | F.col("word").isin(seeds)).select("word")
 
 
 def _weigh_words(uses: pd.DataFrame, seeds: Mapping[str, float]) -> dict[str, float]:
