@@ -29,7 +29,9 @@ _CONTROL_START = "|".join(
 
 
 def format_conversations(
-    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)
+    turns: DataFrame,
+    trained_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """One row per ``conv_id`` of ``(conv_id, turn, role, text)``: ``formatted`` and ``segments``.
 
@@ -38,20 +40,27 @@ def format_conversations(
 
     Turns go by number, null last, and ties by role and text. Repeated rows are repeated turns. A
     null role or text is empty, rows with a null ``conv_id`` form one conversation, and other
-    columns are ignored. A conversation becomes one value and must fit in one; the work on it is
-    linear in its length after the sort.
+    columns are ignored.
+
+    A conversation becomes one value, with work that is linear in its length after the sort. To
+    spread very long ones over tasks, give ``turns_per_part``: each range of so many turn numbers
+    then gets a row of its own, numbered in ``part``.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")),
     )
-    ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    key = ["conv_id"]
+    if turns_per_part:
+        turns = turns.withColumn("part", F.floor(F.col("turn") / turns_per_part))
+        key.append("part")
+    ordered = turns.groupBy(key).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     split = ordered.withColumn("starts", _role_changes(F.col("turns")))
-    merged = split.select("conv_id", _blocks(F.col("turns"), F.col("starts")).alias("blocks"))
+    merged = split.select(*key, _blocks(F.col("turns"), F.col("starts")).alias("blocks"))
     segments = F.flatten(F.transform("blocks", lambda block: _segments(block, trained_roles)))
-    return merged.select("conv_id", segments.alias("segments")).select(
-        "conv_id", F.array_join("segments.text", "").alias("formatted"), "segments"
+    return merged.select(*key, segments.alias("segments")).select(
+        *key, F.array_join("segments.text", "").alias("formatted"), "segments"
     )
 
 

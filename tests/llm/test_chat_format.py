@@ -5,7 +5,13 @@ from itertools import groupby
 
 from pyspark.sql import functions as F
 
-from marketlens.llm.chat_format import CONTROL_STRINGS, escape, format_conversations, unescape
+from marketlens.llm.chat_format import (
+    CONTROL_STRINGS,
+    escape,
+    format_conversations,
+    parse_turns,
+    unescape,
+)
 from marketlens.llm.queries import chat_read_back
 from tests.llm.support import ODD_TEXTS, sha256, table_rows
 from tests.support import assert_same_rows, final_plan, frame, rows_of
@@ -64,6 +70,11 @@ def test_a_conversation_of_very_many_turns(spark):
     ((formatted,),) = rows_of(format_conversations(frame(spark, TURN, rows)), "formatted")
     assert formatted.count("</s>") == len(list(groupby(roles)))
 
+    parts = format_conversations(frame(spark, TURN, rows), turns_per_part=1000).orderBy("part")
+    read_back = rows_of(parts.select(parse_turns(F.col("formatted"))))
+    assert len(read_back) == 40
+    assert [tuple(turn) for (part,) in read_back for turn in part] == [row[2:] for row in rows]
+
 
 def test_the_conversations_table_is_formatted_without_python(spark, small_dir):
     result = chat_read_back(spark.read.parquet(f"{small_dir}/conversations.parquet"))
