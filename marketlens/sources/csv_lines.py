@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketlens.functions.csv_fields import ends_inside_quotes
 from marketlens.session import apply_defaults
-from marketlens.workers import prepare_workers
+from marketlens.workers import map_batches
 
 _BLOCK = pa.schema(
     {
@@ -175,7 +175,6 @@ def _settle_blocks(outlines: Sequence[Row]) -> Iterator[dict]:
 
 def _join_lines(placed: DataFrame, across_blocks: bool) -> DataFrame:
     """``(file_name, record_no, line)`` with the lines of each record in one."""
-    prepare_workers(placed.sparkSession)
     opens = F.col("can_open") & ~F.col("slot").eqNullSafe(F.col("unclosed_slot"))
 
     def pieces(lines: DataFrame) -> DataFrame:
@@ -183,7 +182,7 @@ def _join_lines(placed: DataFrame, across_blocks: bool) -> DataFrame:
             *("file_name", "block", "first_record", "starts_inside"),
             *(F.col("line").cast("binary"), "is_odd", opens.alias("opens")),
         )
-        joined = columns.mapInArrow(_join_within_blocks, from_arrow_schema(_PIECE))
+        joined = map_batches(columns, _join_within_blocks, from_arrow_schema(_PIECE))
         return joined.withColumn("line", F.col("line").cast("string"))
 
     whole = pieces(placed).where("is_whole").select("file_name", "record_no", "line")

@@ -5,22 +5,79 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketlens.session import apply_defaults
 from marketlens.sources.folders import Folder
 from marketlens.sources.scratch import work_folder
 
 _BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+_STALL_SECONDS = 1.0
+_BYTES_PER_STALL, _MAX_BYTES_AHEAD = 8 << 20, 128 << 20
+
+Transform = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _lock = threading.Lock()
 
 
+def map_batches(frame: DataFrame, transform: Transform, schema: StructType | str) -> DataFrame:
+    """Like ``mapInArrow``, for a transform that needs the library or returns much data."""
+    prepare_workers(frame.sparkSession)
+    return frame.mapInArrow(lambda batches: without_stalls(transform, batches), schema)
+
+
+def without_stalls(
+    transform: Transform, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Apply a transform, and read a little ahead whenever its output stops being taken.
+
+    Input and output share one TCP connection. If both directions fill up at once, Linux can miss
+    that the output has room again, and the task then hangs until more of its input is read.
+    """
+    source, ahead = iter(batches), deque()
+    reading, finished = threading.Lock(), threading.Event()
+    being_sent: int | None = None
+
+    def next_batch() -> pa.RecordBatch | None:
+        with reading:
+            return ahead.popleft() if ahead else next(source, None)
+
+    def read_ahead() -> None:
+        with reading:
+            room = min(_BYTES_PER_STALL, _MAX_BYTES_AHEAD - sum(batch.nbytes for batch in ahead))
+            while room > 0 and (batch := next(source, None)) is not None:
+                ahead.append(batch)
+                room -= batch.nbytes
+
+    def watch() -> None:
+        seen = None
+        while not finished.wait(_STALL_SECONDS):
+            if seen is not None and seen == being_sent:
+                read_ahead()
+            seen = being_sent
+
+    with ThreadPoolExecutor(1) as pool:
+        watcher = pool.submit(watch)
+        try:
+            for being_sent, result in enumerate(transform(iter(next_batch, None))):
+                yield result
+                being_sent = None
+        finally:
+            finished.set()
+        # A failure to read ahead must not pass for the end of the input.
+        watcher.result()
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Make the library importable on every executor, and keep the batches sent to Python small."""
     apply_defaults(spark)
