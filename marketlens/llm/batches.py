@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketlens.llm.arrays import portions
-from marketlens.workers import prepare_workers
+from marketlens.workers import map_batches
 
 # Working arrays are some thirty times the size of the text they describe.
 SLICE_BYTES = 1 << 20
@@ -39,7 +39,6 @@ def annotate(
     column for each of ``fields``. The columns in ``keep``, by default all, are carried along;
     one that has the name of a new field, in any case, gives way to it.
     """
-    prepare_workers(frame.sparkSession)
     added = StructType.fromDDL(fields)
     types = to_arrow_schema(added).types
     taken = {name.lower() for name in added.names}
@@ -57,7 +56,7 @@ def annotate(
             results = map(_typed, annotator(values), types)
             yield pa.RecordBatch.from_arrays([*carried, *results], schema.names)
 
-    return rows.mapInArrow(run, schema).toDF(*names.values(), *added.names)
+    return map_batches(rows, run, schema).toDF(*names.values(), *added.names)
 
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from marketlens.llm.arrays import list_array, offsets_of, portions, ranges
 from marketlens.llm.batches import slices, text_or_empty
 from marketlens.llm.words import ALPHANUMERIC, Words
 from marketlens.sources.scratch import Staging, work_folder
-from marketlens.workers import prepare_workers
+from marketlens.workers import map_batches
 
 SEGMENT_BYTES = 4 << 20
 # The most query text that is held and broadcast at a time. More takes further passes.
@@ -62,7 +62,6 @@ class PositionalIndex:
     ) -> PositionalIndex:
         """Index every word of every text, in a new folder or else in the shared scratch space."""
         spark = docs.sparkSession
-        prepare_workers(spark)
         rows = docs.select(F.col(id_column).alias("id"), text_or_empty("text").alias("text"))
         schema = StructType.fromDDL(_SEGMENT).add("ids", ArrayType(rows.schema["id"].dataType))
 
@@ -70,13 +69,12 @@ class PositionalIndex:
             return map(_invert, slices(batches, segment_bytes))
 
         path = path or f"{work_folder(spark)}/index"
-        rows.mapInArrow(run, schema).write.options(**_PARQUET_OPTIONS).parquet(path)
+        map_batches(rows, run, schema).write.options(**_PARQUET_OPTIONS).parquet(path)
         return cls.open(spark, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PositionalIndex:
         """An index that was built in this folder."""
-        prepare_workers(spark)
         # The file and the place in it are the same for every reader, however tasks are cut.
         address = F.struct(F.xxhash64("_metadata.file_name").alias("file"), "_metadata.row_index")
         return cls(spark.read.parquet(path).withColumn("segment", address))
@@ -134,7 +132,7 @@ class PositionalIndex:
                     ]
                     yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-        return self.segments.mapInArrow(run, schema)
+        return map_batches(self.segments, run, schema)
 
 
 def _invert(rows: pa.RecordBatch) -> pa.RecordBatch:

@@ -30,7 +30,7 @@ from marketlens.llm.batches import annotate, text_or_empty
 from marketlens.llm.forests import find_roots, spanning_forest
 from marketlens.operators.joins import join_parent
 from marketlens.sources.scratch import as_table
-from marketlens.workers import prepare_workers
+from marketlens.workers import map_batches
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -96,7 +96,6 @@ def connect_fingerprints(
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError("a shared byte is only guaranteed for distances from 0 to 7")
-    prepare_workers(distinct.sparkSession)
     if shard_bytes is None:
         shard_bytes = 2 if distinct.count() <= 256**2 * cell_size // 2 else 3
     index = _ByteIndex(max_distance, min(shard_bytes, _BYTES - max_distance - 1))
@@ -154,13 +153,13 @@ class _ByteIndex:
 
     def links(self, tiled: DataFrame) -> DataFrame:
         """``(left, right)`` links that connect the close pairs within each tile."""
-        return (
+        tiles = (
             tiled.repartition("shard", "tile")
             .groupBy("shard", "tile")
             .agg(F.collect_list("fingerprint").alias("members"))
             .where(F.size("members") > 1)
-            .mapInArrow(self._compare, "left long, right long")
         )
+        return map_batches(tiles, self._compare, "left long, right long")
 
     def _compare(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_listed = np.array([max(lead, default=-1) + 1 for lead in self._leads])
