@@ -23,6 +23,8 @@ from marketlens.llm.words import stretches
 
 # A trie of this size takes about 150 MB. A full one is started afresh, which changes no count.
 MAX_TRIE_NODES = 1_000_000
+# Longer prefixes hardly recur, so they are scored without being kept for sharing.
+MAX_SHARED_PREFIX = 64
 # A character outside the vocabulary scores this much below the least likely piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -114,7 +116,9 @@ class ScoreTrie(dict):
             edge = node << 21 | ord(character)
             node = children.get(edge)
             if node is None:
-                node = children[edge] = self._add_node(pre_token, path)
+                node = self._add_node(pre_token, path)
+                if len(path) <= MAX_SHARED_PREFIX:
+                    children[edge] = node
             path.append(node)
         count = self[pre_token] = self._counts[node]
         return count
