@@ -2,12 +2,13 @@
 
 The ``tokenizers`` library splits by the pattern of the public 50k vocabularies and does the
 merging. It works on characters, so a fixed table gives each byte a printable one. Most words
-recur, so a worker hands the library only those that it has not met yet.
+recur, so a task hands the library only those that it has not met yet.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import struct
 import sys
 from collections.abc import Mapping, Sequence
@@ -26,7 +27,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from marketlens.llm.arrays import binary_array, list_array, offsets_of, ranges, raw_bytes
 from marketlens.llm.batches import Annotator, annotate, text_or_empty
 
-# A worker forgets its words at this number, which take about 80 MB.
+# A task forgets its words at this number, which take about 80 MB.
 MAX_REMEMBERED = 500_000
 
 _OTHER, _LETTER, _ASCII_SIGN, _SPACE = range(4)
@@ -90,7 +91,7 @@ def encode(
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
 
     def new_encoder() -> Annotator:
-        encoder, spelling = _encoder(shared.value), _spelling(shared.value)
+        encoder, spelling = _Encoder(shared.value), _spelling(shared.value)
 
         def run(texts: pa.Array) -> list:
             ids, offsets = encoder.encode(texts)
@@ -139,9 +140,10 @@ def decode(tokens: DataFrame, bpe: ByteBpe, keep: Sequence[str] | None = None) -
 class _Encoder(dict):
     """Maps the bytes of a word to its packed ids, asking the library on first use."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, bpe: ByteBpe):
         super().__init__()
-        self.tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._tokenizer = Tokenizer.from_str(bpe.definition)
+        self._merge = self._tokenizer.model.tokenize
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which those of each start."""
@@ -164,7 +166,7 @@ class _Encoder(dict):
             tokens = self._merge(word.decode("latin-1").translate(BYTE_TO_CHARACTER))
             ids = [token.id for token in tokens]
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         packed = self[word] = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
@@ -212,14 +214,9 @@ class _Spelling:
         return binary_array(data, offsets_of(lengths)[offsets])
 
 
-@lru_cache(maxsize=1)
-def _encoder(bpe: ByteBpe) -> _Encoder:
-    return _Encoder(Tokenizer.from_str(bpe.definition))
-
-
 @lru_cache(maxsize=1)
 def _spelling(bpe: ByteBpe) -> _Spelling:
-    return _Spelling(_encoder(bpe).tokenizer.get_vocab())
+    return _Spelling(json.loads(bpe.definition)["model"]["vocab"])
 
 
 def _character_spans(
