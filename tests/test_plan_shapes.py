@@ -10,7 +10,7 @@ from marketlens.catalog import QUERIES
 from marketlens.operators.joins import join_parent
 from marketlens.plans import sales, views
 from marketlens.sources.schemas import CATEGORIES, CUSTOMERS, ITEMS, ORDERS, PRODUCTS, SELLERS
-from tests.support import assert_same_rows, defined_rows, final_plan, settings
+from tests.support import assert_same_rows, final_plan, settings, standalone_rows
 
 # Sizes scaled down, so that a test table behaves like one that is too large to broadcast.
 AS_IF_LARGE = {
@@ -99,8 +99,9 @@ def test_results_hold_when_nothing_is_broadcast_and_partitions_are_split(spark,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
     }
+    expected = standalone_rows(spark, name, odd_dir)
     with settings(spark, AS_IF_LARGE | split_everything):
-        assert_same_rows(QUERIES[name](spark, odd_dir), defined_rows(name, odd_dir))
+        assert_same_rows(QUERIES[name](spark, odd_dir), expected)
 
 
 @pytest.mark.parametrize("name", ["slice_kpis", "slice_cohort_matrix"])
