@@ -23,6 +23,8 @@ CONTROL_STRINGS = (
     *("[INST]", "[/INST]", "<|im_start|>", "<|im_end|>", "<|endoftext|>"),
 )
 
+# Each step of a fold copies what it has built so far, so one fold takes only so many turns.
+_TURNS_PER_FOLD = 32
 _CONTROL_START = "|".join(
     rf"{re.escape(control[0])}(?=\\*+{re.escape(control[1:])})" for control in CONTROL_STRINGS
 )
@@ -56,10 +58,7 @@ def format_conversations(
         turns = turns.withColumn("part", F.floor(F.col("turn") / turns_per_part))
         key.append("part")
     ordered = turns.groupBy(key).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    split = ordered.withColumn("starts", _role_changes(F.col("turns")))
-    merged = split.select(*key, _blocks(F.col("turns"), F.col("starts")).alias("blocks"))
-    segments = F.flatten(F.transform("blocks", lambda block: _segments(block, trained_roles)))
-    return merged.select(*key, segments.alias("segments")).select(
+    return ordered.select(*key, _segments(F.col("turns"), trained_roles).alias("segments")).select(
         *key, F.array_join("segments.text", "").alias("formatted"), "segments"
     )
 
@@ -93,30 +92,31 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"({_CONTROL_START})\\", "$1")
 
 
-def _role_changes(turns: Column) -> Column:
-    def if_new_role(turn: Column, index: Column) -> Column:
-        return F.when(~turn["role"].eqNullSafe(F.get(turns, index - 1)["role"]), index)
+def _segments(turns: Column, trained_roles: Sequence[str]) -> Column:
+    """Fold sorted turns into segments: a turn joins the open block if it has that block's role."""
 
-    return F.array_compact(F.transform(turns, if_new_role))
+    def segment(text: Column | str, loss: Column | bool = False) -> Column:
+        return F.struct(F.lit(text).alias("text"), F.lit(loss).alias("loss"))
 
+    def state(open_role: Column, segments: Column) -> Column:
+        return F.struct(open_role.alias("open_role"), segments.alias("segments"))
 
-def _blocks(turns: Column, starts: Column) -> Column:
-    def block(start: Column, number: Column) -> Column:
-        end = F.coalesce(F.get(starts, number + 1), F.size(turns))
-        texts = F.transform(F.sequence(start, end - 1), lambda at: F.get(turns, at)["text"])
-        return F.struct(F.get(turns, start)["role"].alias("role"), texts.alias("texts"))
+    def add_turn(so_far: Column, turn: Column) -> Column:
+        header = segment(F.concat(F.lit(BLOCK_START), escape(turn["role"]), F.lit(ROLE_END)))
+        markers = (
+            F.when(so_far["open_role"].isNull(), F.array(header))
+            .when(so_far["open_role"] == turn["role"], F.array(segment(NEXT_TURN)))
+            .otherwise(F.array(segment(BLOCK_END), header))
+        )
+        text = segment(escape(turn["text"]), turn["role"].isin(*trained_roles))
+        return state(turn["role"], F.concat(so_far["segments"], markers, F.array(text)))
 
-    return F.transform(starts, block)
+    def fold_from(first: Column) -> Column:
+        places = F.sequence(first, F.least(first + _TURNS_PER_FOLD, F.size(turns)) - 1)
+        nothing = F.array().cast("array<struct<text string, loss boolean>>")
+        start = state(F.get(turns, first - 1)["role"], nothing)
+        stretch = F.transform(places, lambda at: F.get(turns, at))
+        return F.aggregate(stretch, start, add_turn, lambda folded: folded["segments"])
 
-
-def _segments(block: Column, trained_roles: Sequence[str]) -> Column:
-    def segment(text: Column, loss: Column | bool = False) -> Column:
-        return F.struct(text.alias("text"), F.lit(loss).alias("loss"))
-
-    def marked(text: Column, index: Column) -> Column:
-        header = F.concat(F.lit(BLOCK_START), escape(block["role"]), F.lit(ROLE_END))
-        marker = F.when(index == 0, header).otherwise(NEXT_TURN)
-        return F.array(segment(marker), segment(escape(text), block["role"].isin(*trained_roles)))
-
-    body = F.flatten(F.transform(block["texts"], marked))
-    return F.concat(body, F.array(segment(F.lit(BLOCK_END))))
+    firsts = F.sequence(F.lit(0), F.size(turns) - 1, F.lit(_TURNS_PER_FOLD))
+    return F.concat(F.flatten(F.transform(firsts, fold_from)), F.array(segment(BLOCK_END)))

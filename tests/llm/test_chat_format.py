@@ -41,6 +41,19 @@ def test_adjacent_turns_of_a_role_share_a_block(spark):
     assert [segment.text for segment in segments if segment.loss] == ["c", "d"]
 
 
+def test_blocks_of_any_length_and_place_are_merged(spark):
+    rows = [
+        (length, turn, "user" if turn < length else "assistant", "x")
+        for length in range(1, 70)
+        for turn in range(2 * length)
+    ]
+    expected = []
+    for length in range(1, 70):
+        texts = "[NEXT]".join("x" * length)
+        expected.append((length, f"<s>user[SEP]{texts}</s><s>assistant[SEP]{texts}</s>"))
+    assert_same_rows(format_conversations(frame(spark, TURN, rows)).drop("segments"), expected)
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     pieces = [*CONTROL_STRINGS, *(control[1:] for control in CONTROL_STRINGS), *"<[\\\\\\$1 "]
     chance = random.Random(1)
