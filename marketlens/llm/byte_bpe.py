@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from marketlens.llm.arrays import binary_array, list_array, offsets_of, ranges, raw_bytes
-from marketlens.llm.batches import Annotator, annotate, text_or_empty
+from marketlens.llm.batches import annotate, text_or_empty
 
 # A worker forgets its words at this number, which take about 80 MB.
 MAX_REMEMBERED = 500_000
@@ -89,25 +90,10 @@ def encode(
     """
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
 
-    def new_encoder() -> Annotator:
-        encoder, spelling = _encoder(shared.value), _spelling(shared.value)
+    def run(texts: pa.Array) -> _Tokens:
+        return _encode(texts, shared.value, packed)
 
-        def run(texts: pa.Array) -> list:
-            ids, offsets = encoder.encode(texts)
-            spans = _character_spans(texts, spelling.lengths[ids], offsets)
-            if packed:
-                token_ids = binary_array(ids.view(np.uint8), offsets * _ID.itemsize)
-            else:
-                token_ids = list_array(ids.astype(np.int32), offsets)
-            return [np.diff(offsets), token_ids, *(list_array(each, offsets) for each in spans)]
-
-        return run
-
-    fields = (
-        f"n_tokens long, token_ids {'binary' if packed else 'array<int>'},"
-        " token_starts array<int>, token_ends array<int>"
-    )
-    return annotate(docs, text_or_empty("text"), fields, new_encoder, keep)
+    return annotate(docs, text_or_empty("text"), _Tokens.fields(packed), lambda: run, keep)
 
 
 def decode(tokens: DataFrame, bpe: ByteBpe, keep: Sequence[str] | None = None) -> DataFrame:
@@ -121,21 +107,69 @@ def decode(tokens: DataFrame, bpe: ByteBpe, keep: Sequence[str] | None = None) -
     packed = isinstance(tokens.schema["token_ids"].dataType, BinaryType)
 
     def run(sequences: pa.Array) -> list:
-        if packed:
-            data, offsets = raw_bytes(sequences)
-            if (offsets % _ID.itemsize).any():
-                raise ValueError("packed token ids must take four bytes each")
-            ids, offsets = data.view(_ID), offsets // _ID.itemsize
-        else:
-            ids = sequences.flatten().fill_null(-1).to_numpy()
-            offsets = offsets_of(pc.list_value_length(sequences).to_numpy())
-        return [_spelling(shared.value).spell(ids.astype(np.int64), offsets)]
+        return [_decode(sequences, shared.value, packed)]
 
     ids = F.coalesce("token_ids", F.lit(b"") if packed else F.array().cast("array<int>"))
     decoded = annotate(tokens, ids, "decoded_bytes binary", lambda: run, keep)
     return decoded.withColumn("decoded_text", text_or_empty("decoded_bytes"))
 
 
+def round_trip(
+    docs: DataFrame, bpe: ByteBpe, packed: bool = False, keep: Sequence[str] | None = None
+) -> DataFrame:
+    """The result of :func:`encode` and then :func:`decode`, from one pass.
+
+    Chaining the two takes a second Python worker for each task, with a vocabulary of its own.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(bpe)
+
+    def run(texts: pa.Array) -> list:
+        tokens = _encode(texts, shared.value, packed)
+        return [*tokens, _decode(tokens.ids, shared.value, packed)]
+
+    fields = f"{_Tokens.fields(packed)}, decoded_bytes binary"
+    decoded = annotate(docs, text_or_empty("text"), fields, lambda: run, keep)
+    return decoded.withColumn("decoded_text", text_or_empty("decoded_bytes"))
+
+
+class _Tokens(NamedTuple):
+    """The columns that encoding adds, for a slice of texts."""
+
+    counts: np.ndarray
+    ids: pa.Array
+    starts: pa.Array
+    ends: pa.Array
+
+    @staticmethod
+    def fields(packed: bool) -> str:
+        return (
+            f"n_tokens long, token_ids {'binary' if packed else 'array<int>'},"
+            " token_starts array<int>, token_ends array<int>"
+        )
+
+
+def _encode(texts: pa.Array, bpe: ByteBpe, packed: bool) -> _Tokens:
+    ids, offsets = _encoder(bpe).encode(texts)
+    spans = _character_spans(texts, _spelling(bpe).lengths[ids], offsets)
+    if packed:
+        token_ids = binary_array(ids.view(np.uint8), offsets * _ID.itemsize)
+    else:
+        token_ids = list_array(ids.astype(np.int32), offsets)
+    return _Tokens(np.diff(offsets), token_ids, *(list_array(each, offsets) for each in spans))
+
+
+def _decode(sequences: pa.Array, bpe: ByteBpe, packed: bool) -> pa.Array:
+    if packed:
+        data, offsets = raw_bytes(sequences)
+        if (offsets % _ID.itemsize).any():
+            raise ValueError("packed token ids must take four bytes each")
+        ids, offsets = data.view(_ID), offsets // _ID.itemsize
+    else:
+        ids = sequences.flatten().fill_null(-1).to_numpy()
+        offsets = offsets_of(pc.list_value_length(sequences).to_numpy())
+    return _spelling(bpe).spell(ids.astype(np.int64), offsets)
+
+
 class _Encoder(dict):
     """Maps the bytes of a word to its packed ids, asking the library on first use."""
 

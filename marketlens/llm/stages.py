@@ -68,13 +68,14 @@ def tokenize(
 
     Columns that have the name of an output of encoding or decoding are replaced or dropped.
     """
-    bpe = standard_bpe(tokenizer_dir)
-    encoded = byte_bpe.encode(docs, bpe, packed=True).drop("token_starts", "token_ends")
+    tokenized = byte_bpe.round_trip(docs, standard_bpe(tokenizer_dir), packed=True)
     digests = {
         "ids_sha256": F.sha2("token_ids", 256),
         "decoded_sha256": F.sha2("decoded_bytes", 256),
     }
-    return byte_bpe.decode(encoded, bpe).withColumns(digests).drop("decoded_bytes", "decoded_text")
+    return tokenized.withColumns(digests).drop(
+        "token_starts", "token_ends", "decoded_bytes", "decoded_text"
+    )
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

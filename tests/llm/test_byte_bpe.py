@@ -9,11 +9,11 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from marketlens.llm import queries
-from marketlens.llm.byte_bpe import decode, encode
+from marketlens.llm.byte_bpe import decode, encode, round_trip
 from marketlens.llm.tables import RANK_FILE, standard_bpe
 from marketlens.llm.vocabularies import vocabulary_file
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sha256, table_rows
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, final_plan, frame, rows_of
 
 # The split pattern that goes with the public rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,6 +54,16 @@ def test_offsets_are_those_of_the_library(spark, bpe):
     assert offsets == [library.encode(text).offsets for text in texts]
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_round_trip_equals_both_steps_and_takes_one_worker(spark, bpe, packed):
+    docs = documents(spark, ODD_TEXTS)
+    at_once, in_steps = round_trip(docs, bpe, packed), decode(encode(docs, bpe, packed), bpe)
+
+    assert at_once.dtypes == in_steps.dtypes
+    assert_same_rows(at_once, in_steps)
+    assert final_plan(at_once).count("MapInArrow") == 1
+
+
 def test_split_characters_and_unknown_ids(spark, bpe, by_ranks):
     smile, (letter,) = by_ranks("😀"), by_ranks("a")
     sequences = [smile, smile[:-1], [letter, 50256, -1, None, letter], [], None]

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.llm.byte_bpe import ByteBpe, decode, encode
+from marketlens.llm.byte_bpe import ByteBpe, decode, encode, round_trip
 from marketlens.llm.decontamination import measure_contamination
 from marketlens.llm.host_quality import judge_documents
 from marketlens.llm.license_scan import scan_licenses
@@ -31,6 +31,7 @@ OPERATORS = {
     "simhash": near_duplicate_groups,
     "licenses": scan_licenses,
     "bpe": lambda docs: decode(encode(docs, BYTES_ONLY), BYTES_ONLY),
+    "bpe_round_trip": lambda docs: round_trip(docs, BYTES_ONLY, packed=True),
 }
 CLASHING = "n_words N_Tokens score secrets fingerprint host node segment id token_ids kept _0 a.b"
 
