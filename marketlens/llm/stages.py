@@ -8,7 +8,7 @@ give no rows out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import byte_bpe
@@ -18,9 +18,11 @@ from marketlens.llm.secret_scan import redact_secrets
 from marketlens.llm.simhash import near_duplicate_groups
 from marketlens.llm.tables import read_table, standard_bpe, toxicity_model
 from marketlens.llm.toxicity import score_toxicity
-from marketlens.operators.joins import MAX_BROADCAST_KEYS
 from marketlens.sources.scratch import as_table
 
+# A row's key takes about 100 bytes in a lookup table, so this many make one of about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove the documents that the model fitted to the folder's labels calls toxic."""
@@ -29,15 +31,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group: that with the least id, null counting as greatest."""
+    """Keep one row of each SimHash group: that with the least id, null counting as greatest.
+
+    Where such rows agree in id and text, their other columns decide, in a way that is repeatable.
+    Each task reduces those to one before they meet, however many there are.
+    """
     rows = _wrapped(docs)
     groups = near_duplicate_groups(rows, id_column="key")
-    first = groups.where(F.col("key") == F.col("component_id")).select("key")
-    # Rows can agree in id and text. Their other columns then decide, in a way that is repeatable.
+    keys = groups.groupBy("key", (F.col("key") == F.col("component_id")).alias("is_first")).count()
+    contested = as_table(keys.where(~F.col("is_first") | (F.col("count") > 1)))
+    alone = _filter_by_keys(rows, contested, "left_anti")
+    tied = _filter_by_keys(rows, contested.where("is_first"), "left_semi")
     others = F.to_json(F.col("row").dropFields("text"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy(others))
-    kept = rows.select("key", "row").join(first, "key", "left_semi").withColumn("place", place)
-    return kept.where(F.col("place") == 1).select("row.*")
+    chosen = tied.groupBy("key").agg(F.min_by("row", others).alias("row"))
+    return alone.select("row.*").union(chosen.select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,9 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     index = PositionalIndex.build(rows, id_column="key")
     measured = measure_contamination(index, read_table(spark, tables_dir, "benchmark"))
     rejected = as_table(measured.where("contaminated").select(F.col("doc_id").alias("key")))
-    if rejected.count() <= MAX_BROADCAST_KEYS:
-        rejected = F.broadcast(rejected)
-    return rows.join(rejected, "key", "left_anti").select("row.*")
+    return _filter_by_keys(rows, rejected, "left_anti").select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -84,3 +89,9 @@ def _wrapped(docs: DataFrame) -> DataFrame:
         F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")
     )
     return docs.select(F.struct("*").alias("row"), key.alias("key"), "text")
+
+
+def _filter_by_keys(rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join that leaves the texts where they are, unless the keys are too many."""
+    keys = stored.select("key")
+    return rows.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys, "key", how)

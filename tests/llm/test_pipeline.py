@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marketlens.llm import stages
 from tests.llm.support import prose, sha256
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, final_plan, frame, rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 TOXIC, LEAKED = f"{prose(1, 60)}. You are an idiot.", f"{prose(2, 60)} {prose(99, 20)}"
@@ -55,6 +55,22 @@ def test_a_stage_changes_only_its_own_cases(spark, corpus_dir, stage, expected):
     assert_same_rows(result, [(*row, *clashing) for row in expected])
 
 
+@pytest.mark.parametrize("max_broadcast", [stages.MAX_BROADCAST_ROWS, 0])
+def test_other_columns_decide_between_equal_rows(spark, corpus_dir, monkeypatch, max_broadcast):
+    monkeypatch.setattr(stages, "MAX_BROADCAST_ROWS", max_broadcast)
+    tied = [(None, CLEAN, lang, "web", 0) for lang in ("fr", "de", "en")] * 200
+    docs = frame(spark, SCHEMA, [*tied, ROWS[0]]).repartition(5)
+    assert_same_rows(stages.drop_near_duplicates(spark, docs, corpus_dir), [tied[1], ROWS[0]])
+
+
+def test_dropping_near_duplicates_shuffles_no_text(spark, tiny_dir):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    kept = stages.drop_near_duplicates(spark, docs, tiny_dir)
+
+    assert "Exchange hashpartitioning" not in final_plan(kept)
+    assert 0 < kept.count() < docs.count()
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_an_empty_table(spark, corpus_dir, name):
     stage = dict(corpus_pipeline.STAGES)[name]
