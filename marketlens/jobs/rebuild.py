@@ -66,9 +66,15 @@ def rebuild_tables(
         findings = _validate(spark, Marketplace.of(loaded))
         if strict:
             constraints.enforce(findings)
+        violations = dict(findings.collect())
+        unique = {rule.table for rule in constraints.PRIMARY_KEYS if not violations[rule.name]}
 
         with Releases(spark, warehouse_dir).publish() as release:
-            stored = run_concurrently(spark, lambda table: _store(release, table, loaded), loaded)
+
+            def store(table: Table) -> DataFrame:
+                return _store(release, table, _clean(table, loaded, table in unique))
+
+            stored = run_concurrently(spark, store, loaded)
             tables = {table.name: rows for table, rows in stored.items()}
             if store_views or database:
                 _store_views(release)
@@ -95,14 +101,17 @@ def _validate(spark: SparkSession, delivered: Marketplace) -> DataFrame:
     return union_all(counts.values())
 
 
-def _store(release: Release, table: Table, loaded: Mapping[Table, DataFrame]) -> DataFrame:
+def _store(release: Release, table: Table, rows: DataFrame) -> DataFrame:
     if table is ORDERS:
-        return store_by_month(release, table.name, _clean(table, loaded))
-    return release.write(table.name, _clean(table, loaded))
+        return store_by_month(release, table.name, rows)
+    return release.write(table.name, rows)
 
 
-def _clean(table: Table, loaded: Mapping[Table, DataFrame]) -> DataFrame:
-    """A table as it is stored. Only exact copies go; rows that merely share a key all stay."""
+def _clean(table: Table, loaded: Mapping[Table, DataFrame], has_unique_key: bool) -> DataFrame:
+    """A table as it is stored. Only exact copies go; rows that merely share a key all stay.
+
+    A table that has passed its key check has no copies, and is not shuffled to look for any.
+    """
     rows = loaded[table]
     if table is GEOLOCATION:
         return cleaning.assign_surrogate_key(rows)
@@ -110,7 +119,7 @@ def _clean(table: Table, loaded: Mapping[Table, DataFrame]) -> DataFrame:
         rows = cleaning.fill_blank_category(rows)
     if table is CATEGORIES:
         rows = cleaning.backfill_categories(rows, loaded[PRODUCTS]).drop("added")
-    return rows.distinct()
+    return rows if has_unique_key else rows.distinct()
 
 
 def _store_views(release: Release) -> None:

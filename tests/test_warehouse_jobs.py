@@ -8,7 +8,7 @@ from marketlens.jobs.quarantine import quarantine_invalid_rows, without_quaranti
 from marketlens.jobs.rebuild import attach_warehouse, rebuild_tables
 from marketlens.jobs.report_suite import REPORTS, run_reports
 from marketlens.plans import constraints, views
-from marketlens.sources.releases import Releases
+from marketlens.sources.releases import Release, Releases
 from marketlens.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS, SELLERS
 from tests import samples
 from tests.support import (
@@ -78,6 +78,23 @@ def test_checks_of_a_warehouse_count_the_stored_rows(spark, tmp_path):
     assert rows_of(QUERIES["duplicate_keys"](spark, warehouse)) == [("orders.order_id", 1)]
 
 
+def test_only_tables_with_repeated_keys_are_searched_for_copies(spark, tmp_path, monkeypatch):
+    plans, write = {}, Release.write
+
+    def recording(release, dataset, rows, *layout):
+        if dataset in (ITEMS.name, PAYMENTS.name):
+            plans[dataset] = final_plan(rows)
+        return write(release, dataset, rows, *layout)
+
+    monkeypatch.setattr(Release, "write", recording)
+    tables = samples.five_orders()
+    csv_dir = write_csv_exports(tmp_path / "csv", tables | {PAYMENTS: tables[PAYMENTS] * 2})
+    summary = rows_of(rebuild_tables(spark, csv_dir, str(tmp_path / "warehouse")))
+
+    assert "Exchange" in plans[PAYMENTS.name] and "Exchange" not in plans[ITEMS.name]
+    assert all(("table", table.name, len(tables[table])) in summary for table in (ITEMS, PAYMENTS))
+
+
 def test_stored_views_spare_reports_their_joins(spark, tmp_path, odd_csv, odd_dir):
     warehouse = str(tmp_path / "warehouse")
     rebuild_tables(spark, odd_csv, warehouse, store_views=True)
