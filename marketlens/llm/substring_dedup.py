@@ -1,7 +1,8 @@
 """Removal of repeated passages through a sparse suffix array, built by a distributed merge sort.
 
-1. Documents are dealt into blocks of a few megabytes. This is the only shuffle of whole texts;
-   the three steps that need them read the same shuffle files.
+1. Documents are dealt by id into blocks of a few megabytes. The three steps that need the texts
+   read the same shuffle files. Only if the rows of one id would overfill a block are the texts
+   shuffled once more, beforehand, to give each row a number of its own.
 2. Spark counts the grams of all anchors. A gram that occurs once lies in no repeated window, so
    only the other anchors start a suffix.
 3. Each block sorts its suffixes and sends them on as front-coded runs, one for each receiver.
@@ -33,6 +34,7 @@ from marketlens.llm.anchors import find_anchors, gram_bytes
 from marketlens.llm.arrays import binary_array, list_array, marked_runs, offsets_of, raw_bytes
 from marketlens.llm.batches import text_or_empty
 from marketlens.llm.suffix_runs import Entry, Suffix, merge_runs, pack_run, unpack_run
+from marketlens.operators.ordering import with_position
 from marketlens.session import shuffle_partitions
 from marketlens.workers import prepare_workers
 
@@ -66,18 +68,15 @@ def remove_repeats(
     ``doc_id``, ``n_bytes``, the maximal ``removed`` spans, ``kept_bytes``, and ``text``: the same
     bytes with U+FFFD where a cut went through a character.
 
-    A null text is empty. Rows that share an id follow each other in the order of their texts, so
-    a repeated row is a repeat. Null ids come last, and other columns are ignored. ``block_bytes``
-    and ``max_fan_out`` only divide the work.
+    A null text is empty. Rows that share an id follow each other in the order of ``xxhash64`` of
+    their texts, so a repeated row is a repeat. Null ids come last, and other columns are ignored.
+    ``block_bytes`` and ``max_fan_out`` only divide the work.
     """
     if not 1 <= window < 1 << 16 or max_fan_out < 2:
         raise ValueError("the window must have 1 to 65,535 bytes, and the fan-out be at least 2")
     spark = docs.sparkSession
     prepare_workers(spark)
-    texts = docs.select(
-        F.col("doc_id").cast("long"), text_or_empty("text").cast("binary").alias("text")
-    )
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts, total_bytes = _ranked_texts(docs, block_bytes)
     least_nodes = max(shuffle_partitions(spark), math.ceil(total_bytes / block_bytes))
     sort = _MergeSort.sized(window, total_bytes, least_nodes, max_fan_out)
     tasks = max(shuffle_partitions(spark), sort.nodes // _BLOCKS_PER_TASK)
@@ -85,7 +84,7 @@ def remove_repeats(
     def by_node(frame: DataFrame) -> GroupedData:
         return frame.repartitionById(tasks, "node").groupBy("node")
 
-    blocks = texts.withColumn("node", F.pmod(F.xxhash64("doc_id"), sort.nodes).cast("int"))
+    blocks = texts.withColumn("node", F.pmod(F.xxhash64("rank"), sort.nodes).cast("int"))
     grams = by_node(blocks).applyInArrow(lambda rows: sort.count_grams(rows), _GRAM_COUNT)
     # A gram has at most one row per block here, however often it occurs.
     totals = grams.withColumn("count", F.sum("count").over(Window.partitionBy("gram")))
@@ -101,12 +100,25 @@ def remove_repeats(
     return result.withColumn("text", text_or_empty("kept_bytes"))
 
 
+def _ranked_texts(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The texts with a ``rank`` that follows their order and that few share, and their size."""
+    texts = docs.select(
+        F.col("doc_id").cast("long"), text_or_empty("text").cast("binary").alias("text")
+    ).withColumn("digest", F.xxhash64("text"))
+    size = F.octet_length("text")
+    per_id = texts.groupBy("doc_id").agg(F.sum(size).alias("all"), F.max(size).alias("longest"))
+    total_bytes, shared_bytes = per_id.agg(F.sum("all"), F.max(per_id.all - per_id.longest)).first()
+    if (shared_bytes or 0) > block_bytes:
+        return with_position(texts, [F.asc_nulls_last("doc_id"), "digest"], "rank"), total_bytes
+    return texts.withColumn("rank", F.coalesce("doc_id", F.lit(_LAST_ID))), total_bytes or 0
+
+
 class _Block:
     """A node's documents end to end, in an order that every reader of them arrives at."""
 
     def __init__(self, rows: pa.Table):
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.ids = rows["doc_id"].combine_chunks()
+        rows = rows.sort_by([(name, "ascending") for name in ("rank", "doc_id", "digest", "text")])
+        self.ids, self.ranks = rows["doc_id"].combine_chunks(), rows["rank"].to_numpy()
         self.data, self.offsets = raw_bytes(rows["text"].combine_chunks())
 
 
@@ -171,7 +183,6 @@ class _MergeSort:
         therefore sent one by one, each routed by its whole content.
         """
         data, window, gram = block.data.tobytes(), self.window, gram_bytes(self.window)
-        ids = block.ids.fill_null(_LAST_ID).to_numpy()
         grams = pd.Index(recurring["gram"].to_numpy())
         crowded = recurring["count"].to_numpy() > self.crowded_count
         stretches_sent, windows_sent = set(), set()
@@ -189,19 +200,19 @@ class _MergeSort:
         for anchors in find_anchors(block.data, block.offsets, window):
             found = grams.get_indexer(anchors.gram)
             _, places, starts, ends = (column[found >= 0] for column in anchors)
-            owners = ids[np.searchsorted(block.offsets, places, "right") - 1]
+            owners = block.ranks[np.searchsorted(block.offsets, places, "right") - 1]
             columns = (places, starts, ends, owners, crowded[found[found >= 0]])
-            for place, start, end, doc_id, is_crowded in zip(*(c.tolist() for c in columns)):
+            for place, start, end, rank, is_crowded in zip(*(c.tolist() for c in columns)):
                 if not is_new(stretches_sent, start, end):
                     continue
                 if not is_crowded:
                     route = zlib.crc32(data[place : place + gram])
-                    yield Suffix(data[place:end], data[start:place], route, doc_id, node, place)
+                    yield Suffix(data[place:end], data[start:place], route, rank, node, place)
                     continue
                 for offset in range(start, end - window + 1):
                     if is_new(windows_sent, offset, offset + window):
                         text = data[offset : offset + window]
-                        yield Suffix(text, b"", zlib.crc32(text), doc_id, node, offset)
+                        yield Suffix(text, b"", zlib.crc32(text), rank, node, offset)
 
     def _send(self, suffixes: Iterator[Suffix], node: int, level: int) -> pa.Table:
         """Split suffixes into runs by one digit of their route. Only level 0 has to sort them."""
@@ -249,11 +260,11 @@ def _later_windows(entries: Sequence[Entry], window: int) -> pa.Table:
     """
     shared, suffixes = zip(*entries)
     texts, leads, _, *places = zip(*suffixes)
-    shared, doc_ids, blocks, offsets = map(np.array, (shared, *places))
+    shared, ranks, blocks, offsets = map(np.array, (shared, *places))
     text_bytes, lead_bytes = (np.fromiter(map(len, each), np.int64) for each in (texts, leads))
     lead_rank, lead_shared = _sort_backwards(leads, lead_bytes.max())
 
-    by_age = np.lexsort((offsets, doc_ids))
+    by_age = np.lexsort((offsets, ranks))
     nearest, furthest = (window - text_bytes)[by_age], lead_bytes[by_age]
     starts, ends = np.zeros((2, len(entries)), np.int64)
     for back in range(lead_bytes.max() + 1):

@@ -21,12 +21,13 @@ class Suffix(NamedTuple):
     """The text from some place on, as far as it matters, and the ``lead`` just before it.
 
     Suffixes that may share a window have the same ``route``, which decides where they are merged.
+    ``rank`` orders their documents.
     """
 
     text: bytes
     lead: bytes
     route: int
-    doc_id: int
+    rank: int
     block: int
     offset: int
 
@@ -45,10 +46,10 @@ def common_prefix(left: bytes, right: bytes, known: int = 0) -> int:
 def pack_run(suffixes: Sequence[Suffix]) -> bytes:
     """Front-code sorted suffixes: each keeps only what follows the prefix of the one before."""
     heads, bodies, previous = [_COUNT.pack(len(suffixes))], [], b""
-    for text, lead, route, doc_id, block, offset in suffixes:
+    for text, lead, route, rank, block, offset in suffixes:
         shared = common_prefix(previous, text)
         rest = text[shared:]
-        heads.append(_HEAD.pack(shared, len(rest), len(lead), route, doc_id, block, offset))
+        heads.append(_HEAD.pack(shared, len(rest), len(lead), route, rank, block, offset))
         bodies += (lead, rest)
         previous = text
     return zstandard.compress(b"".join(heads + bodies), 1)
@@ -59,10 +60,10 @@ def unpack_run(run: bytes) -> Iterator[Entry]:
     data = zstandard.decompress(run)
     end, text = _COUNT.size + _COUNT.unpack_from(data)[0] * _HEAD.size, b""
     heads = _HEAD.iter_unpack(data[_COUNT.size : end])
-    for shared, rest, lead, route, doc_id, block, offset in heads:
+    for shared, rest, lead, route, rank, block, offset in heads:
         start, middle, end = end, end + lead, end + lead + rest
         text = text[:shared] + data[middle:end]
-        yield shared, Suffix(text, data[start:middle], route, doc_id, block, offset)
+        yield shared, Suffix(text, data[start:middle], route, rank, block, offset)
 
 
 def merge_runs(runs: Iterable[Iterator[Entry]]) -> Iterator[Entry]:

@@ -7,6 +7,8 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from marketlens.llm import queries, suffix_runs
 from marketlens.llm.substring_dedup import remove_repeats
@@ -15,10 +17,15 @@ from tests.llm.support import DOCUMENT, ODD_TEXTS, prose, sha256, table_rows
 from tests.support import assert_same_rows, final_plan, frame, rows_of
 
 
+def place_of(row):
+    doc_id, data = row
+    return doc_id is None, doc_id, int.from_bytes(xxh64_digest(data, 42), "big", signed=True)
+
+
 def by_remembering_all_windows(rows, window):
     seen = set()
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    for doc_id, data in sorted(encoded, key=lambda row: (row[0] is None, row)):
+    for doc_id, data in sorted(encoded, key=place_of):
         covered = bytearray(len(data))
         for start in range(len(data) - window + 1):
             if data[start : start + window] in seen:
@@ -90,6 +97,19 @@ def test_shared_passages_among_odd_rows(spark):
     assert_exact(spark, rows, 100)
 
 
+@pytest.mark.parametrize("block_bytes", [2000, 1 << 20])
+def test_many_rows_under_one_id_or_none(spark, block_bytes):
+    rows = [(n % 3 or None, f"{prose(n, 10)} {prose(n % 7, 30)}") for n in range(90)]
+    rows += [(2**63 - 1, prose(0, 30)), (0, prose(1, 30)), *[(1, prose(50, 30))] * 40]
+    assert_exact(spark, rows, 100, block_bytes=block_bytes)
+
+
+def test_a_row_that_fills_the_table_is_spread_over_tasks(spark):
+    docs = frame(spark, DOCUMENT, [(1, prose(1, 40))] * 400)
+    result = remove_repeats(docs, block_bytes=20_000)
+    assert max(rows_of(result.groupBy(F.spark_partition_id()).count(), "count")) < (100,)
+
+
 def test_a_match_does_not_span_documents(spark):
     text = prose(1, 40)[:150]
     rows = [(1, "a" + text[:75]), (1, text[75:]), (2, text)]
