@@ -6,10 +6,15 @@ sees the texts with their secrets removed.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.llm import stages
+from marketlens.llm.resumable import run_stages
 from marketlens.llm.tables import read_table
+from marketlens.session import build_session
 from marketlens.sources.scratch import Staging
 
 STAGES = [
@@ -36,3 +41,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = area
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Store the result of every stage, and show how many documents each one kept."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables_dir", help="folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="folder for the results of the stages")
+    parser.add_argument(
+        "--resume", action="store_true", help="skip stages that were finished for the same tables"
+    )
+    options = parser.parse_args(arguments)
+    run_stages(build_session("corpus-pipeline"), STAGES, **vars(options)).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
