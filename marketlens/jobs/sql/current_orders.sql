@@ -1,4 +1,6 @@
 -- The newest version of every order.
-SELECT DISTINCT ON (order_id) * EXCLUDE (update_id, updated_at, received_at)
+SELECT * EXCLUDE (update_id, updated_at, received_at)
 FROM (SELECT * FROM market_orders UNION ALL BY NAME SELECT * FROM order_updates)
-ORDER BY order_id, updated_at DESC NULLS LAST, update_id DESC
+QUALIFY row_number() OVER (
+    PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, update_id DESC
+) = 1
