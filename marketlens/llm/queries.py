@@ -11,7 +11,7 @@ from marketlens.llm.decontamination import measure_contamination
 from marketlens.llm.host_quality import judge_documents
 from marketlens.llm.license_scan import COMMON_NAMES, scan_licenses
 from marketlens.llm.positional_index import PositionalIndex
-from marketlens.llm.secret_scan import STRONG_KINDS, find_secrets
+from marketlens.llm.secret_scan import RULES, STRONG_KINDS, find_secrets
 from marketlens.llm.simhash import near_duplicate_groups
 from marketlens.llm.substring_dedup import remove_repeats
 from marketlens.llm.tables import PIECE_MODEL_FILE, is_held_out, read_table, toxicity_model
@@ -57,13 +57,24 @@ def token_counts(
 
 
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's strong findings, counted and digested, and all its reported spans."""
+    """Each document's strong findings, counted and digested, and all its reported spans.
+
+    A strong finding spans its whole match, so an assignment includes its keyword.
+    """
+    kinds_in_order = F.lit([rule.kind for rule in RULES])
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda found: found["kind"].isin(*kinds))
 
+    def span(found: Column) -> Column:
+        kind = found["kind"]
+        start = F.when(kind.isin(*STRONG_KINDS), found["match_start"]).otherwise(found["start"])
+        rank = F.array_position(kinds_in_order, kind)
+        return F.struct(start.alias("start"), rank, kind.alias("kind"), found["end"].alias("end"))
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        in_order = F.sort_array(F.transform(findings, span))
+        spans = F.transform(in_order, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
         return F.array_join(spans, ",")
 
     return find_secrets(_documents(spark, tables_dir), keep=["doc_id"]).select(

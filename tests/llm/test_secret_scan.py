@@ -19,7 +19,7 @@ def strong_findings(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -40,6 +40,18 @@ def test_strong_kinds_are_found_as_by_plain_patterns(spark, small_dir, tmp_path)
     assert_same_rows(queries.secret_scan(spark, str(tmp_path)).drop("spans"), expected)
 
 
+def test_an_assignment_is_listed_from_its_keyword(spark, tmp_path):
+    cases = [
+        (f"😀 token={'ab12' * 6}", "assign:2:32,hex:8:32", "assign:2:32,hex:8:32"),
+        ("user=ann password=made-up", "assign:9:25", "account:5:8,assign:9:25"),
+        ("user=token=made-up", "assign:5:18", "assign:5:18,account:5:10"),
+    ]
+    documents(spark, [text for text, *_ in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    scanned = queries.secret_scan(spark, str(tmp_path)).select("doc_id", "base_sha256", "spans")
+    expected = [(number, sha256(strong), spans) for number, (_, strong, spans) in enumerate(cases)]
+    assert_same_rows(scanned, expected)
+
+
 def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
     expected = {
         OPAQUE: [],
