@@ -22,7 +22,7 @@ from marketlens.sources import schemas
 from marketlens.sources.csv_files import csv_path, read_csv
 from marketlens.sources.releases import Release, Releases
 from marketlens.sources.schemas import BIGINT, INTEGER, TEXT, Table, schema_of
-from marketlens.sources.scratch import Staging, staging
+from marketlens.sources.scratch import PARQUET_CODEC, Staging, staging
 from marketlens.sources.tables import Marketplace
 
 CURRENCY = "BRL"
@@ -70,7 +70,7 @@ def export_from_csv(
     A malformed record aborts the job before anything is published. So does a number or time that
     cannot be parsed, even in a column that the dashboard does not need.
     """
-    with staging(spark) as area:
+    with staging(spark, PARQUET_CODEC) as area:
 
         def load(table: Table) -> DataFrame:
             names = (*table.key, *_NEEDED_COLUMNS[table])
@@ -78,10 +78,10 @@ def export_from_csv(
             schema = StructType([table.schema[name] for name in (*names, *checked)])
             path = csv_path(csv_dir, table, file_names)
             rows = read_csv(spark, path, schema, by_header=True, optional=checked).select(*names)
-            return area.keep(Marketplace.of({table: rows})[table])
+            return area.keep(rows)
 
         tables = run_concurrently(spark, load, _NEEDED_COLUMNS)
-        release = write_export(spark, Marketplace.of(tables, distinct=tables), export_dir)
+        release = write_export(spark, Marketplace.of(tables), export_dir)
     return describe_export(release)
 
 
@@ -90,7 +90,9 @@ def write_export(spark: SparkSession, market: Marketplace, export_dir: str) -> R
 
     Facts are coded against the dictionaries as they were written, so every code resolves.
     """
-    with Releases(spark, export_dir).publish() as release, staging(spark) as area:
+    with Releases(spark, export_dir).publish() as release, staging(spark, PARQUET_CODEC) as area:
+        # The other large tables lose their copies in a shuffle that a join needs anyway.
+        market = market.without_copies(area, schemas.CUSTOMERS, schemas.PAYMENTS, schemas.REVIEWS)
         items, orders = _write_dictionaries(market, release, area)
         months, states, categories, sellers = (
             read_dataset(release, name) for name in ("months", "states", "categories", "sellers")

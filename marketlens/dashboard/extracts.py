@@ -40,21 +40,14 @@ UNLISTED_SELLER = {"state": "NA", "city": UNKNOWN}
 
 def display_items(market: Marketplace) -> DataFrame:
     """Every item with its seller, price and freight, none of them null."""
-    return market[ITEMS].select(
-        "order_id",
-        "order_item_id",
-        "product_id",
-        or_default("seller_id", "").alias("seller_id"),
-        or_default("price", 0).alias("price"),
-        or_default("freight_value", 0).alias("freight"),
-    )
+    return market[ITEMS].select(*_item_columns())
 
 
 def categorised_items(market: Marketplace) -> DataFrame:
     """:func:`display_items` with the category to show: its English name if it is listed."""
     products = market[PRODUCTS].select("product_id", CATEGORY)
     listed = market[CATEGORIES].select(CATEGORY, or_default(ENGLISH, "").alias(ENGLISH))
-    items = join_parent(display_items(market), products, "product_id", "left")
+    items = market.joined(ITEMS, products, "product_id", "left").select(*_item_columns(), CATEGORY)
     items = join_parent(items.withColumn(CATEGORY, _or_unknown(CATEGORY)), listed, CATEGORY, "left")
     category = F.coalesce(ENGLISH, CATEGORY).alias("category")
     return items.select("order_id", "order_item_id", category, "seller_id", "price", "freight")
@@ -198,6 +191,15 @@ def _sold(items: DataFrame, market: Marketplace) -> DataFrame:
     return join_parent(items, commercial_order_ids(market), "order_id")
 
 
+def _item_columns() -> list[Column]:
+    return [
+        *map(F.col, ("order_id", "order_item_id", "product_id")),
+        or_default("seller_id", "").alias("seller_id"),
+        or_default("price", 0).alias("price"),
+        or_default("freight_value", 0).alias("freight"),
+    ]
+
+
 def _or_unknown(name: str) -> Column:
     return F.when(F.col(name) != "", F.col(name)).otherwise(UNKNOWN)
 

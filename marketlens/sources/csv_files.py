@@ -29,6 +29,8 @@ _WRITER_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A gzipped file is read by a single task, so a large set is written as many files.
+_GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": 500_000}
 
 
 def csv_path(csv_dir: str, table: Table, file_names: Mapping[str, str] | None = None) -> str:
@@ -65,11 +67,11 @@ def audit_csv(
     return audit_files(_parse(spark, path, schema, by_header, optional=()))
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a new CSV set that :func:`read_csv` reads back unchanged."""
+def write_csv(frame: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write a new CSV set, plain or gzipped, that :func:`read_csv` reads back unchanged."""
     # Unlike a plain cast, this never writes a small decimal with an exponent.
     texts = frame.select(*(F.col(name).try_cast("string").alias(name) for name in frame.columns))
-    texts.write.options(**_WRITER_OPTIONS).csv(path)
+    texts.write.options(**_WRITER_OPTIONS, **(_GZIP_OPTIONS if compressed else {})).csv(path)
 
 
 def _parse(
