@@ -96,3 +96,11 @@ def test_gzipped_csv_is_read_back_unchanged(spark, tmp_path):
     write_csv(rows, path := str(tmp_path / "set"), compressed=True)
     assert {file.suffix for file in tmp_path.glob("set/part-*")} == {".gz"}
     assert_same_rows(read_csv(spark, path, rows.schema), rows)
+
+
+def test_a_rebuild_shuffles_only_the_rows_that_may_be_copies(spark, tmp_path):
+    csv_dir = support.write_csv_exports(tmp_path / "csv", shop(comment=long_text))
+    output = str(tmp_path / "warehouse")
+    summary, shuffled = shuffled_columns(spark, lambda: rebuild_tables(spark, csv_dir, output))
+    assert {("table", "order_reviews", ROWS), ("constraint", "pk_order_reviews", 2)} <= set(summary)
+    assert 0 < shuffled < 0.7
