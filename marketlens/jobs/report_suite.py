@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.counting import count_rows
+from marketlens.operators.joins import join_parent
 from marketlens.plans import customers, delivery, payments, products, quality, sales, views
 from marketlens.session import run_concurrently
 from marketlens.sources.releases import Releases
-from marketlens.sources.schemas import BUSINESS_TABLES, PAYMENTS, REVIEWS
-from marketlens.sources.scratch import Staging, staging
+from marketlens.sources.schemas import BUSINESS_TABLES, CUSTOMERS, ITEMS, PAYMENTS, REVIEWS
+from marketlens.sources.scratch import PARQUET_CODEC, Staging, staging
 from marketlens.sources.tables import Marketplace
 
 
@@ -66,8 +67,8 @@ def run_reports(spark: SparkSession, market: Marketplace, output_dir: str) -> Da
     state even if more files arrive meanwhile.
     """
     run_concurrently(spark, market.delivered, BUSINESS_TABLES)
-    with Releases(spark, output_dir).publish() as release, staging(spark) as area:
-        inputs = _shared_inputs(spark, market, area)
+    with Releases(spark, output_dir).publish() as release, staging(spark, PARQUET_CODEC) as area:
+        inputs = _shared_inputs(market, area)
 
         def store(report: Report) -> DataFrame:
             return release.write(report.name, report.build(*map(inputs.get, report.inputs)))
@@ -80,27 +81,26 @@ def run_reports(spark: SparkSession, market: Marketplace, output_dir: str) -> Da
     )
 
 
-def _shared_inputs(
-    spark: SparkSession, market: Marketplace, area: Staging
-) -> dict[str, DataFrame | Marketplace]:
-    """The reports' inputs. The two views that need large joins are computed only once."""
-    joined = {
-        views.ITEM_VIEW: views.order_items_enriched(views.sales_only(market)),
-        views.ORDER_VIEW: views.order_summary(market),
-    }
-
-    def once(name: str) -> DataFrame:
-        needed = joined[name].drop(*_UNREPORTED)
-        return needed if market.stores(name) else area.keep(needed)
-
-    shared = run_concurrently(spark, once, joined)
-    orders, items = shared[views.ORDER_VIEW], shared[views.ITEM_VIEW]
+def _shared_inputs(market: Marketplace, area: Staging) -> dict[str, DataFrame | Marketplace]:
+    """The reports' inputs. Copies are found, and the two large views computed, only once."""
+    distinct = market.without_copies(area, CUSTOMERS, ITEMS, PAYMENTS, REVIEWS)
+    orders, reviews = views.order_summary(distinct).drop(*_UNREPORTED), distinct[REVIEWS]
+    if market.stores(views.ORDER_VIEW):
+        items = views.order_items_enriched(market)
+    else:
+        # Reports tell orders apart but never show them, so a number is shuffled in place of the id.
+        orders = area.keep(orders.withColumn("order_no", F.monotonically_increasing_id()))
+        numbered = join_parent(reviews, orders.select("order_id", "order_no"), "order_id")
+        reviews = numbered.withColumn("order_id", F.col("order_no"))
+        unreported = dict.fromkeys(_UNREPORTED, F.lit(None))
+        sold = views.commercial(orders).drop("freight_value").withColumns(unreported)
+        items = area.keep(views.order_items_enriched(market, sold, "order_no").drop(*_UNREPORTED))
     return {
         "market": market,
         "orders": orders,
         "items": items,
         "months": views.monthly_sales(orders),
         "persons": views.customer_metrics(orders),
-        "reviews": market[REVIEWS],
-        "payments": market[PAYMENTS],
+        "reviews": reviews,
+        "payments": distinct[PAYMENTS],
     }

@@ -104,3 +104,11 @@ def test_a_rebuild_shuffles_only_the_rows_that_may_be_copies(spark, tmp_path):
     summary, shuffled = shuffled_columns(spark, lambda: rebuild_tables(spark, csv_dir, output))
     assert {("table", "order_reviews", ROWS), ("constraint", "pk_order_reviews", 2)} <= set(summary)
     assert 0 < shuffled < 0.7
+
+
+def test_reports_do_not_each_shuffle_the_order_ids(spark, tmp_path):
+    market = Marketplace.read(spark, write_tables(tmp_path / "tables", shop(order=long_text)))
+    output = str(tmp_path / "reports")
+    counts, shuffled = shuffled_columns(spark, lambda: run_reports(spark, market, output))
+    assert ("review_by_category", "delivery_reviews", 1) in counts
+    assert 0 < shuffled < 15
