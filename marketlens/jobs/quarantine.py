@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import any_of, first_match
+from marketlens.functions.columns import any_of, first_match, holds
 from marketlens.operators.counting import union_all
 from marketlens.operators.joins import join_parent
-from marketlens.plans.constraints import CHECKS, FOREIGN_KEYS
+from marketlens.plans.constraints import CHECKS, FOREIGN_KEYS, ForeignKey
 from marketlens.session import run_concurrently
 from marketlens.sources.releases import Releases
 from marketlens.sources.schemas import (
@@ -24,7 +24,7 @@ from marketlens.sources.schemas import (
     SELLERS,
     Table,
 )
-from marketlens.sources.scratch import staging
+from marketlens.sources.scratch import PARQUET_CODEC, Staging, staging
 from marketlens.sources.tables import Marketplace
 
 # Parents are screened before their children. Tables of one generation are independent.
@@ -37,12 +37,14 @@ def quarantine_invalid_rows(spark: SparkSession, market: Marketplace, output_dir
     Quarantined rows are stored in full with a ``reason``. The result lists them as
     ``(table_name, row_id, sub_id, reason)``.
     """
-    with Releases(spark, output_dir).publish() as release, staging(spark) as area:
+    with Releases(spark, output_dir).publish() as release, staging(spark, PARQUET_CODEC) as area:
         screened: dict[Table, DataFrame] = {}
+
+        def screen(table: Table) -> DataFrame:
+            return _screen(table, market.without_copies(area, table)[table], screened, area)
+
         for tables in _GENERATIONS:
-            screened |= run_concurrently(
-                spark, lambda table: area.keep(_screen(table, market[table], screened)), tables
-            )
+            screened |= run_concurrently(spark, screen, tables)
 
         def split(table: Table) -> DataFrame:
             rows, is_sound = screened[table], F.col("reason").isNull()
@@ -60,25 +62,43 @@ def without_quarantined(spark: SparkSession, market: Marketplace, output_dir: st
     return market.replacing({table: release.read(table.name, table.schema) for table in tables})
 
 
-def _screen(table: Table, rows: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
+def _screen(
+    table: Table, rows: DataFrame, parents: Mapping[Table, DataFrame], area: Staging
+) -> DataFrame:
     """The rows with the first ``reason`` to set each aside, or null if it may stay.
 
     An unlisted category is no reason, since the load adds it. Nor are rules for new rows only.
+    Rows are joined to the broken references alone, and stay in place if those can be broadcast.
     """
     checks = [check for check in CHECKS if check.table is table and not check.new_rows_only]
     keys = [key for key in FOREIGN_KEYS if key.table is table and key.parent is not CATEGORIES]
+    broken = run_concurrently(
+        rows.sparkSession, lambda key: area.keep(_broken(key, rows, parents[key.parent])), keys
+    )
     for key in keys:
-        # True if the parent is set aside, false if it stays, and null if there is none.
-        fate = parents[key.parent].select(key.column, F.col("reason").isNotNull().alias(key.name))
-        rows = join_parent(rows, fate, key.column, "left")
+        rows = join_parent(rows, broken[key], key.column, "left")
     reasons = {
         "check": any_of(check.is_violated() for check in checks),
-        "missing_parent": any_of(F.isnotnull(key.column) & F.isnull(key.name) for key in keys),
+        "missing_parent": any_of(~F.col(key.name) for key in keys),
         "quarantined_parent": any_of(F.col(key.name) for key in keys),
     }
     return rows.select(*table.columns, first_match(reasons).alias("reason"))
 
 
+def _broken(key: ForeignKey, children: DataFrame, parents: DataFrame) -> DataFrame:
+    """The ids that no row may refer to, flagged true if set aside and false if missing."""
+    references = children.select(key.column, F.lit(None).cast("boolean").alias("stays"))
+    fates = parents.select(key.column, F.isnull("reason").alias("stays"))
+    return (
+        references.unionByName(fates)
+        .dropna(subset=[key.column])
+        .groupBy(key.column)
+        .agg(F.bool_and("stays").alias("stays"))
+        .where(~holds("stays"))
+        .select(key.column, F.isnotnull("stays").alias(key.name))
+    )
+
+
 def _listing(table: Table, rows: DataFrame) -> DataFrame:
     row_id = "order_id" if "order_id" in table.key else table.key[0]
     rest_of_key = (F.col(name).cast("string") for name in table.key if name != row_id)

@@ -112,3 +112,13 @@ def test_reports_do_not_each_shuffle_the_order_ids(spark, tmp_path):
     counts, shuffled = shuffled_columns(spark, lambda: run_reports(spark, market, output))
     assert ("review_by_category", "delivery_reviews", 1) in counts
     assert 0 < shuffled < 15
+
+
+def test_the_quarantine_shuffles_keys_instead_of_whole_rows(spark, tmp_path):
+    tables = shop(comment=long_text)
+    tables[schemas.REVIEWS] += [("stray", "no such order", 5)] * 2
+    market = Marketplace.read(spark, write_tables(tmp_path / "tables", tables))
+    output = str(tmp_path / "screened")
+    rows, shuffled = shuffled_columns(spark, lambda: quarantine_invalid_rows(spark, market, output))
+    assert rows == [("order_reviews", "no such order", "stray", "missing_parent")]
+    assert 0 < shuffled < 0.5
