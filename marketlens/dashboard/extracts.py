@@ -30,6 +30,7 @@ from marketlens.sources.schemas import (
     REVIEWS,
     SELLERS,
 )
+from marketlens.sources.scratch import as_table
 from marketlens.sources.tables import Marketplace
 
 # Delivery days and scores are kept to four places.
@@ -188,7 +189,10 @@ def first_purchase_month(orders: DataFrame) -> DataFrame:
 
 
 def _sold(items: DataFrame, market: Marketplace) -> DataFrame:
-    return join_parent(items, commercial_order_ids(market), "order_id")
+    """Drop the items of other than commercial orders, which are usually few enough to broadcast."""
+    ordered = market.delivered(ITEMS).select("order_id").distinct()
+    unsold = as_table(ordered.join(commercial_order_ids(market), "order_id", "left_anti"))
+    return join_parent(items.dropna(subset=["order_id"]), unsold, "order_id", "left_anti")
 
 
 def _item_columns() -> list[Column]:

@@ -122,3 +122,13 @@ def test_the_quarantine_shuffles_keys_instead_of_whole_rows(spark, tmp_path):
     rows, shuffled = shuffled_columns(spark, lambda: quarantine_invalid_rows(spark, market, output))
     assert rows == [("order_reviews", "no such order", "stray", "missing_parent")]
     assert 0 < shuffled < 0.5
+
+
+def test_sold_items_are_chosen_without_shuffling_them_by_order(spark, tmp_path):
+    tables = shop(seller=long_text)
+    tables[schemas.ORDERS] += [(long_text(n), "c1", "shipped") for n in range(100)]
+    tables[schemas.ITEMS] += [("no such order", 1), (None, 1)]
+    market = Marketplace.read(spark, write_tables(tmp_path, tables))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "30k"}):
+        items, shuffled = shuffled_columns(spark, lambda: extracts.extract_items(market))
+    assert len(items) == ROWS - 1 and 0 < shuffled < 2
